@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scoreboard.errors import NotConverged
 from scoreboard.operators.joins import lookup
-from scoreboard.session import materialize
+from scoreboard.session import materialize, materialize_pass
 
 
 def connected_components(edges: DataFrame, max_passes: int = 100) -> DataFrame:
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame, max_passes: int = 100) -> DataFrame:
     for _ in range(max_passes):
         if _are_stars(edges):
             return edges.withColumnRenamed("neighbour", "root")
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize_pass(_small_star(_large_star(edges)))
     raise NotConverged(f"components were still merging after {max_passes} passes")
 
 

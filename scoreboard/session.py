@@ -72,6 +72,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_pass(state: DataFrame) -> DataFrame:
+    """Like `materialize`, for the state that a loop feeds into its next pass.
+
+    A checkpoint inherits its plan's size estimate, and joins multiply estimates. After a few dozen
+    passes the number has so many digits that planning stalls, so the estimate is left behind.
+    """
+    spark, stored = state.sparkSession, materialize(state)._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(stored.javaRDD(), stored.schema()), spark)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then restore the earlier values."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scoreboard.functions.dates import as_wall_clock, is_unreadable_date
 from scoreboard.functions.text import MISSING_TOKENS, as_id, as_number, null_if_missing
 from scoreboard.operators.checks import require_columns
+from scoreboard.sources.warehouse import BRONZE
 
 MESSAGE_COLUMNS = {
     "update_id": "bigint",
@@ -73,6 +74,12 @@ def typed_constructors(
     ).where("constructor_id IS NOT NULL")
 
 
+def typed_archive(rows: DataFrame) -> DataFrame:
+    """Results joined by outside archives. Dates and points stay text until they are screened."""
+    require_columns("archive", rows, BRONZE.columns)
+    return rows.withColumn("constructor_name", null_if_missing(F.col("constructor_name")))
+
+
 def typed_messages(rows: DataFrame) -> DataFrame:
     """The messages of the result feed, batch or stream, with their points as numbers."""
     require_columns("result feed", rows, MESSAGE_COLUMNS)
@@ -122,6 +129,4 @@ class InputTables:
 
     @cached_property
     def archive(self) -> DataFrame:
-        """Results joined by outside archives. Dates and points stay text until they are screened."""
-        rows = require_columns("archive", self.raw("archive_results"), ["constructor_name"])
-        return rows.withColumn("constructor_name", null_if_missing(F.col("constructor_name")))
+        return typed_archive(self.raw("archive_results"))

@@ -18,6 +18,9 @@ from scoreboard.sources.warehouse import MONTH_KEY
 # a little in any season, as fields vary, and more when there are few races to go by.
 _SEASON_NOISE = 0.03
 _RACE_NOISE = 0.3
+# With fewer races, a single faulty one decides the median, so the season is no evidence of change.
+_RACES_FOR_A_MEDIAN = 3
+_NO_EVIDENCE = 1e-4
 
 
 def steady_periods(scored_totals: DataFrame) -> DataFrame:
@@ -47,12 +50,13 @@ def season_eras(scores: DataFrame) -> DataFrame:
     races = scores.groupBy(F.year("m").alias("season"), "race_id").agg(
         F.sum("points").alias("awarded")
     )
+    precision = 1 / (_SEASON_NOISE**2 + _RACE_NOISE**2 / F.col("n_races"))
+    weight = F.when(F.col("n_races") >= _RACES_FOR_A_MEDIAN, precision).otherwise(_NO_EVIDENCE)
     seasons = (
         histogram(races.where("awarded > 0"), ["season"], "awarded")
         .groupBy("season")
         .agg(quantile("awarded", 0.5).alias("typical"), F.sum("n_equal").alias("n_races"))
-        .withColumn("level", F.log("typical"))
-        .withColumn("weight", 1 / (_SEASON_NOISE**2 + _RACE_NOISE**2 / F.col("n_races")))
+        .withColumns({"level": F.log("typical"), "weight": weight})
     )
     # From here on there is one row per season, so the windows are small.
     era = Window.partitionBy("segment_no")

@@ -71,16 +71,16 @@ def dominant_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     second counts only these candidates, so the distinct values are never shuffled.
     """
     texts = rows.select(*(F.col(name).cast("string") for name in columns))
-    shortlists = texts.freqItems(list(columns), share / 2).first()
-    candidates = texts.select(
-        *(
-            F.when(F.col(name).isin(shortlist), F.col(name)).alias(name)
-            for name, shortlist in zip(columns, shortlists)
-        )
+    value = ["column_name", "value_text"]
+    candidates = (
+        texts.freqItems(list(columns), share / 2)
+        .toDF(*columns)
+        .unpivot([], list(columns), *value)
+        .selectExpr("column_name", "explode(value_text) AS value_text", "true AS shortlisted")
     )
     return (
-        candidates.unpivot([], list(columns), "column_name", "value_text")
-        .groupBy("column_name", "value_text")
+        lookup(texts.unpivot([], list(columns), *value), candidates, value)
+        .groupBy("column_name", F.expr("IF(shortlisted, value_text, NULL) AS value_text"))
         .agg(F.count("*").alias("approx_rows"))
         .withColumn("total_rows", F.expr("sum(approx_rows) OVER (PARTITION BY column_name)"))
         .where(F.col("value_text").isNotNull() & (F.expr("approx_rows / total_rows") >= share))

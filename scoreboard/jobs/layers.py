@@ -22,7 +22,7 @@ from scoreboard.quality.profiles import (
     row_total,
     value_issues,
 )
-from scoreboard.session import materialize
+from scoreboard.session import cached
 from scoreboard.sources.inputs import Inputs, InputTables
 from scoreboard.sources.table import Table
 from scoreboard.sources.warehouse import BRONZE, Warehouse
@@ -100,11 +100,12 @@ def _clean(joined: DataFrame, warehouse: Warehouse, *, strict: bool, keep_undate
     unusable = F.col("reason").isNotNull()
     if strict:
         checks.require("silver", screened, [checks.no_rows_where("usable_row", unusable)])
-    best = materialize(layers.best_per_pair(layers.usable(screened)))
-    checks.require("silver", best, [layers.unique_pair(), checks.month_starts()])
-    quarantined = warehouse.quarantine("silver", screened.where(unusable)).count()
-    warehouse.silver.replace(layers.clean_points(best))
-    counters = report(best.agg(row_total(), *value_issues(), *month_range()))
+    # The cache keeps its partitioning by pair, so checking uniqueness needs no second shuffle.
+    with cached(layers.best_per_pair(layers.usable(screened))) as best:
+        checks.require("silver", best, [layers.unique_pair(), checks.month_starts()])
+        counters = report(best.agg(row_total(), *value_issues(), *month_range()))
+        quarantined = warehouse.quarantine("silver", screened.where(unusable)).count()
+        warehouse.silver.replace(layers.clean_points(best))
     dropped = joined.count() - quarantined - counters["n_rows"]
     return {**counters, "quarantined": quarantined, "dropped": dropped}
 

@@ -1,12 +1,20 @@
 """How well circuits suit constructors.
 
-A constructor's share of the points at a circuit is modelled as its recent level anywhere, plus the
-product of two short vectors: what the circuit demands and what the constructor is good at. Because
-circuits that suit the same teams get similar vectors, this also reaches circuits new to a team.
+A prediction starts from the constructor's mean share of the points and adds three adjustments:
+
+    recency   its latest seasons count more than its early ones
+    doubt     a short record is pulled towards that of a typical team
+    lift      the product of two short vectors, what the circuit demands and what the team is good
+              at; as circuits that suit the same teams get similar vectors, this also reaches
+              circuits that are new to the team
+
+How much of each to apply is learned by first predicting everyone's last season but one, so an
+adjustment that does not hold in the data at hand gets no say.
 """
 
+import numpy as np
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreboard.analytics.races import race_circuits, with_shares
@@ -21,9 +29,10 @@ from scoreboard.sources.inputs import InputTables
 from scoreboard.sources.warehouse import Warehouse
 
 _VISIT = ("constructor_id", "circuit_id")
-_LEVEL_HALF_LIFE_SEASONS = 3
-# How many races' worth of doubt pull a level towards the overall mean, and a vector towards zero.
-_LEVEL_DOUBT = 1.5
+_ADJUSTMENTS = ("recency", "doubt", "lift")
+_HALF_LIFE_SEASONS = 3
+# How many races' worth of doubt pull a record towards the typical one, and a vector towards zero.
+_RECORD_DOUBT = 2
 _VECTOR_DOUBT = 10
 
 
@@ -31,25 +40,22 @@ def run_affinity(
     scored_entries: DataFrame, races: DataFrame, warehouse: Warehouse, rank: int = 2
 ) -> Prediction:
     """Predict each constructor's shares in its last season from all the seasons before it."""
-    shares = materialize(
-        lookup(with_shares(scored_entries), race_circuits(races), "race_id", "inner").select(
-            *_VISIT, F.year("m").alias("season"), "share"
-        )
-    )
+    at_circuits = lookup(with_shares(scored_entries), race_circuits(races), "race_id", "inner")
+    shares = materialize(at_circuits.select(*_VISIT, F.year("m").alias("season"), "share"))
     last_seasons = shares.groupBy("constructor_id").agg(F.max("season").alias("last_season"))
-    aged = lookup(shares, last_seasons, "constructor_id").selectExpr("*", "last_season - season AS age")
-    training = aged.where("age > 0")
-    teams, circuits = _teams(training), _circuits(training)
+    shares = lookup(shares, last_seasons, "constructor_id").selectExpr(
+        *_VISIT, "share", "last_season - season AS age"
+    )
 
-    def described(visits: DataFrame) -> DataFrame:
-        return lookup(lookup(visits, teams, "constructor_id", "inner"), circuits, "circuit_id")
+    visits = shares.where("age <= 1").groupBy(*_VISIT, "age").agg(F.expr("avg(share) AS actual_share"))
+    visits = lookup(visits, _records_before(shares), ["constructor_id", "age"], "inner")
+    visits = materialize(_with_lift(visits, shares.where("age > 1"), rank))
 
-    held_out = aged.where("age = 0").groupBy(*_VISIT).agg(F.avg("share").alias("actual_share"))
-    suited = _with_suitability(described(training), described(held_out), rank)
-    lift = F.col("suitability") * _trust("team_races") * _trust("circuit_races")
-    predicted = F.least(F.greatest(F.col("level") + F.zeroifnull(lift), F.lit(0.0)), F.lit(1.0))
+    weights = _fit_weights(visits.where("age = 1"))
+    adjusted = sum((F.col(name) * w for name, w in weights.items()), F.col("baseline_share"))
+    predicted = F.least(F.greatest(adjusted, F.lit(0.0)), F.lit(1.0)).alias("predicted_share")
     rows = files.write_parquet(
-        suited.select(*_VISIT, "actual_share", "baseline_share", predicted.alias("predicted_share")),
+        visits.where("age = 0").select(*_VISIT, "actual_share", "baseline_share", predicted),
         warehouse.path("predictions", "circuit_shares"),
     )
     errors = rows.selectExpr(
@@ -59,52 +65,67 @@ def run_affinity(
     return reported("circuit affinity", rows, errors)
 
 
-def _teams(training: DataFrame) -> DataFrame:
-    """Each constructor's plain mean share and its recent level."""
-    weight = F.pow(0.5, (F.col("age") - 1) / _LEVEL_HALF_LIFE_SEASONS)
-    overall = training.agg(F.avg("share")).scalar()
-    teams = training.groupBy("constructor_id").agg(
-        F.count("*").alias("team_races"),
-        F.avg("share").alias("baseline_share"),
-        F.sum(weight * F.col("share")).alias("weighted"),
-        F.sum(weight).alias("weight"),
-    )
-    level = (F.col("weighted") + _LEVEL_DOUBT * overall) / (F.col("weight") + _LEVEL_DOUBT)
-    # Matrix factorization takes 32-bit ids only, so the 64-bit ones are numbered.
-    return scan(teams.withColumn("level", level), [], ["constructor_id"], team_no=position())
-
-
-def _circuits(training: DataFrame) -> DataFrame:
-    visits = training.groupBy("circuit_id").agg(F.count("*").alias("circuit_races"))
-    return scan(visits, [], ["circuit_id"], circuit_no=position())
-
-
-def _with_suitability(training: DataFrame, wanted: DataFrame, rank: int) -> DataFrame:
-    """Add how far above its usual share a team should finish; null at a circuit nobody knows."""
-    surprises = materialize(
-        training.selectExpr("team_no", "circuit_no", "share - baseline_share AS surprise")
+def _records_before(shares: DataFrame) -> DataFrame:
+    """What was known of each constructor before its last season (`age` 0) and the one before."""
+    records = (
+        shares.withColumnRenamed("age", "race_age")
+        .selectExpr("*", "explode(array(0, 1)) AS age")
+        .where("race_age > age")
+        .withColumn("weight", F.expr(f"pow(0.5, (race_age - age - 1) / {_HALF_LIFE_SEASONS})"))
+        .groupBy("constructor_id", "age")
+        .agg(
+            F.expr("avg(share) AS baseline_share"),
+            F.expr("coalesce(try_divide(sum(weight * share), sum(weight)), avg(share)) AS recent"),
+            F.expr(f"{_RECORD_DOUBT} / (sum(weight) + {_RECORD_DOUBT}) AS unknown"),
+        )
     )
-    if surprises.isEmpty():
-        return wanted.withColumn("suitability", F.lit(0.0))
-    blocks = surprises.rdd.getNumPartitions()
-    factorization = ALS(
-        userCol="team_no",
-        itemCol="circuit_no",
-        ratingCol="surprise",
-        rank=rank,
-        regParam=0.005,
-        maxIter=10,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=0,
-    ).fit(surprises)
-    return factorization.transform(wanted.fillna({"circuit_no": 0})).withColumn(
-        "suitability", F.nanvl(F.col("prediction").cast("double"), F.lit(None))
+    records = materialize(records)
+    typical = records.groupBy("age").agg(F.avg("baseline_share").alias("typical"))
+    return lookup(records, typical, "age").selectExpr(
+        "constructor_id",
+        "age",
+        "baseline_share",
+        "recent - baseline_share AS recency",
+        "unknown * (typical - recent) AS doubt",
     )
 
 
-def _trust(races: str) -> Column:
-    return F.col(races) / (F.col(races) + _VECTOR_DOUBT)
+def _with_lift(visits: DataFrame, training: DataFrame, rank: int) -> DataFrame:
+    """Add how far above its usual share a team should finish; 0 if it or the circuit is unknown."""
+
+    def numbered(key: str, prefix: str) -> DataFrame:
+        """Matrix factorization takes 32-bit ids only, so the 64-bit ones are numbered."""
+        known = training.groupBy(key).agg(
+            F.expr(f"avg(share) AS {prefix}_share"),
+            F.expr(f"count(*) / (count(*) + {_VECTOR_DOUBT}) AS {prefix}_trust"),
+        )
+        return scan(known, [], [key], **{f"{prefix}_no": position()})
+
+    training = materialize(training)
+    if training.isEmpty():
+        return visits.withColumn("lift", F.lit(0.0))
+    teams, circuits = numbered("constructor_id", "team"), numbered("circuit_id", "circuit")
+
+    def with_numbers(rows: DataFrame) -> DataFrame:
+        found = lookup(lookup(rows, teams, "constructor_id"), circuits, "circuit_id")
+        return found.fillna(0, ["team_no", "circuit_no"])
+
+    # One rating per team and circuit, so that the busiest team has no more than there are circuits.
+    means = with_numbers(training.groupBy(*_VISIT).agg(F.avg("share").alias("share")))
+    surprises = materialize(means.selectExpr("team_no", "circuit_no", "share - team_share AS rating"))
+    learner = ALS(userCol="team_no", itemCol="circuit_no", rank=rank, regParam=0.005, seed=0)
+    factors = learner.setNumBlocks(surprises.rdd.getNumPartitions()).fit(surprises)
+    lift = "coalesce(nanvl(double(prediction), NULL) * team_trust * circuit_trust, 0) AS lift"
+    return factors.transform(with_numbers(visits)).selectExpr(*visits.columns, lift)
+
+
+def _fit_weights(visits: DataFrame) -> dict[str, float]:
+    """The least-squares weight of each adjustment, from one aggregate of their products."""
+    terms = [*_ADJUSTMENTS, "(actual_share - baseline_share)"]
+    products = [f"coalesce(sum({a} * {b}), 0)" for a in _ADJUSTMENTS for b in terms]
+    sums = np.reshape(visits.selectExpr(*products).first(), (len(_ADJUSTMENTS), len(terms)))
+    weights, *_ = np.linalg.lstsq(sums[:, :-1], sums[:, -1], rcond=1e-6)
+    return dict(zip(_ADJUSTMENTS, weights.tolist()))
 
 
 @query

@@ -1,6 +1,6 @@
 """Kinds of constructor, by how long they raced and how often they scored and won."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from scoreboard.sources.warehouse import Warehouse
 ARCHETYPE_CENTRES = "archetype_centres"
 
 _TRAITS = ("log_races", "scoring_rate", "win_rate")
+_UNEXPLAINED_SHARE = 1 / 3
+_MAX_STARTS = 5
 
 
 def career_traits(scored_entries: DataFrame, min_races: int = 10) -> DataFrame:
@@ -42,8 +44,7 @@ def run_archetypes(careers: DataFrame, warehouse: Warehouse, k: int = 5) -> Data
     if points.isEmpty():
         clustered = points.withColumn("archetype", F.lit(0))
     else:
-        k_means = KMeans(k=k, maxIter=60, tol=0.005, seed=0, predictionCol="archetype")
-        clustered = k_means.fit(points).transform(points)
+        clustered = _fit(points, k).transform(points)
     described = ["n_races", "scoring_rate", "win_rate", *(f"z_{trait}" for trait in _TRAITS)]
     centres = clustered.groupBy("archetype").agg(
         F.count("*").alias("n_constructors"), *(F.avg(name).alias(name) for name in described)
@@ -52,6 +53,18 @@ def run_archetypes(careers: DataFrame, warehouse: Warehouse, k: int = 5) -> Data
     return clustered.select(*careers.columns, "archetype")
 
 
+def _fit(points: DataFrame, k: int) -> KMeansModel:
+    """K-means, started anew from other seeds while it leaves much of the variance unexplained."""
+    total_variance = len(_TRAITS) * points.count()
+    fits = []
+    for seed in range(_MAX_STARTS):
+        k_means = KMeans(k=k, maxIter=60, tol=0.01, seed=seed, predictionCol="archetype")
+        fits.append(k_means.fit(points))
+        if fits[-1].summary.trainingCost <= _UNEXPLAINED_SHARE * total_variance:
+            break
+    return min(fits, key=lambda fit: fit.summary.trainingCost)
+
+
 def _standardised(traits: DataFrame) -> DataFrame:
     """Add each trait at mean 0 and variance 1 as `z_<trait>`; one that never varies becomes 0."""
     moments = traits.agg(*(F.struct(F.avg(t), F.stddev_pop(t)) for t in _TRAITS)).first()

@@ -113,42 +113,62 @@ class Encounters:
         if self.crowded is None:
             return parts
         crowd = lookup(self.crowded, ratings, "constructor_id").fillna({"rating": 0.0})
-        # The summary includes the entrant itself, against whom it would expect half a win.
-        in_crowds = lookup(crowd, _stand_ins(crowd), "race_id").selectExpr(
-            *counts,
-            "aggregate(stand_ins, -0.5D, (sum, s) -> sum + s.weight / (1 + exp(s.level - rating)))",
+        # The whole field includes the entrant itself, against whom it would expect half a win.
+        return parts.union(crowd.selectExpr(*counts, "-0.5D")).unionByName(
+            _expected_against_field(crowd), allowMissingColumns=True
         )
-        return parts.union(in_crowds)
 
     def credit_received(self, credits: DataFrame) -> DataFrame:
-        """What each constructor `received`, in rows to be summed, if all pay `credit` per defeat."""
+        """The `amount` each constructor gets, in rows to be summed, if all pay `credit` a defeat."""
         defeats = lookup(self.tallies.where("n_defeats > 0"), credits, "constructor_id")
-        parts = defeats.selectExpr("opponent_id AS constructor_id", "n_defeats * credit AS received")
+        parts = defeats.selectExpr("opponent_id AS constructor_id", "n_defeats * credit AS amount")
         if self.crowded is None:
             return parts
         level = ["race_id", "points"]
         paid = lookup(self.crowded, credits, "constructor_id").groupBy(*level).sum("credit")
-        from_below = scan(paid, ["race_id"], ["points"], received=sum_before("sum(credit)"))
+        from_below = scan(paid, ["race_id"], ["points"], amount=sum_before("sum(credit)"))
         return parts.union(lookup(self.crowded, from_below, level).select(*parts.columns))
 
 
-def _stand_ins(crowd: DataFrame) -> DataFrame:
-    """For each race, a few weighted ratings against which anyone fares as against its whole field.
+def _expected_against_field(crowd: DataFrame) -> DataFrame:
+    """The wins `expected` of each entrant against its whole race, in rows to be summed.
 
-    Every entrant is shared out among the nodes around its rating by Lagrange interpolation. How
-    many stand-ins there are depends on the range of the ratings, not on the size of the field.
+    By Lagrange interpolation, every entrant is shared out among the fixed levels around its rating.
+    The levels then play each other in the entrants' stead, and their wins are shared back. How many
+    levels a race has depends on the range of its ratings, not on the size of its field.
     """
-    shares = ", ".join(
-        f"({node!r}D AS node, "
-        + " * ".join(f"(off - {other!r}D) / {node - other!r}D" for other in _NODES if other != node)
-        + " AS weight)"
+    nodes = ", ".join(
+        f"({node!r}D AS node, {math.prod(node - n for n in _NODES if n != node)!r}D AS slope)"
         for node in _NODES
     )
-    return (
-        crowd.selectExpr("race_id", "2 * rint(rating / 2) AS centre", "rating - centre AS off")
-        .selectExpr("race_id", "centre", f"inline(array({shares}))")
-        .groupBy("race_id", F.expr("centre + node AS level"))
+    shares = (
+        crowd.selectExpr(
+            "race_id",
+            "constructor_id",
+            "2 * rint(rating / 2) AS centre",
+            "rating - centre AS x",
+            " * ".join(f"(x - {node!r}D)" for node in _NODES) + " AS product",
+        )
+        .selectExpr("*", f"inline(array({nodes}))")
+        .selectExpr(
+            "race_id",
+            "constructor_id",
+            "centre + node AS level",
+            "IF(x = node, 1, product / ((x - node) * slope)) AS weight",
+        )
+    )
+    levels = (
+        shares.groupBy("race_id", "level")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("race_id")
-        .agg(F.expr("collect_list(struct(level, weight)) AS stand_ins"))
+        .agg(F.expr("collect_list(struct(level, weight)) AS field"))
+        .selectExpr("race_id", "field", "explode(field.level) AS level")
+        .selectExpr(
+            "race_id",
+            "level",
+            "aggregate(field, 0D, (sum, f) -> sum + f.weight / (1 + exp(f.level - level))) AS wins",
+        )
+    )
+    return lookup(shares, levels, ["race_id", "level"]).selectExpr(
+        "constructor_id", "weight * wins AS expected"
     )

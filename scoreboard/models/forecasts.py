@@ -80,11 +80,22 @@ def _form_before(entries: DataFrame) -> DataFrame:
 
 
 def _scale_before(races: DataFrame) -> DataFrame:
-    """The points that a race awarded in the racing months before each month; one row a month."""
+    """The points of a typical race and entry in the racing months before each month.
+
+    These are geometric means, which a single huge race barely moves. There is one row a month.
+    """
     recent = Window.orderBy("m").rowsBetween(-_SCALE_MONTHS, -1)
-    months = races.groupBy("m").agg(F.sum("awarded").alias("points"), F.count("awarded").alias("n"))
-    per_race = F.try_divide(F.sum("points").over(recent), F.sum("n").over(recent))
-    return months.select("m", F.zeroifnull(per_race).alias("race_points"))
+    months = races.groupBy("m").agg(
+        F.expr("sum(ln(awarded)) AS race_points"),
+        F.expr("sum(ln(even_points)) AS entry_points"),
+        F.expr("count_if(awarded > 0) AS n_races"),
+    )
+
+    def typical(logs: str) -> Column:
+        mean = F.try_divide(F.sum(logs).over(recent), F.sum("n_races").over(recent))
+        return F.zeroifnull(F.exp(mean)).alias(logs)
+
+    return months.select("m", typical("race_points"), typical("entry_points"))
 
 
 def run_forecast(
@@ -92,9 +103,9 @@ def run_forecast(
 ) -> Prediction:
     """Learn monthly totals from the months before `first_month`, and forecast those from then on."""
     guesses = {
-        "by_field": "sum(race_points * form / field_form)",
-        "by_form": "sum(race_points * form / field_size)",
-        "by_entries": "sum(race_points / field_size)",
+        "by_field": "race_points * form / field_form",
+        "by_form": "entry_points * form",
+        "by_entries": "race_points / field_size",
     }
     last_total = F.last("points_m", ignorenulls=True).over(
         own_months().rowsBetween(Window.unboundedPreceding, -1)
@@ -102,13 +113,18 @@ def run_forecast(
     months = (
         entry_features(entries)
         .groupBy(*MONTH_KEY)
-        .agg(F.sum("points").alias("points_m"), *(F.expr(sql).alias(n) for n, sql in guesses.items()))
+        .agg(
+            F.sum("points").alias("points_m"),
+            # A total over many races strays further; the busiest team must not decide the fit.
+            F.expr("1 / count(*) AS weight"),
+            *(F.expr(f"sum({guess}) AS {name}") for name, guess in guesses.items()),
+        )
         .withColumn("naive_points", F.zeroifnull(last_total))
         .where("points_m IS NOT NULL")
     )
     # Without an intercept, what is learned on one points scale holds on any other.
     learner = LinearRegression(
-        labelCol="points_m", fitIntercept=False, solver="normal", regParam=1e-6
+        labelCol="points_m", weightCol="weight", fitIntercept=False, solver="normal", regParam=1e-6
     )
     predicted = _learn_and_predict(
         months,

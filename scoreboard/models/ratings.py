@@ -1,28 +1,20 @@
-"""Rating constructors by who outscored whom.
+"""Rating constructors by who outscored whom."""
 
-Each pass joins the current ratings to the encounters and sums by constructor. Its result is
-checkpointed, so a lost executor costs one pass at most.
-"""
-
-import logging
 import math
 from functools import reduce
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreboard.catalog import query
-from scoreboard.errors import NotConverged
 from scoreboard.models.encounters import Encounters
-from scoreboard.operators.joins import broadcast_if_few
+from scoreboard.operators.fixed_point import settle
+from scoreboard.operators.joins import broadcast_if_small
 from scoreboard.operators.meetings import FULL_FIELD
 from scoreboard.plans.history import History
 from scoreboard.session import materialize, materialize_pass
 from scoreboard.sources.files import no_rows
 
-log = logging.getLogger(__name__)
-
 ELO_START = 1500.0
 # 400 rating points stand for odds of ten to one.
 _ELO_PER_LOG_ODDS = 400 / math.log(10)
@@ -32,15 +24,13 @@ _SEASON_RATINGS = (
 
 # A full step would make two teams that mostly meet each other overshoot in turn.
 _STRENGTH_STEP = 0.85
-# How many earlier passes an extrapolation mixes, and after how many passes it is given up.
-_MIXED_PASSES = 8
-_MAX_MIXING = 60
+_STRENGTH_LEAP = 4.0
 
 
 def fit_strengths(
     scored_entries: DataFrame,
     tolerance: float = 0.008,
-    max_passes: int = 500,
+    max_passes: int = 300,
     full_field: int = FULL_FIELD,
 ) -> DataFrame:
     """Bradley-Terry strengths, at which expected wins are within `tolerance` of real ones.
@@ -54,101 +44,69 @@ def fit_strengths(
         encounters.records()
         .groupBy("constructor_id")
         .agg(F.sum("n_meetings").alias("n_meetings"), F.sum("wins").alias("wins"))
-        .selectExpr("*", "0D AS rating", "n_meetings / 2 + 1 AS expected")
+        .selectExpr("*", "ln((wins + 1) / (n_meetings - wins + 1)) AS odds", "odds AS value")
     )
     n_teams = teams.count()
-    shortfall = "ln((wins + 1) / (n_meetings + 1 - wins) * (n_meetings + 2 - expected) / expected)"
-    next_rating = F.expr(f"rating + {_STRENGTH_STEP}D * {shortfall}")
-    summed = [
-        *(F.max(name).alias(name) for name in ("n_meetings", "wins", "rating")),
-        F.expr("sum(expected) + 2 / (1 + exp(-max(rating))) AS expected"),
-    ]
-    for done in range(max_passes):
-        if teams.where(f"abs(expected / (wins + 1) - 1) > {tolerance}").isEmpty():
-            log.info("strengths settled after %d passes", done)
-            return teams.selectExpr("constructor_id", "n_meetings", "wins", "exp(rating) AS strength")
-        moved = teams.withColumn("rating", next_rating).drop("expected")
-        ratings = broadcast_if_few(moved.select("constructor_id", "rating"), n_teams)
-        parts = encounters.expected_wins(ratings).select("constructor_id", "expected")
-        teams = materialize_pass(_stacked(moved, parts).groupBy("constructor_id").agg(*summed))
-    raise NotConverged(f"strengths were still moving after {max_passes} passes")
+
+    def expected_wins(current: DataFrame) -> DataFrame:
+        ratings = current.selectExpr("constructor_id", "value AS rating")
+        parts = encounters.expected_wins(broadcast_if_small(ratings, n_teams))
+        return parts.selectExpr("constructor_id", "expected AS amount")
+
+    expected = "(amount + 2 / (1 + exp(-value)))"
+    # Rounding can leave an expectation a hair outside the possible range.
+    expected_odds = f"ln(greatest({expected}, 1e-9) / greatest(n_meetings + 2 - {expected}, 1e-9))"
+    return settle(
+        teams,
+        "constructor_id",
+        expected_wins,
+        update=f"value + {_STRENGTH_STEP}D * (odds - {expected_odds})",
+        error=f"abs({expected} / (wins + 1) - 1)",
+        tolerance=tolerance,
+        max_passes=max_passes,
+        max_leap=_STRENGTH_LEAP,
+    ).selectExpr("constructor_id", "n_meetings", "wins", "exp(value) AS strength")
 
 
 def fit_dominance(
     scored_entries: DataFrame,
     damping: float = 0.85,
     tolerance: float = 0.0009,
-    max_passes: int = 500,
+    max_passes: int = 300,
     full_field: int = FULL_FIELD,
 ) -> DataFrame:
     """PageRank over defeats, every value within the relative `tolerance` of the exact one.
 
-    It solves weight = 1 + damping * received, where the unbeaten pass on nothing; scaled to a sum
+    It solves value = 1 + damping * received, where the unbeaten pass on nothing; scaled to a sum
     of 1, that is the PageRank in which they pass to all alike. If no equation is off by more than
-    some e, no weight is off by more than e times its value, which tells when to stop.
+    some e, no value, nor their sum, is off by more than e times itself, which tells when to stop.
     """
-    entries = materialize(scored_entries.select("race_id", "constructor_id", "points"))
-    encounters = Encounters.of(entries, full_field)
+    encounters = Encounters.of(scored_entries, full_field)
     teams = materialize(
-        _stacked(entries.select("constructor_id"), encounters.records())
+        scored_entries.select("constructor_id")
+        .unionByName(encounters.records(), allowMissingColumns=True)
         .groupBy("constructor_id")
         .agg(F.expr("coalesce(sum(n_defeats), 0) AS n_defeats"))
-        .withColumn("weight", F.lit(1.0))
-        .withColumns(dict.fromkeys(["images", "errors"], F.array().cast("array<double>")))
+        .withColumn("value", F.lit(1.0))
     )
     n_teams = teams.count()
-    image = f"1 + {damping}D * coalesce(sum(received), 0)"
-    summed = [
-        F.expr("max(n_defeats) AS n_defeats"),
-        F.expr(f"array_prepend(max(images), {image}) AS images"),
-        F.expr(f"array_prepend(max(errors), {image} - max(weight)) AS errors"),
-    ]
-    mixer = _Extrapolation()
-    for done in range(max_passes):
-        credits = teams.selectExpr("constructor_id", "try_divide(weight, n_defeats) AS credit")
-        parts = encounters.credit_received(broadcast_if_few(credits, n_teams))
-        teams = materialize_pass(_stacked(teams, parts).groupBy("constructor_id").agg(*summed))
-        worst, total, *products = teams.selectExpr(
-            "coalesce(max(abs(errors[0])), 0)",
-            "sum(images[0])",
-            *(f"sum(errors[0] * get(errors, {age}))" for age in range(_MIXED_PASSES)),
-        ).first()
-        if worst <= tolerance / 2:
-            log.info("dominance settled after %d passes", done + 1)
-            share = F.col("images")[0] / F.lit(total)
-            return teams.select("constructor_id", "n_defeats", share.alias("dominance"))
-        mix = mixer.weights(products) if done < _MAX_MIXING else [1.0]
-        teams = teams.selectExpr(
-            "constructor_id",
-            "n_defeats",
-            " + ".join(f"{part!r}D * images[{age}]" for age, part in enumerate(mix)) + " AS weight",
-            f"slice(images, 1, {_MIXED_PASSES - 1}) AS images",
-            f"slice(errors, 1, {_MIXED_PASSES - 1}) AS errors",
-        )
-    raise NotConverged(f"dominance was still moving after {max_passes} passes")
-
-
-class _Extrapolation:
-    """Anderson mixing: the blend of the last few passes whose errors cancel best.
-
-    It needs only the inner products of those errors, and saves most passes of a plain iteration.
-    """
-
-    def __init__(self) -> None:
-        self._products = np.zeros((0, 0))
 
-    def weights(self, latest: list[float | None]) -> list[float]:
-        """The parts of the blend, newest first, given the newest error's product with each."""
-        known = [product for product in latest if product is not None]
-        size = len(known)
-        products = np.zeros((size, size))
-        products[1:, 1:] = self._products[: size - 1, : size - 1]
-        products[0, :] = products[:, 0] = known
-        self._products = products
-        scale = 1 / np.sqrt(np.diag(products))
-        steadied = products * np.outer(scale, scale) + 1e-12 * np.eye(size)
-        parts = scale * np.linalg.solve(steadied, scale)
-        return (parts / parts.sum()).tolist()
+    def received(current: DataFrame) -> DataFrame:
+        credits = current.selectExpr("constructor_id", "try_divide(value, n_defeats) AS credit")
+        return encounters.credit_received(broadcast_if_small(credits, n_teams))
+
+    update = f"1 + {damping}D * amount"
+    solved = settle(
+        teams,
+        "constructor_id",
+        received,
+        update=update,
+        error=f"abs({update} - value)",
+        tolerance=tolerance / 2,
+        max_passes=max_passes,
+    )
+    share = F.col("value") / solved.agg(F.sum("value")).scalar()
+    return solved.select("constructor_id", "n_defeats", share.alias("dominance"))
 
 
 def rate_seasons(
@@ -170,19 +128,14 @@ def rate_seasons(
     rated = [no_rows(spark, _SEASON_RATINGS)]
     teams = rated[0]
     for season, encounters in Encounters.by_season(entries, full_field):
-        ratings = broadcast_if_few(teams.selectExpr("constructor_id", log_odds), n_teams)
+        ratings = broadcast_if_small(teams.selectExpr("constructor_id", log_odds), n_teams)
         carried = teams.selectExpr("constructor_id", "rating_after")
-        parts = encounters.expected_wins(ratings)
-        teams = materialize_pass(_stacked(carried, parts).groupBy("constructor_id").agg(*summed))
+        stacked = carried.unionByName(encounters.expected_wins(ratings), allowMissingColumns=True)
+        teams = materialize_pass(stacked.groupBy("constructor_id").agg(*summed))
         rated.append(teams.where("n_meetings > 0").selectExpr("*", f"{season} AS season"))
     return reduce(DataFrame.unionByName, rated)
 
 
-def _stacked(state: DataFrame, parts: DataFrame) -> DataFrame:
-    """Both in one table, so that a single aggregation adds up the parts and keeps the state."""
-    return state.unionByName(parts, allowMissingColumns=True)
-
-
 @query
 def strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All constructors on one scale of strength that allows for whom they raced against."""

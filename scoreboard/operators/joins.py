@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# About 50 MB for rows of an id and a few numbers.
-BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 128 * 2**20
 
 
 def lookup(
@@ -37,12 +36,12 @@ def without(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataF
     return lookup(rows, _distinct_keys(table, on), on, "left_anti")
 
 
-def broadcast_if_few(numbers: DataFrame, at_most: int) -> DataFrame:
-    """Mark a narrow numeric table for broadcast if its counted rows allow; else let it shuffle.
+def broadcast_if_small(table: DataFrame, n_rows: int, row_bytes: float = 64) -> DataFrame:
+    """Mark a table for broadcast if its counted rows allow; else leave it to be shuffled.
 
-    Iterative methods need this, because Spark does not know the size of a checkpoint.
+    This is for checkpoints, whose size Spark does not know. The default width suits a few numbers.
     """
-    return F.broadcast(numbers) if at_most <= BROADCAST_ROWS else numbers
+    return F.broadcast(table) if n_rows * row_bytes <= BROADCAST_BYTES else table
 
 
 def _distinct_keys(table: DataFrame, on: str | Sequence[str]) -> DataFrame:

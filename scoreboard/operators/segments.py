@@ -18,26 +18,41 @@ def with_segments(
     which is what allows a task to hold it whole.
     """
 
-    # Defined here so that it travels with the job, whether or not executors have this package.
-    def cheapest_split(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        size, centred = len(values), values - values.mean()
-        mass, first, second = (np.append(0, np.cumsum(weights * centred**p)) for p in range(3))
-        cost, start_of = np.zeros(size + 1), np.zeros(size + 1, dtype=int)
-        per_segment = price * np.log(size)
-        for end in range(1, size + 1):
-            explained = (first[end] - first[:end]) ** 2 / (mass[end] - mass[:end])
-            options = cost[:end] + second[end] - second[:end] - explained
-            start_of[end] = options.argmin()
-            cost[end] = options[start_of[end]] + per_segment
+    # Defined here so that they travel with the job, whether or not executors have this package.
+    def last_segment_starts(values: np.ndarray, weights: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """For each series (a padded row) and each end, where the best split's last segment starts."""
+        centred = values - values[:, :1]
+        mass, first, second = (
+            np.pad(np.cumsum(weights * centred**power, axis=1), [(0, 0), (1, 0)]) for power in range(3)
+        )
+        cost, starts = np.zeros_like(mass), np.zeros(mass.shape, dtype=int)
+        for end in range(1, mass.shape[1]):
+            explained = (first[:, [end]] - first[:, :end]) ** 2 / (mass[:, [end]] - mass[:, :end])
+            options = cost[:, :end] + second[:, [end]] - second[:, :end] - explained
+            starts[:, end] = options.argmin(axis=1)
+            cost[:, end] = options.min(axis=1) + price * np.log(sizes)
+        return starts
+
+    def traced_back(starts: np.ndarray, size: int) -> np.ndarray:
         opens, end = np.zeros(size, dtype=np.int64), size
         while end:
-            end = start_of[end]
+            end = starts[end]
             opens[end] = 1
         return opens.cumsum()
 
     @F.pandas_udf("array<bigint>")
     def segment_numbers(values: pd.Series, weights: pd.Series) -> pd.Series:
-        return pd.Series([cheapest_split(*pair) for pair in zip(values, weights)], dtype=object)
+        numbers = {}
+        lengths = values.map(len)
+        # Series of similar length are solved together, as the rows of one matrix.
+        for _, sizes in lengths.groupby(lengths // 16):
+            padded = (
+                np.array([np.resize(row, sizes.max()) for row in column[sizes.index]])
+                for column in (values, weights)
+            )
+            starts = last_segment_starts(*padded, sizes.to_numpy())
+            numbers.update(zip(sizes.index, map(traced_back, starts, sizes)))
+        return pd.Series([numbers[index] for index in values.index], dtype=object)
 
     others = [name for name in series.columns if name not in (*by, period)]
     steps = F.col("step")

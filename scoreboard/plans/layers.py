@@ -139,7 +139,10 @@ def to_gold(silver: DataFrame, *, many_names: bool = False) -> DataFrame:
     if many_names:
         totals = scan(totals, ["constructor_id"], order, earlier=previous("points_m"))
     else:
-        totals = totals.withColumn("earlier", F.lag("points_m").over(own_months().orderBy(*order)))
+        # One shuffle into ranges of constructors serves both the window and gold's stored order.
+        totals = totals.repartitionByRange(F.asc_nulls_last("constructor_id")).withColumn(
+            "earlier", F.lag("points_m").over(own_months().orderBy(*order))
+        )
     return totals.withColumn("mom_growth", growth(F.col("points_m"), F.col("earlier"))).drop(
         "earlier"
     )

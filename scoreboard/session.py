@@ -72,6 +72,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the length of a block; what is lost gets recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def materialize_pass(state: DataFrame) -> DataFrame:
     """Like `materialize`, for the state that a loop feeds into its next pass.
 

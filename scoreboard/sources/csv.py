@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -29,6 +30,7 @@ HEADERS = {
     },
 }
 
+_FILE = ("file_id", "dataset")
 # A comma and the field after it: quoted, with inner quotes doubled, or bare.
 _FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -40,56 +42,52 @@ class Delivery:
 
     # One row per file: file_id, dataset, header (its column names) and n_records.
     files: DataFrame
-    # One row per record: file_id, dataset, header and line.
+    # The records in portions: file_id, dataset, header and an array of lines.
     records: DataFrame
 
     @classmethod
     def from_bodies(cls, bodies: DataFrame) -> "Delivery":
         """Files held in a table as `file_id`, `dataset` and their whole text as `body`."""
-        split = bodies.select(
-            "file_id", "dataset", F.split(F.coalesce("body", F.lit("")), r"\r?\n").alias("lines")
-        ).select(
-            "file_id",
-            "dataset",
-            _column_names(F.col("lines")[0]).alias("header"),
-            F.array_remove(F.slice("lines", 2, F.size("lines")), "").alias("records"),
-        )
-        described = ["file_id", "dataset", "header"]
-        return cls(
-            split.select(*described, F.size("records").cast("bigint").alias("n_records")),
-            split.select(*described, F.explode("records").alias("line")),
-        )
+        text = r"replace(coalesce(body, ''), '\r\n', '\n')"
+        records = bodies.select(
+            *_FILE,
+            _column_names(F.expr(rf"substring_index({text}, '\n', 1)")).alias("header"),
+            F.expr(rf"split({text}, '\n') AS lines"),
+        ).withColumn("lines", F.expr("array_remove(slice(lines, 2, size(lines)), '')"))
+        return cls(records.selectExpr(*_FILE, "header", "bigint(size(lines)) AS n_records"), records)
 
     @classmethod
     def from_paths(cls, spark: SparkSession, paths: Mapping[str, str]) -> "Delivery":
         """The file or folder of each dataset. A large file is read by many tasks."""
         lines = {dataset: read_lines(spark.read, dataset, path) for dataset, path in paths.items()}
         # A file of no bytes yields no line, so only the listing knows of it.
-        listed = spark.createDataFrame(
-            [
-                (uri.replace(":///", ":/", 1), dataset)
-                for dataset, rows in lines.items()
-                for uri in rows.inputFiles()
-            ],
-            "file_id string, dataset string",
-        )
-        numbered = number_lines(reduce(DataFrame.unionByName, lines.values()))
-        return cls.from_lines(materialize(numbered.unionByName(listed, allowMissingColumns=True)))
+        listing = [
+            {"file_id": uri.replace(":///", ":/", 1), "dataset": dataset}
+            for dataset, rows in lines.items()
+            for uri in rows.inputFiles()
+        ]
+        as_text = pa.schema(dict.fromkeys(_FILE, pa.string()))
+        listed = spark.createDataFrame(pa.Table.from_pylist(listing, as_text))
+        numbered = reduce(DataFrame.unionByName, map(number_lines, lines.values()))
+        return cls.from_lines(numbered.unionByName(listed, allowMissingColumns=True))
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "Delivery":
-        """Files given as stored rows of `number_lines`."""
-        file_key = ["file_id", "dataset"]
-        first_line = F.coalesce(F.min_by("line", "line_no"), F.lit(""))
-        heads = lines.groupBy(*file_key).agg(
-            _column_names(first_line).alias("header"),
-            F.min("line_no").alias("header_no"),
-            (F.count_if(F.col("line") != "") - (first_line != "").cast("int")).alias("n_records"),
+        """Files given as rows of `number_lines`. Their headers are found at once, in one pass."""
+        heads = materialize(_first_lines(lines))
+        n_files, width = heads.selectExpr(
+            "count(*)", "64 + coalesce(avg(octet_length(file_id) + 3 * octet_length(first_line)), 0)"
+        ).first()
+        headers = heads.select(*_FILE, "header", "first_line")
+        records = (
+            lookup(lines.where("line <> ''"), broadcast_if_small(headers, n_files, width), _FILE)
+            .where("line <> first_line")
+            .selectExpr(*_FILE, "header", "array(line) AS lines")
         )
-        records = lookup(lines.where("line <> ''"), heads.drop("n_records"), file_key).where(
-            "line_no IS DISTINCT FROM header_no"
+        repeated_headers = heads.where("n_repeats > 0").selectExpr(
+            *_FILE, "header", "explode(array_repeat(array(first_line), int(n_repeats)))"
         )
-        return cls(heads.drop("header_no"), records.select(*file_key, "header", "line"))
+        return cls(heads.select(*_FILE, "header", "n_records"), records.union(repeated_headers))
 
     @property
     def results(self) -> DataFrame:
@@ -108,16 +106,15 @@ class Delivery:
         accepted = self.records.where(
             (F.col("dataset") == dataset) & (F.size(_absent_columns(dataset)) == 0)
         )
-        # Behind a generator the line is split once; a plain column would be inlined into filters.
-        split = accepted.withColumn("fields", F.explode(F.array(_split(F.col("line")))))
-        return split.select(
-            "file_id",
-            *(
-                _unquote(F.get("fields", F.array_position("header", name).cast("int") - 1)).alias(
-                    column
-                )
-                for name, column in HEADERS[dataset].items()
-            ),
+        columns = HEADERS[dataset]
+        places = [f"int(array_position(header, '{name}')) - 1 AS {to}" for name, to in columns.items()]
+        picked = [_unquote(F.expr(f"get(fields, {name})")).alias(name) for name in columns.values()]
+        return (
+            accepted.selectExpr("file_id", "lines", *places)
+            .withColumn("line", F.explode("lines"))
+            .withColumn("fields", _split(F.col("line")))
+            # A generator keeps Spark from copying the split into every later use of a field.
+            .select("file_id", F.inline(F.array(F.struct(*picked))))
         )
 
     def header_verdicts(self) -> DataFrame:
@@ -127,7 +124,7 @@ class Delivery:
         )
         return (
             self.files.where(F.col("dataset").isin(*HEADERS))
-            .select("file_id", "dataset", F.array_join(absent, ",").alias("missing_columns"), "n_records")
+            .select(*_FILE, F.array_join(absent, ",").alias("missing_columns"), "n_records")
             .withColumn("passed", F.col("missing_columns") == "")
         )
 
@@ -152,12 +149,34 @@ def read_lines(reader: DataFrameReader | DataStreamReader, dataset: str, path: s
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Number the lines of each file's first block, so that the lowest `line_no` is its header.
+    """Number the lines of each file's first block, so that the lowest `line_no` is its header."""
+    line_no = F.when(F.col("in_first_block"), F.monotonically_increasing_id())
+    return lines.select(*_FILE, line_no.alias("line_no"), "line")
+
 
-    The numbers depend on how the scan was split: store the result before using it twice.
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """Each file's `first_line` and `header`, its `n_records`, and the `n_repeats` of that line.
+
+    Line numbers hold for one scan only, so a later scan must tell the header by its text. A record
+    with the same text would be lost that way; counting the lines that name an id makes up for it.
     """
-    line_no = F.when(F.col("in_first_block"), F.monotonically_increasing_id())
-    return lines.select("file_id", "dataset", line_no.alias("line_no"), "line")
+    own_ids = dict.fromkeys(next(iter(columns)) for columns in HEADERS.values())
+    names_an_id = " OR ".join(f"contains(line, '{name}')" for name in own_ids)
+    kinds_of_line = lines.groupBy(*_FILE, F.expr(f"IF({names_an_id}, line, NULL) AS heading")).agg(
+        F.expr("min(line_no) AS line_no"),
+        F.expr("min_by(line, line_no) AS line"),
+        F.expr("count_if(line <> '') AS n"),
+    )
+    return (
+        kinds_of_line.groupBy(*_FILE)
+        .agg(
+            F.expr("coalesce(min_by(line, line_no), '') AS first_line"),
+            F.expr("min_by(IF(heading IS NULL, 0, n - 1), line_no) AS n_repeats"),
+            F.expr("sum(n) AS n_lines"),
+        )
+        .withColumn("n_records", F.expr("n_lines - int(first_line <> '')"))
+        .withColumn("header", _column_names(F.col("first_line")))
+    )
 
 
 def _split(line: Column) -> Column:

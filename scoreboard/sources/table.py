@@ -85,16 +85,15 @@ class Table:
         first_entry = files.first_entry(self.spark, self.path)
         if first_entry is None:
             return files.no_rows(self.spark, self.spec.schema)
-        if period := _period_of_folder(first_entry):
-            schema = f"{self.spec.schema}, {period} int"
-            rows = files.read_parquet(self.spark, self.path, schema=schema)
-            if around is not None:
-                # The calendar bounds the number of periods.
-                wanted = around.select(self._folder_no(period)).distinct().collect()
-                rows = rows.where(F.col(period).isin([number for (number,) in wanted]))
-        else:
+        period = _period_of_folder(first_entry)
+        if period is None:
             rows = files.read_parquet(self.spark, self.path)
-        return require_columns(self.spec.name, rows, self.spec.columns).select(*self.spec.columns)
+            return require_columns(self.spec.name, rows, self.spec.columns).select(*self.spec.columns)
+        if around is None:
+            return self._read_folders(period)
+        # The calendar bounds the number of periods.
+        wanted = around.select(self._folder_no(period)).distinct().collect()
+        return self._read_folders(period, [number for (number,) in wanted])
 
     def read_or_empty(self, around: DataFrame | None = None) -> DataFrame:
         """The stored rows; none if nothing has ever been written."""
@@ -109,10 +108,10 @@ class Table:
         rows = rows.select(*self.spec.columns)
         if self.split_by:
             self._write_folders(rows, self.split_by)
-            self._clear_pending()
-            return self.read()
-        ordered = rows.orderBy(*self._order()) if self.spec.order else rows
-        stored = files.write_parquet(ordered, self.path)
+            stored = self._read_folders(self.split_by)
+        else:
+            ordered = rows.orderBy(*self._order()) if self.spec.order else rows
+            stored = files.write_parquet(ordered, self.path)
         self._clear_pending()
         return stored
 
@@ -142,11 +141,12 @@ class Table:
             self._rewrite(added, period)
             return changes
 
+        self.require()
         # The calendar bounds the number of periods.
-        shrinking = dict(changes.groupBy(self._folder_no(period)).agg(F.bool_and(DELETED)).collect())
-        if shrinking:
-            kept = without(self.read(changes), changes, on or self.spec.key)
-            at_risk = [number for number, only_removals in shrinking.items() if only_removals]
+        touched = dict(changes.groupBy(self._folder_no(period)).agg(F.bool_and(DELETED)).collect())
+        if touched:
+            kept = without(self._read_folders(period, list(touched)), changes, on or self.spec.key)
+            at_risk = [number for number, only_removals in touched.items() if only_removals]
             self._rewrite(kept.unionByName(added), period, keep_others=True, at_risk=at_risk)
         return changes
 
@@ -164,6 +164,11 @@ class Table:
     def _folder_no(self, period: str) -> Column:
         return F.expr(PERIODS[period].format(day=self.spec.day))
 
+    def _read_folders(self, period: str, numbers: Sequence[int] | None = None) -> DataFrame:
+        rows = files.read_parquet(self.spark, self.path, schema=f"{self.spec.schema}, {period} int")
+        wanted = rows if numbers is None else rows.where(F.col(period).isin(list(numbers)))
+        return wanted.drop(period)
+
     def _write_folders(self, rows: DataFrame, period: str, keep_others: bool = False) -> None:
         rows = rows.withColumn(period, self._folder_no(period))
         files.write_partitioned(rows, self.path, period, self._order(), keep_others=keep_others)

@@ -120,8 +120,8 @@ def test_a_lookup_in_an_aggregate_splits_its_hot_key(spark):
 
 def test_only_counted_small_tables_are_marked_for_broadcast(spark):
     table = spark.range(3)
-    assert joins.broadcast_if_few(table, joins.BROADCAST_ROWS + 1) is table
-    assert joins.broadcast_if_few(table, joins.BROADCAST_ROWS) is not table
+    assert joins.broadcast_if_small(table, joins.BROADCAST_BYTES + 1, row_bytes=1) is table
+    assert joins.broadcast_if_small(table, joins.BROADCAST_BYTES, row_bytes=1) is not table
 
 
 def test_blocks_bring_every_two_entrants_together_once(spark):

@@ -44,7 +44,8 @@ def reliability(sprint_starts: DataFrame, statuses: DataFrame) -> DataFrame:
     """Retirements, their commonest cause and the places gained, per constructor and season."""
     # A grid position of 0 is a start from the pit lane, which has no place to gain on.
     gained = F.expr("IF(grid > 0, CAST(grid AS bigint) - finish_position, NULL)")
-    by_status = sprint_starts.groupBy("constructor_id", F.year("m").alias("season"), "status_id").agg(
+    seasonal = sprint_starts.withColumn("season", F.year("m"))
+    by_status = seasonal.groupBy(*_TEAM_SEASON, "status_id").agg(
         F.count("*").alias("starts"),
         F.expr("count_if(finish_position IS NULL) AS retired"),
         F.sum(gained).alias("gained"),
@@ -80,7 +81,7 @@ def pace(sprints: DataFrame, dates: DataFrame) -> DataFrame:
     )
     fastest = laps.groupBy("race_id").agg(F.min("lap_ms").alias("fastest_ms"))
     races = fastest.join(dates.select("race_id", F.year("m").alias("season")), "race_id")
-    ratios = lookup(laps, races, "race_id", "inner").withColumn("ratio", F.expr("lap_ms / fastest_ms"))
+    ratios = lookup(laps, races, "race_id", "inner").selectExpr("*", "lap_ms / fastest_ms AS ratio")
     return (
         histogram(ratios, _TEAM_SEASON, "ratio", F.min("lap_ms").alias("lap_ms"))
         .groupBy(*_TEAM_SEASON)

@@ -6,5 +6,6 @@ WITH careers AS (
     count(*) FILTER (pos = 1) AS months_led, count(*) FILTER (pos <= 10) AS months_top_ten
   FROM ranking GROUP BY ALL
 )
-SELECT *, row_number() OVER (ORDER BY career_points DESC NULLS LAST, constructor_id NULLS LAST) AS pos
+SELECT *,
+  row_number() OVER (ORDER BY career_points DESC NULLS LAST, constructor_id NULLS LAST) AS pos
 FROM careers

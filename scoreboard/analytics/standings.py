@@ -21,7 +21,7 @@ from scoreboard.sources.warehouse import MONTH_KEY, PAIR
 
 
 def with_places(rows: DataFrame, by: str, points: str, *tie_breaks: str) -> DataFrame:
-    """Add each row's place `pos` in its group and its `gap_to_leader`. More is better throughout."""
+    """Add each row's place `pos` in its group and its `gap_to_leader`. More is always better."""
     first, last = standing(points)
     order = [first, *(F.desc(name) for name in tie_breaks), last]
     return (

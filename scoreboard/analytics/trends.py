@@ -110,7 +110,9 @@ def with_fading_sums(monthly: DataFrame, half_life: float, **values: Column) ->
 
     return (
         monthly.withColumn("stretch", stretch)
-        .withColumns({name: F.sum(v * weight).over(in_stretch) / weight for name, v in values.items()})
+        .withColumns(
+            {name: F.sum(part * weight).over(in_stretch) / weight for name, part in values.items()}
+        )
         .withColumns({name: add_known(F.col(name), carried(name)) for name in values})
         .drop("stretch")
     )

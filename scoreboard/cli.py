@@ -17,7 +17,13 @@ from scoreboard.quality.profiles import Report
 from scoreboard.session import build_session
 from scoreboard.sources import files
 from scoreboard.sources.csv import HEADERS, Delivery
-from scoreboard.sources.inputs import Inputs, InputTables, late_results, typed_archive, typed_messages
+from scoreboard.sources.inputs import (
+    Inputs,
+    InputTables,
+    late_results,
+    typed_archive,
+    typed_messages,
+)
 from scoreboard.sources.table import PERIODS
 from scoreboard.sources.warehouse import Warehouse
 from scoreboard.streaming import arrivals, monitors
@@ -65,12 +71,13 @@ def input_options(parser: ArgumentParser) -> None:
 
 def warehouse_options(parser: ArgumentParser) -> None:
     parser.add_argument("--root", required=True, help="folder that holds the stored tables")
-    parser.add_argument("--split-by", choices=PERIODS, help="store updatable tables in such folders")
+    parser.add_argument("--split-by", choices=PERIODS, help="folders for the updatable tables")
 
 
 STRICT = option("--strict", action="store_true", help="fail on bad rows instead of quarantining")
 TOP = option("--top", type=int, default=PLACES, help="places on a leaderboard")
 CSV = option("--csv", required=True, help="folder with a sub-folder of CSV files per dataset")
+ARCHIVE = option("--archive", required=True, help="Parquet file or folder of joined results")
 FEED = option("--feed", required=True, help="Parquet file or folder of result messages")
 DELIVERY = option("--delivery", required=True, help="a name for this set of messages")
 EVERY = option("--every", help="keep running at this interval, such as '1 minute'")
@@ -133,7 +140,7 @@ def resume_refresh(spark: SparkSession, args: Namespace) -> Report:
     return refresh.run_resumable_refresh(inputs, paths, _warehouse(spark, args), strict=args.strict)
 
 
-@command(option("--archive", required=True, help="Parquet of joined results"), warehouse_options, STRICT)
+@command(ARCHIVE, warehouse_options, STRICT)
 def archive_silver(spark: SparkSession, args: Namespace) -> Report:
     """Clean results that an outside archive has already joined."""
     joined = typed_archive(files.read_parquet(spark, args.archive))
@@ -194,7 +201,8 @@ def backfill(spark: SparkSession, args: Namespace) -> Report:
     results = inputs.results
     if args.feed:
         results = results.unionByName(late_results(_messages(spark, args)))
-    return updates.run_backfill(results, History(inputs).dimensions, warehouse, args.first, args.last)
+    dimensions = History(inputs).dimensions
+    return updates.run_backfill(results, dimensions, warehouse, args.first, args.last)
 
 
 @command(FEED, warehouse_options)

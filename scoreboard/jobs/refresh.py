@@ -97,7 +97,7 @@ def run_resumable_refresh(
 
 
 def stopping_before(warehouse: Warehouse, table: str) -> Warehouse:
-    """The same warehouse, for a run that builds and checks `table` but stops short of storing it."""
+    """The same warehouse, for a run that builds and checks `table` but stops before storing it."""
 
     def stop(name: str) -> None:
         if name == table:

@@ -9,7 +9,6 @@ from scoreboard.catalog import query
 from scoreboard.errors import EmptyMonth
 from scoreboard.functions.dates import format_month, parse_month, require_month
 from scoreboard.functions.scores import report_key_prefix
-from scoreboard.operators.joins import matching
 from scoreboard.plans.history import History
 from scoreboard.plans.layers import normalize_gold
 from scoreboard.plans.leaderboards import (
@@ -57,8 +56,7 @@ def run_all_reports(warehouse: Warehouse, k: int = PLACES) -> Report:
 
 def republish_months(warehouse: Warehouse, revised: DataFrame, k: int = PLACES) -> None:
     """Replace the leaderboards of the months `m` in `revised`; a month left without rows goes."""
-    gold = warehouse.gold.read(around=revised)
-    boards = leaderboards(matching(gold, revised, "m"), k).withColumn(DELETED, F.lit(False))
+    boards = leaderboards(warehouse.gold.find(revised, ["m"]), k).withColumn(DELETED, F.lit(False))
     outdated = revised.select(format_month(F.col("m")).alias("ym"), F.lit(True).alias(DELETED))
     changes = boards.unionByName(outdated.distinct(), allowMissingColumns=True)
     warehouse.leaderboards.upsert(changes, on=["ym"])

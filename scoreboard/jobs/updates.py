@@ -18,7 +18,7 @@ from scoreboard.catalog import query
 from scoreboard.errors import InvalidArgument
 from scoreboard.functions.dates import month_literal
 from scoreboard.functions.scores import growth
-from scoreboard.operators.joins import lookup, matching, without
+from scoreboard.operators.joins import broadcast_if_small, lookup, matching, without
 from scoreboard.plans import corrections
 from scoreboard.plans.history import Dimensions, History, highest_points
 from scoreboard.plans.layers import own_months, sum_by_month, to_gold
@@ -65,10 +65,11 @@ def merge_results(
     dated = described.where("m IS NOT NULL")
 
     silver = warehouse.revised_silver
-    stored = silver.read_for_update(around=dated)
-    compared = lookup(dated, stored.select(*PAIR, F.struct("points", "outcome").alias("was")), PAIR)
-    changes = compared.where("was IS NULL OR greatest(points, was.points) IS DISTINCT FROM was.points")
-    # The outcome is relative to the last full build, so it does not depend on how results are split.
+    stored = silver.find(dated).select(*PAIR, F.struct("points", "outcome").alias("was"))
+    changes = lookup(dated, stored, PAIR).where(
+        "was IS NULL OR greatest(points, was.points) IS DISTINCT FROM was.points"
+    )
+    # The outcome is relative to the last full build, however the results are split into deliveries.
     outcome = F.expr("IF(was IS NULL OR was.outcome = 'inserted', 'inserted', 'updated')")
     silver.upsert(changes.withColumns({"outcome": outcome, "update_id": F.lit(None).cast("long")}))
     return dated
@@ -83,12 +84,10 @@ def correct_results(messages: DataFrame, dimensions: Dimensions, warehouse: Ware
     arrived = materialize(dimensions.describe(arrived).where("m IS NOT NULL"))
     ledger, silver = warehouse.table(DECISIONS), warehouse.revised_silver
 
-    earlier = matching(ledger.read_for_update(around=arrived), arrived, PAIR)
-    in_force = ledger.upsert(corrections.latest(earlier.unionByName(arrived)))
+    in_force = ledger.upsert(corrections.latest(ledger.find(arrived).unionByName(arrived)))
 
-    stored = silver.read_for_update(around=in_force)
-    compared = lookup(in_force, stored.select(*PAIR, F.struct("update_id").alias("was")), PAIR)
-    outstanding = compared.where(
+    stored = silver.find(in_force).select(*PAIR, F.struct("update_id").alias("was"))
+    outstanding = lookup(in_force, stored, PAIR).where(
         "IF(withdrawn, was IS NOT NULL, update_id IS DISTINCT FROM was.update_id)"
     )
     trail = {DELETED: F.col("withdrawn"), "outcome": F.lit(None).cast("string")}
@@ -105,10 +104,13 @@ def revise_gold(warehouse: Warehouse, keys: DataFrame, totals: DataFrame) -> Dat
     revised = lookup(keys.select(*MONTH_KEY).distinct(), present, MONTH_KEY)
     revised = materialize(revised.fillna({DELETED: True}).withColumn("revised", F.lit(True)))
 
-    others = without(
-        matching(warehouse.gold.read_for_update(), revised, "constructor_id"), revised, MONTH_KEY
+    sought = broadcast_if_small(revised)
+    histories = matching(warehouse.gold.read_for_update(), sought, "constructor_id")
+    others = (
+        without(histories, sought, MONTH_KEY)
+        .drop("mom_growth")
+        .withColumns({DELETED: F.lit(False), "revised": F.lit(False)})
     )
-    others = others.drop("mom_growth").withColumns({DELETED: F.lit(False), "revised": F.lit(False)})
 
     # The struct keeps a null total from being skipped along with the removed rows.
     earlier = F.last(F.when(~F.col(DELETED), F.struct("points_m")), ignorenulls=True).over(
@@ -129,9 +131,8 @@ def revise_gold(warehouse: Warehouse, keys: DataFrame, totals: DataFrame) -> Dat
 
 def retotal_gold(warehouse: Warehouse, touched: DataFrame) -> DataFrame:
     """Recompute from stored silver the gold rows of the constructor months in `touched`."""
-    silver = warehouse.revised_silver
     totals = (
-        matching(silver.read_for_update(around=touched), touched, MONTH_KEY)
+        warehouse.silver.find(touched, MONTH_KEY)
         .groupBy(*MONTH_KEY)
         .agg(F.min("constructor_name").alias("constructor_name"), F.sum("points").alias("points_m"))
     )

@@ -47,7 +47,8 @@ def run_affinity(
         *_VISIT, "share", "last_season - season AS age"
     )
 
-    visits = shares.where("age <= 1").groupBy(*_VISIT, "age").agg(F.expr("avg(share) AS actual_share"))
+    recent = shares.where("age <= 1")
+    visits = recent.groupBy(*_VISIT, "age").agg(F.avg("share").alias("actual_share"))
     visits = lookup(visits, _records_before(shares), ["constructor_id", "age"], "inner")
     visits = materialize(_with_lift(visits, shares.where("age > 1"), rank))
 
@@ -110,9 +111,10 @@ def _with_lift(visits: DataFrame, training: DataFrame, rank: int) -> DataFrame:
         found = lookup(lookup(rows, teams, "constructor_id"), circuits, "circuit_id")
         return found.fillna(0, ["team_no", "circuit_no"])
 
-    # One rating per team and circuit, so that the busiest team has no more than there are circuits.
-    means = with_numbers(training.groupBy(*_VISIT).agg(F.avg("share").alias("share")))
-    surprises = materialize(means.selectExpr("team_no", "circuit_no", "share - team_share AS rating"))
+    # One rating per circuit and season, which bounds those of even the busiest team.
+    means = with_numbers(training.groupBy(*_VISIT, "age").agg(F.avg("share").alias("share")))
+    surprises = means.selectExpr("team_no", "circuit_no", "share - team_share AS rating")
+    surprises = materialize(surprises)
     learner = ALS(userCol="team_no", itemCol="circuit_no", rank=rank, regParam=0.005, seed=0)
     factors = learner.setNumBlocks(surprises.rdd.getNumPartitions()).fit(surprises)
     lift = "coalesce(nanvl(double(prediction), NULL) * team_trust * circuit_trust, 0) AS lift"

@@ -108,7 +108,7 @@ class Encounters:
         rated = lookup(lookup(self.tallies, opponents, "opponent_id"), ratings, "constructor_id")
         parts = rated.selectExpr(
             *counts,
-            "n_meetings / (1 + exp(coalesce(opponent_rating, 0) - coalesce(rating, 0))) AS expected",
+            "n_meetings / (1 + exp(zeroifnull(opponent_rating) - zeroifnull(rating))) AS expected",
         )
         if self.crowded is None:
             return parts
@@ -119,7 +119,7 @@ class Encounters:
         )
 
     def credit_received(self, credits: DataFrame) -> DataFrame:
-        """The `amount` each constructor gets, in rows to be summed, if all pay `credit` a defeat."""
+        """The `amount` each team gets, in rows to be summed, if all pay their `credit` a defeat."""
         defeats = lookup(self.tallies.where("n_defeats > 0"), credits, "constructor_id")
         parts = defeats.selectExpr("opponent_id AS constructor_id", "n_defeats * credit AS amount")
         if self.crowded is None:

@@ -101,7 +101,7 @@ def _scale_before(races: DataFrame) -> DataFrame:
 def run_forecast(
     entries: DataFrame, warehouse: Warehouse, first_month: str = FIRST_TEST_MONTH
 ) -> Prediction:
-    """Learn monthly totals from the months before `first_month`, and forecast those from then on."""
+    """Learn monthly totals from the months before `first_month`; forecast those from then on."""
     guesses = {
         "by_field": "race_points * form / field_form",
         "by_form": "entry_points * form",
@@ -136,7 +136,9 @@ def run_forecast(
         untrained=F.col("by_field"),
     )
     rows = files.write_parquet(
-        predicted.selectExpr(*MONTH_KEY, "points_m", "naive_points", "estimate AS predicted_points"),
+        predicted.selectExpr(
+            *MONTH_KEY, "points_m", "naive_points", "estimate AS predicted_points"
+        ),
         warehouse.path("predictions", "monthly_points"),
     )
     errors = rows.selectExpr(

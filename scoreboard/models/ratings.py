@@ -19,7 +19,8 @@ ELO_START = 1500.0
 # 400 rating points stand for odds of ten to one.
 _ELO_PER_LOG_ODDS = 400 / math.log(10)
 _SEASON_RATINGS = (
-    "constructor_id bigint, season int, n_meetings bigint, rating_before double, rating_after double"
+    "constructor_id bigint, season int, n_meetings bigint, "
+    "rating_before double, rating_after double"
 )
 
 # A full step would make two teams that mostly meet each other overshoot in turn.
@@ -112,7 +113,7 @@ def fit_dominance(
 def rate_seasons(
     scored_entries: DataFrame, k_factor: float = 200.0, full_field: int = FULL_FIELD
 ) -> DataFrame:
-    """Elo ratings that move once a season, by `k_factor` times the mean surprise of its meetings."""
+    """Elo ratings that move once a season, by `k_factor` times its meetings' mean surprise."""
     spark = scored_entries.sparkSession
     entries = materialize(scored_entries.select("race_id", "constructor_id", "m", "points"))
     n_teams = entries.select("constructor_id").distinct().count()

@@ -39,7 +39,7 @@ def championships(entries: DataFrame, sweeps: int = 2) -> DataFrame:
 
 
 def comings_and_goings(entries: DataFrame, names: DataFrame) -> DataFrame:
-    """Two rows per constructor: its arrival, and the vacancy it leaves in the season after its last.
+    """Two rows per constructor: its arrival, and its vacancy in the season after its last.
 
     Each has the `championship` of that `season`, the team's `form` in the adjoining season of its
     own, and its nearest month `m` with the total `points_m`.
@@ -65,12 +65,15 @@ def comings_and_goings(entries: DataFrame, names: DataFrame) -> DataFrame:
         )
     )
     # A championship carries on as the one that most of its teams race in next.
-    stayers = seasons.where("next.season = season + 1").withColumn("onward", F.col("next.championship"))
+    stayers = seasons.where("next.season = season + 1").selectExpr(
+        "season", "championship", "next.championship AS onward"
+    )
     onward = most_common(stayers, ["season", "championship"], "onward")
     arrivals = seasons.where("is_first").selectExpr(
         "constructor_id", "false AS leaves", "season", "championship", "form", "opening.*"
     )
-    vacancies = lookup(seasons.where("next IS NULL"), onward, ["season", "championship"]).selectExpr(
+    leavers = seasons.where("next IS NULL")
+    vacancies = lookup(leavers, onward, ["season", "championship"]).selectExpr(
         "constructor_id", "true", "season + 1", "onward", "form", "closing.*"
     )
     return lookup(arrivals.union(vacancies), names, "constructor_id")

@@ -55,4 +55,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node either only receives edges or has just its one edge to a root."""
     ends = edges.selectExpr("stack(2, node, true, neighbour, false) AS (id, upper)")
-    return ends.groupBy("id").agg(F.expr("any(upper) AND count(*) > 1 AS loose")).where("loose").isEmpty()
+    nodes = ends.groupBy("id").agg(F.expr("any(upper) AND count(*) > 1 AS loose"))
+    return nodes.where("loose").isEmpty()

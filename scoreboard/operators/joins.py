@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreboard.session import set_default
+
 BROADCAST_BYTES = 128 * 2**20
 
 
@@ -17,8 +19,10 @@ def lookup(
 
     Null-safe equality also guards against skew. Adaptive execution splits a hot key only if both
     sides come straight from a shuffle. With plain equality, a `table` that was just aggregated by
-    the key would keep its partitioning, and all rows of a hot key would meet in one task.
+    the key would keep its partitioning, and all rows of a hot key would meet in one task. For the
+    same reason, the session is told to split even where the next step must then shuffle again.
     """
+    set_default(rows.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin", True)
     keys = [on] if isinstance(on, str) else list(on)
     aliases = {key: f"_joined_{key}" for key in keys}
     same_key = " AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items())
@@ -36,11 +40,15 @@ def without(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataF
     return lookup(rows, _distinct_keys(table, on), on, "left_anti")
 
 
-def broadcast_if_small(table: DataFrame, n_rows: int, row_bytes: float = 64) -> DataFrame:
-    """Mark a table for broadcast if its counted rows allow; else leave it to be shuffled.
+def broadcast_if_small(
+    table: DataFrame, n_rows: int | None = None, row_bytes: float = 64
+) -> DataFrame:
+    """Mark a checkpointed table for broadcast if it is small; else leave it to be shuffled.
 
-    This is for checkpoints, whose size Spark does not know. The default width suits a few numbers.
+    Spark learns a checkpoint's size only after it has shuffled both sides of the join, so the rows
+    are counted here, unless `n_rows` is known. The default width suits a few numbers.
     """
+    n_rows = table.count() if n_rows is None else n_rows
     return F.broadcast(table) if n_rows * row_bytes <= BROADCAST_BYTES else table
 
 

@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from scoreboard.operators.joins import lookup
 from scoreboard.session import materialize
 
 _SLICE = "_slice"
+_PIECE = "_piece"
 _ROW = "_row"
 _BEFORE = (Window.unboundedPreceding, -1)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -45,17 +45,22 @@ def scan(
         .sortWithinPartitions(*keys)
         .withColumns({_SLICE: F.spark_partition_id(), _ROW: F.monotonically_increasing_id()})
     )
+    # A piece, a group's rows in one slice, is never large. The join and windows share its shuffle.
+    pieces = sliced.withColumn(_PIECE, F.struct(_SLICE, *by))
     across = Window.partitionBy(*by).orderBy(_SLICE)
-    within = Window.partitionBy(_SLICE, *by).orderBy(_ROW)
+    within = Window.partitionBy(_PIECE).orderBy(_ROW)
     inherited = (
         sliced.groupBy(_SLICE, *by)
         .agg(*(step.summary.alias(name) for name, step in scans.items()))
-        .withColumns({name: step.inherit(F.col(name), across) for name, step in scans.items()})
+        .select(
+            F.struct(_SLICE, *by).alias(_PIECE),
+            *(step.inherit(F.col(name), across).alias(name) for name, step in scans.items()),
+        )
     )
     return (
-        lookup(sliced, inherited, [_SLICE, *by])
+        pieces.join(inherited, _PIECE, "left")
         .withColumns({name: step.finish(F.col(name), within) for name, step in scans.items()})
-        .drop(_SLICE, _ROW)
+        .drop(_PIECE, _SLICE, _ROW)
     )
 
 

@@ -19,11 +19,12 @@ def with_segments(
     """
 
     # Defined here so that they travel with the job, whether or not executors have this package.
-    def last_segment_starts(values: np.ndarray, weights: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """For each series (a padded row) and each end, where the best split's last segment starts."""
+    def last_starts(values: np.ndarray, weights: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """For each series (a padded row) and end, where the best split's last segment starts."""
         centred = values - values[:, :1]
         mass, first, second = (
-            np.pad(np.cumsum(weights * centred**power, axis=1), [(0, 0), (1, 0)]) for power in range(3)
+            np.pad(np.cumsum(weights * centred**power, axis=1), [(0, 0), (1, 0)])
+            for power in range(3)
         )
         cost, starts = np.zeros_like(mass), np.zeros(mass.shape, dtype=int)
         for end in range(1, mass.shape[1]):
@@ -50,7 +51,7 @@ def with_segments(
                 np.array([np.resize(row, sizes.max()) for row in column[sizes.index]])
                 for column in (values, weights)
             )
-            starts = last_segment_starts(*padded, sizes.to_numpy())
+            starts = last_starts(*padded, sizes.to_numpy())
             numbers.update(zip(sizes.index, map(traced_back, starts, sizes)))
         return pd.Series([numbers[index] for index in values.index], dtype=object)
 

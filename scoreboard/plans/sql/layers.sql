@@ -98,7 +98,8 @@ ranking AS (
   SELECT * EXCLUDE (origin) FROM any_ranking WHERE origin = 'history'
 ),
 any_top_ten AS (
-  SELECT origin, strftime(m, '%Y-%m') AS ym, pos, constructor_id, constructor_name, points_m, mom_growth
+  SELECT origin, strftime(m, '%Y-%m') AS ym, pos, constructor_id, constructor_name, points_m,
+    mom_growth
   FROM any_ranking WHERE pos <= 10
 ),
 top_ten AS (

@@ -156,7 +156,7 @@ def refresh_verdicts(inputs: Inputs) -> DataFrame:
 
 @query
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The race and constructor pairs that break bronze's uniqueness, and which input repeats them."""
+    """The pairs that break bronze's uniqueness rule, and which input repeats them."""
     return repeated_pairs(InputTables(spark, data_dir))
 
 

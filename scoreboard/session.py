@@ -18,13 +18,14 @@ SETTINGS = {
     # Joins rely on adaptive execution to broadcast small sides and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams never drop a late message, so their state grows and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A refresh compiles more than the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -35,7 +36,26 @@ def build_session(
 ) -> SparkSession:
     """Start a session with the recommended settings; `settings` overrides them."""
     builder = SparkSession.builder.appName("scoreboard").config(map=SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_single_machine(spark):
+        # Spark's defaults suit a cluster: too many shuffle tasks, and too few for small files.
+        small_scale = {
+            "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+            "spark.sql.files.openCostInBytes": "512k",
+        }
+        for name, value in small_scale.items():
+            set_default(spark, name, value)
+    return spark
+
+
+def set_default(spark: SparkSession, name: str, value: object) -> None:
+    """Give a SQL setting a value, unless the session's owner has chosen one."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 @cache
@@ -53,7 +73,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if folder is None:
-        if not context.master.startswith("local"):
+        if not _is_single_machine(spark):
             raise ScoreboardError(f"set {SHARED_FOLDER_SETTING} to a folder on shared storage")
         folder = _single_machine_folder().name
     if in_use is None:
@@ -94,11 +114,14 @@ def materialize_pass(state: DataFrame) -> DataFrame:
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then restore the earlier values."""
-    earlier = {name: spark.conf.get(name) for name in settings}
+    earlier = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in earlier.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from scoreboard.functions.text import parse_id
-from scoreboard.operators.joins import lookup
+from scoreboard.operators.joins import broadcast_if_small, lookup
 from scoreboard.session import materialize
 from scoreboard.sources.inputs import typed_calendar, typed_constructors, typed_results
 
@@ -54,7 +54,8 @@ class Delivery:
             _column_names(F.expr(rf"substring_index({text}, '\n', 1)")).alias("header"),
             F.expr(rf"split({text}, '\n') AS lines"),
         ).withColumn("lines", F.expr("array_remove(slice(lines, 2, size(lines)), '')"))
-        return cls(records.selectExpr(*_FILE, "header", "bigint(size(lines)) AS n_records"), records)
+        files = records.selectExpr(*_FILE, "header", "bigint(size(lines)) AS n_records")
+        return cls(files, records)
 
     @classmethod
     def from_paths(cls, spark: SparkSession, paths: Mapping[str, str]) -> "Delivery":
@@ -76,7 +77,7 @@ class Delivery:
         """Files given as rows of `number_lines`. Their headers are found at once, in one pass."""
         heads = materialize(_first_lines(lines))
         n_files, width = heads.selectExpr(
-            "count(*)", "64 + coalesce(avg(octet_length(file_id) + 3 * octet_length(first_line)), 0)"
+            "count(*)", "64 + zeroifnull(avg(octet_length(file_id) + 3 * octet_length(first_line)))"
         ).first()
         headers = heads.select(*_FILE, "header", "first_line")
         records = (
@@ -107,7 +108,10 @@ class Delivery:
             (F.col("dataset") == dataset) & (F.size(_absent_columns(dataset)) == 0)
         )
         columns = HEADERS[dataset]
-        places = [f"int(array_position(header, '{name}')) - 1 AS {to}" for name, to in columns.items()]
+        places = [
+            f"int(array_position(header, '{written}')) - 1 AS {name}"
+            for written, name in columns.items()
+        ]
         picked = [_unquote(F.expr(f"get(fields, {name})")).alias(name) for name in columns.values()]
         return (
             accepted.selectExpr("file_id", "lines", *places)

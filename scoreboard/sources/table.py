@@ -6,7 +6,7 @@ staged beside the table; an update that stops half-way is finished from there by
 A table has one writer at a time.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from scoreboard.errors import TableNotReady
 from scoreboard.operators.checks import require_columns
-from scoreboard.operators.joins import without
+from scoreboard.operators.joins import broadcast_if_small, matching, without
 from scoreboard.session import materialize
 from scoreboard.sources import files
 
@@ -29,7 +29,7 @@ PERIODS = {
 
 
 def period_for(n_bytes: int) -> str:
-    """The period that suits a table's size: short folders are cheap to rewrite, but tiny ones slow."""
+    """The period that suits a table's size: folders cheap to rewrite, but not of tiny files."""
     gigabytes = n_bytes / 2**30
     return "decade" if gigabytes < 1 else "season" if gigabytes < 100 else "month"
 
@@ -88,12 +88,10 @@ class Table:
         period = _period_of_folder(first_entry)
         if period is None:
             rows = files.read_parquet(self.spark, self.path)
-            return require_columns(self.spec.name, rows, self.spec.columns).select(*self.spec.columns)
-        if around is None:
-            return self._read_folders(period)
-        # The calendar bounds the number of periods.
-        wanted = around.select(self._folder_no(period)).distinct().collect()
-        return self._read_folders(period, [number for (number,) in wanted])
+            require_columns(self.spec.name, rows, self.spec.columns)
+            return rows.select(*self.spec.columns)
+        wanted = None if around is None else self._rows_per_folder(around, period)
+        return self._read_folders(period, wanted)
 
     def read_or_empty(self, around: DataFrame | None = None) -> DataFrame:
         """The stored rows; none if nothing has ever been written."""
@@ -126,6 +124,15 @@ class Table:
         self._prepare_update()
         return self.read_or_empty(around)
 
+    def find(self, wanted: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+        """For an update, the stored rows that share a key and period with checkpointed rows."""
+        period = self._prepare_update()
+        if not self.exists():
+            return self.read_or_empty()
+        touched = self._rows_per_folder(wanted, period)
+        sought = broadcast_if_small(wanted, sum(touched.values()))
+        return matching(self._read_folders(period, touched), sought, on or self.spec.key)
+
     def upsert(self, changes: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """Replace the stored rows that share a key with `changes`, and add the others.
 
@@ -142,12 +149,10 @@ class Table:
             return changes
 
         self.require()
-        # The calendar bounds the number of periods.
-        touched = dict(changes.groupBy(self._folder_no(period)).agg(F.bool_and(DELETED)).collect())
-        if touched:
-            kept = without(self._read_folders(period, list(touched)), changes, on or self.spec.key)
-            at_risk = [number for number, only_removals in touched.items() if only_removals]
-            self._rewrite(kept.unionByName(added), period, keep_others=True, at_risk=at_risk)
+        if touched := self._rows_per_folder(changes, period):
+            replaced = broadcast_if_small(changes, sum(touched.values()))
+            kept = without(self._read_folders(period, touched), replaced, on or self.spec.key)
+            self._rewrite(kept.unionByName(added), period, only=list(touched))
         return changes
 
     @property
@@ -164,7 +169,11 @@ class Table:
     def _folder_no(self, period: str) -> Column:
         return F.expr(PERIODS[period].format(day=self.spec.day))
 
-    def _read_folders(self, period: str, numbers: Sequence[int] | None = None) -> DataFrame:
+    def _rows_per_folder(self, rows: DataFrame, period: str) -> dict[int, int]:
+        """The calendar bounds the number of folders."""
+        return dict(rows.groupBy(self._folder_no(period)).count().collect())
+
+    def _read_folders(self, period: str, numbers: Iterable[int] | None = None) -> DataFrame:
         rows = files.read_parquet(self.spark, self.path, schema=f"{self.spec.schema}, {period} int")
         wanted = rows if numbers is None else rows.where(F.col(period).isin(list(numbers)))
         return wanted.drop(period)
@@ -185,17 +194,10 @@ class Table:
         self._rewrite(files.read_parquet(self.spark, self.path, schema=self.spec.schema), period)
         return period
 
-    def _rewrite(
-        self, rows: DataFrame, period: str, keep_others: bool = False, at_risk: Sequence[int] = ()
-    ) -> None:
-        """Store `rows` in a way that survives a stop. The periods `at_risk` may end up empty."""
+    def _rewrite(self, rows: DataFrame, period: str, only: list[int] | None = None) -> None:
+        """Make `rows` the content of all folders, or `only` some, in a way that survives a stop."""
         files.write_parquet(rows, self._staged_rows)
-        pending = {
-            "schema": self.spec.schema,
-            "period": period,
-            "keep_others": keep_others,
-            "at_risk": at_risk,
-        }
+        pending = {"schema": self.spec.schema, "period": period, "only": only}
         files.write_note(self.spark, self._pending_note, pending)
         self._publish_staged()
 
@@ -203,14 +205,13 @@ class Table:
         pending = files.read_note(self.spark, self._pending_note)
         if not pending:
             return
-        period = pending["period"]
+        period, only = pending["period"], pending["only"]
         staged = files.read_parquet(self.spark, self._staged_rows, schema=pending["schema"])
-        self._write_folders(staged, period, pending["keep_others"])
-        # Dynamic overwrite passes over a period that has lost its last row.
-        for number in map(int, pending["at_risk"]):
-            remaining = staged.where(self._folder_no(period) == number)
-            if remaining.isEmpty():
-                files.write_parquet(remaining, f"{self.path}/{period}={number}")
+        self._write_folders(staged, period, keep_others=only is not None)
+        if only is not None:
+            # Dynamic overwrite passes over a folder that has lost its last row.
+            for number in set(map(int, only)).difference(self._rows_per_folder(staged, period)):
+                files.write_parquet(staged.limit(0), f"{self.path}/{period}={number}")
         self._clear_pending()
 
     def _clear_pending(self) -> None:
@@ -219,7 +220,7 @@ class Table:
 
 
 def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The changes with which `upsert` turns the distinct rows `old` into the distinct rows `new`."""
+    """The changes with which `upsert` turns `old` into `new`. Neither may repeat a row."""
     return (
         old.withColumn(DELETED, F.lit(True))
         .unionByName(new.withColumn(DELETED, F.lit(False)))

@@ -41,7 +41,8 @@ def watch_folders(
 
 def watch_table(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The files that arrive as rows of a Parquet table, each with its whole `body`, as a stream."""
-    return stream_parquet(spark, path, "file_id bigint, dataset string, body string", files_per_batch)
+    schema = "file_id bigint, dataset string, body string"
+    return stream_parquet(spark, path, schema, files_per_batch)
 
 
 def start_arrivals(

@@ -104,7 +104,8 @@ def reporting_sessions(messages: DataFrame, gap_minutes: int = SESSION_GAP_MINUT
 def overtaken(new: DataFrame, received: DataFrame) -> DataFrame:
     """The `new` messages for whose result a later-issued one is among those `received` earlier."""
     arrival = [*PAIR, "received_at"]
-    arrivals = matching(received, new, PAIR).groupBy(*arrival).agg(F.max("issued_at").alias("newest"))
+    related = matching(received, new, PAIR)
+    arrivals = related.groupBy(*arrival).agg(F.max("issued_at").alias("newest"))
     known = scan(arrivals, PAIR, ["received_at"], newest_issued=max_before("newest"))
     return (
         lookup(new, known, arrival)
@@ -171,7 +172,8 @@ def start_race_sessions(
         table.upsert(changes_between(stored, sessions))
 
     messages = first_deliveries(feed.where("race_id IS NOT NULL AND issued_at IS NOT NULL"))
-    return stream.start(messages.select(*PAIR, "kind", "issued_at").writeStream.foreachBatch(regroup))
+    needed = messages.select(*PAIR, "kind", "issued_at")
+    return stream.start(needed.writeStream.foreachBatch(regroup))
 
 
 def start_stale_alerts(

@@ -65,7 +65,7 @@ class Stream:
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.option("checkpointLocation", self._path("checkpoint")).trigger(**trigger).start()
+        return writer.trigger(**trigger).start(checkpointLocation=self._path("checkpoint"))
 
     def for_each_batch(
         self, rows: DataFrame, handle: BatchHandler, mode: str = "append"

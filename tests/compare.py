@@ -53,7 +53,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
         wrong = np.flatnonzero(~same)
         assert not wrong.size, (
             f"{field.name} differs in {wrong.size} rows, such as\n"
-            f"{actual.take(wrong[:3]).to_pylist()}, expected\n{expected.take(wrong[:3]).to_pylist()}"
+            f"{actual.take(wrong[:3]).to_pylist()}, expected\n"
+            f"{expected.take(wrong[:3]).to_pylist()}"
         )
 
 

@@ -19,8 +19,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             # The tables are tiny, so compiling quickly matters more than compiling well.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone in which some midnights never happened; no result may depend on it.
             "spark.sql.session.timeZone": "America/Sao_Paulo",

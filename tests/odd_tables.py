@@ -134,7 +134,10 @@ def _archive() -> list[dict]:
 
 def _files() -> list[dict]:
     bodies = [
-        ("races", f'\ufeff"date",date,raceId\r\n2020-01-05,x, +7 \r\n\r\nsoon,x,8\r\n,,{2**63}\r\n'),
+        (
+            "races",
+            f'\ufeff"date",date,raceId\r\n2020-01-05,x, +7 \r\n\r\nsoon,x,8\r\n,,{2**63}\r\n',
+        ),
         ("races", "\nraceId,date\n9,2020-01-05"),
         ("races", "raceId, date\n9,2020-01-05"),
         ("races", "raceId,date"),

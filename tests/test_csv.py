@@ -45,7 +45,7 @@ def test_files_on_disk_read_like_their_bodies(spark, odd_dir, tmp_path):
             folder.mkdir(parents=True, exist_ok=True)
             (folder / f"{row['file_id']}.csv").write_bytes((row["body"] or "").encode())
     # Blocks this small make several tasks share each of the longer files.
-    small_blocks = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
+    small_blocks = {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1}
     with session_settings(spark, small_blocks):
         on_disk = Delivery.from_paths(spark, {name: str(path) for name, path in folders.items()})
     in_table = delivered_files(spark, odd_dir)

@@ -88,7 +88,7 @@ def test_a_malformed_month_is_refused(label):
 
 
 def test_growth_is_a_ratio_and_null_without_a_base(spark):
-    cases = [(15.0, 10.0, 0.5), (0.0, 4.0, -1.0), (3.0, 0.0, None), (None, 2.0, None), (2.0, None, None)]
+    cases = [(15, 10, 0.5), (0, 4, -1), (3, 0, None), (None, 2, None), (2, None, None)]
     rows = frame(spark, "now double, before double, expected double", cases)
     computed = rows.select(scores.growth(F.col("now"), F.col("before")), "expected").collect()
     assert all(actual == expected for actual, expected in computed)

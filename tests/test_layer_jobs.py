@@ -1,4 +1,4 @@
-"""The rules and failure modes of the single layer jobs. The bad values are made up for the tests."""
+"""The rules and failure modes of the layer jobs. The bad values are made up for the tests."""
 
 from datetime import date, datetime
 from pathlib import Path
@@ -19,7 +19,10 @@ from tests.helpers import data_files, frame, inputs_of, plan_of, power_cut_while
 RACES = [(1, "2020-01-05"), (2, "2021-03-31T23:30:00-05:00")]
 TEAMS = [(1, "Alder"), (2, "NA")]
 SOUND = [(1, 1, "10"), (2, 1, "15"), (2, 2, "oops")]
-ARCHIVE = "race_id long, race_date string, constructor_id long, constructor_name string, points string, m string"
+ARCHIVE = (
+    "race_id long, race_date string, constructor_id long, constructor_name string, "
+    "points string, m string"
+)
 
 
 def test_a_lenient_run_repairs_what_it_can_and_accounts_for_every_row(spark, warehouse):
@@ -48,7 +51,8 @@ def test_a_lenient_run_repairs_what_it_can_and_accounts_for_every_row(spark, war
     assert tuples(set_aside, "race_id", "reason") == [(404, "missing_date")]
 
     assert layers.run_month_layer(warehouse) == {"n_rows": 7, "quarantined": 1, **months}
-    assert tuples(spark.read.parquet(warehouse.path("quarantine", "month_layer")), "race_id") == [(404,)]
+    undated = spark.read.parquet(warehouse.path("quarantine", "month_layer"))
+    assert tuples(undated, "race_id") == [(404,)]
     assert layers.run_silver(warehouse) == {"source": "month_layer", "quarantined": 0, **cleaned}
 
     assert layers.run_gold(warehouse) == {"n_rows": 3, "n_keys": 3, "split_keys": 0, **months}
@@ -70,7 +74,9 @@ def test_strict_bronze_fails_before_writing(spark, warehouse, results, races, te
     assert not Path(warehouse.root).exists()
 
 
-@pytest.mark.parametrize(("extra", "check"), [((404, 1, "7"), "month_start"), (SOUND[0], "unique_pair")])
+@pytest.mark.parametrize(
+    ("extra", "check"), [((404, 1, "7"), "month_start"), (SOUND[0], "unique_pair")]
+)
 def test_a_strict_month_layer_leaves_the_stored_one_in_place(spark, warehouse, extra, check):
     layers.run_bronze(inputs_of(spark, SOUND, RACES, TEAMS), warehouse, strict=True)
     layers.run_month_layer(warehouse, strict=True)
@@ -89,7 +95,8 @@ def test_absent_columns_are_named(spark, warehouse, job):
 
 
 def test_the_month_layer_recomputes_months_but_silver_trusts_them(spark, warehouse):
-    booked_late = frame(spark, f"{ARCHIVE}, note string", [(1, "2020-01-31", 1, "A", "1", "2020-02-01", "x")])
+    row = (1, "2020-01-31", 1, "A", "1", "2020-02-01", "an extra column")
+    booked_late = frame(spark, f"{ARCHIVE}, note string", [row])
     booked_late.write.parquet(warehouse.month_layer.path)
     layers.run_silver(warehouse)
     expected = (1, datetime(2020, 1, 31), date(2020, 2, 1), 1, "A", 1.0)

@@ -51,7 +51,8 @@ def exact(data_dir: str, statement: str) -> pd.DataFrame:
 
 def assert_agree(actual: pd.DataFrame, expected: pd.DataFrame, *key: str) -> None:
     """`actual` has just the expected rows, as far as the expected columns go."""
-    left, right = (t[expected.columns].sort_values([*key], ignore_index=True) for t in (actual, expected))
+    left = actual[expected.columns].sort_values([*key], ignore_index=True)
+    right = expected.sort_values([*key], ignore_index=True)
     pd.testing.assert_frame_equal(left, right, rtol=1e-9)
 
 
@@ -114,13 +115,20 @@ def test_a_forecast_stores_its_model_and_falls_back_without_training_rows(spark,
     assert spark.read.parquet(warehouse.path("models", "monthly_points", "data")).count() == 1
 
 
+def test_the_scoring_model_copes_with_a_feature_that_never_varies(spark, warehouse):
+    predicted = forecasts.run_scoring_model(frame(spark, ENTRIES, made_up_seasons()), warehouse)
+    assert predicted.accuracy["area_under_curve"] > 0.5
+    assert spark.read.parquet(warehouse.path("models", "scoring", "data")).count() == 1
+
+
 def test_circuit_affinity_beats_the_plain_mean(result_of, medium_dir):
     rows = result_of("circuit_affinity")
     expected = """
         WITH shares AS (
           SELECT *, points / nullif(sum(points) OVER (PARTITION BY race_id), 0) AS portion
           FROM scored_entries
-          JOIN (SELECT race_id, min(circuit_id) AS circuit_id FROM races GROUP BY ALL) USING (race_id)
+          JOIN (SELECT race_id, min(circuit_id) AS circuit_id FROM races GROUP BY ALL)
+            USING (race_id)
         ), divided AS (
           SELECT *, year(m) = max(year(m)) OVER (PARTITION BY constructor_id) AS held_out
           FROM shares WHERE portion IS NOT NULL AND circuit_id IS NOT NULL
@@ -133,14 +141,17 @@ def test_circuit_affinity_beats_the_plain_mean(result_of, medium_dir):
         WHERE held_out GROUP BY ALL"""
     assert_agree(rows, exact(medium_dir, expected), "constructor_id", "circuit_id")
     assert rows.predicted_share.between(0, 1).all()
-    errors = (rows[["predicted_share", "baseline_share"]].sub(rows.actual_share, axis=0) ** 2).mean()
+    misses = rows[["predicted_share", "baseline_share"]].sub(rows.actual_share, axis=0)
+    errors = (misses**2).mean()
     assert errors.predicted_share < errors.baseline_share
 
 
 def test_held_out_shares_do_not_reach_the_affinity_model(spark):
     entries = frame(spark, ENTRIES, made_up_seasons())
-    rewritten = entries.withColumn("points", F.expr("IF(year(m) < 2017, points, 9 - constructor_id)"))
-    races = entries.selectExpr("race_id", "IF(race_id = 14, 99, race_id % 4) + 5000000000 AS circuit_id")
+    other_points = F.expr("IF(year(m) < 2017, points, 9 - constructor_id)")
+    rewritten = entries.withColumn("points", other_points)
+    circuit = "IF(race_id = 14, 99, race_id % 4) + 5000000000 AS circuit_id"
+    races = entries.selectExpr("race_id", circuit)
 
     def predict(rows):
         predicted = affinity.run_affinity(rows, races, Warehouse.scratch(spark)).rows
@@ -168,7 +179,8 @@ def test_archetypes_are_tight_clusters(result_of, medium_dir):
 
 
 def test_form_regimes_are_the_cheapest_split(result_of, odd_dir):
-    found = dict(list(result_of("form_regimes").sort_values("segment_no").groupby("constructor_id")))
+    regimes_found = result_of("form_regimes").sort_values("segment_no")
+    found = dict(list(regimes_found.groupby("constructor_id")))
     totals = exact(odd_dir, "FROM team_gold WHERE points_m IS NOT NULL").sort_values("m")
     assert set(found) == set(totals.constructor_id)
     for team, months in totals.groupby("constructor_id"):
@@ -194,17 +206,20 @@ def cheapest_split(values: np.ndarray, price: float) -> float:
 
 
 def test_eras_are_found_despite_slipped_digits_and_thin_seasons(spark):
-    rows = []
+    rows, tables = [], {1990: [9, 6, 4, 1], 2000: [10, 8, 6, 6], 2011: [25, 18, 15, 2]}
     for season in range(1990, 2012):
-        table = [9, 6, 4, 1] if season < 2000 else [10, 8, 6, 6] if season < 2011 else [25, 18, 15, 2]
+        table = tables[max(first for first in tables if first <= season)]
         for race in range(1 if season == 1995 else 15):
-            awarded = table[2:] if season == 1995 else [table[0] * 10, *table[1:]] if race == 0 else table
-            rows += [(season * 100 + race, t, date(season, 5, 1), float(p)) for t, p in enumerate(awarded)]
+            awarded = [table[0] * 10, *table[1:]] if race == 0 else table
+            if season == 1995:
+                awarded = table[2:]
+            rows += [(season * 100 + race, t, date(season, 5, 1), p) for t, p in enumerate(awarded)]
     scores = frame(spark, ENTRIES, rows)
 
     restated = regimes.restated_totals(scores)
     eras = restated.select("era_first_season", "era_last_season", "era_race_points", "scale_factor")
-    assert tuples(eras.distinct()) == [(1990, 1999, 20, 3), (2000, 2010, 30, 2), (2011, 2011, 60, 1)]
+    expected = [(1990, 1999, 20, 3), (2000, 2010, 30, 2), (2011, 2011, 60, 1)]
+    assert tuples(eras.distinct()) == expected
     assert restated.where("restated_points_m <> points_m * scale_factor").isEmpty()
     first_table = regimes.points_tables(scores).where("era_no = 1")
     assert tuples(first_table, "place", "typical_points") == [(1, 9), (2, 6), (3, 4), (4, 1)]
@@ -286,7 +301,8 @@ def test_opponents_are_estimated_within_five_percent(result_of, odd_dir):
     counted = """
         SELECT a.constructor_id, count(DISTINCT race_id) AS n_races,
           count(DISTINCT b.constructor_id) - 1 AS opponents
-        FROM results a JOIN results b USING (race_id) WHERE a.constructor_id IS NOT NULL GROUP BY ALL"""
+        FROM results a JOIN results b USING (race_id)
+        WHERE a.constructor_id IS NOT NULL GROUP BY ALL"""
     rows, true = result_of("approx_opponent_counts"), exact(odd_dir, counted)
     assert_agree(rows, true[["constructor_id", "n_races"]], "constructor_id")
     both = rows.merge(true)
@@ -309,6 +325,7 @@ def test_every_frequent_value_is_reported_with_its_count(result_of, odd_dir):
     results, expected = exact(odd_dir, "FROM constructor_results"), []
     for column in ("race_id", "constructor_id", "points"):
         counts = Counter(results[column].dropna().map(str))
-        expected += [(column, v, n, len(results)) for v, n in counts.items() if n >= len(results) / 100]
+        total = len(results)
+        expected += [(column, value, n, total) for value, n in counts.items() if n >= total / 100]
     rows = result_of("approx_frequent_values").itertuples(index=False)
     assert sorted(map(tuple, rows)) == sorted(expected)

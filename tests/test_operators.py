@@ -94,28 +94,34 @@ def test_quantiles_and_modes_are_exact(lopsided, many_partitions):
 def test_joins_treat_null_as_a_key(spark):
     rows = frame(spark, "id long", [(0,), (1,), (None,)])
     table = frame(spark, "id long, name string", [(1, "one"), (None, "none"), (None, "none")])
-    assert tuples(joins.lookup(rows, table.distinct(), "id")) == [(0, None), (1, "one"), (None, "none")]
+    named = joins.lookup(rows, table.distinct(), "id")
+    assert tuples(named) == [(0, None), (1, "one"), (None, "none")]
     assert tuples(joins.matching(rows, table, "id")) == [(1,), (None,)]
     assert tuples(joins.without(rows, table, "id")) == [(0,)]
 
 
-def test_a_lookup_in_an_aggregate_splits_its_hot_key(spark):
+TINY_LIMITS = {
+    "spark.sql.shuffle.partitions": "64",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
+
+@pytest.mark.parametrize(
+    ("n_lookups", "settings"), [(1, {"spark.sql.adaptive.forceOptimizeSkewedJoin": False}), (2, {})]
+)
+def test_lookups_in_an_aggregate_split_their_hot_key(spark, n_lookups, settings):
     rows = spark.range(90_000, numPartitions=8).selectExpr(
         "IF(id % 3 = 0, 1, id) AS key", "xxhash64(id) AS payload"
     )
     table = spark.range(90_000).groupBy(F.expr("id DIV 2 AS key")).count()
-    tiny_limits = {
-        "spark.sql.shuffle.partitions": "64",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with session_settings(spark, tiny_limits):
-        joined = joins.lookup(rows, table, "key").groupBy("key").agg(F.max_by("count", "payload"))
-        summary = joined.groupBy().max()
+    with session_settings(spark, TINY_LIMITS | settings):
+        for _ in range(n_lookups):
+            rows = joins.lookup(rows, table, "key").selectExpr("key", "payload ^ count AS payload")
+        summary = rows.groupBy("key").max("payload").groupBy().min()
         summary.collect()
-    assert "skew=true" in plan_of(summary)
+    assert plan_of(summary).count("skew=true") == n_lookups
 
 
 def test_only_counted_small_tables_are_marked_for_broadcast(spark):
@@ -126,7 +132,8 @@ def test_only_counted_small_tables_are_marked_for_broadcast(spark):
 
 def test_blocks_bring_every_two_entrants_together_once(spark):
     rows = [(race, team, 1.0) for race, size in [(1, 23), (2, 3), (3, 1)] for team in range(size)]
-    entries = with_field_size(frame(spark, "race_id long, constructor_id long, points double", rows))
+    entries = frame(spark, "race_id long, constructor_id long, points double", rows)
+    entries = with_field_size(entries)
     expected = [(r, a, b) for r, a, _ in rows for s, b, _ in rows if r == s and a != b]
     assert tuples(meetings(entries, 4), "race_id", "constructor_id", "opponent_id") == expected
 
@@ -191,7 +198,8 @@ def test_close_spellings_are_exactly_those_within_two_edits(spark):
     words = ["".join(rng.choices(letters, k=size)) for size in sizes]
     known = {*words, *map(misspelled, words)}
     sought = {misspelled(word) for word in words for _ in range(12)}
-    found = close_spellings(*(frame(spark, "text string", [(t,) for t in s]) for s in (sought, known)))
+    tables = [frame(spark, "text string", [(text,) for text in side]) for side in (sought, known)]
+    found = close_spellings(*tables)
     similar_size = ((a, b) for a in sought for b in known if abs(len(a) - len(b)) <= 2)
     compared = ((a, b, edit_distance(a, b)) for a, b in similar_size)
     assert tuples(found) == sorted(match for match in compared if match[2] <= 2)

@@ -26,7 +26,9 @@ def made_up_entries() -> list[tuple]:
         for team in rng.sample(range(N_TEAMS - 2), size):
             points = max(0, round(rng.gauss(team / 6, 1.5)))
             rows.append((race, team, date(season, 6, 1), float(points)))
-    return [*rows, (0, N_TEAMS - 2, date(2001, 6, 1), 99.0), (99, N_TEAMS - 1, date(2004, 6, 1), 1.0)]
+    rows.append((0, N_TEAMS - 2, date(2001, 6, 1), 99.0))
+    rows.append((99, N_TEAMS - 1, date(2004, 6, 1), 1.0))
+    return rows
 
 
 ENTRIES = made_up_entries()
@@ -94,6 +96,15 @@ def test_season_ratings_follow_the_elo_rule(fitted, full_field):
     assert np.array(sorted(rows)) == pytest.approx(np.array(sorted(expected)), rel=1e-12)
 
 
+def test_strengths_settle_even_for_one_strict_pecking_order(spark):
+    places = [(1, team, team) for team in range(300)]
+    order = frame(spark, "race_id long, constructor_id long, points double", places)
+    strength = np.array([row.strength for row in sorted(ratings.fit_strengths(order).collect())])
+    against_all = (strength[:, None] / (strength[:, None] + strength)).sum(axis=1)
+    expected = against_all - 0.5 + 2 * strength / (strength + 1)
+    assert expected == pytest.approx(np.arange(300) + 1, rel=0.01)
+
+
 def test_running_out_of_passes_is_an_error(entries):
     with pytest.raises(NotConverged):
         ratings.fit_strengths(entries, max_passes=1)

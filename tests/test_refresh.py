@@ -129,6 +129,7 @@ def test_each_stage_runs_as_its_own_command(raw, warehouse, run):
 def test_named_queries_are_listed_and_run(spark, small_dir, tmp_path, capsys):
     assert main(["queries"]) == 0
     assert "month_index" in capsys.readouterr().out
-    assert main(["query", "month_index", "--tables", small_dir, "--out", str(tmp_path / "out")]) == 0
-    assert spark.read.parquet(str(tmp_path / "out")).where("is_latest").count() == 1
+    out = str(tmp_path / "out")
+    assert main(["query", "month_index", "--tables", small_dir, "--out", out]) == 0
+    assert spark.read.parquet(out).where("is_latest").count() == 1
     assert main(["query", "nonsense", "--tables", small_dir, "--out", str(tmp_path / "none")]) == 1

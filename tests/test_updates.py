@@ -11,7 +11,7 @@ from scoreboard.plans.history import History
 from scoreboard.sources.inputs import typed_messages
 from tests.helpers import data_files, frame, inputs_of, power_cut_while_publishing, tuples
 
-RACES = [(1, "2001-05-06"), (2, "2010-03-07"), (3, "2010-09-05"), (4, "2020-01-05"), (5, "2024-06-02")]
+RACES = list(enumerate(["2001-05-06", "2010-03-07", "2010-09-05", "2020-01-05", "2024-06-02"], 1))
 TEAMS = [(1, "Alder"), (2, "Birch")]
 RESULTS = [(1, 1, "4"), (2, 1, "8"), (4, 1, "6"), (5, 1, "3"), (2, 2, None), (2, None, "1")]
 LATE = [(2, 1, "5"), (3, 1, "12"), (2, 2, "0"), (2, None, "2"), (404, 1, "9")]
@@ -64,7 +64,8 @@ def test_a_merge_survives_a_stop_and_changes_nothing_when_repeated(spark, histor
     stored = data_files(built.silver.path)
     merge()
     assert data_files(built.silver.path) == stored
-    assert tuples(spark.read.parquet(built.path("quarantine", "late_results")), "race_id") == [(404,)]
+    undated = spark.read.parquet(built.path("quarantine", "late_results"))
+    assert tuples(undated, "race_id") == [(404,)]
 
 
 def test_a_delivery_stopped_between_silver_and_gold_is_completed_once(spark, history, built):
@@ -97,7 +98,10 @@ def test_a_backfill_replaces_its_range_and_repairs_the_growth_after_it(spark, hi
 def test_an_older_decision_neither_overwrites_nor_revives(spark, history, built):
     newer = messages_of(spark, (10, 1, 1, "void", None, 20), (11, 2, 1, "score", "2", 20))
     older = messages_of(
-        spark, (12, 1, 1, "score", "9", 10), (9, 2, 1, "score", "9", 20), (13, 3, 2, "score", "-1", 10)
+        spark,
+        (12, 1, 1, "score", "9", 10),
+        (9, 2, 1, "score", "9", 20),
+        (13, 3, 2, "score", "-1", 10),
     )
     for messages in (newer, older):
         updates.run_corrections(messages, history.dimensions, built)

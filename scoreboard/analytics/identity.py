@@ -9,6 +9,7 @@ from scoreboard.operators.components import connected_components
 from scoreboard.operators.joins import lookup
 from scoreboard.operators.spelling import close_spellings
 from scoreboard.plans.history import History
+from scoreboard.plans.layers import with_growth
 from scoreboard.sources.inputs import InputTables
 
 
@@ -66,6 +67,20 @@ def family_totals(families: DataFrame, entries: DataFrame) -> DataFrame:
     return lookup(families, totals, "family_id")
 
 
+def totals_by_family(families: DataFrame, team_totals: DataFrame) -> DataFrame:
+    """Monthly totals and growth per family, which a change of id therefore does not interrupt.
+
+    An id that is not among the constructors is a family of its own.
+    """
+    family = F.coalesce("family_id", "constructor_id").alias("constructor_id")
+    totals = (
+        lookup(team_totals, families, "constructor_id")
+        .groupBy(family, "m")
+        .agg(F.count("*").alias("n_constructors"), F.sum("points_m").alias("points_m"))
+    )
+    return with_growth(totals).withColumnRenamed("constructor_id", "family_id")
+
+
 @query
 def match_archive_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely constructor behind each name that the archives give without an id."""
@@ -77,5 +92,11 @@ def match_archive_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def constructor_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Constructor ids grouped into families by shared pages and names, with each one's points."""
     tables = InputTables(spark, data_dir)
-    listed = tables.raw("constructors", "constructor_id", "constructor_name", "url")
-    return family_totals(family_ids(listed), History(tables).entries)
+    return family_totals(family_ids(tables.raw("constructors")), History(tables).entries)
+
+
+@query
+def family_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals and growth of each family of constructors, across its changes of id."""
+    tables = InputTables(spark, data_dir)
+    return totals_by_family(family_ids(tables.raw("constructors")), History(tables).team_totals)

@@ -1,20 +1,6 @@
-WITH RECURSIVE links AS (
-  SELECT constructor_id, 'page ' || url AS link FROM constructors
-  WHERE url NOT IN (FROM missing_tokens) AND trim(url, ' ') <> ''
-  UNION
-  SELECT constructor_id, 'name ' || lower(trim(constructor_name, ' ')) FROM teams
-  WHERE trim(constructor_name, ' ') <> ''
-), neighbours AS (
-  SELECT DISTINCT a.constructor_id AS member, b.constructor_id AS neighbour
-  FROM links a JOIN links b USING (link)
-), reached (constructor_id, member) AS (
-  SELECT DISTINCT constructor_id, constructor_id FROM constructors
-  UNION
-  SELECT constructor_id, neighbour FROM reached JOIN neighbours USING (member)
-)
 SELECT constructor_id, min(member) AS family_id, count(*) AS family_size,
   sum(points) AS family_points
-FROM reached
+FROM relatives
 LEFT JOIN (SELECT constructor_id AS member, sum(points_m) AS points FROM gold GROUP BY ALL)
   USING (member)
 GROUP BY constructor_id

@@ -1,6 +1,7 @@
 """How each constructor's monthly totals develop over time.
 
 Every window here runs over one constructor's monthly rows, whose number the calendar bounds.
+Where several windows follow each other, one shuffle by constructor serves them all.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -65,7 +66,8 @@ def compare_years(totals: DataFrame) -> DataFrame:
         by_month.rangeBetween(-23, -12)
     )
     return (
-        totals.withColumns({"month_no": month_number("m"), "season": F.year("m")})
+        totals.repartition("constructor_id")
+        .withColumns({"month_no": month_number("m"), "season": F.year("m")})
         .withColumn("ytd_points", F.sum("points_m").over(this_year))
         .withColumns(
             {
@@ -109,7 +111,8 @@ def with_fading_sums(monthly: DataFrame, half_life: float, **values: Column) ->
         return last[name] * F.pow(0.5, (month_no - last["month_no"]) / half_life)
 
     return (
-        monthly.withColumn("stretch", stretch)
+        monthly.repartition("constructor_id")
+        .withColumn("stretch", stretch)
         .withColumns(
             {name: F.sum(part * weight).over(in_stretch) / weight for name, part in values.items()}
         )

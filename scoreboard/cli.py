@@ -74,13 +74,17 @@ def warehouse_options(parser: ArgumentParser) -> None:
     parser.add_argument("--split-by", choices=PERIODS, help="folders for the updatable tables")
 
 
+def stream_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    parser.add_argument("--files-per-batch", type=int, help="take a backlog in batches this large")
+
+
 STRICT = option("--strict", action="store_true", help="fail on bad rows instead of quarantining")
 TOP = option("--top", type=int, default=PLACES, help="places on a leaderboard")
 CSV = option("--csv", required=True, help="folder with a sub-folder of CSV files per dataset")
 ARCHIVE = option("--archive", required=True, help="Parquet file or folder of joined results")
 FEED = option("--feed", required=True, help="Parquet file or folder of result messages")
 DELIVERY = option("--delivery", required=True, help="a name for this set of messages")
-EVERY = option("--every", help="keep running at this interval, such as '1 minute'")
 
 
 @command(CSV, warehouse_options)
@@ -212,27 +216,30 @@ def score_history(spark: SparkSession, args: Namespace) -> Report:
     return {"n_versions": history.count()}
 
 
-@command(option("layer", choices=_LAYER_STREAMS), FEED, input_options, warehouse_options, EVERY)
+@command(
+    option("layer", choices=_LAYER_STREAMS), FEED, input_options, warehouse_options, stream_options
+)
 def stream(spark: SparkSession, args: Namespace) -> Report:
     """Keep a layer current from the result feed."""
-    feed, dimensions = read_feed(spark, args.feed), _dimensions(spark, args).materialized()
-    start = _LAYER_STREAMS[args.layer]
+    start, feed = _LAYER_STREAMS[args.layer], read_feed(spark, args.feed, args.files_per_batch)
+    dimensions = _dimensions(spark, args).materialized()
     start(feed, dimensions, _warehouse(spark, args), args.every).awaitTermination()
     return {"caught_up": args.layer}
 
 
-@command(option("monitor", choices=_MONITORS), FEED, warehouse_options, EVERY)
+@command(option("monitor", choices=_MONITORS), FEED, warehouse_options, stream_options)
 def monitor(spark: SparkSession, args: Namespace) -> Report:
     """Keep a monitor of the result feed current."""
-    start = _MONITORS[args.monitor]
-    start(read_feed(spark, args.feed), _warehouse(spark, args), args.every).awaitTermination()
+    start, feed = _MONITORS[args.monitor], read_feed(spark, args.feed, args.files_per_batch)
+    start(feed, _warehouse(spark, args), args.every).awaitTermination()
     return {"caught_up": args.monitor}
 
 
-@command(CSV, warehouse_options, EVERY)
+@command(CSV, warehouse_options, stream_options)
 def watch_csv(spark: SparkSession, args: Namespace) -> Report:
     """Keep gold current as CSV files arrive, in any order."""
-    lines = arrivals.watch_folders(spark, {name: f"{args.csv}/{name}" for name in HEADERS})
+    folders = {dataset: f"{args.csv}/{dataset}" for dataset in HEADERS}
+    lines = arrivals.watch_folders(spark, folders, args.files_per_batch)
     arrivals.start_arrivals(lines, _warehouse(spark, args), args.every).awaitTermination()
     return {"caught_up": "arrivals"}
 
@@ -264,7 +271,7 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. The exit status is 1 if the data or the request was at fault."""
     args = build_parser().parse_args(argv)
     if args.command == "queries":
@@ -275,7 +282,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        counters = args.run(SparkSession.getActiveSession() or build_session(), args)
+        counters = args.run(spark or SparkSession.getActiveSession() or build_session(), args)
     except ScoreboardError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

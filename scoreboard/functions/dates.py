@@ -8,7 +8,7 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import LongType, TimestampType
 
 from scoreboard.errors import InvalidArgument
 from scoreboard.functions.text import is_missing, is_text
@@ -34,18 +34,24 @@ def as_wall_clock(rows: DataFrame, name: str, zone: str | None = None) -> Column
     """A text, date or timestamp column as zone-less timestamps.
 
     Spark's zoned timestamps are bare instants that do not remember where they were recorded. They
-    are read on the clocks of `zone`, by default the session's.
+    are read on the clocks of `zone`, by default the session's. Nanosecond timestamps reach Spark
+    as whole numbers.
     """
-    column = F.col(name)
+    column, kind = F.col(name), rows.schema[name].dataType
     if is_text(rows, name):
         return parse_timestamp(column)
-    if zone and isinstance(rows.schema[name].dataType, TimestampType):
-        elapsed = F.unix_micros(column) * F.expr("INTERVAL '0.000001' SECOND")
-        in_utc = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + elapsed
-        return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+    if isinstance(kind, LongType):
+        return _after_1970(F.expr(f"(`{name}` - pmod(`{name}`, 1000)) DIV 1000"))
+    if zone and isinstance(kind, TimestampType):
+        return F.convert_timezone(F.lit("UTC"), F.lit(zone), _after_1970(F.unix_micros(column)))
     return column.cast("timestamp_ntz")
 
 
+def _after_1970(microseconds: Column) -> Column:
+    start = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return start + microseconds * F.expr("INTERVAL '0.000001' SECOND")
+
+
 def is_unreadable_date(rows: DataFrame, name: str) -> Column:
     """Whether a column holds text that is neither missing nor a date."""
     if not is_text(rows, name):

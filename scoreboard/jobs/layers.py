@@ -77,8 +77,7 @@ def run_gold(warehouse: Warehouse, *, view: str = "silver") -> Report:
     """Total stored silver by month, and leave silver available to SQL under the name `view`."""
     silver = warehouse.silver.read()
     silver.createOrReplaceTempView(view)
-    stored = warehouse.gold.replace(layers.to_gold(silver))
-    return _logged("gold", report(gold_profile(stored)))
+    return _logged("gold", _store_gold(layers.to_gold(silver), warehouse))
 
 
 def run_archive_silver(joined: DataFrame, warehouse: Warehouse, *, strict: bool = False) -> Report:
@@ -90,9 +89,8 @@ def run_archive_silver(joined: DataFrame, warehouse: Warehouse, *, strict: bool
 
 def run_archive_gold(warehouse: Warehouse) -> Report:
     """Total the stored archive silver by month. Ids split by name are reported, not refused."""
-    archive = warehouse.archive
-    stored = archive.gold.replace(layers.to_gold(archive.silver.read(), many_names=True))
-    return _logged("archive gold", report(gold_profile(stored)))
+    gold = layers.to_gold(warehouse.archive.silver.read(), many_names=True)
+    return _logged("archive gold", _store_gold(gold, warehouse.archive))
 
 
 def _clean(joined: DataFrame, warehouse: Warehouse, *, strict: bool, keep_undated: bool) -> Report:
@@ -110,6 +108,13 @@ def _clean(joined: DataFrame, warehouse: Warehouse, *, strict: bool, keep_undate
     return {**counters, "quarantined": quarantined, "dropped": dropped}
 
 
+def _store_gold(totals: DataFrame, warehouse: Warehouse) -> Report:
+    with cached(totals) as gold:
+        checks.require("gold", gold, [checks.temporal_types(gold), checks.month_starts()])
+        warehouse.gold.replace(gold)
+        return report(gold_profile(gold))
+
+
 def _logged(layer: str, counters: Report) -> Report:
     log.info("%s: %s", layer, counters)
     return counters

@@ -9,6 +9,7 @@ from scoreboard.catalog import query
 from scoreboard.errors import EmptyMonth
 from scoreboard.functions.dates import format_month, parse_month, require_month
 from scoreboard.functions.scores import report_key_prefix
+from scoreboard.operators import checks
 from scoreboard.plans.history import History
 from scoreboard.plans.layers import normalize_gold
 from scoreboard.plans.leaderboards import (
@@ -48,6 +49,9 @@ def run_month_report(warehouse: Warehouse, month: str, k: int = PLACES) -> Repor
 def run_all_reports(warehouse: Warehouse, k: int = PLACES) -> Report:
     """Write every month's top `k`, and only then the index that points readers to them."""
     boards = materialize(leaderboards(read_gold(warehouse), k))
+    labelled = checks.no_rows_where("known_month", F.col("ym").isNull())
+    one_per_place = checks.unique("unique_place", LEADERBOARDS.key)
+    checks.require("leaderboards", boards, [labelled, one_per_place])
     warehouse.leaderboards.replace(boards)
     counters = {"n_months": write_month_index(warehouse, boards, k).count()}
     log.info("reports: %s", counters)

@@ -61,7 +61,8 @@ def merge_results(
     or not they changed anything, since an earlier attempt may have stopped before gold.
     """
     described = materialize(dimensions.describe(highest_points(late)))
-    warehouse.quarantine(f"late_results/{_folder(delivery)}", described.where("m IS NULL"))
+    folder = f"late_results/delivery={_file_name(delivery)}"
+    warehouse.quarantine(folder, described.where("m IS NULL"))
     dated = described.where("m IS NOT NULL")
 
     silver = warehouse.revised_silver
@@ -163,7 +164,7 @@ def run_delivery(
     warehouse.silver.require()
     warehouse.gold.require()
     # Inside silver's folder, so that a rebuilt silver forgets the deliveries it no longer holds.
-    receipt = f"{warehouse.silver.path}/_deliveries/{_folder(delivery)}.json"
+    receipt = f"{warehouse.silver.path}/_deliveries/{_file_name(delivery)}.json"
     if applied := files.read_note(warehouse.spark, receipt):
         return {**applied, "replayed": True}
     touched = merge_results(late, dimensions, warehouse, delivery)
@@ -200,8 +201,8 @@ def write_score_history(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     return files.write_parquet(history, warehouse.path(SCORE_HISTORY))
 
 
-def _folder(delivery: str) -> str:
-    return f"delivery={quote(delivery, safe='')}"
+def _file_name(delivery: str) -> str:
+    return quote(delivery, safe="")
 
 
 def _change_counts(changes: DataFrame) -> Report:

@@ -25,6 +25,12 @@ from scoreboard.sources import files
 _NODES = [math.cos(math.pi * (index + 0.5) / 16) for index in range(16)]
 
 
+def sized_entries(scored_entries: DataFrame, *keep: str) -> DataFrame:
+    """The entries with the size of their race's field, checkpointed for repeated use."""
+    needed = scored_entries.select("race_id", "constructor_id", "points", *keep)
+    return materialize(with_field_size(needed))
+
+
 @dataclass(frozen=True)
 class Encounters:
     """Both tables count `n_meetings`, `n_defeats` and `wins`, in which a draw is a half."""
@@ -35,19 +41,19 @@ class Encounters:
     crowded: DataFrame | None
 
     @classmethod
-    def of(cls, scored_entries: DataFrame, full_field: int = FULL_FIELD) -> "Encounters":
-        """The encounters of all time."""
-        found = cls._find(scored_entries, [], full_field)
+    def of(cls, entries: DataFrame, full_field: int = FULL_FIELD) -> "Encounters":
+        """The encounters of all time, among the rows of `sized_entries`."""
+        found = cls._find(entries, [], full_field)
         crowded = None if found.crowded is None else materialize(found.crowded)
         return cls(materialize(found.tallies), crowded)
 
     @classmethod
     def by_season(
-        cls, scored_entries: DataFrame, full_field: int = FULL_FIELD
+        cls, entries: DataFrame, full_field: int = FULL_FIELD
     ) -> Iterator[tuple[int, "Encounters"]]:
         """Each season's encounters, in order, stored so that each is read without the others."""
-        spark, folder = scored_entries.sparkSession, scratch_folder(scored_entries.sparkSession)
-        found = cls._find(scored_entries.withColumn("season", F.year("m")), ["season"], full_field)
+        spark, folder = entries.sparkSession, scratch_folder(entries.sparkSession)
+        found = cls._find(entries.withColumn("season", F.year("m")), ["season"], full_field)
 
         def split(rows: DataFrame, path: str) -> dict[int, DataFrame]:
             files.write_partitioned(rows, path, "season")
@@ -62,10 +68,7 @@ class Encounters:
             yield season, cls(tallies.get(season, nobody), crowded.get(season))
 
     @classmethod
-    def _find(cls, scored_entries: DataFrame, by: list[str], full_field: int) -> "Encounters":
-        entries = materialize(
-            with_field_size(scored_entries.select(*by, "race_id", "constructor_id", "points"))
-        )
+    def _find(cls, entries: DataFrame, by: list[str], full_field: int) -> "Encounters":
         tallies = (
             meetings(entries.where(f"field_size <= {full_field}"), full_field)
             .groupBy(*by, "constructor_id", "opponent_id")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreboard.catalog import query
-from scoreboard.models.encounters import Encounters
+from scoreboard.models.encounters import Encounters, sized_entries
 from scoreboard.operators.fixed_point import settle
 from scoreboard.operators.joins import broadcast_if_small
 from scoreboard.operators.meetings import FULL_FIELD
@@ -40,7 +40,7 @@ def fit_strengths(
     scale and keeps the unbeaten finite. A pass moves each log-strength by the log-odds between the
     share of meetings that the constructor won and the share it was expected to.
     """
-    encounters = Encounters.of(scored_entries, full_field)
+    encounters = Encounters.of(sized_entries(scored_entries), full_field)
     teams = materialize(
         encounters.records()
         .groupBy("constructor_id")
@@ -82,9 +82,10 @@ def fit_dominance(
     of 1, that is the PageRank in which they pass to all alike. If no equation is off by more than
     some e, no value, nor their sum, is off by more than e times itself, which tells when to stop.
     """
-    encounters = Encounters.of(scored_entries, full_field)
+    entries = sized_entries(scored_entries)
+    encounters = Encounters.of(entries, full_field)
     teams = materialize(
-        scored_entries.select("constructor_id")
+        entries.select("constructor_id")
         .unionByName(encounters.records(), allowMissingColumns=True)
         .groupBy("constructor_id")
         .agg(F.expr("coalesce(sum(n_defeats), 0) AS n_defeats"))
@@ -115,7 +116,7 @@ def rate_seasons(
 ) -> DataFrame:
     """Elo ratings that move once a season, by `k_factor` times its meetings' mean surprise."""
     spark = scored_entries.sparkSession
-    entries = materialize(scored_entries.select("race_id", "constructor_id", "m", "points"))
+    entries = sized_entries(scored_entries, "m")
     n_teams = entries.select("constructor_id").distinct().count()
     log_odds = f"(rating_after - {ELO_START}D) / {_ELO_PER_LOG_ODDS!r}D AS rating"
     before = f"coalesce(max(rating_after), {ELO_START}D)"

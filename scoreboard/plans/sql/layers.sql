@@ -114,6 +114,24 @@ scored_entries AS (
 team_gold AS (
   FROM gold WHERE constructor_id IS NOT NULL
 ),
+-- Each constructor with every member of its family, itself included.
+relatives AS (
+  WITH RECURSIVE links AS (
+    SELECT constructor_id, 'page ' || url AS link FROM constructors
+    WHERE url NOT IN (FROM missing_tokens) AND trim(url, ' ') <> ''
+    UNION
+    SELECT constructor_id, 'name ' || lower(trim(constructor_name, ' ')) FROM teams
+    WHERE trim(constructor_name, ' ') <> ''
+  ), neighbours AS (
+    SELECT DISTINCT a.constructor_id AS member, b.constructor_id AS neighbour
+    FROM links a JOIN links b USING (link)
+  ), reached (constructor_id, member) AS (
+    SELECT DISTINCT constructor_id, constructor_id FROM constructors
+    UNION
+    SELECT constructor_id, neighbour FROM reached JOIN neighbours USING (member)
+  )
+  FROM reached
+),
 sprint_entries AS (
   SELECT * EXCLUDE (points, number), number AS points
   FROM (

@@ -13,7 +13,8 @@ from scoreboard.functions.dates import (
 )
 from scoreboard.functions.scores import non_negative
 from scoreboard.functions.text import is_missing, parse_number
-from scoreboard.operators.joins import lookup
+from scoreboard.operators.joins import lookup, matching
+from scoreboard.plans.history import highest_points
 from scoreboard.sources.inputs import InputTables
 
 
@@ -107,6 +108,22 @@ def find_orphans(results: DataFrame, calendar: DataFrame, constructors: DataFram
     )
 
 
+def find_rescheduled(calendar: DataFrame, results: DataFrame) -> DataFrame:
+    """The races listed in more than one month, with the results and points that hang on it."""
+    month = month_start(F.col("race_date"))
+    moved = (
+        calendar.groupBy("race_id")
+        .agg(F.min(month).alias("counted_m"), F.max(month).alias("latest_m"))
+        .where("counted_m < latest_m")
+    )
+    at_stake = (
+        highest_points(matching(results, moved, "race_id"))
+        .groupBy("race_id")
+        .agg(F.count("*").alias("n_results"), F.sum("points").alias("points_at_stake"))
+    )
+    return moved.join(at_stake, "race_id", "left").fillna(0, ["n_results", "points_at_stake"])
+
+
 @query
 def points_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every distinct points text is read and cleaned, and how many results carry it."""
@@ -132,3 +149,10 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
     results = tables.raw("constructor_results", "result_id", "race_id", "constructor_id")
     return find_orphans(results, tables.calendar, tables.constructors)
+
+
+@query
+def calendar_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rescheduled races whose points would move if their latest date counted instead."""
+    tables = InputTables(spark, data_dir)
+    return find_rescheduled(tables.calendar, tables.results)

@@ -15,6 +15,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     # Joins rely on adaptive execution to broadcast small sides and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -24,6 +25,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Lets Spark open Parquet files with nanosecond timestamps, such as pandas writes.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
     # A refresh compiles more than the 100 classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes planning several times slower.

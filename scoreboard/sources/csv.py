@@ -148,7 +148,7 @@ def read_lines(reader: DataFrameReader | DataStreamReader, dataset: str, path: s
         F.col("_metadata.file_path").alias("file_id"),
         F.lit(dataset).alias("dataset"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
+        F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
     )
 
 

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from pathlib import Path
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -192,6 +193,25 @@ def test_a_month_is_reported_whatever_type_gold_gives_it(spark, warehouse, kind)
     ]
 
 
+def test_a_single_file_with_nanosecond_timestamps_serves_as_a_layer(spark, warehouse):
+    last_instant = pd.Timestamp("1958-05-31 23:59:59.999999999")
+    Path(warehouse.root).mkdir(parents=True)
+    pd.DataFrame([(1, last_instant, 1, "A", 2.0)], columns=list(BRONZE.columns)).to_parquet(
+        warehouse.bronze.path
+    )
+    layers.run_month_layer(warehouse, strict=True)
+    expected = (datetime(1958, 5, 31, 23, 59, 59, 999_999), date(1958, 5, 1))
+    assert tuples(warehouse.month_layer.read(), "race_date", "m") == [expected]
+
+
+def test_gold_is_not_replaced_from_months_that_are_no_first_days(spark, warehouse):
+    silver = History(inputs_of(spark, SOUND, RACES, TEAMS)).silver
+    warehouse.silver.replace(silver.withColumn("m", silver["race_date"].cast("date")))
+    with pytest.raises(ChecksFailed, match="gold failed.*month_start"):
+        layers.run_gold(warehouse)
+    assert not warehouse.gold.exists()
+
+
 def test_bad_report_requests_are_refused_and_the_index_comes_last(spark, warehouse):
     warehouse.gold.replace(History(inputs_of(spark, SOUND, RACES, TEAMS)).gold)
     assert "EqualTo(m,2021-03-01)" in plan_of(leaderboard(reports.read_gold(warehouse), "2021-03"))

@@ -46,12 +46,15 @@ def entries(spark):
 
 
 @pytest.fixture(scope="module")
-def fitted(entries):
-    def fit(method, full_field):
-        return method(entries, full_field=full_field).collect()
+def fitted(spark, entries):
+    def fit(method, full_field, rows=entries):
+        return method(rows, full_field=full_field).collect()
 
     methods = [ratings.fit_dominance, ratings.fit_strengths, ratings.rate_seasons]
-    return side_by_side({(m, n): partial(fit, m, n) for m in methods for n in FULL_FIELDS})
+    jobs = {(m, n): partial(fit, m, n) for m in methods for n in FULL_FIELDS}
+    places = [(1, team, team) for team in range(300)]
+    order = frame(spark, "race_id long, constructor_id long, points double", places)
+    return side_by_side({"pecking order": partial(fit, ratings.fit_strengths, 64, order), **jobs})
 
 
 @pytest.mark.parametrize("full_field", FULL_FIELDS)
@@ -96,10 +99,8 @@ def test_season_ratings_follow_the_elo_rule(fitted, full_field):
     assert np.array(sorted(rows)) == pytest.approx(np.array(sorted(expected)), rel=1e-12)
 
 
-def test_strengths_settle_even_for_one_strict_pecking_order(spark):
-    places = [(1, team, team) for team in range(300)]
-    order = frame(spark, "race_id long, constructor_id long, points double", places)
-    strength = np.array([row.strength for row in sorted(ratings.fit_strengths(order).collect())])
+def test_strengths_settle_even_for_one_strict_pecking_order(fitted):
+    strength = np.array([row.strength for row in sorted(fitted["pecking order"].result())])
     against_all = (strength[:, None] / (strength[:, None] + strength)).sum(axis=1)
     expected = against_all - 0.5 + 2 * strength / (strength + 1)
     assert expected == pytest.approx(np.arange(300) + 1, rel=0.01)

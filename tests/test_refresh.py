@@ -1,14 +1,18 @@
 """Whole refreshes through the command line, on a case small enough to work out by hand."""
 
 import json
+import shutil
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from scoreboard.cli import main
 from scoreboard.jobs.reports import MONTH_INDEX, published_leaderboard
+from scoreboard.plans.history import History
 from scoreboard.plans.leaderboards import chart_bars, leaderboard
-from tests.helpers import data_files, power_cut_while_publishing, tuples
+from scoreboard.sources.warehouse import Warehouse
+from tests.helpers import data_files, power_cut_while_publishing, side_by_side, tuples
 
 # Made up, bad scores included. The unused middle columns catch any reading by position.
 RAW = {
@@ -133,3 +137,29 @@ def test_named_queries_are_listed_and_run(spark, small_dir, tmp_path, capsys):
     assert main(["query", "month_index", "--tables", small_dir, "--out", out]) == 0
     assert spark.read.parquet(out).where("is_latest").count() == 1
     assert main(["query", "nonsense", "--tables", small_dir, "--out", str(tmp_path / "none")]) == 1
+
+
+def test_the_feed_and_archive_commands_run_on_parquet_inputs(spark, small_dir, tmp_path):
+    tables, feed = ["--tables", small_dir], ["--feed", f"{small_dir}/result_updates.parquet"]
+    archive = ["archive-silver", "--archive", f"{small_dir}/archive_results.parquet"]
+    scripts = {
+        "quarantine/late_results": [["merge-late", *tables, *feed, "--delivery", "a"]],
+        "silver/_deliveries/a.json": [["apply-delivery", *tables, *feed, "--delivery", "a"]],
+        "decisions": [["apply-corrections", *tables, *feed]],
+        "staging/gold": [["backfill", *tables, *feed, "--first", "2024-01", "--last", "2024-12"]],
+        "feed_bronze": [["stream", "bronze", *tables, *feed, "--files-per-batch", "1"]],
+        "stale_messages": [["monitor", "stale-messages", *feed]],
+        "score_history": [["score-history", *feed]],
+        "archive/gold": [archive, ["archive-gold"]],
+    }
+    built, history = Warehouse(spark, str(tmp_path / "built")), History.load(spark, small_dir)
+    built.silver.replace(history.silver)
+    built.gold.replace(history.gold)
+
+    def leaves_behind(output: str) -> bool:
+        root = shutil.copytree(built.root, tmp_path / output.replace("/", "-"))
+        statuses = [main([*command, "--root", str(root)], spark) for command in scripts[output]]
+        return not any(statuses) and (root / output).exists()
+
+    outcomes = side_by_side({output: partial(leaves_behind, output) for output in scripts})
+    assert [output for output, outcome in outcomes.items() if not outcome.result()] == []

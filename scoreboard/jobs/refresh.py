@@ -36,17 +36,6 @@ class Stage:
     output: Table
     run: Callable[[], Report]
 
-    @property
-    def receipt_path(self) -> str:
-        """The receipt lies inside the table's folder, so any attempt to replace that voids it."""
-        return f"{self.output.path}/_receipt.json"
-
-    def receipt(self) -> Report | None:
-        """Which run finished the stage and from what input; None if it is not finished."""
-        if not self.output.exists():
-            return None
-        return files.read_note(self.output.spark, self.receipt_path)
-
 
 def stages(inputs: Inputs, warehouse: Warehouse, strict: bool = False) -> list[Stage]:
     """The five stages of a refresh. Each reads what the one before it stored."""
@@ -85,12 +74,12 @@ def run_resumable_refresh(
     receipts = {}
     for stage in stages(inputs, warehouse, strict):
         source = {"files": files.fingerprint(spark, *input_paths), "strict": strict}
-        receipt = stage.receipt()
+        receipt = stage.output.receipt()
         if receipt and receipt["source"] == source:
             log.info("%s: kept from run %s", stage.name, receipt["run_no"])
         else:
             receipt = {"run_no": run_no, "source": source, "counters": stage.run()}
-            files.write_note(spark, stage.receipt_path, receipt)
+            stage.output.leave_receipt(receipt)
         receipts[stage.name] = receipt
         input_paths = [stage.output.path]
     return receipts
@@ -111,7 +100,7 @@ def stage_status(stage: Stage) -> DataFrame:
     stored = stage.output.read()
     return stored.agg(
         F.lit(stage.name).alias("stage"),
-        F.lit(stage.receipt()["run_no"]).alias("run_no"),
+        F.lit(stage.output.receipt()["run_no"]).alias("run_no"),
         F.count("*").alias("n_rows"),
         F.sum("points" if "points" in stored.columns else "points_m").alias("total_points"),
     )

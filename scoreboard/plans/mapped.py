@@ -35,6 +35,8 @@ class ColumnMapping:
     name: str | None = None
     # Names that stand for "no value". Typed tables have none.
     missing_names: tuple[str, ...] = ()
+    # Whose clocks decide the month if the dates are zoned timestamps; by default the session's.
+    zone: str | None = None
 
     def inputs(
         self, scores: DataFrame, events: DataFrame, entities: DataFrame | None = None
@@ -52,7 +54,7 @@ class ColumnMapping:
             )
         return InputFrames(
             typed_results(results),
-            typed_calendar(calendar),
+            typed_calendar(calendar, zone=self.zone),
             typed_constructors(names, missing_tokens=self.missing_names),
         )
 

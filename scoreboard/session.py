@@ -19,6 +19,8 @@ SETTINGS = {
     # Joins rely on adaptive execution to broadcast small sides and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Checkpoints are written about twice as fast this way, and go once nothing refers to them.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams never drop a late message, so their state grows and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -73,6 +73,13 @@ class Table:
         """Whether the table was written to the end."""
         return files.is_finished(self.spark, self.path)
 
+    def receipt(self) -> dict | None:
+        """What the job that built the table noted. Updates keep it; any replacement voids it."""
+        return files.read_note(self.spark, self._receipt_note) if self.exists() else None
+
+    def leave_receipt(self, receipt: dict) -> None:
+        files.write_note(self.spark, self._receipt_note, receipt)
+
     def read(self, around: DataFrame | None = None) -> DataFrame:
         """The stored rows. Absent columns raise an error and extra ones are dropped.
 
@@ -155,6 +162,10 @@ class Table:
             self._rewrite(kept.unionByName(added), period, only=list(touched))
         return changes
 
+    @property
+    def _receipt_note(self) -> str:
+        return f"{self.path}/_receipt.json"
+
     @property
     def _staged_rows(self) -> str:
         return f"{self.root}/staging/{self.spec.name}"
@@ -198,7 +209,7 @@ class Table:
         """Make `rows` the content of all folders, or `only` some, in a way that survives a stop."""
         files.write_parquet(rows, self._staged_rows)
         pending = {"schema": self.spec.schema, "period": period, "only": only}
-        files.write_note(self.spark, self._pending_note, pending)
+        files.write_note(self.spark, self._pending_note, pending | {"receipt": self.receipt()})
         self._publish_staged()
 
     def _publish_staged(self) -> None:
@@ -212,6 +223,8 @@ class Table:
             # Dynamic overwrite passes over a folder that has lost its last row.
             for number in set(map(int, only)).difference(self._rows_per_folder(staged, period)):
                 files.write_parquet(staged.limit(0), f"{self.path}/{period}={number}")
+        elif pending["receipt"]:
+            self.leave_receipt(pending["receipt"])
         self._clear_pending()
 
     def _clear_pending(self) -> None:

@@ -1,5 +1,6 @@
 """The rules and failure modes of the layer jobs. The bad values are made up for the tests."""
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from scoreboard.errors import ChecksFailed, EmptyMonth, InvalidArgument, Missing
 from scoreboard.jobs import exports, layers, reports
 from scoreboard.plans.history import History
 from scoreboard.plans.layers import label_months, to_bronze, to_gold, to_silver
-from scoreboard.plans.leaderboards import leaderboard
+from scoreboard.plans.leaderboards import leaderboard, leaderboards_of
 from scoreboard.sources.inputs import InputTables
 from scoreboard.sources.warehouse import BRONZE, MONTH_LAYER
 from tests.helpers import data_files, frame, inputs_of, plan_of, power_cut_while_publishing, tuples
@@ -149,6 +150,16 @@ def test_gold_is_the_same_whether_or_not_histories_are_sliced(spark, odd_dir, ma
     assert tuples(to_gold(silver, many_names=True)) == tuples(to_gold(silver))
 
 
+def test_all_leaderboards_come_from_one_narrow_scan_of_each_input(spark, small_dir):
+    plan = plan_of(leaderboards_of(History.load(spark, small_dir)))
+    assert sorted(re.findall(r"ReadSchema: struct<(.*)>", plan)) == [
+        "constructor_id:bigint,constructor_name:string",
+        "race_id:bigint,constructor_id:bigint,points:string",
+        "race_id:bigint,race_date:string",
+    ]
+    assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
+
+
 def rows_in_file_order(folder: str) -> list[dict]:
     names = sorted(data_files(folder))
     assert len(names) > 1

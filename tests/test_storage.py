@@ -54,12 +54,16 @@ def test_an_interrupted_update_is_refused_to_readers_and_finished_by_the_next(sp
 def test_a_flat_table_is_split_by_its_first_update_even_if_that_is_interrupted(spark, warehouse):
     table, change = warehouse.table(SPEC), frame(spark, SPEC.schema, [(3, LATE, 30)])
     table.replace(frame(spark, SPEC.schema, ROWS))
+    table.leave_receipt({"run_no": 1})
     with power_cut_while_publishing(table.path):
         table.upsert(change)
     table.upsert(change)
     assert tuples(table.read(), "x") == [(1,), (2,), (4,), (30,)]
     folders = {Path(name).parent.name for name in data_files(table.path)}
     assert folders == {"decade=1990", "decade=2010", "decade=2020"}
+    assert table.receipt() == {"run_no": 1}
+    table.replace(change)
+    assert table.receipt() is None
 
 
 def test_a_half_written_table_is_neither_read_nor_updated(spark, warehouse):

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreboard.catalog import query
+from scoreboard.errors import ChecksFailed
 from scoreboard.operators import checks
 from scoreboard.plans import layers
 from scoreboard.plans.history import History
@@ -96,16 +97,18 @@ def run_archive_gold(warehouse: Warehouse) -> Report:
 def _clean(joined: DataFrame, warehouse: Warehouse, *, strict: bool, keep_undated: bool) -> Report:
     screened = layers.screen(joined, keep_undated=keep_undated)
     unusable = F.col("reason").isNotNull()
-    if strict:
-        checks.require("silver", screened, [checks.no_rows_where("usable_row", unusable)])
+    n_rows, n_unusable = screened.agg(F.count("*"), F.count_if(unusable)).first()
+    if strict and n_unusable:
+        raise ChecksFailed("silver", {"usable_row": n_unusable})
     # The cache keeps its partitioning by pair, so checking uniqueness needs no second shuffle.
     with cached(layers.best_per_pair(layers.usable(screened))) as best:
         checks.require("silver", best, [layers.unique_pair(), checks.month_starts()])
         counters = report(best.agg(row_total(), *value_issues(), *month_range()))
-        quarantined = warehouse.quarantine("silver", screened.where(unusable)).count()
+        set_aside = screened.where(unusable) if n_unusable else screened.limit(0)
+        warehouse.quarantine("silver", set_aside)
         warehouse.silver.replace(layers.clean_points(best))
-    dropped = joined.count() - quarantined - counters["n_rows"]
-    return {**counters, "quarantined": quarantined, "dropped": dropped}
+    dropped = n_rows - n_unusable - counters["n_rows"]
+    return {**counters, "quarantined": n_unusable, "dropped": dropped}
 
 
 def _store_gold(totals: DataFrame, warehouse: Warehouse) -> Report:

@@ -15,6 +15,7 @@ from scoreboard.sources.inputs import MESSAGE_COLUMNS, InputTables, typed_messag
 from scoreboard.sources.warehouse import Warehouse
 
 FEED_TABLE = "result_updates"
+FEED_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in MESSAGE_COLUMNS.items())
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -37,8 +38,7 @@ def stream_parquet(
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The result feed as a stream of typed messages, redeliveries included."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in MESSAGE_COLUMNS.items())
-    return typed_messages(stream_parquet(spark, path, schema, files_per_batch))
+    return typed_messages(stream_parquet(spark, path, FEED_SCHEMA, files_per_batch))
 
 
 def open_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Warehouse]:

@@ -77,3 +77,13 @@ def power_cut_while_publishing(table_path: str) -> Iterator[None]:
 
     with mock.patch.object(files, "write_partitioned", faulty), pytest.raises(PowerCut):
         yield
+
+
+def edit_distance(left: str, right: str) -> int:
+    """The fewest insertions, deletions and replacements, by the full table."""
+    costs = list(range(len(right) + 1))
+    for row, a in enumerate(left, start=1):
+        above, costs = costs, [row]
+        for column, b in enumerate(right):
+            costs.append(min(above[column] + (a != b), above[column + 1] + 1, costs[-1] + 1))
+    return costs[-1]

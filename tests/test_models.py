@@ -10,12 +10,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from scoreboard.analytics import sketches
 from scoreboard.catalog import all_queries
-from scoreboard.models import affinity, forecasts, regimes, succession
+from scoreboard.models import affinity, archetypes, forecasts, regimes, succession
 from scoreboard.sources.warehouse import Warehouse
 from tests.compare import from_layers
-from tests.helpers import frame, side_by_side, tuples
-from tests.test_operators import edit_distance
+from tests.helpers import edit_distance, frame, side_by_side, tuples
 
 ENTRIES = "race_id long, constructor_id long, m date, points double"
 ON_MEDIUM_TABLES = [
@@ -178,6 +178,14 @@ def test_archetypes_are_tight_clusters(result_of, medium_dir):
     assert ((points - centres[rows.archetype]) ** 2).sum() <= 0.4 * (points**2).sum()
 
 
+def test_identical_careers_form_one_archetype_whose_centre_is_stored(spark, warehouse):
+    rows = [(race, team, date(2000, 5, 1), 0.0) for race in range(10) for team in range(3)]
+    careers = archetypes.career_traits(frame(spark, ENTRIES, rows))
+    assert tuples(archetypes.run_archetypes(careers, warehouse), "archetype") == [(0,)] * 3
+    centres = spark.read.parquet(warehouse.path("models", archetypes.ARCHETYPE_CENTRES))
+    assert tuples(centres, "n_constructors", "n_races", "z_log_races") == [(3, 10.0, 0.0)]
+
+
 def test_form_regimes_are_the_cheapest_split(result_of, odd_dir):
     regimes_found = result_of("form_regimes").sort_values("segment_no")
     found = dict(list(regimes_found.groupby("constructor_id")))
@@ -247,6 +255,17 @@ def test_successors_are_found_by_name_vacancy_and_form(spark):
     ]
 
 
+def test_a_team_that_races_everywhere_does_not_merge_championships(spark):
+    everywhere, guest = 99, 1
+    fields = [[everywhere, *range(first, first + 5)] for first in (1, 11, 21)] * 4
+    fields[1] = [*fields[1], guest]
+    rows = [(race, t, date(2000, 5, 1), 1.0) for race, field in enumerate(fields) for t in field]
+    found = succession.championships(frame(spark, ENTRIES, rows))
+    members = found.where(f"constructor_id <> {everywhere}").groupBy("championship")
+    line_ups = members.agg(F.sort_array(F.collect_list("constructor_id")).alias("teams"))
+    assert tuples(line_ups, "teams") == [([*range(first, first + 5)],) for first in (1, 11, 21)]
+
+
 def test_successors_agree_with_the_team_pages_they_never_saw(result_of, medium_dir):
     found = result_of("successor_detection")
     assert found.predecessor_id.is_unique and found.successor_id.is_unique
@@ -309,6 +328,22 @@ def test_opponents_are_estimated_within_five_percent(result_of, odd_dir):
     assert_estimates(both.approx_opponents, both.opponents)
 
 
+def test_estimates_ignore_repeats_and_order_even_in_a_huge_race(spark):
+    results = spark.range(6000, numPartitions=1).selectExpr(
+        "IF(id < 4000, 0, id) AS race_id", "id % 4000 AS constructor_id"
+    )
+    dates = spark.range(6000).selectExpr("id AS race_id", "DATE '2020-01-01' AS m")
+    jumbled = results.union(results).repartition(5).sortWithinPartitions(F.rand(1))
+
+    def estimates(rows):
+        covered = sketches.coverage(sketches.coverage_summaries(rows, dates)).drop("n_rows")
+        return tuples(covered), tuples(sketches.opponent_counts(rows))
+
+    covered, opponents = estimates(results)
+    assert estimates(jumbled) == (covered, opponents)
+    assert [n for _, _, n in opponents] == pytest.approx([3999] * 4000, rel=0.05)
+
+
 def test_season_quantiles_are_totals_of_nearly_the_right_rank(result_of, medium_dir):
     totals = exact(medium_dir, "SELECT year(m) AS season, points_m FROM team_gold").dropna()
     rows = result_of("approx_total_quantiles")

@@ -16,7 +16,7 @@ from scoreboard.operators.quantiles import quantiles
 from scoreboard.operators.ranking import most_common, top_k
 from scoreboard.operators.spelling import close_spellings
 from scoreboard.session import session_settings
-from tests.helpers import frame, plan_of, tuples
+from tests.helpers import edit_distance, frame, plan_of, tuples
 
 
 @pytest.fixture(scope="module")
@@ -176,15 +176,6 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert tuples(roots) == sorted(expected.items())
 
 
-def edit_distance(left: str, right: str) -> int:
-    costs = list(range(len(right) + 1))
-    for row, a in enumerate(left, start=1):
-        above, costs = costs, [row]
-        for column, b in enumerate(right):
-            costs.append(min(above[column] + (a != b), above[column + 1] + 1, costs[-1] + 1))
-    return costs[-1]
-
-
 def test_close_spellings_are_exactly_those_within_two_edits(spark):
     rng, letters = random.Random(3), "ab \u00e9\u0436\U0001f3c1"
 

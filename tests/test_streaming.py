@@ -1,6 +1,7 @@
 """Streams end with the same tables however their input is batched, stopped and redelivered."""
 
 import shutil
+from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -15,9 +16,9 @@ from scoreboard.plans.leaderboards import leaderboards
 from scoreboard.sources.csv import HEADERS
 from scoreboard.sources.warehouse import Warehouse
 from scoreboard.streaming import arrivals, layers, monitors
-from scoreboard.streaming.runner import read_feed
+from scoreboard.streaming.runner import FEED_SCHEMA, read_feed
 from tests.compare import assert_same_rows, run_sql
-from tests.helpers import side_by_side
+from tests.helpers import frame, side_by_side, tuples
 
 LAYER_STREAMS = {
     "stream_bronze": (
@@ -135,3 +136,22 @@ def test_a_stream_that_repeats_a_batch_and_resumes_loses_and_repeats_nothing(
 ):
     expected = run_sql(odd_dir, expected_sql(all_queries()[name]))
     assert_same_rows(final_tables[name].result(), expected)
+
+
+def test_a_late_message_joins_two_sessions_of_a_running_stream(spark, warehouse, tmp_path):
+    def send(*minutes: int) -> None:
+        moments = [datetime(2024, 12, 31, 23, 30) + timedelta(minutes=m) for m in minutes]
+        rows = [(m, 1, m % 2, "score", "1", at, at) for m, at in zip(minutes, moments)]
+        frame(spark, FEED_SCHEMA, rows).coalesce(1).write.mode("append").parquet(feed)
+
+    feed, sessions = str(tmp_path / "feed"), warehouse.table(monitors.RACE_SESSIONS)
+    send(0, 59)
+    running = monitors.start_race_sessions(read_feed(spark, feed), warehouse, every="1 second")
+    try:
+        running.processAllAvailable()
+        assert tuples(sessions.read(), "n_messages") == [(1,), (1,)]
+        send(30, 59)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert tuples(sessions.read(), "n_messages", "n_constructors") == [(3, 2)]

@@ -9,6 +9,7 @@ from scoreboard.errors import InvalidArgument, TableNotReady
 from scoreboard.jobs import updates
 from scoreboard.plans.history import History
 from scoreboard.sources.inputs import typed_messages
+from scoreboard.streaming.runner import FEED_SCHEMA
 from tests.helpers import data_files, frame, inputs_of, power_cut_while_publishing, tuples
 
 RACES = list(enumerate(["2001-05-06", "2010-03-07", "2010-09-05", "2020-01-05", "2024-06-02"], 1))
@@ -39,12 +40,8 @@ def rebuilt_gold(spark, rows):
 
 
 def messages_of(spark, *rows):
-    schema = (
-        "update_id long, race_id long, constructor_id long, kind string, points string, "
-        "issued_at timestamp_ntz, received_at timestamp_ntz"
-    )
     dated = [(*row[:-1], datetime(2025, 1, row[-1]), datetime(2025, 2, 1)) for row in rows]
-    return typed_messages(frame(spark, schema, dated))
+    return typed_messages(frame(spark, FEED_SCHEMA, dated))
 
 
 def test_a_merge_survives_a_stop_and_changes_nothing_when_repeated(spark, history, built):

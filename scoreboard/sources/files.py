@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from scoreboard.session import session_settings
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Some clusters turn off the `_SUCCESS` file, which is what tells a finished folder from a torn one.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def read_parquet(
@@ -24,7 +26,7 @@ def read_parquet(
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet folder, creating its parents, and return the stored rows."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").options(**_MARK_SUCCESS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -44,6 +46,7 @@ def write_partitioned(
         rows.hint("rebalance", by)
         .sortWithinPartitions(by, *order)
         .write.mode("overwrite")
+        .options(**_MARK_SUCCESS)
         .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
         .partitionBy(by)
         .parquet(path)

@@ -111,14 +111,13 @@ class Table:
         if self.before_replace:
             self.before_replace(self.spec.name)
         rows = rows.select(*self.spec.columns)
+        # Left pending, an interrupted update could later be laid over the new table.
+        self._publish_staged()
         if self.split_by:
             self._write_folders(rows, self.split_by)
-            stored = self._read_folders(self.split_by)
-        else:
-            ordered = rows.orderBy(*self._order()) if self.spec.order else rows
-            stored = files.write_parquet(ordered, self.path)
-        self._clear_pending()
-        return stored
+            return self._read_folders(self.split_by)
+        ordered = rows.orderBy(*self._order()) if self.spec.order else rows
+        return files.write_parquet(ordered, self.path)
 
     def require(self) -> None:
         """Finish any interrupted update, and raise unless there is then a table to update."""
@@ -225,11 +224,7 @@ class Table:
                 files.write_parquet(staged.limit(0), f"{self.path}/{period}={number}")
         elif pending["receipt"]:
             self.leave_receipt(pending["receipt"])
-        self._clear_pending()
-
-    def _clear_pending(self) -> None:
-        if files.exists(self.spark, self._pending_note):
-            files.write_note(self.spark, self._pending_note, None)
+        files.write_note(self.spark, self._pending_note, None)
 
 
 def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -1,39 +1,42 @@
-"""Every named query against the plain SQL that states its result."""
+"""Every named query on awkward and on empty tables, against its SQL where it has any."""
 
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from scoreboard.catalog import all_queries, expected_sql
 from tests.compare import assert_same_rows, run_sql
 from tests.helpers import plan_of, side_by_side
 
-QUERIES = all_queries()
-WITH_SQL = [name for name, run in QUERIES.items() if expected_sql(run)]
+# The iterative models take longest, so they start first.
+QUERIES = dict(sorted(all_queries().items(), key=lambda item: "models" not in item[1].__module__))
 
 
-def run_selected(request, test: str, spark, data_dir: str) -> dict:
-    """Rows, plan and expected rows of each query for which pytest has selected `test`."""
+def run_selected(request, spark, data_dir: str) -> dict:
+    """Rows, plan and expected rows of each query whose selected test asks for this fixture."""
 
     def outcome(name):
         rows, sql = QUERIES[name](spark, data_dir), expected_sql(QUERIES[name])
         return rows.toArrow(), plan_of(rows), run_sql(data_dir, sql) if sql else None
 
-    names = [i.callspec.params["name"] for i in request.session.items if i.originalname == test]
-    return side_by_side({name: partial(outcome, name) for name in names})
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    selected = {test.callspec.params["name"] for test in tests}
+    return side_by_side({name: partial(outcome, name) for name in QUERIES if name in selected})
 
 
 @pytest.fixture(scope="module")
 def on_odd_tables(request, spark, odd_dir):
-    return run_selected(request, "test_query_agrees_with_its_sql", spark, odd_dir)
+    return run_selected(request, spark, odd_dir)
 
 
 @pytest.fixture(scope="module")
 def on_empty_tables(request, spark, empty_dir):
-    return run_selected(request, "test_query_copes_with_empty_tables", spark, empty_dir)
+    return run_selected(request, spark, empty_dir)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
+@pytest.mark.parametrize("name", [name for name, run in QUERIES.items() if expected_sql(run)])
 def test_query_agrees_with_its_sql(on_odd_tables, name):
     actual, plan, expected = on_odd_tables[name].result()
     assert_same_rows(actual, expected)
@@ -41,6 +44,16 @@ def test_query_agrees_with_its_sql(on_odd_tables, name):
         assert costly not in plan
 
 
+@pytest.mark.parametrize("name", [name for name, run in QUERIES.items() if not expected_sql(run)])
+def test_model_gives_finite_numbers_despite_odd_rows(on_odd_tables, name):
+    actual, plan, _ = on_odd_tables[name].result()
+    assert actual.num_rows > 0
+    for column in actual.columns:
+        assert not pa.types.is_floating(column.type) or pc.all(pc.is_finite(column)).as_py()
+    for costly in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert costly not in plan
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_copes_with_empty_tables(on_empty_tables, name):
     actual, _, expected = on_empty_tables[name].result()

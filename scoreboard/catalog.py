@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 _PACKAGE = Path(__file__).parent
+_QUERY_PACKAGES = ("analytics", "jobs", "models", "plans", "quality", "streaming")
 _SHARED_SQL = (
     _PACKAGE / "sources" / "sql" / "typed_inputs.sql",
     _PACKAGE / "plans" / "sql" / "layers.sql",
@@ -30,9 +31,10 @@ def query(function: Query) -> Query:
 
 
 def all_queries() -> dict[str, Query]:
-    """Every named query of the package, in name order."""
-    for module in pkgutil.walk_packages([str(_PACKAGE)], f"{__package__}."):
-        importlib.import_module(module.name)
+    """Every named query on race results, in name order."""
+    for name in _QUERY_PACKAGES:
+        for module in pkgutil.iter_modules([str(_PACKAGE / name)], f"{__package__}.{name}."):
+            importlib.import_module(module.name)
     return dict(sorted(_queries.items()))
 
 

@@ -37,7 +37,8 @@ def unwrap_rows(rows: DataFrame, **added: Column) -> DataFrame:
     """Undo `wrap_rows`; the `added` columns come last and replace any of the same name."""
     names = rows.schema["row"].dataType.names
     kept = {name: F.col("row")[name] for name in names if name.lower() not in added}
-    return rows.select(*_named(kept | added))
+    # In a single step, Spark could resolve a working column to a restored one of the same name.
+    return rows.select("row", *_named(added)).select(*_named(kept), *added)
 
 
 def _named(columns: dict[str, Column]) -> list[Column]:

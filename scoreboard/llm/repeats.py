@@ -20,7 +20,7 @@ from scoreboard.llm.batches import map_slices
 from scoreboard.llm.columns import document_key, let, text_bytes, unwrap_rows, wrap_rows
 from scoreboard.llm.prefix_free import HASHED_BYTES, Parsing
 from scoreboard.llm.staging import Stage, store, workspace
-from scoreboard.operators.joins import lookup
+from scoreboard.operators.joins import lookup, matching
 
 MIN_LENGTH = 400
 
@@ -67,10 +67,12 @@ def _repeated_starts(texts: DataFrame, parsing: Parsing, stage: Stage) -> DataFr
     entries = with_doc("start int, lead int, reach int, phrase long, context long")
     parse = stage(map_slices(texts, parsing.parse, entries))
     shared = stage(lookup(parse, _recurring(parse, "phrase"), "phrase", "left_semi"))
-    contexts = _recurring(shared, "phrase", "context").withColumn("settled", F.lit(True))
-    shared = stage(lookup(shared, contexts, ["phrase", "context"]).drop("phrase", "context"))
+    entry = F.min(F.struct("doc", "start", "lead", "reach")).alias("entry")
+    contexts = stage(shared.groupBy("phrase", "context").agg(F.count("*").alias("count"), entry))
 
-    unsettled = stage(_with_bytes(shared.where("settled IS NULL"), texts))
+    # A unique context may overlap a repeated one, so one entry of each takes part in the sort.
+    doubtful = matching(contexts, contexts.where("count = 1"), "phrase").select("entry.*")
+    unsettled = stage(_with_bytes(doubtful, texts))
     order = ["tail", "head"]
     compared = stage(
         map_slices(
@@ -83,7 +85,8 @@ def _repeated_starts(texts: DataFrame, parsing: Parsing, stage: Stage) -> DataFr
     )
     edges = compared.where("edge IS NOT NULL")
     across_slices = lookup(edges, _recurring(edges, "edge"), "edge", "left_semi")
-    settled = shared.where("settled").selectExpr(
+    settled = lookup(shared, contexts.where("count > 1"), ["phrase", "context"], "left_semi")
+    settled = settled.selectExpr(
         "doc", "start", "start - lead AS first", f"start + reach - {parsing.depth} AS last"
     )
     return compared.where("edge IS NULL").unionByName(across_slices).drop("edge").unionByName(settled)

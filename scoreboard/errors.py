@@ -36,6 +36,28 @@ class ChecksFailed(ScoreboardError):
         super().__init__(f"{table} failed its checks: {listed}")
 
 
+class RejectedFiles(ScoreboardError):
+    """Delivered files lack required columns, and the run was told not to go on without them."""
+
+    def __init__(self, count: int, listed_in: str):
+        super().__init__(f"{count} files lack required columns; they are listed in {listed_in}")
+
+
+class LayerEmptied(ScoreboardError):
+    """A run would have replaced a table that has rows by one that has none."""
+
+    def __init__(self, table: str):
+        super().__init__(f"{table} has rows and would become empty; it was left as it was")
+
+
+class UnsupportedColumns(InvalidArgument):
+    """Columns have types that a job cannot read without guessing."""
+
+    def __init__(self, table: str, types: Mapping[str, str]):
+        listed = ", ".join(f"{name} ({kind})" for name, kind in sorted(types.items()))
+        super().__init__(f"{table} has columns of unsupported types: {listed}")
+
+
 class EmptyMonth(ScoreboardError, ValueError):
     """A leaderboard was requested for a month in which nobody raced."""
 

@@ -5,6 +5,7 @@ than converted, and nothing read from text depends on the session's time zone.
 """
 
 import re
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,21 +26,37 @@ def parse_timestamp(text: Column) -> Column:
     return F.regexp_extract(text, _TIMESTAMP, 1).try_cast("timestamp_ntz")
 
 
+def parse_day(text: Column, date_format: str) -> Column:
+    """Midnight of a real day written exactly as, say, `DD/MM/YYYY`; null for any other text."""
+    pieces = re.split("(YYYY|MM|DD)", date_format)
+    fields = pieces[1::2]
+    if sorted(fields) != ["DD", "MM", "YYYY"]:
+        raise InvalidArgument(f"a date format has DD, MM and YYYY once each, not {date_format!r}")
+    shape = "".join(f"([0-9]{{{len(p)}}})" if p in fields else re.escape(p) for p in pieces)
+    pattern = rf"^ *+{shape} *+\z"
+    in_iso_order = "-".join(f"${fields.index(field) + 1}" for field in ("YYYY", "MM", "DD"))
+    as_iso = F.regexp_replace(text, pattern, in_iso_order)
+    return F.when(text.rlike(pattern), parse_timestamp(as_iso))
+
+
 def written_zone(text: Column) -> Column:
     """The `Z` or offset at the end of an ISO date-time; null if there is none."""
     return F.nullif(F.regexp_extract(text, _TIMESTAMP, 2), F.lit(""))
 
 
-def as_wall_clock(rows: DataFrame, name: str, zone: str | None = None) -> Column:
+def as_wall_clock(
+    rows: DataFrame, name: str, zone: str | None = None, date_format: str | None = None
+) -> Column:
     """A text, date or timestamp column as zone-less timestamps.
 
     Spark's zoned timestamps are bare instants that do not remember where they were recorded. They
     are read on the clocks of `zone`, by default the session's. Nanosecond timestamps reach Spark
-    as whole numbers.
+    as whole numbers. Text is read as ISO, or else in the `date_format` of `parse_day`.
     """
     column, kind = F.col(name), rows.schema[name].dataType
     if is_text(rows, name):
-        return parse_timestamp(column)
+        iso = parse_timestamp(column)
+        return F.coalesce(iso, parse_day(column, date_format)) if date_format else iso
     if isinstance(kind, LongType):
         return _after_1970(F.expr(f"(`{name}` - pmod(`{name}`, 1000)) DIV 1000"))
     if zone and isinstance(kind, TimestampType):
@@ -47,16 +64,24 @@ def as_wall_clock(rows: DataFrame, name: str, zone: str | None = None) -> Column
     return column.cast("timestamp_ntz")
 
 
+def require_zone(zone: str) -> str:
+    """The time zone that a user named, or an error if there is none of that name."""
+    try:
+        return ZoneInfo(zone).key
+    except (ZoneInfoNotFoundError, ValueError) as error:
+        raise InvalidArgument(f"{zone!r} is not a time zone such as America/Chicago") from error
+
+
 def _after_1970(microseconds: Column) -> Column:
     start = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     return start + microseconds * F.expr("INTERVAL '0.000001' SECOND")
 
 
-def is_unreadable_date(rows: DataFrame, name: str) -> Column:
+def is_unreadable_date(rows: DataFrame, name: str, date_format: str | None = None) -> Column:
     """Whether a column holds text that is neither missing nor a date."""
     if not is_text(rows, name):
         return F.lit(False)
-    return ~is_missing(F.col(name)) & parse_timestamp(F.col(name)).isNull()
+    return ~is_missing(F.col(name)) & as_wall_clock(rows, name, date_format=date_format).isNull()
 
 
 def time_slot(moment: Column, seconds: int) -> Column:

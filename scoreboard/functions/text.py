@@ -88,7 +88,9 @@ def as_number(rows: DataFrame, name: str) -> Column:
     return parse_number(column) if is_text(rows, name) else finite(column.cast("double"))
 
 
-def as_id(rows: DataFrame, name: str) -> Column:
-    """A text or numeric column as 64-bit ids."""
+def as_id(rows: DataFrame, name: str, keep_text: bool = False) -> Column:
+    """A text or numeric column as 64-bit ids; with `keep_text`, text ids stay as they are."""
     column = F.col(name)
-    return parse_id(column) if is_text(rows, name) else column.try_cast("bigint")
+    if is_text(rows, name):
+        return column if keep_text else parse_id(column)
+    return column.try_cast("bigint")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreboard.catalog import query
-from scoreboard.quality.profiles import Report
+from scoreboard.errors import ChecksFailed, RejectedFiles
+from scoreboard.quality.profiles import Report, counted
 from scoreboard.sources.csv import HEADERS, Delivery
 from scoreboard.sources.inputs import (
     InputTables,
@@ -20,6 +21,7 @@ from scoreboard.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 REJECTED_FILES = "rejected_files"
+TORN_LINES = "torn_lines"
 # A result without an id still counts; a race or constructor without one can match nothing.
 _NEED_AN_ID = ("races", "constructors")
 
@@ -31,13 +33,27 @@ def delivered_files(spark: SparkSession, data_dir: str) -> Delivery:
 
 
 def run_intake(
-    delivery: Delivery, warehouse: Warehouse, datasets: Sequence[str] = tuple(HEADERS)
+    delivery: Delivery,
+    warehouse: Warehouse,
+    datasets: Sequence[str] = tuple(HEADERS),
+    *,
+    need_all_files: bool = False,
+    need_whole_lines: bool = False,
 ) -> Report:
-    """Record each rejected file with the columns it lacks, and count the records without an id."""
-    rejected = delivery.rejected_files().where(F.col("dataset").isin(*datasets))
+    """Record the rejected files and the torn lines, and count the records without an id.
+
+    Each of the two `need` flags makes its kind of fault an error, once it is recorded.
+    """
+
+    def set_aside(name: str, rows: DataFrame) -> int:
+        rows, figures = counted(rows.where(F.col("dataset").isin(*datasets)))
+        warehouse.quarantine(name, rows)
+        return figures()["n_rows"]
+
     counters = {
-        "rejected_files": warehouse.quarantine(REJECTED_FILES, rejected).count(),
+        "rejected_files": set_aside(REJECTED_FILES, delivery.rejected_files()),
         "rejected_files_listed_in": warehouse.path("quarantine", REJECTED_FILES),
+        "torn_lines": set_aside(TORN_LINES, delivery.torn_lines()),
         "records_without_id": {
             dataset: delivery.records_without_id(dataset).count()
             for dataset in datasets
@@ -45,6 +61,10 @@ def run_intake(
         },
     }
     log.info("intake: %s", counters)
+    if need_all_files and counters["rejected_files"]:
+        raise RejectedFiles(counters["rejected_files"], counters["rejected_files_listed_in"])
+    if need_whole_lines and counters["torn_lines"]:
+        raise ChecksFailed("the delivery", {"closed_quotes": counters["torn_lines"]})
     return counters
 
 

@@ -1,29 +1,31 @@
 """The jobs that build the stored layers, each from the one before.
 
-A job checks its rows before it writes, so a failed check leaves the stored layer as it was. A
-lenient run sets unusable rows aside in quarantine; a strict run fails on them.
+A job writes its rows beside the stored layer and checks them there, so a failure of any kind leaves
+the layer as it was. No job replaces a layer that has rows by an empty one. A lenient run sets
+unusable rows aside in quarantine; a strict run fails on them before it writes anything.
 """
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreboard.catalog import query
-from scoreboard.errors import ChecksFailed
+from scoreboard.errors import LayerEmptied
 from scoreboard.operators import checks
 from scoreboard.plans import layers
 from scoreboard.plans.history import History
 from scoreboard.quality.profiles import (
     Report,
+    counted,
     gold_profile,
+    kinds_of_issue,
     missing_values,
     month_range,
     report,
     row_total,
-    value_issues,
 )
-from scoreboard.session import cached
 from scoreboard.sources.inputs import Inputs, InputTables
 from scoreboard.sources.table import Table
 from scoreboard.sources.warehouse import BRONZE, Warehouse
@@ -34,31 +36,35 @@ log = logging.getLogger(__name__)
 def run_bronze(inputs: Inputs, warehouse: Warehouse, *, strict: bool = False) -> Report:
     """Join the inputs into bronze. A strict run fails on an unreadable date or a repeated pair."""
     bronze = layers.to_bronze(inputs)
-    gate = [checks.temporal_types(bronze)]
     if strict:
         checks.require("calendar", inputs.calendar, [layers.readable_dates()])
-        gate.append(layers.unique_pair())
-    checks.require("bronze", bronze, gate)
-    stored = warehouse.bronze.replace(bronze)
-    return _logged("bronze", report(stored.agg(row_total(), *missing_values())))
-
-
-def run_month_layer(warehouse: Warehouse, *, strict: bool = False) -> Report:
-    """Label stored bronze with months. A strict run fails on an undated row or a repeated pair."""
-    bronze = warehouse.bronze.read()
-    labelled = layers.label_months(bronze)
-    set_aside = F.lit(False) if strict else F.col("race_date").isNull()
-    dated, undated = labelled.where(~set_aside), labelled.where(set_aside).drop("m")
-    n_undated = undated.count()
-    gate = [
-        checks.row_count(bronze.count() - n_undated),
-        checks.temporal_types(dated),
-        checks.month_starts(),
-    ]
-    checks.require("month_layer", dated, [*gate, layers.unique_pair()] if strict else gate)
-    warehouse.quarantine("month_layer", undated)
-    stored = warehouse.month_layer.replace(dated)
-    counters = report(stored.agg(row_total(), *month_range()))
+        checks.require("bronze", bronze, [layers.unique_pair()])
+    with warehouse.bronze.replacing(bronze) as written:
+        counters = _inspect(warehouse.bronze, written, [], missing_values())
+    return _logged("bronze", counters)
+
+
+def run_month_layer(
+    warehouse: Warehouse,
+    *,
+    strict: bool = False,
+    zone: str | None = None,
+    bronze: DataFrame | None = None,
+) -> Report:
+    """Label stored bronze, or the given one, with months; zoned dates count as seen in `zone`.
+
+    A strict run fails on an undated row or a repeated pair.
+    """
+    labelled = layers.label_months(warehouse.bronze.read() if bronze is None else bronze, zone)
+    if strict:
+        checks.require("month_layer", labelled, [checks.month_starts(), layers.unique_pair()])
+    undated = F.col("race_date").isNull()
+    seen, figures = counted(labelled, undated=undated)
+    with warehouse.month_layer.replacing(seen.where(~undated)) as written:
+        n_read, n_undated = figures().values()
+        gate = [checks.row_count(n_read - n_undated), checks.month_starts()]
+        counters = _inspect(warehouse.month_layer, written, gate, month_range())
+        warehouse.quarantine("month_layer", labelled.where(undated & (n_undated > 0)).drop("m"))
     return _logged("month_layer", {**counters, "quarantined": n_undated})
 
 
@@ -67,10 +73,10 @@ def silver_source(warehouse: Warehouse) -> Table:
     return warehouse.month_layer if warehouse.month_layer.exists() else warehouse.bronze
 
 
-def run_silver(warehouse: Warehouse, *, strict: bool = False) -> Report:
+def run_silver(warehouse: Warehouse, *, strict: bool = False, zone: str | None = None) -> Report:
     """Clean the stored results down to one row per race and constructor."""
     source = silver_source(warehouse)
-    counters = _clean(source.read(), warehouse, strict=strict, keep_undated=False)
+    counters = _clean(layers.screen(source.read(), zone=zone), warehouse, strict)
     return _logged("silver", {"source": source.spec.name, **counters})
 
 
@@ -84,7 +90,7 @@ def run_gold(warehouse: Warehouse, *, view: str = "silver") -> Report:
 def run_archive_silver(joined: DataFrame, warehouse: Warehouse, *, strict: bool = False) -> Report:
     """Clean results that were joined elsewhere, trusting the month they were booked to."""
     checks.require_columns("archive", joined, BRONZE.columns)
-    counters = _clean(joined, warehouse.archive, strict=strict, keep_undated=True)
+    counters = _clean(layers.screen(joined, keep_undated=True), warehouse.archive, strict)
     return _logged("archive silver", counters)
 
 
@@ -94,28 +100,35 @@ def run_archive_gold(warehouse: Warehouse) -> Report:
     return _logged("archive gold", _store_gold(gold, warehouse.archive))
 
 
-def _clean(joined: DataFrame, warehouse: Warehouse, *, strict: bool, keep_undated: bool) -> Report:
-    screened = layers.screen(joined, keep_undated=keep_undated)
+def _clean(screened: DataFrame, warehouse: Warehouse, strict: bool) -> Report:
     unusable = F.col("reason").isNotNull()
-    n_rows, n_unusable = screened.agg(F.count("*"), F.count_if(unusable)).first()
-    if strict and n_unusable:
-        raise ChecksFailed("silver", {"usable_row": n_unusable})
-    # The cache keeps its partitioning by pair, so checking uniqueness needs no second shuffle.
-    with cached(layers.best_per_pair(layers.usable(screened))) as best:
-        checks.require("silver", best, [layers.unique_pair(), checks.month_starts()])
-        counters = report(best.agg(row_total(), *value_issues(), *month_range()))
-        set_aside = screened.where(unusable) if n_unusable else screened.limit(0)
-        warehouse.quarantine("silver", set_aside)
-        warehouse.silver.replace(layers.clean_points(best))
-    dropped = n_rows - n_unusable - counters["n_rows"]
-    return {**counters, "quarantined": n_unusable, "dropped": dropped}
-
-
-def _store_gold(totals: DataFrame, warehouse: Warehouse) -> Report:
-    with cached(totals) as gold:
-        checks.require("gold", gold, [checks.temporal_types(gold), checks.month_starts()])
-        warehouse.gold.replace(gold)
-        return report(gold_profile(gold))
+    if strict:
+        checks.require("silver", screened, [checks.no_rows_where("usable_row", unusable)])
+    n_read, n_unusable = screened.agg(F.count("*"), F.count_if(unusable)).collect()[0]
+    best, issues = counted(layers.best_per_pair(layers.usable(screened)), **kinds_of_issue())
+    with warehouse.silver.replacing(layers.clean_points(best)) as written:
+        checks.require("silver", written, [layers.unique_pair()])
+        counters = _inspect(warehouse.silver, written, [checks.month_starts()], month_range())
+        warehouse.quarantine("silver", screened.where(unusable & (n_unusable > 0)))
+    dropped = n_read - n_unusable - counters["n_rows"]
+    return {**issues(), **counters, "quarantined": n_unusable, "dropped": dropped}
+
+
+def _store_gold(gold: DataFrame, warehouse: Warehouse) -> Report:
+    with warehouse.gold.replacing(gold) as written:
+        _inspect(warehouse.gold, written, [checks.month_starts()], [])
+        return report(gold_profile(written))
+
+
+def _inspect(
+    table: Table, written: DataFrame, gate: Sequence[checks.Check], figures: Sequence[Column]
+) -> Report:
+    """Check and count, in one pass, the rows that were written to replace `table`."""
+    gate = [checks.temporal_types(written), *gate]
+    counters = checks.require_and_measure(table.spec.name, written, gate, [row_total(), *figures])
+    if not counters["n_rows"] and table.has_rows():
+        raise LayerEmptied(table.spec.name)
+    return counters
 
 
 def _logged(layer: str, counters: Report) -> Report:

@@ -10,19 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreboard.catalog import query
-from scoreboard.errors import ScoreboardError
-from scoreboard.jobs.ingest import delivered_files, run_intake
+from scoreboard.errors import LayerEmptied, RejectedFiles, ScoreboardError
+from scoreboard.jobs.ingest import REJECTED_FILES, delivered_files, run_intake
 from scoreboard.jobs.layers import run_bronze, run_gold, run_month_layer, run_silver
-from scoreboard.jobs.reports import run_all_reports
+from scoreboard.jobs.reports import MONTH_INDEX, run_all_reports
 from scoreboard.quality.profiles import Report
+from scoreboard.session import materialize
 from scoreboard.sources import files
 from scoreboard.sources.csv import Delivery
 from scoreboard.sources.inputs import Inputs, InputTables
-from scoreboard.sources.table import Table
+from scoreboard.sources.publishing import Publication
+from scoreboard.sources.table import REFRESH, Table
 from scoreboard.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# What a refresh stores besides its stages' tables.
+_BY_PRODUCTS = (MONTH_INDEX, "quarantine/month_layer", "quarantine/silver")
+
 
 class RefreshStopped(ScoreboardError):
     """The run was stopped on purpose, before it replaced a table."""
@@ -50,13 +55,37 @@ def stages(inputs: Inputs, warehouse: Warehouse, strict: bool = False) -> list[S
     ]
 
 
-def run_refresh(inputs: Inputs, warehouse: Warehouse, *, strict: bool = False) -> Report:
-    """Rebuild every layer and report, and return each stage's counters.
+def take_in(
+    inputs: Inputs, warehouse: Warehouse, strict: bool = False, strict_files: bool = False
+) -> Report:
+    """Record what is wrong with delivered CSV files; other inputs need no such step."""
+    if not isinstance(inputs, Delivery):
+        return {}
+    needs = {"need_all_files": strict or strict_files, "need_whole_lines": strict}
+    return {"intake": run_intake(inputs, warehouse, **needs)}
+
+
+def run_refresh(
+    inputs: Inputs, warehouse: Warehouse, *, strict: bool = False, strict_files: bool = False
+) -> Report:
+    """Rebuild every layer and report, all or nothing, and return each stage's counters.
 
-    A stage that fails ends the run, so no stage ever reads a layer left by an earlier run.
+    The stages run in a draft, so none reads a layer left by an earlier run, and nothing is replaced
+    until all have passed. `strict_files` fails on a rejected file but stays lenient about rows.
     """
-    counters = {"intake": run_intake(inputs, warehouse)} if isinstance(inputs, Delivery) else {}
-    return counters | {stage.name: stage.run() for stage in stages(inputs, warehouse, strict)}
+    run_no, counters = _next_run_no(warehouse), take_in(inputs, warehouse, strict, strict_files)
+    stored = [stage.output for stage in stages(inputs, warehouse)]
+    for table in stored:
+        table.recover()
+    parts = [*(table.spec.name for table in stored), *_BY_PRODUCTS]
+    with Publication(warehouse.spark, warehouse.root, REFRESH).draft(parts) as folder:
+        for stage, table in zip(stages(inputs, replace(warehouse, root=folder), strict), stored):
+            counters[stage.name] = stage.run()
+            if table.has_rows() and not stage.output.has_rows():
+                raise LayerEmptied(table.spec.name)
+            stage.output.leave_receipt({"run_no": run_no, "counters": counters[stage.name]})
+    warehouse.silver.read().createOrReplaceTempView("silver")
+    return counters
 
 
 def run_resumable_refresh(
@@ -66,25 +95,29 @@ def run_resumable_refresh(
 
     Returns each stage's receipt: the `run_no` that published it, its input and its counters.
     """
-    spark = warehouse.spark
-    last_run = warehouse.path("state", "last_run.json")
-    run_no = (files.read_note(spark, last_run) or 0) + 1
-    files.write_note(spark, last_run, run_no)
-
-    receipts = {}
+    spark, run_no, receipts = warehouse.spark, _next_run_no(warehouse), {}
     for stage in stages(inputs, warehouse, strict):
+        stage.output.recover()
         source = {"files": files.fingerprint(spark, *input_paths), "strict": strict}
         receipt = stage.output.receipt()
-        if receipt and receipt["source"] == source:
+        if receipt and receipt.get("source") == source:
             log.info("%s: kept from run %s", stage.name, receipt["run_no"])
         else:
-            receipt = {"run_no": run_no, "source": source, "counters": stage.run()}
+            intake = take_in(inputs, warehouse, strict) if stage.name == "bronze" else {}
+            receipt = {"run_no": run_no, "source": source, "counters": intake | stage.run()}
             stage.output.leave_receipt(receipt)
         receipts[stage.name] = receipt
         input_paths = [stage.output.path]
     return receipts
 
 
+def _next_run_no(warehouse: Warehouse) -> int:
+    last_run = warehouse.path("state", "last_run.json")
+    run_no = (files.read_note(warehouse.spark, last_run) or 0) + 1
+    files.write_note(warehouse.spark, last_run, run_no)
+    return run_no
+
+
 def stopping_before(warehouse: Warehouse, table: str) -> Warehouse:
     """The same warehouse, for a run that builds and checks `table` but stops before storing it."""
 
@@ -122,3 +155,51 @@ def resume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         run_resumable_refresh(inputs, inputs.paths, stopping_before(warehouse, "silver"))
     run_resumable_refresh(inputs, inputs.paths, warehouse)
     return reduce(DataFrame.unionByName, map(stage_status, stages(inputs, warehouse)))
+
+
+@query
+def guarded_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A failure drill: the stored layers after a sound refresh and after each of three bad ones.
+
+    The second run includes the files that lack columns, the third has no results, and the fourth
+    stops while it writes gold.
+    """
+    everything, warehouse = delivered_files(spark, data_dir), Warehouse.scratch(spark)
+    bodies = InputTables(spark, data_dir).raw("csv_files", "file_id", "dataset", "body")
+    sound = materialize(bodies.join(everything.rejected_files(), "file_id", "left_anti"))
+    runs = [
+        (Delivery.from_bodies(sound), warehouse),
+        (everything, warehouse),
+        (Delivery.from_bodies(sound.where("dataset <> 'constructor_results'")), warehouse),
+        (Delivery.from_bodies(sound), stopping_before(warehouse, "gold")),
+    ]
+    statuses = []
+    for run_no, (delivery, target) in enumerate(runs, 1):
+        outcome = _outcome_of_refresh(delivery, target)
+        bad_files = files.read_parquet(spark, warehouse.path("quarantine", REJECTED_FILES))
+        status = reduce(DataFrame.unionByName, map(stage_status, stages(delivery, warehouse)))
+        status = status.select(
+            F.lit(run_no).alias("run_no"),
+            F.col("stage").alias("layer"),
+            F.lit(outcome).alias("outcome"),
+            F.lit(bad_files.count()).cast("bigint").alias("n_bad_files"),
+            F.col("run_no").alias("published_run"),
+            "n_rows",
+            "total_points",
+        )
+        statuses.append(materialize(status))
+    return reduce(DataFrame.unionByName, statuses)
+
+
+def _outcome_of_refresh(delivery: Delivery, warehouse: Warehouse) -> str:
+    failures = {
+        RejectedFiles: "missing_columns",
+        LayerEmptied: "emptied",
+        RefreshStopped: "stopped",
+    }
+    try:
+        run_refresh(delivery, warehouse, strict_files=True)
+    except tuple(failures) as error:
+        log.info("not published: %s", error)
+        return failures[type(error)]
+    return "published"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreboard.catalog import query
-from scoreboard.errors import EmptyMonth
+from scoreboard.errors import EmptyMonth, LayerEmptied
 from scoreboard.functions.dates import format_month, parse_month, require_month
 from scoreboard.functions.scores import report_key_prefix
 from scoreboard.operators import checks
@@ -52,6 +52,8 @@ def run_all_reports(warehouse: Warehouse, k: int = PLACES) -> Report:
     labelled = checks.no_rows_where("known_month", F.col("ym").isNull())
     one_per_place = checks.unique("unique_place", LEADERBOARDS.key)
     checks.require("leaderboards", boards, [labelled, one_per_place])
+    if warehouse.leaderboards.has_rows() and boards.isEmpty():
+        raise LayerEmptied(LEADERBOARDS.name)
     warehouse.leaderboards.replace(boards)
     counters = {"n_months": write_month_index(warehouse, boards, k).count()}
     log.info("reports: %s", counters)

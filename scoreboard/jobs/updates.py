@@ -2,10 +2,12 @@
 
 There are two rules. A late result is one more row of history, so the highest score wins and order
 does not matter. A correction is an official decision, so the last one issued wins, even if it
-lowers or withdraws the result. Both can be repeated at will: after a stop, just run them again.
+lowers or withdraws the result, and no late result changes it. Both can be repeated at will: after
+a stop, just run them again.
 
-Only the periods that a message concerns are read from silver. A result is found by its race's
-date, so a change of date in the calendar calls for a full refresh instead.
+Only the periods that a message concerns are read from silver, and from gold also those of the
+neighbouring rows. A result is found by its race's date, so a change of date in the calendar calls
+for a full refresh instead.
 """
 
 import logging
@@ -18,7 +20,7 @@ from scoreboard.catalog import query
 from scoreboard.errors import InvalidArgument
 from scoreboard.functions.dates import month_literal
 from scoreboard.functions.scores import growth
-from scoreboard.operators.joins import broadcast_if_small, lookup, matching, without
+from scoreboard.operators.joins import lookup, without
 from scoreboard.plans import corrections
 from scoreboard.plans.history import Dimensions, History, highest_points
 from scoreboard.plans.layers import own_months, sum_by_month, to_gold
@@ -26,12 +28,16 @@ from scoreboard.quality.profiles import Report, report
 from scoreboard.session import materialize
 from scoreboard.sources import files
 from scoreboard.sources.inputs import InputTables, late_results
-from scoreboard.sources.table import DELETED, TableSpec
+from scoreboard.sources.keyed_log import KeyedLog
+from scoreboard.sources.table import DEFAULT_PERIOD, DELETED, TableSpec
 from scoreboard.sources.warehouse import GOLD, MONTH_KEY, PAIR, Warehouse
 
 log = logging.getLogger(__name__)
 
 SCORE_HISTORY = "score_history"
+# Every month in which a constructor has had a gold row. It lies inside gold's folder, so that a
+# replaced gold starts without one.
+_GOLD_MONTHS = f"{GOLD.name}/_months"
 
 # The decision in force for each result. It outlives a withdrawn row, so that an older score that
 # arrives later cannot bring the row back.
@@ -57,8 +63,9 @@ def merge_results(
 ) -> DataFrame:
     """Merge late results into stored silver, where they are new or beat the stored points.
 
-    Those of undated races go to quarantine under the name `delivery`. Returns the others, whether
-    or not they changed anything, since an earlier attempt may have stopped before gold.
+    Results with an official decision are left alone, and those of undated races go to quarantine
+    under the name `delivery`. Returns the dated ones, whether or not they changed anything, since
+    an earlier attempt may have stopped before gold.
     """
     described = materialize(dimensions.describe(highest_points(late)))
     folder = f"late_results/delivery={_file_name(delivery)}"
@@ -67,7 +74,8 @@ def merge_results(
 
     silver = warehouse.revised_silver
     stored = silver.find(dated).select(*PAIR, F.struct("points", "outcome").alias("was"))
-    changes = lookup(dated, stored, PAIR).where(
+    undecided = without(dated, warehouse.table(DECISIONS).find(dated), PAIR)
+    changes = lookup(undecided, stored, PAIR).where(
         "was IS NULL OR greatest(points, was.points) IS DISTINCT FROM was.points"
     )
     # The outcome is relative to the last full build, however the results are split into deliveries.
@@ -105,12 +113,8 @@ def revise_gold(warehouse: Warehouse, keys: DataFrame, totals: DataFrame) -> Dat
     revised = lookup(keys.select(*MONTH_KEY).distinct(), present, MONTH_KEY)
     revised = materialize(revised.fillna({DELETED: True}).withColumn("revised", F.lit(True)))
 
-    sought = broadcast_if_small(revised)
-    histories = matching(warehouse.gold.read_for_update(), sought, "constructor_id")
-    others = (
-        without(histories, sought, MONTH_KEY)
-        .drop("mom_growth")
-        .withColumns({DELETED: F.lit(False), "revised": F.lit(False)})
+    others = _gold_neighbours(warehouse, revised.select(*MONTH_KEY)).withColumns(
+        {DELETED: F.lit(False), "revised": F.lit(False)}
     )
 
     # The struct keeps a null total from being skipped along with the removed rows.
@@ -130,6 +134,37 @@ def revise_gold(warehouse: Warehouse, keys: DataFrame, totals: DataFrame) -> Dat
     return warehouse.gold.upsert(changes.select(*GOLD.columns, DELETED))
 
 
+def gold_months(warehouse: Warehouse) -> KeyedLog:
+    """The index of the months that each constructor has in gold, built when it is first needed.
+
+    It may also list months that are no longer there.
+    """
+    index = warehouse.log(_GOLD_MONTHS, "constructor_id bigint, m date", "constructor_id")
+    warehouse.gold.recover()
+    if warehouse.gold.exists() and not index.exists():
+        index.append(warehouse.gold.read_for_update().select(*MONTH_KEY))
+    return index
+
+
+def _gold_neighbours(warehouse: Warehouse, keys: DataFrame) -> DataFrame:
+    """The other stored rows just before and after some constructor months, however far away."""
+    index = gold_months(warehouse)
+    if not index.exists():
+        return files.no_rows(warehouse.spark, GOLD.schema).drop("mom_growth")
+    others = without(index.find(keys), keys, MONTH_KEY).withColumn("given", F.lit(False))
+    months = materialize(others.unionByName(keys.withColumn("given", F.lit(True))))
+    index.append(keys)
+    adjacent = F.lag("given").over(own_months()) | F.lead("given").over(own_months())
+    while True:
+        wanted = months.withColumn("adjacent", adjacent).where("adjacent AND NOT given")
+        wanted = materialize(wanted.select(*MONTH_KEY))
+        found = materialize(warehouse.gold.find(wanted).drop("mom_growth"))
+        gone = without(wanted, found, MONTH_KEY)
+        if gone.isEmpty():
+            return found
+        months = materialize(without(months, gone, MONTH_KEY))
+
+
 def retotal_gold(warehouse: Warehouse, touched: DataFrame) -> DataFrame:
     """Recompute from stored silver the gold rows of the constructor months in `touched`."""
     totals = (
@@ -223,10 +258,9 @@ def _halves(messages: DataFrame) -> dict[str, DataFrame]:
 
 
 def open_for_updates(spark: SparkSession, data_dir: str) -> tuple[InputTables, History, Warehouse]:
-    """The input tables, their history, and an empty warehouse laid out for their size."""
+    """The input tables, their history, and an empty warehouse laid out for updates."""
     tables = InputTables(spark, data_dir)
-    warehouse = Warehouse.scratch(spark).sized_for(tables.path("constructor_results"))
-    return tables, History(tables), warehouse
+    return tables, History(tables), Warehouse.scratch(spark, DEFAULT_PERIOD)
 
 
 @query

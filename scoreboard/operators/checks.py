@@ -93,6 +93,19 @@ def require(table: str, rows: DataFrame, checks: Sequence[Check]) -> None:
         raise ChecksFailed(table, failed)
 
 
+def require_and_measure(
+    table: str, rows: DataFrame, checks: Sequence[Check], figures: Sequence[Column]
+) -> dict[str, object]:
+    """Like `require` for checks without a key; the same pass returns the aggregates `figures`."""
+    if any(check.key for check in checks):
+        raise InvalidArgument("a check on a key needs a pass of its own")
+    violations = F.array(*(check.violations(check.tally) for check in checks))
+    found = rows.agg(violations.alias("violations"), *figures).collect()[0].asDict()
+    if failed := {check.name: n for check, n in zip(checks, found.pop("violations")) if n}:
+        raise ChecksFailed(table, failed)
+    return found
+
+
 def require_columns(table: str, rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """`rows` unchanged, or an error that names the absent columns."""
     absent = set(columns).difference(rows.columns)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreboard.functions.scores import non_negative
+from scoreboard.operators.joins import lookup, without
 from scoreboard.operators.ordered import following, position, previous, scan
 from scoreboard.operators.ranking import keep_best
 from scoreboard.sources.warehouse import PAIR
@@ -16,7 +17,7 @@ def addressed(messages: DataFrame) -> DataFrame:
     )
 
 
-def decisions(messages: DataFrame) -> DataFrame:
+def decisions(messages: DataFrame, *keep: str) -> DataFrame:
     """The state that each `score` or `void` gives its result: `withdrawn`, or some `points`."""
     withdrawn = F.col("kind") == "void"
     return (
@@ -24,6 +25,7 @@ def decisions(messages: DataFrame) -> DataFrame:
         .where("kind IN ('score', 'void')")
         .select(
             *PAIR,
+            *keep,
             "update_id",
             "issued_at",
             F.when(~withdrawn, non_negative(F.col("points"))).alias("points"),
@@ -37,6 +39,13 @@ def latest(decided: DataFrame) -> DataFrame:
     return keep_best(decided, PAIR, [F.desc("issued_at"), F.desc("update_id")])
 
 
+def corrected_scores(scores: DataFrame, messages: DataFrame, dates: DataFrame) -> DataFrame:
+    """The clean `scores` as the decisions in force leave them, without storing anything."""
+    in_force = latest(decisions(messages))
+    awarded = lookup(in_force.where("NOT withdrawn"), dates, "race_id", "inner")
+    return without(scores, in_force, PAIR).unionByName(awarded.select(*scores.columns))
+
+
 def versions(decided: DataFrame) -> DataFrame:
     """Every state that each result has been in, valid from one decision until the next change.
 

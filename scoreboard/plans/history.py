@@ -12,12 +12,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreboard.functions.dates import month_start
-from scoreboard.operators.joins import lookup
+from scoreboard.functions.dates import month_literal, month_start
+from scoreboard.functions.scores import growth
+from scoreboard.operators.joins import broadcast_if_small, lookup, matching
 from scoreboard.plans.layers import clean_points, sum_by_month, with_growth
 from scoreboard.session import materialize
-from scoreboard.sources.inputs import Inputs, InputTables
-from scoreboard.sources.warehouse import GOLD, PAIR, SILVER
+from scoreboard.sources.inputs import InputFrames, Inputs, InputTables
+from scoreboard.sources.warehouse import GOLD, MONTH_KEY, PAIR, SILVER, Warehouse
 
 
 def race_dates(calendar: DataFrame) -> DataFrame:
@@ -87,7 +88,12 @@ class History:
     @cached_property
     def scores(self) -> DataFrame:
         """Silver without names."""
-        return lookup(highest_points(self.inputs.results), self.dates, "race_id", "inner")
+        return lookup(highest_points(self._raced), self.dates, "race_id", "inner")
+
+    @property
+    def dated_results(self) -> DataFrame:
+        """The results that count towards some month, before they are deduplicated."""
+        return matching(self._raced, self.inputs.calendar.where("race_date IS NOT NULL"), "race_id")
 
     @property
     def entries(self) -> DataFrame:
@@ -121,3 +127,44 @@ class History:
     @property
     def gold(self) -> DataFrame:
         return self.named(with_growth(self.totals)).select(*GOLD.columns)
+
+    def totals_in(self, month: str) -> DataFrame:
+        """The totals of one `YYYY-MM` month. Other results are dropped before any is grouped."""
+        return _totals_of(self._raced, self.dates.where(F.col("m") == month_literal(month)))
+
+    def as_gold(self, totals: DataFrame, month: str) -> DataFrame:
+        """Add names and growth to some totals of `month`, from those constructors' results only."""
+        totals = materialize(totals)
+        own_results = matching(self._raced, broadcast_if_small(totals), "constructor_id")
+        earlier = _totals_of(own_results, self.dates.where(F.col("m") < month_literal(month)))
+        latest = earlier.groupBy("constructor_id").agg(F.max_by("points_m", "m").alias("previous"))
+        compared = lookup(totals, latest, "constructor_id")
+        mom_growth = growth(F.col("points_m"), F.col("previous"))
+        return self.named(compared.withColumn("mom_growth", mom_growth)).select(*GOLD.columns)
+
+    @property
+    def _raced(self) -> DataFrame:
+        """Null-safe joins do not imply this filter, so it is stated for the scan to use."""
+        return self.inputs.results.where("race_id IS NOT NULL")
+
+
+class StoredHistory(History):
+    """The same views from a warehouse's silver and gold, so that an analysis need not rebuild them.
+
+    They include the late results and corrections that the warehouse has taken in.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        silver, self._gold = warehouse.silver.read(), warehouse.gold.read()
+        super().__init__(InputFrames(silver.select(*PAIR, "points"), silver, self._gold))
+        self.scores = silver.select(*PAIR, "points", "race_date", "m")
+        self.totals = self._gold.select(*MONTH_KEY, "points_m")
+
+    @property
+    def gold(self) -> DataFrame:
+        return self._gold
+
+
+def _totals_of(results: DataFrame, dates: DataFrame) -> DataFrame:
+    dated = lookup(results, dates, "race_id", "inner")
+    return sum_by_month(highest_points(dated, "m"), "constructor_id")

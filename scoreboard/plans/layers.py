@@ -59,19 +59,21 @@ def label_months(rows: DataFrame, zone: str | None = None) -> DataFrame:
     return dated.withColumn("m", month_start(F.col("race_date")))
 
 
-def screen(rows: DataFrame, *, keep_undated: bool = False) -> DataFrame:
+def screen(rows: DataFrame, *, keep_undated: bool = False, zone: str | None = None) -> DataFrame:
     """Joined results in silver's columns and types, each with the `reason` not to use it, if any.
 
     A supplied `m` is trusted: it must be a first day but is never compared with the race date.
     Without one, the month is derived. `keep_undated` accepts a row that has only its month.
+    Zoned timestamps are read on the clocks of `zone`, and text ids stay text.
     """
     supplied = "m" in rows.columns
-    race_date = as_wall_clock(rows, "race_date")
+    race_date = as_wall_clock(rows, "race_date", zone)
+    month = as_wall_clock(rows, "m", zone).cast("date") if supplied else month_start(race_date)
     typed = rows.select(
-        as_id(rows, "race_id").alias("race_id"),
+        as_id(rows, "race_id", keep_text=True).alias("race_id"),
         race_date.alias("race_date"),
-        (as_wall_clock(rows, "m").cast("date") if supplied else month_start(race_date)).alias("m"),
-        as_id(rows, "constructor_id").alias("constructor_id"),
+        month.alias("m"),
+        as_id(rows, "constructor_id", keep_text=True).alias("constructor_id"),
         "constructor_name",
         as_number(rows, "points").alias("points"),
         is_unreadable_date(rows, "race_date").alias("bad_date"),

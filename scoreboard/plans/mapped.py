@@ -4,12 +4,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from scoreboard.catalog import query
+from scoreboard.errors import UnsupportedColumns
+from scoreboard.functions.text import is_text
 from scoreboard.operators.checks import require_columns
 from scoreboard.plans.history import History
 from scoreboard.plans.leaderboards import PLACES, leaderboards_of
-from scoreboard.sources.files import no_rows
 from scoreboard.sources.inputs import (
     InputFrames,
     InputTables,
@@ -21,7 +23,7 @@ from scoreboard.sources.inputs import (
 
 @dataclass(frozen=True)
 class ColumnMapping:
-    """Which columns play which part. Ids are whole numbers; any column may still be text."""
+    """Which columns play which part. Ids are whole numbers, or text that is compared exactly."""
 
     # In the table of scores.
     event: str
@@ -37,6 +39,8 @@ class ColumnMapping:
     missing_names: tuple[str, ...] = ()
     # Whose clocks decide the month if the dates are zoned timestamps; by default the session's.
     zone: str | None = None
+    # If the dates are numbers: how many make a second since 1970, such as 1 or 1000.
+    ticks_per_second: int | None = None
 
     def inputs(
         self, scores: DataFrame, events: DataFrame, entities: DataFrame | None = None
@@ -47,17 +51,30 @@ class ColumnMapping:
         )
         calendar = _pick("events", events, race_id=self.event_key, race_date=self.date)
         if entities is None:
-            names = no_rows(scores.sparkSession, "constructor_id bigint, constructor_name string")
+            no_name = F.lit(None).cast("string").alias("constructor_name")
+            names = results.select("constructor_id", no_name).limit(0)
         else:
             names = _pick(
                 "entities", entities, constructor_id=self.entity_key, constructor_name=self.name
             )
+        joins = ("race_id", self.event, calendar), ("constructor_id", self.entity, names)
+        for key, own, table in joins:
+            if is_text(results, key) != is_text(table, key):
+                raise UnsupportedColumns("scores", {own: "text on only one side of its join"})
         return InputFrames(
-            typed_results(results),
-            typed_calendar(calendar, zone=self.zone),
-            typed_constructors(names, missing_tokens=self.missing_names),
+            typed_results(results, text_ids=True),
+            typed_calendar(self._with_instants(calendar), zone=self.zone, text_ids=True),
+            typed_constructors(names, missing_tokens=self.missing_names, text_ids=True),
         )
 
+    def _with_instants(self, calendar: DataFrame) -> DataFrame:
+        if not isinstance(calendar.schema["race_date"].dataType, NumericType):
+            return calendar
+        if not self.ticks_per_second:
+            raise UnsupportedColumns("events", {self.date: "numbers, without ticks_per_second"})
+        micros = F.col("race_date").cast("decimal(25, 3)") * 10**6 / self.ticks_per_second
+        return calendar.withColumn("race_date", F.timestamp_micros(F.floor(micros).cast("bigint")))
+
 
 SUPPLIERS = ColumnMapping(
     event="l_orderkey",

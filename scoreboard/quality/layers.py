@@ -14,7 +14,14 @@ from scoreboard.functions.dates import month_start
 from scoreboard.operators import checks
 from scoreboard.operators.joins import lookup
 from scoreboard.plans.history import History
-from scoreboard.plans.layers import label_months, sum_by_month, to_bronze, to_silver, unique_pair
+from scoreboard.plans.layers import (
+    label_months,
+    sum_by_month,
+    to_bronze,
+    to_gold,
+    to_silver,
+    unique_pair,
+)
 from scoreboard.quality.profiles import gold_profile, month_range, total_of, value_issues
 from scoreboard.session import materialize
 from scoreboard.sources.inputs import Inputs, InputTables
@@ -94,9 +101,12 @@ def cleaning_profile(inputs: Inputs) -> DataFrame:
     )
 
 
-def reconcile(inputs: Inputs) -> DataFrame:
+def reconcile(inputs: Inputs, silver: DataFrame, gold: DataFrame) -> DataFrame:
     """Each month's rows in every layer, and where its bronze points went.
 
+    What was dropped or negative is worked out from the `inputs` alone, while `silver` and `gold`
+    are counted as they are, so the points fail to add up if either is wrong.
+
     A rescheduled race is listed in several months. Its rows count in each, but its pairs are kept
     only in the earliest.
     """
@@ -108,25 +118,23 @@ def reconcile(inputs: Inputs) -> DataFrame:
     )
     pairs = lookup(_results_per_pair(inputs.results), listings, "race_id", "inner")
     copies = F.expr("race_rows * coalesce(constructor_rows, 1)")
-    kept = F.col("kept")
-    kept_points = F.when(kept, F.col("max_points"))
+    kept_points = F.when(F.col("kept"), F.col("max_points"))
     bronze_points = F.col("sum_points") * copies
-    return (
-        lookup(pairs, _listings_per_constructor(inputs.constructors), "constructor_id")
-        .groupBy("m")
-        .agg(
-            total_of(F.col("result_rows") * copies).alias("bronze_rows"),
-            F.count_if(kept).alias("silver_rows"),
-            (
-                F.count_distinct(F.when(kept, F.col("constructor_id")))
-                + F.bool_or(kept & F.col("constructor_id").isNull()).cast("int")
-            ).alias("gold_rows"),
-            total_of(bronze_points).alias("bronze_points"),
-            total_of(bronze_points - F.zeroifnull(kept_points)).alias("dropped_points"),
-            total_of(F.least(kept_points, F.lit(0))).alias("negative_points"),
-            total_of(F.greatest(kept_points, F.lit(0))).alias("gold_points"),
-        )
+    pairs = lookup(pairs, _listings_per_constructor(inputs.constructors), "constructor_id")
+    expected = pairs.select(
+        "m",
+        (F.col("result_rows") * copies).alias("bronze_rows"),
+        bronze_points.alias("bronze_points"),
+        (bronze_points - F.zeroifnull(kept_points)).alias("dropped_points"),
+        F.least(kept_points, F.lit(0)).alias("negative_points"),
+    )
+    found = silver.selectExpr("m", "1 AS silver_rows").unionByName(
+        gold.selectExpr("m", "1 AS gold_rows", "points_m AS gold_points"), allowMissingColumns=True
     )
+    figures = [f"{layer}_rows" for layer in ("bronze", "silver", "gold")]
+    figures += [f"{fate}_points" for fate in ("bronze", "dropped", "negative", "gold")]
+    stacked = expected.unionByName(found, allowMissingColumns=True)
+    return stacked.groupBy("m").agg(*(total_of(name).alias(name) for name in figures))
 
 
 def stage_verdicts(stage: str, before: DataFrame, after: DataFrame) -> DataFrame:
@@ -197,4 +205,6 @@ def gold_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point between bronze and gold, month by month: dropped, negative or counted."""
-    return reconcile(InputTables(spark, data_dir))
+    tables = InputTables(spark, data_dir)
+    silver = materialize(to_silver(to_bronze(tables)))
+    return reconcile(tables, silver, to_gold(silver))

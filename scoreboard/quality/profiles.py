@@ -1,9 +1,9 @@
 """One-row summaries of a layer: the counters that the jobs report."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from scoreboard.sources.warehouse import MONTH_KEY
@@ -16,6 +16,16 @@ def report(summary: DataFrame) -> Report:
     return summary.collect()[0].asDict()
 
 
+def counted(rows: DataFrame, **kinds: Column) -> tuple[DataFrame, Callable[[], Report]]:
+    """`rows`, and a function to call after they are written: it has `n_rows` and each kind's count.
+
+    The counts come from the write itself, which spares a pass over the rows.
+    """
+    observation = Observation()
+    counts = [row_total(), *(F.count_if(kind).alias(name) for name, kind in kinds.items())]
+    return rows.observe(observation, *counts), lambda: observation.get
+
+
 def total_of(counts: Column | str) -> Column:
     """A sum that is 0, not null, over no rows."""
     return F.coalesce(F.sum(counts), F.lit(0))
@@ -45,14 +55,18 @@ def month_range() -> list[Column]:
     ]
 
 
-def value_issues(among: Column | bool = True) -> list[Column]:
-    """Aggregates over rows that are deduplicated but still hold their negative points."""
-    issues = {
-        "neg_points_found": "points < 0",
-        "missing_points": "points IS NULL OR points < 0",
-        "missing_constructor_name": "constructor_name IS NULL",
+def kinds_of_issue() -> dict[str, Column]:
+    """What can be wrong with a row that is deduplicated but still holds its negative points."""
+    return {
+        "neg_points_found": F.expr("points < 0"),
+        "missing_points": F.expr("points IS NULL OR points < 0"),
+        "missing_constructor_name": F.expr("constructor_name IS NULL"),
     }
-    return [F.count_if(F.expr(issue) & among).alias(name) for name, issue in issues.items()]
+
+
+def value_issues(among: Column | bool = True) -> list[Column]:
+    """Aggregates that count each of the `kinds_of_issue`."""
+    return [F.count_if(issue & among).alias(name) for name, issue in kinds_of_issue().items()]
 
 
 def key_profile(rows: DataFrame, key: Sequence[str], *more: Column) -> DataFrame:

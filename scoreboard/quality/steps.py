@@ -213,7 +213,8 @@ def check_month_start(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def check_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether gold has any rows to report."""
-    return checks.verdicts(History.load(spark, data_dir).totals, [checks.non_empty()])
+    any_result = History.load(spark, data_dir).dated_results.limit(1)
+    return checks.verdicts(any_result, [checks.non_empty()])
 
 
 # Totals and growth
@@ -244,7 +245,8 @@ def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def filter_month(spark: SparkSession, data_dir: str, month: str = EXAMPLE_MONTH) -> DataFrame:
     """All gold rows of one month."""
-    return leaderboards.in_month(History.load(spark, data_dir).gold, month)
+    history = History.load(spark, data_dir)
+    return history.as_gold(history.totals_in(month), month)
 
 
 @query
@@ -252,7 +254,9 @@ def top_k_month(
     spark: SparkSession, data_dir: str, month: str = EXAMPLE_MONTH, k: int = PLACES
 ) -> DataFrame:
     """One month's leaderboard, straight from the inputs."""
-    return leaderboards.leaderboard(History.load(spark, data_dir).gold, month, k)
+    history = History.load(spark, data_dir)
+    leaders = leaderboards.top_of_each_month(history.totals_in(month), k)
+    return leaderboards.leaderboards(history.as_gold(leaders, month), k)
 
 
 @query

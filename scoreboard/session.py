@@ -12,6 +12,13 @@ from scoreboard.errors import ScoreboardError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Streams never drop a late message, so their state grows and must not live on the heap.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -22,11 +29,7 @@ SETTINGS = {
     # Checkpoints are written about twice as fast this way, and go once nothing refers to them.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams never drop a late message, so their state grows and must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STREAM_SETTINGS,
     # Lets Spark open Parquet files with nanosecond timestamps, such as pandas writes.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     # A refresh compiles more than the 100 classes that Spark keeps by default.
@@ -97,15 +100,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the length of a block; what is lost gets recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def materialize_pass(state: DataFrame) -> DataFrame:
     """Like `materialize`, for the state that a loop feeds into its next pass.
 

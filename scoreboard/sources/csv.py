@@ -9,7 +9,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -31,8 +30,9 @@ HEADERS = {
 }
 
 _FILE = ("file_id", "dataset")
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 # A comma and the field after it: quoted, with inner quotes doubled, or bare.
-_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+_FIELD = rf",({_QUOTED}|[^,]*+)"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -44,6 +44,8 @@ class Delivery:
     files: DataFrame
     # The records in portions: file_id, dataset, header and an array of lines.
     records: DataFrame
+    # How the calendar writes dates that are not ISO, such as "DD/MM/YYYY".
+    date_format: str | None = None
 
     @classmethod
     def from_bodies(cls, bodies: DataFrame) -> "Delivery":
@@ -51,7 +53,7 @@ class Delivery:
         text = r"replace(coalesce(body, ''), '\r\n', '\n')"
         records = bodies.select(
             *_FILE,
-            _column_names(F.expr(rf"substring_index({text}, '\n', 1)")).alias("header"),
+            column_names(F.expr(rf"substring_index({text}, '\n', 1)")).alias("header"),
             F.expr(rf"split({text}, '\n') AS lines"),
         ).withColumn("lines", F.expr("array_remove(slice(lines, 2, size(lines)), '')"))
         files = records.selectExpr(*_FILE, "header", "bigint(size(lines)) AS n_records")
@@ -62,13 +64,7 @@ class Delivery:
         """The file or folder of each dataset. A large file is read by many tasks."""
         lines = {dataset: read_lines(spark.read, dataset, path) for dataset, path in paths.items()}
         # A file of no bytes yields no line, so only the listing knows of it.
-        listing = [
-            {"file_id": uri.replace(":///", ":/", 1), "dataset": dataset}
-            for dataset, rows in lines.items()
-            for uri in rows.inputFiles()
-        ]
-        as_text = pa.schema(dict.fromkeys(_FILE, pa.string()))
-        listed = spark.createDataFrame(pa.Table.from_pylist(listing, as_text))
+        listed = reduce(DataFrame.unionByName, map(_listed_files, lines, lines.values()))
         numbered = reduce(DataFrame.unionByName, map(number_lines, lines.values()))
         return cls.from_lines(numbered.unionByName(listed, allowMissingColumns=True))
 
@@ -96,7 +92,7 @@ class Delivery:
 
     @property
     def calendar(self) -> DataFrame:
-        return typed_calendar(self.fields("races"))
+        return typed_calendar(self.fields("races"), date_format=self.date_format)
 
     @property
     def constructors(self) -> DataFrame:
@@ -112,15 +108,20 @@ class Delivery:
             f"int(array_position(header, '{written}')) - 1 AS {name}"
             for written, name in columns.items()
         ]
-        picked = [_unquote(F.expr(f"get(fields, {name})")).alias(name) for name in columns.values()]
+        picked = [unquote(F.expr(f"get(fields, {name})")).alias(name) for name in columns.values()]
         return (
             accepted.selectExpr("file_id", "lines", *places)
             .withColumn("line", F.explode("lines"))
-            .withColumn("fields", _split(F.col("line")))
+            .withColumn("fields", split_fields(F.col("line")))
             # A generator keeps Spark from copying the split into every later use of a field.
             .select("file_id", F.inline(F.array(F.struct(*picked))))
         )
 
+    def torn_lines(self) -> DataFrame:
+        """The records with a stray or unclosed quote, such as a line break in a field leaves."""
+        lines = self.records.select(*_FILE, F.explode("lines").alias("line"))
+        return lines.where(F.col("dataset").isin(*HEADERS) & has_broken_quoting(F.col("line")))
+
     def header_verdicts(self) -> DataFrame:
         """For each file of a known dataset, the required columns that its header lacks."""
         absent = F.coalesce(
@@ -147,17 +148,32 @@ def read_lines(reader: DataFrameReader | DataStreamReader, dataset: str, path: s
     return reader.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_id"),
         F.lit(dataset).alias("dataset"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
+        F.col("_metadata.file_block_start").alias("block_start"),
         F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
     )
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
     """Number the lines of each file's first block, so that the lowest `line_no` is its header."""
-    line_no = F.when(F.col("in_first_block"), F.monotonically_increasing_id())
+    line_no = F.when(F.col("block_start") == 0, F.monotonically_increasing_id())
     return lines.select(*_FILE, line_no.alias("line_no"), "line")
 
 
+def has_broken_quoting(line: Column) -> Column:
+    """Whether a line has a double quote that is not part of a whole, properly quoted field."""
+    sound = rf'^(?:,(?:{_QUOTED}|[^,"]*+))*+\z'
+    return line.contains('"') & ~F.concat(F.lit(","), line).rlike(sound)
+
+
+def _listed_files(dataset: str, lines: DataFrame) -> DataFrame:
+    """The listing that Spark made to plan the scan of `lines`, as a table."""
+    spark, jvm = lines.sparkSession, lines.sparkSession._jvm
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(lines._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING())
+    file_id = F.regexp_replace("value", "^([^/]*):///", "$1:/").alias("file_id")
+    return DataFrame(listing.toDF(), spark).select(file_id, F.lit(dataset).alias("dataset"))
+
+
 def _first_lines(lines: DataFrame) -> DataFrame:
     """Each file's `first_line` and `header`, its `n_records`, and the `n_repeats` of that line.
 
@@ -179,22 +195,26 @@ def _first_lines(lines: DataFrame) -> DataFrame:
             F.expr("sum(n) AS n_lines"),
         )
         .withColumn("n_records", F.expr("n_lines - int(first_line <> '')"))
-        .withColumn("header", _column_names(F.col("first_line")))
+        .withColumn("header", column_names(F.col("first_line")))
     )
 
 
-def _split(line: Column) -> Column:
+def split_fields(line: Column) -> Column:
+    """A line's fields, still in their quotes."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """The text that a field stands for."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inner).otherwise(field)
 
 
-def _column_names(first_line: Column) -> Column:
-    return F.transform(_split(F.regexp_replace(first_line, f"^{_BYTE_ORDER_MARK}", "")), _unquote)
+def column_names(first_line: Column) -> Column:
+    """The names in a file's header."""
+    unmarked = F.regexp_replace(first_line, f"^{_BYTE_ORDER_MARK}", "")
+    return F.transform(split_fields(unmarked), unquote)
 
 
 def _absent_columns(dataset: str) -> Column:

@@ -1,6 +1,7 @@
 """Parquet folders and small JSON notes, on any file system that Spark can reach."""
 
 import json
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -54,6 +55,18 @@ def write_partitioned(
     )
 
 
+def append_partitioned(rows: DataFrame, path: str, by: str) -> None:
+    """Add files to the sub-folders for the values of `by`."""
+    writer = rows.hint("rebalance", by).write.mode("append").options(**_MARK_SUCCESS)
+    writer.partitionBy(by).parquet(path)
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `path`, `length` and partition values of the data files in a folder; reads no content."""
+    with session_settings(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
+        return spark.read.format("binaryFile").load(path).drop("content")
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -62,9 +75,9 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession) -> Iterator[str]:
-    """Make a new folder inside the shared one, and remove it at the end of the block."""
-    folder = scratch_folder(spark)
+def temporary_folder(spark: SparkSession, inside: str | None = None) -> Iterator[str]:
+    """Make a new folder, by default in the shared one, and remove it at the end of the block."""
+    folder = f"{inside}/{uuid.uuid4().hex}" if inside else scratch_folder(spark)
     system, location = _locate(spark, folder)
     system.mkdirs(location)
     try:
@@ -101,10 +114,12 @@ def first_entry(spark: SparkSession, path: str) -> str | None:
     return None
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes of all files at `path`."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not yet taken, creating its parents."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:
@@ -142,5 +157,5 @@ def read_note(spark: SparkSession, path: str) -> Any:
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds `path`, and the path as that system names it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

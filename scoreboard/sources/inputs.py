@@ -40,36 +40,45 @@ class InputFrames:
     constructors: DataFrame
 
 
-def typed_results(rows: DataFrame, *keep: str) -> DataFrame:
+def typed_results(rows: DataFrame, *keep: str, text_ids: bool = False) -> DataFrame:
     """Every result, with null for ids and points that cannot be read. Negative points stay."""
     require_columns("results", rows, ["race_id", "constructor_id", "points"])
     return rows.select(
         *keep,
-        as_id(rows, "race_id").alias("race_id"),
-        as_id(rows, "constructor_id").alias("constructor_id"),
+        as_id(rows, "race_id", text_ids).alias("race_id"),
+        as_id(rows, "constructor_id", text_ids).alias("constructor_id"),
         as_number(rows, "points").alias("points"),
     )
 
 
-def typed_calendar(rows: DataFrame, *keep: str, zone: str | None = None) -> DataFrame:
+def typed_calendar(
+    rows: DataFrame,
+    *keep: str,
+    zone: str | None = None,
+    date_format: str | None = None,
+    text_ids: bool = False,
+) -> DataFrame:
     """Every listing of a race with an id. `unreadable_date` tells bad dates from missing ones."""
     require_columns("calendar", rows, ["race_id", "race_date"])
     return rows.select(
         *keep,
-        as_id(rows, "race_id").alias("race_id"),
-        as_wall_clock(rows, "race_date", zone).alias("race_date"),
-        is_unreadable_date(rows, "race_date").alias("unreadable_date"),
+        as_id(rows, "race_id", text_ids).alias("race_id"),
+        as_wall_clock(rows, "race_date", zone, date_format).alias("race_date"),
+        is_unreadable_date(rows, "race_date", date_format).alias("unreadable_date"),
     ).where("race_id IS NOT NULL")
 
 
 def typed_constructors(
-    rows: DataFrame, *keep: str, missing_tokens: tuple[str, ...] = MISSING_TOKENS
+    rows: DataFrame,
+    *keep: str,
+    missing_tokens: tuple[str, ...] = MISSING_TOKENS,
+    text_ids: bool = False,
 ) -> DataFrame:
     """Every listing of a constructor with an id; a name that is a missing token becomes null."""
     require_columns("constructors", rows, ["constructor_id", "constructor_name"])
     return rows.select(
         *keep,
-        as_id(rows, "constructor_id").alias("constructor_id"),
+        as_id(rows, "constructor_id", text_ids).alias("constructor_id"),
         null_if_missing(F.col("constructor_name"), missing_tokens).alias("constructor_name"),
     ).where("constructor_id IS NOT NULL")
 
@@ -92,11 +101,22 @@ def late_results(messages: DataFrame) -> DataFrame:
 
 
 class InputTables:
-    """A folder that holds each input table as `<name>.parquet`, opened when first used."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
+    """A folder that holds each input table as `<name>.parquet`, opened when first used.
+
+    `zone` and `date_format` say how to read a calendar with zoned timestamps or non-ISO dates.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        zone: str | None = None,
+        date_format: str | None = None,
+    ):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self.zone = zone
+        self.date_format = date_format
 
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
@@ -117,7 +137,7 @@ class InputTables:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return typed_calendar(self.raw("races"))
+        return typed_calendar(self.raw("races"), zone=self.zone, date_format=self.date_format)
 
     @cached_property
     def constructors(self) -> DataFrame:

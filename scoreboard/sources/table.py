@@ -1,13 +1,16 @@
 """A stored Parquet table that can be replaced in full or updated in place.
 
+A replacement is written and checked beside the table, which is not touched until it has passed.
+
 Plain Parquet cannot change a row, so an update rewrites the period folders that hold changed rows,
 with Spark's dynamic partition overwrite. Because that step is not atomic, the new content is first
 staged beside the table; an update that stops half-way is finished from there by the next one.
 A table has one writer at a time.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +20,11 @@ from scoreboard.operators.checks import require_columns
 from scoreboard.operators.joins import broadcast_if_small, matching, without
 from scoreboard.session import materialize
 from scoreboard.sources import files
+from scoreboard.sources.publishing import Publication
 
 DELETED = "deleted"
+# The publication that replaces all layers of a root at once.
+REFRESH = "refresh"
 
 # The lengths that a table's folders can have, each with the SQL that numbers a day's folder.
 PERIODS = {
@@ -26,12 +32,7 @@ PERIODS = {
     "season": "year({day})",
     "month": "year({day}) * 100 + month({day})",
 }
-
-
-def period_for(n_bytes: int) -> str:
-    """The period that suits a table's size: folders cheap to rewrite, but not of tiny files."""
-    gigabytes = n_bytes / 2**30
-    return "decade" if gigabytes < 1 else "season" if gigabytes < 100 else "month"
+DEFAULT_PERIOD = "season"
 
 
 @dataclass(frozen=True)
@@ -44,6 +45,8 @@ class TableSpec:
     order: tuple[str, ...] = ()
     # SQL for the date that places a row in a period.
     day: str = "m"
+    # Columns that stored files may lack, and that then read as null.
+    optional: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -55,8 +58,8 @@ class Table:
     """The table that `spec` describes, under the folder `root`.
 
     A full write is one flat folder unless `split_by` names a period. The first update of a flat
-    table splits it; from then on the stored folders decide. `before_replace` is called with the
-    table's name before a full write, and may raise to prevent it.
+    table splits it, by default into seasons; from then on the stored folders decide.
+    `before_replace` is called with the table's name once a replacement is ready, and may raise.
     """
 
     spark: SparkSession
@@ -85,20 +88,19 @@ class Table:
 
         Given `around`, folders of periods in which none of those rows lie are skipped.
         """
-        if files.read_note(self.spark, self._pending_note):
+        replacing = any(publication.is_unfinished() for publication in self._publications)
+        if replacing or files.read_note(self.spark, self._pending_note):
             raise TableNotReady(f"an update of {self.path} is unfinished; run it again")
         if not self.exists():
             raise TableNotReady(f"there is no finished table at {self.path}")
-        first_entry = files.first_entry(self.spark, self.path)
-        if first_entry is None:
-            return files.no_rows(self.spark, self.spec.schema)
-        period = _period_of_folder(first_entry)
-        if period is None:
-            rows = files.read_parquet(self.spark, self.path)
-            require_columns(self.spec.name, rows, self.spec.columns)
-            return rows.select(*self.spec.columns)
-        wanted = None if around is None else self._rows_per_folder(around, period)
-        return self._read_folders(period, wanted)
+        period = _period_of_folder(files.first_entry(self.spark, self.path) or "")
+        prunes = period and around is not None
+        return self._read_folders(self._rows_per_folder(around, period) if prunes else None)
+
+    def has_rows(self) -> bool:
+        """Whether a finished table with any rows is stored, whatever its columns."""
+        stored = self.exists() and files.first_entry(self.spark, self.path)
+        return bool(stored) and not files.read_parquet(self.spark, self.path).isEmpty()
 
     def read_or_empty(self, around: DataFrame | None = None) -> DataFrame:
         """The stored rows; none if nothing has ever been written."""
@@ -106,22 +108,38 @@ class Table:
             return self.read(around)
         return files.no_rows(self.spark, self.spec.schema)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table and return them as stored."""
-        if self.before_replace:
-            self.before_replace(self.spec.name)
-        rows = rows.select(*self.spec.columns)
+    @contextmanager
+    def replacing(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Write `rows` beside the table, for checking; they replace it unless the block raises."""
         # Left pending, an interrupted update could later be laid over the new table.
+        self.recover()
+        rows = rows.select(*self.spec.columns)
+        with self._publications[-1].draft([self.spec.name]) as folder:
+            draft = replace(self, root=folder)
+            if self.split_by:
+                draft._write_folders(rows, self.split_by)
+            else:
+                ordered = rows.orderBy(*self._order()) if self.spec.order else rows
+                files.write_parquet(ordered, draft.path)
+            yield draft._read_like(rows)
+            if self.before_replace:
+                self.before_replace(self.spec.name)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole table and return them as stored. A failure changes nothing."""
+        with self.replacing(rows) as written:
+            pass
+        return self._read_like(written)
+
+    def recover(self) -> None:
+        """Finish whatever replacement or update was interrupted."""
+        for publication in self._publications:
+            publication.finish()
         self._publish_staged()
-        if self.split_by:
-            self._write_folders(rows, self.split_by)
-            return self._read_folders(self.split_by)
-        ordered = rows.orderBy(*self._order()) if self.spec.order else rows
-        return files.write_parquet(ordered, self.path)
 
     def require(self) -> None:
         """Finish any interrupted update, and raise unless there is then a table to update."""
-        self._publish_staged()
+        self.recover()
         if not self.exists():
             raise TableNotReady(f"there is no finished table at {self.path} to update")
 
@@ -137,7 +155,7 @@ class Table:
             return self.read_or_empty()
         touched = self._rows_per_folder(wanted, period)
         sought = broadcast_if_small(wanted, sum(touched.values()))
-        return matching(self._read_folders(period, touched), sought, on or self.spec.key)
+        return matching(self._read_folders(touched), sought, on or self.spec.key)
 
     def upsert(self, changes: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """Replace the stored rows that share a key with `changes`, and add the others.
@@ -157,10 +175,14 @@ class Table:
         self.require()
         if touched := self._rows_per_folder(changes, period):
             replaced = broadcast_if_small(changes, sum(touched.values()))
-            kept = without(self._read_folders(period, touched), replaced, on or self.spec.key)
+            kept = without(self._read_folders(touched), replaced, on or self.spec.key)
             self._rewrite(kept.unionByName(added), period, only=list(touched))
         return changes
 
+    @property
+    def _publications(self) -> list[Publication]:
+        return [Publication(self.spark, self.root, name) for name in (REFRESH, self.spec.name)]
+
     @property
     def _receipt_note(self) -> str:
         return f"{self.path}/_receipt.json"
@@ -183,10 +205,25 @@ class Table:
         """The calendar bounds the number of folders."""
         return dict(rows.groupBy(self._folder_no(period)).count().collect())
 
-    def _read_folders(self, period: str, numbers: Iterable[int] | None = None) -> DataFrame:
-        rows = files.read_parquet(self.spark, self.path, schema=f"{self.spec.schema}, {period} int")
-        wanted = rows if numbers is None else rows.where(F.col(period).isin(list(numbers)))
-        return wanted.drop(period)
+    def _read_like(self, rows: DataFrame) -> DataFrame:
+        """The table, just after `rows` were written to it."""
+        return files.read_parquet(self.spark, self.path, schema=rows.schema).select(*rows.columns)
+
+    def _read_folders(self, numbers: Iterable[int] | None = None) -> DataFrame:
+        """All rows or some periods' rows, in their stored types, once the columns are checked."""
+        first_entry = files.first_entry(self.spark, self.path)
+        period, paths = _period_of_folder(first_entry or ""), [self.path]
+        if period and numbers is not None:
+            folders = (f"{self.path}/{period}={number}" for number in numbers)
+            paths = [folder for folder in folders if files.exists(self.spark, folder)]
+        if not (first_entry and paths):
+            return files.no_rows(self.spark, self.spec.schema)
+        rows = files.read_parquet(self.spark, *paths)
+        require_columns(self.spec.name, rows, set(self.spec.columns) - set(self.spec.optional))
+        if not set(self.spec.columns) <= set(rows.columns):
+            types = replace(self.spec, columns=dict(self.spec.columns) | dict(rows.dtypes))
+            rows = files.read_parquet(self.spark, *paths, schema=types.schema)
+        return rows.select(*self.spec.columns)
 
     def _write_folders(self, rows: DataFrame, period: str, keep_others: bool = False) -> None:
         rows = rows.withColumn(period, self._folder_no(period))
@@ -194,20 +231,19 @@ class Table:
 
     def _prepare_update(self) -> str:
         """Finish an interrupted update and split a flat table. Returns the folders' period."""
-        self._publish_staged()
+        self.recover()
         first_entry = files.first_entry(self.spark, self.path) if self.exists() else None
-        if first_entry is None:
-            return self.split_by or "season"
-        if period := _period_of_folder(first_entry):
-            return period
-        period = self.split_by or period_for(files.size_of(self.spark, self.path))
-        self._rewrite(files.read_parquet(self.spark, self.path, schema=self.spec.schema), period)
+        if stored_period := _period_of_folder(first_entry or ""):
+            return stored_period
+        period = self.split_by or DEFAULT_PERIOD
+        if first_entry:
+            self._rewrite(self._read_folders(), period)
         return period
 
     def _rewrite(self, rows: DataFrame, period: str, only: list[int] | None = None) -> None:
         """Make `rows` the content of all folders, or `only` some, in a way that survives a stop."""
         files.write_parquet(rows, self._staged_rows)
-        pending = {"schema": self.spec.schema, "period": period, "only": only}
+        pending = {"schema": rows.schema.toNullable().toDDL(), "period": period, "only": only}
         files.write_note(self.spark, self._pending_note, pending | {"receipt": self.receipt()})
         self._publish_staged()
 

@@ -4,10 +4,12 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from scoreboard.session import scratch_folder
 from scoreboard.sources import files
-from scoreboard.sources.table import Table, TableSpec, period_for
+from scoreboard.sources.keyed_log import BUCKETS, KeyedLog
+from scoreboard.sources.table import Table, TableSpec
 
 PAIR = ("race_id", "constructor_id")
 MONTH_KEY = ("constructor_id", "m")
@@ -38,7 +40,9 @@ SILVER = TableSpec(
 # Silver with the trail that updates leave: what late results did to a row, and which correction
 # last set it. Both are null in rows that no update has touched.
 REVISED_SILVER = replace(
-    SILVER, columns={**SILVER.columns, "outcome": "string", "update_id": "bigint"}
+    SILVER,
+    columns={**SILVER.columns, "outcome": "string", "update_id": "bigint"},
+    optional=("outcome", "update_id"),
 )
 GOLD = TableSpec(
     "gold",
@@ -72,24 +76,22 @@ LEADERBOARDS = TableSpec(
 class Warehouse:
     """Everything that the jobs store under one root folder.
 
-    If silver and gold will be updated in place, set `split_by` to "decade", "season" or "month",
-    which spares the first update from splitting them into such folders. `before_replace` is called
-    with a table's name just before it is replaced, and may raise to stop the run at that point.
+    If silver and gold will be updated in place, set `split_by` to "decade", "season" or "month";
+    an update rewrites whole folders of that length. `log_buckets` divides the logs and the index
+    that updates consult. Choose both so that a folder holds some gigabytes. `before_replace` is
+    called with a table's name just before it is replaced, and may raise to stop the run there.
     """
 
     spark: SparkSession
     root: str
     split_by: str | None = None
     before_replace: Callable[[str], None] | None = None
+    log_buckets: int = BUCKETS
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, split_by: str | None = None) -> "Warehouse":
         """An empty warehouse in the session's shared folder."""
-        return cls(spark, scratch_folder(spark))
-
-    def sized_for(self, input_path: str) -> "Warehouse":
-        """The same warehouse, split into periods that suit the size of its largest input."""
-        return replace(self, split_by=period_for(files.size_of(self.spark, input_path)))
+        return cls(spark, scratch_folder(spark), split_by)
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -97,6 +99,9 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, self.root, spec, self.split_by, self.before_replace)
 
+    def log(self, name: str, schema: StructType | str, key: str) -> KeyedLog:
+        return KeyedLog(self.spark, self.path(name), schema, key, self.log_buckets)
+
     @property
     def bronze(self) -> Table:
         return replace(self.table(BRONZE), split_by=None)

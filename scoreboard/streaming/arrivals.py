@@ -1,24 +1,26 @@
 """Keeping gold current as CSV files arrive, in whatever order.
 
 Results may come before their calendar, and a later file may move a race or rename a team. So the
-stream logs what each batch of files says, and recomputes from these logs the gold rows that the
-batch can have affected.
+stream logs what each batch of files says. It rebuilds the scores of the races that a batch
+mentions from their logged rows, and then the gold rows that those or a new name can have affected.
 """
 
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreboard.catalog import query
-from scoreboard.jobs.updates import revise_gold
-from scoreboard.operators.joins import lookup, matching
+from scoreboard.jobs.updates import gold_months, revise_gold
+from scoreboard.operators.joins import lookup
 from scoreboard.plans.history import constructor_names, highest_points, race_dates
 from scoreboard.plans.layers import sum_by_month
 from scoreboard.session import materialize
 from scoreboard.sources.csv import Delivery, number_lines, read_lines
 from scoreboard.sources.inputs import InputTables
+from scoreboard.sources.table import DELETED, TableSpec
 from scoreboard.sources.warehouse import MONTH_KEY, PAIR, Warehouse
 from scoreboard.streaming.runner import AppendFolder, Stream, stream_parquet, stream_reader
 
@@ -26,6 +28,11 @@ REJECTED_ARRIVALS = AppendFolder(
     "quarantine/rejected_arrivals",
     "file_id string, dataset string, missing_columns string, n_records bigint",
 )
+ARRIVED_SCORES = TableSpec(
+    "arrived_scores",
+    {"race_id": "bigint", "constructor_id": "bigint", "m": "date", "points": "double"},
+    key=PAIR,
+)
 
 
 def watch_folders(
@@ -59,38 +66,35 @@ def start_arrivals(
         rejected = delivery.rejected_files()
         rejected = rejected.withColumn("file_id", rejected["file_id"].cast("string"))
         REJECTED_ARRIVALS.append(warehouse, rejected, batch_no)
-        _update_gold(stream, delivery, batch_no)
+        _update_gold(stream, delivery)
 
     return stream.start(arrivals.writeStream.foreachBatch(take_in))
 
 
-def _update_gold(stream: Stream, delivery: Delivery, batch_no: int) -> None:
-    new_results, results = stream.remember("results", highest_points(delivery.results), batch_no)
-    new_dates, dates = stream.remember("dates", race_dates(delivery.calendar), batch_no)
-    new_names, names = stream.remember("names", constructor_names(delivery.constructors), batch_no)
+def _update_gold(stream: Stream, delivery: Delivery) -> None:
+    warehouse, team = stream.warehouse, "constructor_id"
+    raced = delivery.results.where("race_id IS NOT NULL")
+    new_results, results = stream.remember("results", highest_points(raced), "race_id")
+    new_dates, dates = stream.remember("dates", race_dates(delivery.calendar), "race_id")
+    new_names, names = stream.remember("names", constructor_names(delivery.constructors), team)
 
-    pairs = results.select(*PAIR)
-    affected = (
-        new_results.select(*PAIR)
-        .union(matching(pairs, new_dates, "race_id"))
-        .union(matching(pairs, new_names, "constructor_id"))
-    )
+    races = new_results.select("race_id").union(new_dates.select("race_id"))
     # Every month under which a race was ever listed, for a race that moved must leave the old one.
-    listed_months = dates.select("race_id", "m").distinct()
-    keys = materialize(
-        lookup(affected, listed_months, "race_id", "inner").select(*MONTH_KEY).distinct()
-    )
+    is_outdated = F.col("m") > F.min("m").over(Window.partitionBy("race_id"))
+    months = dates.find(races).select("race_id", "m").distinct().withColumn(DELETED, is_outdated)
+    scores = warehouse.table(ARRIVED_SCORES)
+    changed = scores.upsert(lookup(highest_points(results.find(races)), months, "race_id", "inner"))
 
-    current_dates = matching(race_dates(dates), keys, "m")
-    counted = matching(lookup(results, current_dates, "race_id", "inner"), keys, MONTH_KEY)
-    totals = sum_by_month(highest_points(counted, "m"), "constructor_id")
-    revise_gold(stream.warehouse, keys, lookup(totals, constructor_names(names), "constructor_id"))
+    renamed = gold_months(warehouse).find(new_names)
+    keys = materialize(changed.select(*MONTH_KEY).union(renamed).distinct())
+    totals = sum_by_month(scores.find(keys, MONTH_KEY), team)
+    revise_gold(warehouse, keys, lookup(totals, names.find(keys), team))
 
 
 @query
 def stream_csv_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals and growth, maintained while the delivered CSV files stream in."""
     path = InputTables(spark, data_dir).path("csv_files")
-    warehouse = Warehouse.scratch(spark).sized_for(path)
+    warehouse = Warehouse.scratch(spark)
     start_arrivals(watch_table(spark, path), warehouse).awaitTermination()
     return warehouse.gold.read_or_empty()

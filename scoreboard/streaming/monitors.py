@@ -10,6 +10,7 @@ from scoreboard.functions.scores import non_negative
 from scoreboard.operators.joins import lookup, matching
 from scoreboard.operators.ordered import max_before, scan
 from scoreboard.plans.corrections import addressed
+from scoreboard.session import materialize
 from scoreboard.sources.table import TableSpec, changes_between
 from scoreboard.sources.warehouse import PAIR, Warehouse
 from scoreboard.streaming.runner import AppendFolder, Stream, first_deliveries, open_feed
@@ -101,19 +102,31 @@ def reporting_sessions(messages: DataFrame, gap_minutes: int = SESSION_GAP_MINUT
     )
 
 
-def overtaken(new: DataFrame, received: DataFrame) -> DataFrame:
-    """The `new` messages for whose result a later-issued one is among those `received` earlier."""
+def overtaken(messages: DataFrame, batch_no: int) -> DataFrame:
+    """The messages that a later-issued one preceded, as far as batch `batch_no` makes that news.
+
+    `messages` holds all that is logged about some results, each with the `batch` that brought it.
+    """
     arrival = [*PAIR, "received_at"]
-    related = matching(received, new, PAIR)
-    arrivals = related.groupBy(*arrival).agg(F.max("issued_at").alias("newest"))
-    known = scan(arrivals, PAIR, ["received_at"], newest_issued=max_before("newest"))
+    arrivals = messages.groupBy(*arrival).agg(
+        F.max("issued_at").alias("newest"),
+        F.max(F.when(F.col("batch") < batch_no, F.col("issued_at"))).alias("newest_known"),
+    )
+    earlier = {"newest_issued": max_before("newest"), "reported": max_before("newest_known")}
     return (
-        lookup(new, known, arrival)
+        lookup(messages, scan(arrivals, PAIR, ["received_at"], **earlier), arrival)
         .where("newest_issued > issued_at")
+        .where(f"batch = {batch_no} OR newest_issued IS DISTINCT FROM reported")
         .select("update_id", *PAIR, "issued_at", "newest_issued")
     )
 
 
+def stale_alerts(warehouse: Warehouse) -> DataFrame:
+    """The latest alert about each stale message."""
+    alerts = STALE_ALERTS.read(warehouse).groupBy("update_id", *PAIR, "issued_at")
+    return alerts.agg(F.max("newest_issued").alias("newest_issued"))
+
+
 def withdrawals(
     voids: DataFrame, scores: DataFrame, reach_days: int = WITHDRAWAL_REACH_DAYS
 ) -> DataFrame:
@@ -166,25 +179,30 @@ def start_race_sessions(
     stream, table = Stream(warehouse, "race_sessions", every), warehouse.table(RACE_SESSIONS)
 
     def regroup(batch: DataFrame, batch_no: int) -> None:
-        new, received = stream.remember("messages", batch, batch_no)
-        sessions = reporting_sessions(matching(received, new, "race_id"))
-        stored = matching(table.read_for_update(), new, "race_id")
-        table.upsert(changes_between(stored, sessions))
+        new, log = stream.remember("messages", batch, "race_id")
+        messages = materialize(log.find(new))
+        # A stored session began with one of these messages, which tells the periods to look in.
+        stored = table.find(messages.withColumnRenamed("issued_at", "first_issued"), ["race_id"])
+        table.upsert(changes_between(stored, reporting_sessions(messages)))
 
     messages = first_deliveries(feed.where("race_id IS NOT NULL AND issued_at IS NOT NULL"))
-    needed = messages.select(*PAIR, "kind", "issued_at")
+    needed = messages.select("update_id", *PAIR, "kind", "issued_at")
     return stream.start(needed.writeStream.foreachBatch(regroup))
 
 
 def start_stale_alerts(
     feed: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Raise an alert for each stale message. The feed's files must arrive in order of receipt."""
+    """Append an alert for each stale message.
+
+    If files come out of the order of receipt, a message can prove staler than was reported. It then
+    gets a further alert, and `stale_alerts` gives the same rows for any order.
+    """
     stream = Stream(warehouse, "stale_messages", every)
 
     def alert(batch: DataFrame, batch_no: int) -> None:
-        new, received = stream.remember("messages", batch, batch_no)
-        STALE_ALERTS.append(warehouse, overtaken(new, received), batch_no)
+        related = _about_same_results(stream, batch, batch_no)
+        STALE_ALERTS.append(warehouse, overtaken(related, batch_no), batch_no)
 
     messages = first_deliveries(addressed(feed)).drop("kind", "points")
     return stream.start(messages.writeStream.foreachBatch(alert))
@@ -197,15 +215,21 @@ def start_withdrawn_scores(
     stream = Stream(warehouse, "withdrawn_scores", every)
 
     def match(batch: DataFrame, batch_no: int) -> None:
-        new, received = stream.remember("messages", batch, batch_no)
-        earlier = received.where(F.col("batch") < batch_no)
-        matches = withdrawals(new, received).unionByName(withdrawals(earlier, new))
+        related = _about_same_results(stream, batch, batch_no)
+        new, earlier = related.where(f"batch = {batch_no}"), related.where(f"batch < {batch_no}")
+        matches = withdrawals(new, related).unionByName(withdrawals(earlier, new))
         WITHDRAWN_SCORES.append(warehouse, matches, batch_no)
 
     messages = first_deliveries(addressed(feed).where("kind IN ('score', 'void')"))
     return stream.start(messages.writeStream.foreachBatch(match))
 
 
+def _about_same_results(stream: Stream, batch: DataFrame, batch_no: int) -> DataFrame:
+    """Log a batch, and fetch all messages about the results it concerns, each with its `batch`."""
+    new, log = stream.remember("messages", batch.withColumn("batch", F.lit(batch_no)), "race_id")
+    return materialize(matching(log.find(new), new, PAIR))
+
+
 @query
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed feed's bad points, missing ids and delays over sliding 24-hour windows."""
@@ -227,7 +251,7 @@ def stream_stale_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed messages that arrived after a newer message about the same result."""
     feed, warehouse = open_feed(spark, data_dir)
     start_stale_alerts(feed, warehouse).awaitTermination()
-    return STALE_ALERTS.read(warehouse)
+    return stale_alerts(warehouse)
 
 
 @query

@@ -10,8 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from scoreboard.session import STREAM_SETTINGS, session_settings
 from scoreboard.sources import files
 from scoreboard.sources.inputs import MESSAGE_COLUMNS, InputTables, typed_messages
+from scoreboard.sources.keyed_log import KeyedLog
 from scoreboard.sources.warehouse import Warehouse
 
 FEED_TABLE = "result_updates"
@@ -42,9 +44,9 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
 
 
 def open_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Warehouse]:
-    """The feed among the input tables as a stream, and an empty warehouse laid out for its size."""
+    """The feed among the input tables as a stream, and an empty warehouse."""
     path = InputTables(spark, data_dir).path(FEED_TABLE)
-    return read_feed(spark, path), Warehouse.scratch(spark).sized_for(path)
+    return read_feed(spark, path), Warehouse.scratch(spark)
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
@@ -65,7 +67,10 @@ class Stream:
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.trigger(**trigger).start(checkpointLocation=self._path("checkpoint"))
+        spark = self.warehouse.spark
+        unset = {k: v for k, v in STREAM_SETTINGS.items() if spark.conf.get(k, None) is None}
+        with session_settings(spark, unset):
+            return writer.trigger(**trigger).start(checkpointLocation=self._path("checkpoint"))
 
     def for_each_batch(
         self, rows: DataFrame, handle: BatchHandler, mode: str = "append"
@@ -81,18 +86,18 @@ class Stream:
 
         return self.start(rows.writeStream.outputMode(mode).foreachBatch(store_and_handle))
 
-    def hold(self, batch: DataFrame) -> DataFrame:
+    def hold(self, batch: DataFrame, name: str = "batch") -> DataFrame:
         """Store the current batch in place of the previous one."""
-        return self._store(batch, self._path("current_batch"))
-
-    def remember(self, log: str, rows: DataFrame, batch_no: int) -> tuple[DataFrame, DataFrame]:
-        """Add a batch's rows to a log; return them, and the whole log with each row's `batch`."""
-        added = self._store(rows, self._path(log, f"batch={batch_no}"))
-        return added, files.read_parquet(self.warehouse.spark, self._path(log), schema=rows.schema)
-
-    def _store(self, rows: DataFrame, path: str) -> DataFrame:
-        rows.write.mode("overwrite").parquet(path)
-        return self.warehouse.spark.read.schema(rows.schema).parquet(path)
+        path = self._path(f"current_{name}")
+        batch.write.mode("overwrite").parquet(path)
+        return self.warehouse.spark.read.schema(batch.schema).parquet(path)
+
+    def remember(self, name: str, rows: DataFrame, key: str) -> tuple[DataFrame, KeyedLog]:
+        """Add a batch's rows to a log that is read back by `key`; return them, and the log."""
+        added = self.hold(rows, name)
+        log = self.warehouse.log(f"streams/{self.name}/{name}", added.schema, key)
+        log.append(added)
+        return added, log
 
     def _path(self, *parts: str) -> str:
         return self.warehouse.path("streams", self.name, *parts)

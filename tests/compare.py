@@ -19,6 +19,7 @@ TABLES = (
     "sprint_results",
     "circuits",
     "finish_statuses",
+    "championship_races",
     "lineitem",
     "orders",
     "supplier",

@@ -66,11 +66,11 @@ def side_by_side(jobs: Mapping[object, Callable[[], object]]) -> dict[object, Fu
 
 @contextmanager
 def power_cut_while_publishing(table_path: str) -> Iterator[None]:
-    """Make the next rewrite of a table's folders lose most of their rows and then stop."""
+    """Make the next rewrite of a table's folders, or their draft, lose most rows and then stop."""
     write_partitioned = files.write_partitioned
 
     def faulty(rows, path, *args, **kwargs):
-        if path != table_path:
+        if Path(path).name != Path(table_path).name:
             return write_partitioned(rows, path, *args, **kwargs)
         write_partitioned(rows.limit(1), path, *args, **kwargs)
         raise PowerCut
@@ -79,6 +79,19 @@ def power_cut_while_publishing(table_path: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def paths_read() -> Iterator[list[str]]:
+    """The folders that the library opens for reading during the block."""
+    read_parquet, paths = files.read_parquet, []
+
+    def recording(spark, *opened, **options):
+        paths.extend(opened)
+        return read_parquet(spark, *opened, **options)
+
+    with mock.patch.object(files, "read_parquet", recording):
+        yield paths
+
+
 def edit_distance(left: str, right: str) -> int:
     """The fewest insertions, deletions and replacements, by the full table."""
     costs = list(range(len(right) + 1))

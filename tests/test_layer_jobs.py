@@ -1,6 +1,7 @@
 """The rules and failure modes of the layer jobs. The bad values are made up for the tests."""
 
 import re
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -9,12 +10,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from scoreboard.errors import ChecksFailed, EmptyMonth, InvalidArgument, MissingColumns
+from scoreboard.errors import (
+    ChecksFailed,
+    EmptyMonth,
+    InvalidArgument,
+    LayerEmptied,
+    MissingColumns,
+)
 from scoreboard.jobs import exports, layers, reports
-from scoreboard.plans.history import History
+from scoreboard.plans.history import History, StoredHistory
 from scoreboard.plans.layers import label_months, to_bronze, to_gold, to_silver
 from scoreboard.plans.leaderboards import leaderboard, leaderboards_of
-from scoreboard.sources.inputs import InputTables
+from scoreboard.sources.inputs import InputTables, typed_results
 from scoreboard.sources.warehouse import BRONZE, MONTH_LAYER
 from tests.helpers import data_files, frame, inputs_of, plan_of, power_cut_while_publishing, tuples
 
@@ -233,4 +240,43 @@ def test_bad_report_requests_are_refused_and_the_index_comes_last(spark, warehou
             reports.run_month_report(warehouse, month, k)
     with power_cut_while_publishing(warehouse.leaderboards.path):
         reports.run_all_reports(warehouse)
-    assert {path.name for path in Path(warehouse.root).iterdir()} == {"gold", "leaderboards"}
+    assert {path.name for path in Path(warehouse.root).glob("[!_]*")} == {"gold"}
+
+
+def test_a_torn_input_file_leaves_stored_bronze_as_it_was(spark, small_dir, warehouse, tmp_path):
+    layers.run_bronze(inputs_of(spark, SOUND, RACES, TEAMS), warehouse)
+    stored, folder = data_files(warehouse.root), tmp_path / "results"
+    folder.mkdir()
+    whole = Path(small_dir, "constructor_results.parquet").read_bytes()
+    (folder / "a.parquet").write_bytes(whole)
+    (folder / "b.parquet").write_bytes(whole[: len(whole) // 2])
+    torn = typed_results(spark.read.parquet(str(folder)))
+    with pytest.raises(Exception, match="b.parquet"):
+        layers.run_bronze(replace(inputs_of(spark, [], RACES, TEAMS), results=torn), warehouse)
+    assert data_files(warehouse.root) == stored
+
+
+def test_empty_input_builds_a_new_root_but_never_empties_a_filled_one(spark, warehouse):
+    nothing = inputs_of(spark, [], RACES, TEAMS)
+    assert layers.run_bronze(nothing, warehouse)["n_rows"] == 0
+    layers.run_bronze(inputs_of(spark, SOUND, RACES, TEAMS), warehouse)
+    with pytest.raises(LayerEmptied, match="bronze"):
+        layers.run_bronze(nothing, warehouse)
+    assert warehouse.bronze.read().count() == len(SOUND)
+
+
+def test_one_month_is_selected_before_any_result_is_grouped(spark, small_dir):
+    totals = History.load(spark, small_dir).totals_in("2012-08")
+    plan = totals._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [race_id#") < plan.index("Join Inner") < plan.index("2012-08-01")
+    assert "max(points" not in plan[plan.index("Join Inner") :]
+    assert "IsNotNull(race_id)" in plan_of(totals)
+
+
+def test_stored_layers_give_the_same_views_as_the_inputs(spark, warehouse):
+    history = History(inputs_of(spark, SOUND, RACES, TEAMS))
+    warehouse.gold.replace(to_gold(warehouse.silver.replace(history.silver)))
+    stored = StoredHistory(warehouse)
+    for view in ("scored_entries", "team_totals", "gold"):
+        assert tuples(getattr(stored, view)) == tuples(getattr(history, view))
+        assert "Exchange" not in plan_of(getattr(stored, view))

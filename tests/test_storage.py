@@ -7,11 +7,11 @@ from unittest import mock
 
 import pytest
 
-from scoreboard.errors import ScoreboardError, TableNotReady
+from scoreboard.errors import MissingColumns, ScoreboardError, TableNotReady
 from scoreboard.session import materialize, scratch_folder, shared_folder
-from scoreboard.sources import files
-from scoreboard.sources.table import TableSpec, changes_between, period_for
-from tests.helpers import data_files, frame, plan_of, power_cut_while_publishing, tuples
+from scoreboard.sources import files, keyed_log
+from scoreboard.sources.table import TableSpec, changes_between
+from tests.helpers import PowerCut, data_files, frame, power_cut_while_publishing, tuples
 
 SPEC = TableSpec("scores", {"id": "bigint", "m": "date", "x": "bigint"}, key=("id",))
 CHANGES = f"{SPEC.schema}, deleted boolean"
@@ -39,7 +39,7 @@ def test_an_upsert_rewrites_only_the_periods_it_changes(spark, table):
 def test_reading_around_some_rows_skips_the_other_periods(spark, table):
     rows = table.read(around=frame(spark, "m date", [(date(2024, 12, 1),)]))
     assert tuples(rows, "x") == [(3,), (4,)]
-    assert "PartitionFilters: [isnotnull(season" in plan_of(rows)
+    assert {Path(name).parent.name for name in rows.inputFiles()} == {"season=2024"}
 
 
 def test_an_interrupted_update_is_refused_to_readers_and_finished_by_the_next(spark, table):
@@ -60,7 +60,7 @@ def test_a_flat_table_is_split_by_its_first_update_even_if_that_is_interrupted(s
     table.upsert(change)
     assert tuples(table.read(), "x") == [(1,), (2,), (4,), (30,)]
     folders = {Path(name).parent.name for name in data_files(table.path)}
-    assert folders == {"decade=1990", "decade=2010", "decade=2020"}
+    assert folders == {"season=1999", "season=2010", "season=2024"}
     assert table.receipt() == {"run_no": 1}
     table.replace(change)
     assert table.receipt() is None
@@ -75,8 +75,47 @@ def test_a_half_written_table_is_neither_read_nor_updated(spark, warehouse):
         table.upsert(frame(spark, SPEC.schema, ROWS))
 
 
-def test_larger_tables_get_shorter_periods():
-    assert [period_for(n) for n in (10**6, 10**10, 10**14)] == ["decade", "season", "month"]
+def test_a_split_table_without_a_required_column_is_refused(spark, warehouse):
+    table = warehouse.table(SPEC)
+    partial = frame(spark, SPEC.schema, ROWS).selectExpr("id", "m", "year(m) AS season")
+    partial.write.partitionBy("season").parquet(table.path)
+    with pytest.raises(MissingColumns, match="x"):
+        table.read()
+    with pytest.raises(MissingColumns, match="x"):
+        table.upsert(frame(spark, SPEC.schema, ROWS[:1]))
+
+
+def test_a_replacement_that_fails_while_it_is_written_changes_nothing(spark, table):
+    stored = data_files(table.root)
+    failing = spark.range(9).selectExpr("id", "DATE '2000-01-01' m", "bigint(raise_error('no')) x")
+    with pytest.raises(Exception, match="no"):
+        table.replace(failing)
+    assert data_files(table.root) == stored
+
+
+@pytest.mark.parametrize("moves_done", [1, 2])
+def test_a_replacement_stopped_while_it_is_moved_is_finished_later(spark, table, moves_done):
+    moves = iter([files.move] * moves_done + [mock.Mock(side_effect=PowerCut)])
+    with mock.patch.object(files, "move", lambda *a: next(moves)(*a)), pytest.raises(PowerCut):
+        table.replace(frame(spark, SPEC.schema, ROWS[:1]))
+    with pytest.raises(TableNotReady, match="unfinished"):
+        table.read()
+    table.recover()
+    assert tuples(table.read()) == ROWS[:1]
+    (previous,) = Path(table.root).glob("_previous/*/scores")
+    assert spark.read.parquet(str(previous)).count() == len(ROWS)
+
+
+def test_a_log_reads_one_bucket_per_key_and_merges_its_files(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed_log, "COMPACT_EVERY", 4)
+    log, wanted = warehouse.log("log", "id long, batch int", "id"), spark.range(7, 8)
+    for batch in (0, 1, 1):
+        log.append(spark.range(200).selectExpr("id", f"{batch} AS batch"))
+    assert len(log.find(wanted).inputFiles()) == 3
+    with power_cut_while_publishing(f"{log.path}/rows"):
+        log.append(spark.range(200).selectExpr("id", "2 AS batch"))
+    found = replace(log, buckets=5).find(wanted)
+    assert tuples(found) == [(7, 0), (7, 1), (7, 2)] and len(found.inputFiles()) == 1
 
 
 def test_changes_leave_out_what_stayed_the_same(spark):

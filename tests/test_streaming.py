@@ -18,7 +18,7 @@ from scoreboard.sources.warehouse import Warehouse
 from scoreboard.streaming import arrivals, layers, monitors
 from scoreboard.streaming.runner import FEED_SCHEMA, read_feed
 from tests.compare import assert_same_rows, run_sql
-from tests.helpers import frame, side_by_side, tuples
+from tests.helpers import frame, paths_read, side_by_side, tuples
 
 LAYER_STREAMS = {
     "stream_bronze": (
@@ -155,3 +155,20 @@ def test_a_late_message_joins_two_sessions_of_a_running_stream(spark, warehouse,
     finally:
         running.stop()
     assert tuples(sessions.read(), "n_messages", "n_constructors") == [(3, 2)]
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
+def test_stale_alerts_ignore_the_order_of_files_and_other_races(spark, warehouse, tmp_path, order):
+    def send(rows: list[tuple]) -> None:
+        frame(spark, FEED_SCHEMA, rows).coalesce(1).write.mode("append").parquet(feed)
+        monitors.start_stale_alerts(read_feed(spark, feed), warehouse).awaitTermination()
+
+    feed, day = str(tmp_path / "feed"), partial(datetime, 2025, 1)
+    issued = [5, 9, 2]
+    first, *later = ((n, 1, 1, "score", "1", day(issued[n]), day(10 + n)) for n in order)
+    send([first, *((n, n, 1, "note", None, day(1), day(1)) for n in range(100, 200))])
+    with paths_read() as paths:
+        for message in later:
+            send([message])
+    assert len({path for path in paths if "/messages/" in path}) == 1
+    assert tuples(monitors.stale_alerts(warehouse), "update_id", "newest_issued") == [(2, day(9))]

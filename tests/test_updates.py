@@ -9,8 +9,16 @@ from scoreboard.errors import InvalidArgument, TableNotReady
 from scoreboard.jobs import updates
 from scoreboard.plans.history import History
 from scoreboard.sources.inputs import typed_messages
+from scoreboard.sources.table import PERIODS
 from scoreboard.streaming.runner import FEED_SCHEMA
-from tests.helpers import data_files, frame, inputs_of, power_cut_while_publishing, tuples
+from tests.helpers import (
+    data_files,
+    frame,
+    inputs_of,
+    paths_read,
+    power_cut_while_publishing,
+    tuples,
+)
 
 RACES = list(enumerate(["2001-05-06", "2010-03-07", "2010-09-05", "2020-01-05", "2024-06-02"], 1))
 TEAMS = [(1, "Alder"), (2, "Birch")]
@@ -24,8 +32,8 @@ def history(spark):
 
 
 @pytest.fixture
-def built(history, warehouse):
-    warehouse = replace(warehouse, split_by="season")
+def built(request, history, warehouse):
+    warehouse = replace(warehouse, split_by=getattr(request, "param", "season"))
     warehouse.silver.replace(history.silver)
     warehouse.gold.replace(history.gold)
     return warehouse
@@ -44,6 +52,7 @@ def messages_of(spark, *rows):
     return typed_messages(frame(spark, FEED_SCHEMA, dated))
 
 
+@pytest.mark.parametrize("built", PERIODS, indirect=True)
 def test_a_merge_survives_a_stop_and_changes_nothing_when_repeated(spark, history, built):
     def merge():
         updates.run_merge(results_of(spark, LATE), history.dimensions, built, "week 1/2")
@@ -81,6 +90,7 @@ def test_a_delivery_stopped_between_silver_and_gold_is_completed_once(spark, his
     assert data_files(built.root) == stored
 
 
+@pytest.mark.parametrize("built", PERIODS, indirect=True)
 def test_a_backfill_replaces_its_range_and_repairs_the_growth_after_it(spark, history, built):
     kept = [row for row in RESULTS if row[0] != 2]
     in_range, outside = [(3, 1, "12")], [(5, 1, "99")]
@@ -113,6 +123,43 @@ def test_an_older_decision_neither_overwrites_nor_revives(spark, history, built)
     assert data_files(built.silver.path) == stored
 
 
+def test_a_one_row_delivery_reads_only_its_own_and_its_neighbours_periods(spark, history, built):
+    updates.gold_months(built)
+    late = [(4, 1, "7")]
+    with paths_read() as paths:
+        updates.run_delivery(results_of(spark, late), history.dimensions, built, "one row")
+    layers = ("/silver", "/gold")
+    opened = {path.removeprefix(built.root) for path in paths if "_months" not in path}
+    assert {path for path in opened if path.startswith(layers)} == {
+        "/silver/season=2020",
+        *(f"/gold/season={year}" for year in (2010, 2020, 2024)),
+    }
+    assert tuples(built.gold.read()) == rebuilt_gold(spark, RESULTS + late)
+
+
+@pytest.mark.parametrize("built", ["month"], indirect=True)
+def test_growth_is_repaired_across_twenty_years_and_removed_months(spark, history, built):
+    voids = messages_of(spark, (1, 2, 1, "void", None, 1), (2, 4, 1, "void", None, 1))
+    updates.retotal_gold(built, updates.correct_results(voids, history.dimensions, built))
+    updates.run_delivery(results_of(spark, [(1, 1, "6")]), history.dimensions, built, "old")
+    alder = built.gold.read().where("constructor_id = 1")
+    assert tuples(alder, "year(m)", "points_m", "mom_growth") == [(2001, 6, None), (2024, 3, -0.5)]
+
+
+@pytest.mark.parametrize("direction", [1, -1])
+def test_decisions_stand_whenever_late_results_come(spark, history, built, direction):
+    decisions = messages_of(spark, (1, 1, 1, "void", None, 1), (2, 2, 1, "score", "2", 1))
+    late = results_of(spark, [(1, 1, "9"), (2, 1, "9"), (4, 1, "9")])
+    steps = [
+        lambda: updates.run_corrections(decisions, history.dimensions, built),
+        lambda: updates.run_merge(late, history.dimensions, built, "late"),
+    ]
+    for step in steps[::direction]:
+        step()
+    alder = built.silver.read().where("constructor_id = 1")
+    assert tuples(alder, "race_id", "points") == [(2, 2), (4, 9), (5, 3)]
+
+
 def test_updates_need_a_built_warehouse(spark, history, warehouse):
     with pytest.raises(TableNotReady):
         updates.run_merge(results_of(spark, LATE), history.dimensions, warehouse, "first")

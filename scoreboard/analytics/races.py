@@ -15,6 +15,7 @@ from scoreboard.operators.ordered import position, scan, sum_before
 from scoreboard.operators.quantiles import quantiles
 from scoreboard.operators.ranking import top_k
 from scoreboard.plans.history import History
+from scoreboard.session import materialize
 from scoreboard.sources.inputs import InputTables
 from scoreboard.sources.warehouse import MONTH_KEY, PAIR
 
@@ -99,7 +100,19 @@ def longest_streaks(entries: DataFrame) -> DataFrame:
 
 def duels(scored_entries: DataFrame) -> DataFrame:
     """The record of every two constructors that have met."""
-    met = meetings(with_field_size(scored_entries)).where("constructor_id < opponent_id")
+    return _records(meetings(with_field_size(scored_entries)))
+
+
+def duels_of(scored_entries: DataFrame, constructor_id: int | None) -> DataFrame:
+    """The record of one constructor against each of its opponents; linear in the results."""
+    is_own = F.col("constructor_id") == constructor_id
+    opponents = scored_entries.where(~is_own).selectExpr(
+        "race_id", "constructor_id AS opponent_id", "points AS opponent_points"
+    )
+    return _records(lookup(opponents, scored_entries.where(is_own), "race_id", "inner"))
+
+
+def _records(met: DataFrame) -> DataFrame:
     return met.groupBy(
         F.col("constructor_id").alias("constructor_a"), F.col("opponent_id").alias("constructor_b")
     ).agg(
@@ -150,6 +163,19 @@ def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     return duels(History.load(spark, data_dir).scored_entries)
 
 
+@query
+def record_against_rivals(
+    spark: SparkSession, data_dir: str, constructor_id: int | None = None
+) -> DataFrame:
+    """One constructor's wins, draws and points against each opponent; by default the busiest's."""
+    entries = materialize(History.load(spark, data_dir).scored_entries)
+    if constructor_id is None:
+        starts = entries.groupBy("constructor_id").count()
+        busiest = starts.orderBy(F.desc("count"), "constructor_id").first()
+        constructor_id = busiest and busiest.constructor_id
+    return duels_of(entries, constructor_id)
+
+
 @query
 def circuit_specialists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three constructors with the best average points at each circuit."""

@@ -9,19 +9,19 @@ A prediction starts from the constructor's mean share of the points and adds thr
               circuits that are new to the team
 
 How much of each to apply is learned by first predicting everyone's last season but one, so an
-adjustment that does not hold in the data at hand gets no say.
+adjustment that does not hold in the data at hand gets no say. The vectors are fitted twice: without
+that season for learning the weights, and with it for the final prediction.
 """
 
 import numpy as np
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreboard.analytics.races import race_circuits, with_shares
 from scoreboard.catalog import query
 from scoreboard.models.forecasts import Prediction, reported
+from scoreboard.operators.factorization import factorize
 from scoreboard.operators.joins import lookup
-from scoreboard.operators.ordered import position, scan
 from scoreboard.plans.history import History
 from scoreboard.session import materialize
 from scoreboard.sources import files
@@ -34,10 +34,11 @@ _HALF_LIFE_SEASONS = 3
 # How many races' worth of doubt pull a record towards the typical one, and a vector towards zero.
 _RECORD_DOUBT = 2
 _VECTOR_DOUBT = 10
+_VECTOR_PENALTY = 0.005
 
 
 def run_affinity(
-    scored_entries: DataFrame, races: DataFrame, warehouse: Warehouse, rank: int = 2
+    scored_entries: DataFrame, races: DataFrame, warehouse: Warehouse, sweeps: int = 6
 ) -> Prediction:
     """Predict each constructor's shares in its last season from all the seasons before it."""
     at_circuits = lookup(with_shares(scored_entries), race_circuits(races), "race_id", "inner")
@@ -49,8 +50,14 @@ def run_affinity(
 
     recent = shares.where("age <= 1")
     visits = recent.groupBy(*_VISIT, "age").agg(F.avg("share").alias("actual_share"))
-    visits = lookup(visits, _records_before(shares), ["constructor_id", "age"], "inner")
-    visits = materialize(_with_lift(visits, shares.where("age > 1"), rank))
+    # What was known before each constructor's last season (`age` 0), and before the one before.
+    known = (
+        shares.withColumnRenamed("age", "race_age")
+        .selectExpr("*", "explode(array(0, 1)) AS age")
+        .where("race_age > age")
+    )
+    visits = lookup(visits, _records(known), ["constructor_id", "age"], "inner")
+    visits = materialize(_with_lift(visits, known, sweeps))
 
     weights = _fit_weights(visits.where("age = 1"))
     adjusted = sum((F.col(name) * w for name, w in weights.items()), F.col("baseline_share"))
@@ -66,13 +73,10 @@ def run_affinity(
     return reported("circuit affinity", rows, errors)
 
 
-def _records_before(shares: DataFrame) -> DataFrame:
-    """What was known of each constructor before its last season (`age` 0) and the one before."""
+def _records(known: DataFrame) -> DataFrame:
+    """Each constructor's mean share, and the two adjustments that follow from its own record."""
     records = (
-        shares.withColumnRenamed("age", "race_age")
-        .selectExpr("*", "explode(array(0, 1)) AS age")
-        .where("race_age > age")
-        .withColumn("weight", F.expr(f"pow(0.5, (race_age - age - 1) / {_HALF_LIFE_SEASONS})"))
+        known.withColumn("weight", F.expr(f"pow(0.5, (race_age - age - 1) / {_HALF_LIFE_SEASONS})"))
         .groupBy("constructor_id", "age")
         .agg(
             F.expr("avg(share) AS baseline_share"),
@@ -91,34 +95,21 @@ def _records_before(shares: DataFrame) -> DataFrame:
     )
 
 
-def _with_lift(visits: DataFrame, training: DataFrame, rank: int) -> DataFrame:
-    """Add how far above its usual share a team should finish; 0 if it or the circuit is unknown."""
+def _with_lift(visits: DataFrame, known: DataFrame, sweeps: int) -> DataFrame:
+    """Add how far above its usual share a team should finish; 0 if the circuit is unknown."""
+    team, circuit = ([key, "age"] for key in _VISIT)
+    usual = known.groupBy(*team).agg(F.avg("share").alias("usual"))
+    seasons = known.groupBy(*_VISIT, "age", "race_age").agg(F.avg("share").alias("share"))
+    surprises = lookup(seasons, usual, team).selectExpr(*_VISIT, "age", "share - usual AS value")
+    sides = factorize(surprises, team, circuit, _VECTOR_PENALTY, sweeps)
 
-    def numbered(key: str, prefix: str) -> DataFrame:
-        """Matrix factorization takes 32-bit ids only, so the 64-bit ones are numbered."""
-        known = training.groupBy(key).agg(
-            F.expr(f"avg(share) AS {prefix}_share"),
-            F.expr(f"count(*) / (count(*) + {_VECTOR_DOUBT}) AS {prefix}_trust"),
+    columns = visits.columns
+    for name, key, vectors in zip(("team", "circuit"), (team, circuit), sides):
+        trusted = vectors.join(known.groupBy(*key).count(), key).selectExpr(
+            *key, *(f"{axis} * count / (count + {_VECTOR_DOUBT}) AS {name}_{axis}" for axis in "xy")
         )
-        return scan(known, [], [key], **{f"{prefix}_no": position()})
-
-    training = materialize(training)
-    if training.isEmpty():
-        return visits.withColumn("lift", F.lit(0.0))
-    teams, circuits = numbered("constructor_id", "team"), numbered("circuit_id", "circuit")
-
-    def with_numbers(rows: DataFrame) -> DataFrame:
-        found = lookup(lookup(rows, teams, "constructor_id"), circuits, "circuit_id")
-        return found.fillna(0, ["team_no", "circuit_no"])
-
-    # One rating per circuit and season, which bounds those of even the busiest team.
-    means = with_numbers(training.groupBy(*_VISIT, "age").agg(F.avg("share").alias("share")))
-    surprises = means.selectExpr("team_no", "circuit_no", "share - team_share AS rating")
-    surprises = materialize(surprises)
-    learner = ALS(userCol="team_no", itemCol="circuit_no", rank=rank, regParam=0.005, seed=0)
-    factors = learner.setNumBlocks(surprises.rdd.getNumPartitions()).fit(surprises)
-    lift = "coalesce(nanvl(double(prediction), NULL) * team_trust * circuit_trust, 0) AS lift"
-    return factors.transform(with_numbers(visits)).selectExpr(*visits.columns, lift)
+        visits = lookup(visits, trusted, key)
+    return visits.selectExpr(*columns, "nvl(team_x * circuit_x + team_y * circuit_y, 0) AS lift")
 
 
 def _fit_weights(visits: DataFrame) -> dict[str, float]:

@@ -1,5 +1,7 @@
 """Kinds of constructor, by how long they raced and how often they scored and won."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,8 @@ from scoreboard.session import materialize
 from scoreboard.sources import files
 from scoreboard.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 ARCHETYPE_CENTRES = "archetype_centres"
 
 _TRAITS = ("log_races", "scoring_rate", "win_rate")
@@ -61,8 +65,11 @@ def _fit(points: DataFrame, k: int) -> KMeansModel:
         k_means = KMeans(k=k, maxIter=60, tol=0.01, seed=seed, predictionCol="archetype")
         fits.append(k_means.fit(points))
         if fits[-1].summary.trainingCost <= _UNEXPLAINED_SHARE * total_variance:
-            break
-    return min(fits, key=lambda fit: fit.summary.trainingCost)
+            return fits[-1]
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    unexplained = 100 * best.summary.trainingCost / total_variance
+    log.warning("%d archetypes fit loosely: %.0f%% of the variance is unexplained", k, unexplained)
+    return best
 
 
 def _standardised(traits: DataFrame) -> DataFrame:

@@ -1,177 +1,103 @@
-"""Who met whom, in a form that grows only linearly with the results.
+"""Sums over all of an entrant's opponents, without ever listing who met whom.
 
-A rating needs sums over all of an entrant's opponents. In an ordinary race those are a few dozen
-at most, and the same teams meet again and again, so their meetings are tallied once per opponent.
-A crowded race is never expanded into meetings: the same sums are taken from running totals over
-its points and from a summary of its ratings that has a bounded size.
+Wins and defeats follow from running totals over a race's points, and expected wins from a summary
+of its ratings that has a bounded size. The work grows linearly with the results, for any field.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreboard.operators.joins import lookup
-from scoreboard.operators.meetings import FULL_FIELD, meetings, with_field_size
-from scoreboard.operators.ordered import scan, sum_before
 from scoreboard.operators.quantiles import histogram
-from scoreboard.session import materialize, scratch_folder
-from scoreboard.sources import files
+from scoreboard.session import materialize
 
 # Over ratings that lie within 1 of a centre, a polynomial through these 16 Chebyshev nodes matches
 # the logistic curve to about 1e-13.
 _NODES = [math.cos(math.pi * (index + 0.5) / 16) for index in range(16)]
+# Running totals over a race are taken in tiers of this many places.
+_TIER_PLACES = 4096
+
+
+def placings(scored_entries: DataFrame, *keep: str) -> DataFrame:
+    """Each entry's `n_meetings`, `n_defeats`, `n_beaten` and `wins`, in which a draw is a half."""
+    entries = materialize(scored_entries.select("race_id", "constructor_id", "points", *keep))
+    placed = lookup(entries, histogram(entries, ["race_id"], "points"), ["race_id", "points"])
+    return placed.selectExpr(
+        *keep,
+        "race_id",
+        "constructor_id",
+        "n_all - 1 AS n_meetings",
+        "n_all - n_below - n_equal AS n_defeats",
+        "n_below AS n_beaten",
+        "n_below + (n_equal - 1) / 2 AS wins",
+    )
 
 
-def sized_entries(scored_entries: DataFrame, *keep: str) -> DataFrame:
-    """The entries with the size of their race's field, checkpointed for repeated use."""
-    needed = scored_entries.select("race_id", "constructor_id", "points", *keep)
-    return materialize(with_field_size(needed))
-
-
-@dataclass(frozen=True)
-class Encounters:
-    """Both tables count `n_meetings`, `n_defeats` and `wins`, in which a draw is a half."""
-
-    # One row per constructor and opponent, over all ordinary races.
-    tallies: DataFrame
-    # One row per entry in a crowded race, with its points; None if there is no such race.
-    crowded: DataFrame | None
-
-    @classmethod
-    def of(cls, entries: DataFrame, full_field: int = FULL_FIELD) -> "Encounters":
-        """The encounters of all time, among the rows of `sized_entries`."""
-        found = cls._find(entries, [], full_field)
-        crowded = None if found.crowded is None else materialize(found.crowded)
-        return cls(materialize(found.tallies), crowded)
-
-    @classmethod
-    def by_season(
-        cls, entries: DataFrame, full_field: int = FULL_FIELD
-    ) -> Iterator[tuple[int, "Encounters"]]:
-        """Each season's encounters, in order, stored so that each is read without the others."""
-        spark, folder = entries.sparkSession, scratch_folder(entries.sparkSession)
-        found = cls._find(entries.withColumn("season", F.year("m")), ["season"], full_field)
-
-        def split(rows: DataFrame, path: str) -> dict[int, DataFrame]:
-            files.write_partitioned(rows, path, "season")
-            stored = files.read_parquet(spark, path, schema=rows.schema)
-            seasons = [season for (season,) in stored.select("season").distinct().collect()]
-            return {season: stored.where(f"season = {season}") for season in seasons}
-
-        tallies = split(found.tallies, f"{folder}/tallies")
-        crowded = {} if found.crowded is None else split(found.crowded, f"{folder}/crowded")
-        nobody = files.no_rows(spark, found.tallies.schema)
-        for season in sorted({*tallies, *crowded}):
-            yield season, cls(tallies.get(season, nobody), crowded.get(season))
-
-    @classmethod
-    def _find(cls, entries: DataFrame, by: list[str], full_field: int) -> "Encounters":
-        tallies = (
-            meetings(entries.where(f"field_size <= {full_field}"), full_field)
-            .groupBy(*by, "constructor_id", "opponent_id")
-            .agg(
-                F.expr("count(*) AS n_meetings"),
-                F.expr("count_if(points < opponent_points) AS n_defeats"),
-                F.expr("sum(sign(points - opponent_points) + 1) / 2 AS wins"),
-            )
-        )
-        crowded = entries.where(f"field_size > {full_field}")
-        if crowded.isEmpty():
-            return cls(tallies, None)
-        placed = lookup(crowded, histogram(crowded, ["race_id"], "points"), ["race_id", "points"])
-        return cls(
-            tallies,
-            placed.selectExpr(
-                *by,
-                "race_id",
-                "constructor_id",
-                "points",
-                "n_all - 1 AS n_meetings",
-                "n_all - n_below - n_equal AS n_defeats",
-                "n_below + (n_equal - 1) / 2 AS wins",
-            ),
-        )
-
-    def records(self) -> DataFrame:
-        """The counts of both tables together, in several rows per constructor."""
-        columns = ["constructor_id", "n_meetings", "n_defeats", "wins"]
-        counts = self.tallies.select(*columns)
-        return counts if self.crowded is None else counts.union(self.crowded.select(*columns))
-
-    def expected_wins(self, ratings: DataFrame) -> DataFrame:
-        """`n_meetings`, `wins` and the wins `expected` of each constructor, in rows to be summed.
-
-        A difference in `rating` is the log-odds of a win. Whoever has no rating has 0.
-        """
-        counts = ["constructor_id", "n_meetings", "wins"]
-        opponents = ratings.selectExpr("constructor_id AS opponent_id", "rating AS opponent_rating")
-        rated = lookup(lookup(self.tallies, opponents, "opponent_id"), ratings, "constructor_id")
-        parts = rated.selectExpr(
-            *counts,
-            "n_meetings / (1 + exp(zeroifnull(opponent_rating) - zeroifnull(rating))) AS expected",
-        )
-        if self.crowded is None:
-            return parts
-        crowd = lookup(self.crowded, ratings, "constructor_id").fillna({"rating": 0.0})
-        # The whole field includes the entrant itself, against whom it would expect half a win.
-        return parts.union(crowd.selectExpr(*counts, "-0.5D")).unionByName(
-            _expected_against_field(crowd), allowMissingColumns=True
-        )
+def credit_received(placed: DataFrame, credits: DataFrame) -> DataFrame:
+    """The `amount` that each entry gets if every constructor pays its `credit` for each defeat."""
+    level, earlier = ["race_id", "n_beaten"], (Window.unboundedPreceding, -1)
+    paid = (
+        lookup(placed, credits, "constructor_id")
+        .groupBy(*level)
+        .agg(F.sum("credit").alias("paid"))
+        .withColumn("tier", F.expr(f"n_beaten DIV {_TIER_PLACES}"))
+    )
+    lower_tiers = Window.partitionBy("race_id").orderBy("tier").rowsBetween(*earlier)
+    base = F.sum(F.sum("paid")).over(lower_tiers)
+    tiers = paid.groupBy("race_id", "tier").agg(base.alias("base"))
+    within = Window.partitionBy("race_id", "tier").orderBy("n_beaten").rowsBetween(*earlier)
+    from_below = (
+        paid.withColumn("within", F.sum("paid").over(within))
+        .join(tiers.where("base IS NOT NULL"), ["race_id", "tier"], "left")
+        .selectExpr(*level, "zeroifnull(base) + zeroifnull(within) AS amount")
+    )
+    return lookup(placed, from_below, level).select("constructor_id", "amount")
 
-    def credit_received(self, credits: DataFrame) -> DataFrame:
-        """The `amount` each team gets, in rows to be summed, if all pay their `credit` a defeat."""
-        defeats = lookup(self.tallies.where("n_defeats > 0"), credits, "constructor_id")
-        parts = defeats.selectExpr("opponent_id AS constructor_id", "n_defeats * credit AS amount")
-        if self.crowded is None:
-            return parts
-        level = ["race_id", "points"]
-        paid = lookup(self.crowded, credits, "constructor_id").groupBy(*level).sum("credit")
-        from_below = scan(paid, ["race_id"], ["points"], amount=sum_before("sum(credit)"))
-        return parts.union(lookup(self.crowded, from_below, level).select(*parts.columns))
 
+def expected_wins(placed: DataFrame, ratings: DataFrame, *keep: str) -> DataFrame:
+    """Each entry's `constructor_id`, its columns to `keep`, and the wins `expected` of it.
 
-def _expected_against_field(crowd: DataFrame) -> DataFrame:
-    """The wins `expected` of each entrant against its whole race, in rows to be summed.
+    A difference in `rating` is the log-odds of a win. Whoever has no rating has 0.
 
     By Lagrange interpolation, every entrant is shared out among the fixed levels around its rating.
     The levels then play each other in the entrants' stead, and their wins are shared back. How many
     levels a race has depends on the range of its ratings, not on the size of its field.
     """
-    nodes = ", ".join(
-        f"({node!r}D AS node, {math.prod(node - n for n in _NODES if n != node)!r}D AS slope)"
-        for node in _NODES
+    shares = [f"share_{node}" for node in range(len(_NODES))]
+    entrants = (
+        lookup(placed, ratings, "constructor_id")
+        .selectExpr("*", "2 * rint(nvl(rating, 0) / 2) AS centre", "nvl(rating, 0) - centre AS x")
+        .selectExpr("*", " * ".join(f"(x - {node!r}D)" for node in _NODES) + " AS product")
+        .selectExpr("*", *(f"{_share_of(node)} AS {name}" for node, name in zip(_NODES, shares)))
     )
-    shares = (
-        crowd.selectExpr(
-            "race_id",
-            "constructor_id",
-            "2 * rint(rating / 2) AS centre",
-            "rating - centre AS x",
-            " * ".join(f"(x - {node!r}D)" for node in _NODES) + " AS product",
-        )
-        .selectExpr("*", f"inline(array({nodes}))")
-        .selectExpr(
-            "race_id",
-            "constructor_id",
-            "centre + node AS level",
-            "IF(x = node, 1, product / ((x - node) * slope)) AS weight",
-        )
+    # The level `node` above one centre against all the levels around another.
+    duels = " + ".join(
+        f"other.{name} / (1 + lead * {math.exp(node)!r}D)" for node, name in zip(_NODES, shares)
     )
-    levels = (
-        shares.groupBy("race_id", "level")
-        .agg(F.sum("weight").alias("weight"))
+    level_wins = f"""transform(
+        array({", ".join(f"{node!r}D" for node in _NODES)}),
+        node -> aggregate(field, 0D, (total, other) ->
+            total + transform(array(exp(other.centre - centre - node)), lead -> {duels})[0]))"""
+    bands = (
+        entrants.groupBy("race_id", "centre")
+        .agg(F.expr(f"struct(centre, {', '.join(f'sum({s}) AS {s}' for s in shares)}) AS band"))
         .groupBy("race_id")
-        .agg(F.expr("collect_list(struct(level, weight)) AS field"))
-        .selectExpr("race_id", "field", "explode(field.level) AS level")
-        .selectExpr(
-            "race_id",
-            "level",
-            "aggregate(field, 0D, (sum, f) -> sum + f.weight / (1 + exp(f.level - level))) AS wins",
-        )
+        .agg(F.collect_list("band").alias("field"))
+        .selectExpr("race_id", "field", "explode(field.centre) AS centre")
+        .selectExpr("race_id", "centre", f"{level_wins} AS level_wins")
     )
-    return lookup(shares, levels, ["race_id", "level"]).selectExpr(
-        "constructor_id", "weight * wins AS expected"
+    shared_back = " + ".join(f"{name} * level_wins[{node}]" for node, name in enumerate(shares))
+    # The whole field includes the entrant itself, against whom it would expect half a win.
+    return lookup(entrants, bands, ["race_id", "centre"]).selectExpr(
+        "constructor_id", *keep, f"{shared_back} - 0.5 AS expected"
     )
+
+
+@cache
+def _share_of(node: float) -> str:
+    """SQL for the Lagrange polynomial of a node at `x`, given the `product` over all nodes."""
+    slope = math.prod(node - other for other in _NODES if other != node)
+    return f"IF(x = {node!r}D, 1, product / ((x - {node!r}D) * {slope!r}D))"

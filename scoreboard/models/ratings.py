@@ -1,26 +1,24 @@
 """Rating constructors by who outscored whom."""
 
 import math
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreboard.catalog import query
-from scoreboard.models.encounters import Encounters, sized_entries
+from scoreboard.models.encounters import credit_received, expected_wins, placings
 from scoreboard.operators.fixed_point import settle
-from scoreboard.operators.joins import broadcast_if_small
-from scoreboard.operators.meetings import FULL_FIELD
+from scoreboard.operators.joins import broadcast_if_small, lookup
 from scoreboard.plans.history import History
-from scoreboard.session import materialize, materialize_pass
-from scoreboard.sources.files import no_rows
+from scoreboard.session import materialize, scratch_folder
+from scoreboard.sources import files
 
 ELO_START = 1500.0
 # 400 rating points stand for odds of ten to one.
 _ELO_PER_LOG_ODDS = 400 / math.log(10)
 _SEASON_RATINGS = (
     "constructor_id bigint, season int, n_meetings bigint, "
-    "rating_before double, rating_after double"
+    "rating_before double, rating_after double, last_season int"
 )
 
 # A full step would make two teams that mostly meet each other overshoot in turn.
@@ -29,10 +27,7 @@ _STRENGTH_LEAP = 4.0
 
 
 def fit_strengths(
-    scored_entries: DataFrame,
-    tolerance: float = 0.008,
-    max_passes: int = 300,
-    full_field: int = FULL_FIELD,
+    scored_entries: DataFrame, tolerance: float = 0.008, max_passes: int = 300
 ) -> DataFrame:
     """Bradley-Terry strengths, at which expected wins are within `tolerance` of real ones.
 
@@ -40,18 +35,17 @@ def fit_strengths(
     scale and keeps the unbeaten finite. A pass moves each log-strength by the log-odds between the
     share of meetings that the constructor won and the share it was expected to.
     """
-    encounters = Encounters.of(sized_entries(scored_entries), full_field)
+    placed = materialize(placings(scored_entries).where("n_meetings > 0"))
     teams = materialize(
-        encounters.records()
-        .groupBy("constructor_id")
+        placed.groupBy("constructor_id")
         .agg(F.sum("n_meetings").alias("n_meetings"), F.sum("wins").alias("wins"))
         .selectExpr("*", "ln((wins + 1) / (n_meetings - wins + 1)) AS odds", "odds AS value")
     )
     n_teams = teams.count()
 
-    def expected_wins(current: DataFrame) -> DataFrame:
+    def expectations(current: DataFrame) -> DataFrame:
         ratings = current.selectExpr("constructor_id", "value AS rating")
-        parts = encounters.expected_wins(broadcast_if_small(ratings, n_teams))
+        parts = expected_wins(placed, broadcast_if_small(ratings, n_teams))
         return parts.selectExpr("constructor_id", "expected AS amount")
 
     expected = "(amount + 2 / (1 + exp(-value)))"
@@ -60,7 +54,7 @@ def fit_strengths(
     return settle(
         teams,
         "constructor_id",
-        expected_wins,
+        expectations,
         update=f"value + {_STRENGTH_STEP}D * (odds - {expected_odds})",
         error=f"abs({expected} / (wins + 1) - 1)",
         tolerance=tolerance,
@@ -74,7 +68,6 @@ def fit_dominance(
     damping: float = 0.85,
     tolerance: float = 0.0009,
     max_passes: int = 300,
-    full_field: int = FULL_FIELD,
 ) -> DataFrame:
     """PageRank over defeats, every value within the relative `tolerance` of the exact one.
 
@@ -82,20 +75,14 @@ def fit_dominance(
     of 1, that is the PageRank in which they pass to all alike. If no equation is off by more than
     some e, no value, nor their sum, is off by more than e times itself, which tells when to stop.
     """
-    entries = sized_entries(scored_entries)
-    encounters = Encounters.of(entries, full_field)
-    teams = materialize(
-        entries.select("constructor_id")
-        .unionByName(encounters.records(), allowMissingColumns=True)
-        .groupBy("constructor_id")
-        .agg(F.expr("coalesce(sum(n_defeats), 0) AS n_defeats"))
-        .withColumn("value", F.lit(1.0))
-    )
+    placed = materialize(placings(scored_entries))
+    defeats = placed.groupBy("constructor_id").agg(F.sum("n_defeats").alias("n_defeats"))
+    teams = materialize(defeats.withColumn("value", F.lit(1.0)))
     n_teams = teams.count()
 
     def received(current: DataFrame) -> DataFrame:
         credits = current.selectExpr("constructor_id", "try_divide(value, n_defeats) AS credit")
-        return encounters.credit_received(broadcast_if_small(credits, n_teams))
+        return credit_received(placed, broadcast_if_small(credits, n_teams))
 
     update = f"1 + {damping}D * amount"
     solved = settle(
@@ -111,13 +98,19 @@ def fit_dominance(
     return solved.select("constructor_id", "n_defeats", share.alias("dominance"))
 
 
-def rate_seasons(
-    scored_entries: DataFrame, k_factor: float = 200.0, full_field: int = FULL_FIELD
-) -> DataFrame:
-    """Elo ratings that move once a season, by `k_factor` times its meetings' mean surprise."""
-    spark = scored_entries.sparkSession
-    entries = sized_entries(scored_entries, "m")
-    n_teams = entries.select("constructor_id").distinct().count()
+def rate_seasons(scored_entries: DataFrame, k_factor: float = 200.0) -> DataFrame:
+    """Elo ratings that move once a season, by `k_factor` times its meetings' mean surprise.
+
+    Each season reads only its own entries and writes one folder. That holds the teams that raced,
+    and carries the ratings of resting teams only if they will race again.
+    """
+    spark, folder = scored_entries.sparkSession, scratch_folder(scored_entries.sparkSession)
+    placed = placings(scored_entries.withColumn("season", F.year("m")), "season")
+    placed = materialize(placed.where("n_meetings > 0"))
+    careers = placed.groupBy("constructor_id").agg(F.max("season").alias("last_season"))
+    placed, n_teams = lookup(placed, careers, "constructor_id"), careers.count()
+    files.write_partitioned(placed, f"{folder}/entries", "season")
+    placed = files.read_parquet(spark, f"{folder}/entries", schema=placed.schema)
     log_odds = f"(rating_after - {ELO_START}D) / {_ELO_PER_LOG_ODDS!r}D AS rating"
     before = f"coalesce(max(rating_after), {ELO_START}D)"
     surprise = "coalesce((sum(wins) - sum(expected)) / sum(n_meetings), 0)"
@@ -125,17 +118,24 @@ def rate_seasons(
         F.expr("sum(n_meetings) AS n_meetings"),
         F.expr(f"{before} AS rating_before"),
         F.expr(f"{before} + {k_factor}D * {surprise} AS rating_after"),
+        F.expr("max(last_season) AS last_season"),
     ]
 
-    rated = [no_rows(spark, _SEASON_RATINGS)]
-    teams = rated[0]
-    for season, encounters in Encounters.by_season(entries, full_field):
-        ratings = broadcast_if_small(teams.selectExpr("constructor_id", log_odds), n_teams)
-        carried = teams.selectExpr("constructor_id", "rating_after")
-        stacked = carried.unionByName(encounters.expected_wins(ratings), allowMissingColumns=True)
-        teams = materialize_pass(stacked.groupBy("constructor_id").agg(*summed))
-        rated.append(teams.where("n_meetings > 0").selectExpr("*", f"{season} AS season"))
-    return reduce(DataFrame.unionByName, rated)
+    teams = files.no_rows(spark, _SEASON_RATINGS)
+    seasons = sorted(season for (season,) in placed.select("season").distinct().collect())
+    for season in seasons:
+        entries = placed.where(f"season = {season}")
+        carried = teams.where(f"last_season >= {season}")
+        ratings = broadcast_if_small(carried.selectExpr("constructor_id", log_odds), n_teams)
+        expected = expected_wins(entries, ratings, "n_meetings", "wins", "last_season")
+        stacked = expected.unionByName(carried.drop("n_meetings"), allowMissingColumns=True)
+        rated = stacked.groupBy("constructor_id").agg(*summed)
+        teams = files.write_parquet(rated, f"{folder}/ratings/season={season}")
+    if seasons:
+        teams = files.read_parquet(spark, f"{folder}/ratings", schema=_SEASON_RATINGS)
+    return teams.where("n_meetings > 0").select(
+        "constructor_id", "season", "n_meetings", "rating_before", "rating_after"
+    )
 
 
 @query

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from scoreboard.catalog import query
 from scoreboard.operators.joins import lookup
+from scoreboard.operators.ordered import position, scan
 from scoreboard.operators.quantiles import histogram, quantile, quantiles
-from scoreboard.operators.ranking import top_k
 from scoreboard.operators.segments import with_segments
 from scoreboard.plans.history import History
 from scoreboard.plans.layers import sum_by_month
-from scoreboard.plans.leaderboards import PLACES, standing
+from scoreboard.plans.leaderboards import standing
 from scoreboard.session import materialize
 from scoreboard.sources.warehouse import MONTH_KEY
 
@@ -18,9 +18,9 @@ from scoreboard.sources.warehouse import MONTH_KEY
 # a little in any season, as fields vary, and more when there are few races to go by.
 _SEASON_NOISE = 0.03
 _RACE_NOISE = 0.3
-# With fewer races, a single faulty one decides the median, so the season is no evidence of change.
-_RACES_FOR_A_MEDIAN = 3
-_NO_EVIDENCE = 1e-4
+# The share of races with a slipped digit or lost results, and how far that moves the logarithm.
+_FAULT_RATE = 0.02
+_FAULT_SIZE = 3.0
 
 
 def steady_periods(scored_totals: DataFrame) -> DataFrame:
@@ -50,8 +50,9 @@ def season_eras(scores: DataFrame) -> DataFrame:
     races = scores.groupBy(F.year("m").alias("season"), "race_id").agg(
         F.sum("points").alias("awarded")
     )
-    precision = 1 / (_SEASON_NOISE**2 + _RACE_NOISE**2 / F.col("n_races"))
-    weight = F.when(F.col("n_races") >= _RACES_FOR_A_MEDIAN, precision).otherwise(_NO_EVIDENCE)
+    # Faulty races decide the median only if they are half of all, so that risk falls off quickly.
+    faults = _FAULT_SIZE**2 * _FAULT_RATE ** ((F.col("n_races") - 1) / 2)
+    weight = 1 / (_SEASON_NOISE**2 + _RACE_NOISE**2 / F.col("n_races") + faults)
     seasons = (
         histogram(races.where("awarded > 0"), ["season"], "awarded")
         .groupBy("season")
@@ -85,10 +86,11 @@ def restated_totals(scores: DataFrame) -> DataFrame:
     )
 
 
-def points_tables(scores: DataFrame, k: int = PLACES) -> DataFrame:
-    """What each of the first `k` places typically earned in each era."""
+def points_tables(scores: DataFrame) -> DataFrame:
+    """What each finishing place typically earned in each era."""
     eras = materialize(season_eras(scores))
-    placed = top_k(scores.where("points IS NOT NULL"), ["race_id"], standing("points"), k, "place")
+    scored = scores.where("points IS NOT NULL")
+    placed = scan(scored, ["race_id"], standing("points"), place=position())
     in_era = lookup(placed.withColumn("season", F.year("m")), eras, "season", "inner")
     by = ["era_no", "era_first_season", "era_last_season", "place"]
     return quantiles(in_era, by, "points", typical_points=0.5)

@@ -6,36 +6,62 @@ not consulted, so that they remain an independent check on the result.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreboard.analytics.standings import with_places
 from scoreboard.catalog import query
+from scoreboard.errors import NotConverged
 from scoreboard.functions.scores import growth
 from scoreboard.functions.text import fold
-from scoreboard.operators.joins import lookup, without
+from scoreboard.operators.joins import lookup, matching, without
 from scoreboard.operators.ordered import position, scan, total
 from scoreboard.operators.ranking import most_common
+from scoreboard.operators.spelling import close_spellings
 from scoreboard.plans.history import History
-from scoreboard.session import materialize
+from scoreboard.session import materialize, materialize_pass
 
 _TEAM_SEASON = ["constructor_id", "season"]
+# Two names are one if they differ by at most one edit in this many characters.
+_CHARACTERS_PER_EDIT = 6
 
 
-def championships(entries: DataFrame, sweeps: int = 2) -> DataFrame:
-    """The `championship` in which each constructor mostly raced in each season.
+class Championships(NamedTuple):
+    """The `championship` of each race, and that in which each team mostly raced in a season."""
+
+    races: DataFrame
+    teams: DataFrame
+
+
+def championships(entries: DataFrame, max_sweeps: int = 100) -> Championships:
+    """The championships that the line-ups reveal, once a further sweep would change no label.
 
     The results name no championships, so they are found by label propagation: teams start with
     their lowest race id, then races take their entrants' commonest label and teams their races'.
     A team that races everywhere has one vote in each race, and so does not merge them all.
     """
     starts = entries.select("race_id", "constructor_id", F.year("m").alias("season"))
-    teams = starts.groupBy(*_TEAM_SEASON).agg(F.min("race_id").alias("championship"))
-    for _ in range(sweeps):
-        races = most_common(lookup(starts, teams, _TEAM_SEASON), ["race_id"], "championship")
-        teams = most_common(lookup(starts, races, "race_id"), _TEAM_SEASON, "championship")
-    return teams
+    teams = materialize(starts.groupBy(*_TEAM_SEASON).agg(F.min("race_id").alias("championship")))
+    for _ in range(max_sweeps):
+        votes = lookup(starts, teams, _TEAM_SEASON)
+        races = materialize_pass(most_common(votes, ["race_id"], "championship"))
+        votes = lookup(starts, races, "race_id")
+        earlier, teams = teams, materialize_pass(most_common(votes, _TEAM_SEASON, "championship"))
+        if teams.exceptAll(earlier).isEmpty():
+            return Championships(races, teams)
+    raise NotConverged(f"championships were still changing after {max_sweeps} sweeps")
+
+
+def standings_within(entries: DataFrame, races: DataFrame) -> DataFrame:
+    """Each team's place in every `championship` it raced in, by the points that it earned there."""
+    members = (
+        lookup(entries, races, "race_id")
+        .groupBy("constructor_id", F.year("m").alias("season"), "championship")
+        .agg(F.sum("points").alias("season_points"))
+    )
+    return with_places(members, "championship", "season_points")
 
 
 def comings_and_goings(entries: DataFrame, names: DataFrame) -> DataFrame:
@@ -57,7 +83,7 @@ def comings_and_goings(entries: DataFrame, names: DataFrame) -> DataFrame:
         )
     )
     seasons = materialize(
-        seasons.join(championships(entries), _TEAM_SEASON).withColumns(
+        seasons.join(championships(entries).teams, _TEAM_SEASON).withColumns(
             {
                 "is_first": F.lag("season").over(career).isNull(),
                 "next": F.lead(F.struct("season", "championship")).over(career),
@@ -82,15 +108,14 @@ def comings_and_goings(entries: DataFrame, names: DataFrame) -> DataFrame:
 def successors(entries: DataFrame, names: DataFrame) -> DataFrame:
     """One row per vanished constructor that a newcomer seems to continue; nobody appears twice.
 
-    The `evidence` is `name` for a namesake, `vacancy` if one team left a championship and one
-    joined, and `form` if there were several, who are then paired off from strongest to weakest.
-    `confidence` is the chance that a random pairing of the same candidates would be right.
+    The `evidence` is `name` for a namesake, typing slips allowed, and `vacancy` if just one team
+    left a circle of opponents and one joined it. If there were several, it is `unresolved`: pairing
+    them off by form is hardly better than chance, so that only suggests a `candidate_id`, and no
+    successor is named. `confidence` is the chance that a random pairing would be right.
     """
-    moves = materialize(
-        comings_and_goings(entries, names).withColumn(
-            "spelling", F.nullif(fold(F.col("constructor_name")), F.lit(""))
-        )
-    )
+    spelling = F.nullif(fold(F.col("constructor_name")), F.lit(""))
+    moves = materialize(comings_and_goings(entries, names).withColumn("spelling", spelling))
+    moves = materialize(_respelled(moves))
     by_name = materialize(_pair_off(moves, ["season", "spelling"]))
     settled = by_name.selectExpr(
         "stack(2, old.constructor_id, true, new.constructor_id, false) AS (constructor_id, leaves)"
@@ -98,22 +123,38 @@ def successors(entries: DataFrame, names: DataFrame) -> DataFrame:
     remaining = without(moves, settled, ["constructor_id", "leaves"])
     by_place = _pair_off(remaining, ["season", "championship"])
     matches = by_name.withColumn("evidence", F.lit("name")).unionByName(
-        by_place.withColumn("evidence", F.expr("IF(n_candidates = 1, 'vacancy', 'form')"))
+        by_place.withColumn("evidence", F.expr("IF(n_candidates = 1, 'vacancy', 'unresolved')"))
     )
-    return matches.selectExpr(
+    return matches.withColumn("heir", F.expr("IF(evidence = 'unresolved', NULL, new)")).selectExpr(
         "old.constructor_id AS predecessor_id",
         "old.constructor_name AS predecessor_name",
-        "new.constructor_id AS successor_id",
-        "new.constructor_name AS successor_name",
+        "heir.constructor_id AS successor_id",
+        "heir.constructor_name AS successor_name",
+        "new.constructor_id AS candidate_id",
         "evidence",
         "1 / n_candidates AS confidence",
         "old.m AS last_m",
-        "new.m AS first_m",
+        "heir.m AS first_m",
         "old.points_m AS last_points_m",
-        "new.points_m AS first_points_m",
+        "heir.points_m AS first_points_m",
     ).withColumn("bridged_growth", growth(F.col("first_points_m"), F.col("last_points_m")))
 
 
+def _respelled(moves: DataFrame) -> DataFrame:
+    """Give each newcomer the closest `spelling` among the teams that have just vanished."""
+    spellings = moves.selectExpr("leaves", "season", "spelling AS text").distinct()
+    new, old = (spellings.where(side).drop("leaves") for side in ("NOT leaves", "leaves"))
+    close = close_spellings(new, old).where(f"edit_distance * {_CHARACTERS_PER_EDIT} <= len(text)")
+    vanished = old.withColumnRenamed("text", "known_text")
+    closest = (
+        matching(lookup(close, new, "text", "inner"), vanished, ["season", "known_text"])
+        .groupBy("season", F.col("text").alias("spelling"))
+        .agg(F.min(F.struct("edit_distance", "known_text"))["known_text"].alias("closest"))
+    )
+    respelled = lookup(moves, closest, ["season", "spelling"])
+    return respelled.withColumn("spelling", F.coalesce("closest", "spelling")).drop("closest")
+
+
 def _pair_off(moves: DataFrame, block: Sequence[str]) -> DataFrame:
     """Match the strongest leaver of each block with its strongest newcomer, and so on down."""
     ranked = scan(
@@ -142,8 +183,4 @@ def successor_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def championship_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season's standings within the championships that the line-ups reveal."""
     entries = materialize(History.load(spark, data_dir).entries.drop("race_date"))
-    seasons = entries.groupBy("constructor_id", F.year("m").alias("season")).agg(
-        F.sum("points").alias("season_points")
-    )
-    members = championships(entries).join(seasons, _TEAM_SEASON)
-    return with_places(members, "championship", "season_points")
+    return standings_within(entries, championships(entries).races)

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from scoreboard.operators.joins import lookup
 
-# More constructors than any ordinary race has.
-FULL_FIELD = 64
+BLOCK_SIZE = 64
 
 
 def with_field_size(entries: DataFrame) -> DataFrame:
@@ -15,24 +14,36 @@ def with_field_size(entries: DataFrame) -> DataFrame:
     return lookup(entries, sizes, "race_id")
 
 
-def meetings(entries: DataFrame, block_size: int = FULL_FIELD) -> DataFrame:
-    """Each entry once for every `opponent_id` in its race, with the `opponent_points`.
+def meetings(entries: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Each two entries of a race once: `opponent_id`, the higher id, has the `opponent_points`.
 
     The result grows with the square of a race's `field_size`, so this is only for results that
-    list the meetings themselves and for fields of a checked size. A large field is dealt into
-    blocks, and every two blocks meet under a key of their own, which spreads the race over tasks.
+    list the meetings themselves. A field is dealt into blocks, and every two blocks meet once under
+    a key of their own, which spreads a large race over tasks.
     """
     n_blocks = F.ceil(F.col("field_size") / block_size)
     own_block = F.pmod(F.xxhash64("constructor_id"), n_blocks)
-    every_block = F.explode(F.sequence(F.lit(0), n_blocks - 1))
-    sides = entries.withColumns({"block": own_block}).withColumn("opponent_block", every_block)
-    opponents = entries.select(
+    entry = F.struct("constructor_id", "points")
+    ones = entries.select(
+        *(name for name in entries.columns if name not in ("constructor_id", "points")),
+        entry.alias("one"),
+        own_block.alias("low"),
+        F.explode(F.sequence(own_block, n_blocks - 1)).alias("high"),
+    )
+    others = entries.select(
         "race_id",
-        every_block.alias("block"),
-        own_block.alias("opponent_block"),
-        F.col("constructor_id").alias("opponent_id"),
-        F.col("points").alias("opponent_points"),
+        entry.alias("other"),
+        F.explode(F.sequence(F.lit(0), own_block)).alias("low"),
+        own_block.alias("high"),
     )
     # A broadcast would leave all the meetings of a large field to the few tasks that hold it.
-    met = lookup(sides, opponents.hint("merge"), ["race_id", "block", "opponent_block"], "inner")
-    return met.where("constructor_id <> opponent_id").drop("block", "opponent_block")
+    met = lookup(ones, others.hint("merge"), ["race_id", "low", "high"], "inner")
+    first, second = F.least("one", "other"), F.greatest("one", "other")
+    sides = {
+        "constructor_id": first["constructor_id"],
+        "points": first["points"],
+        "opponent_id": second["constructor_id"],
+        "opponent_points": second["points"],
+    }
+    once = met.where("low < high OR one.constructor_id < other.constructor_id")
+    return once.withColumns(sides).drop("one", "other", "low", "high")

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from datetime import date
 from functools import cache, partial
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from scoreboard.analytics import sketches
 from scoreboard.catalog import all_queries
-from scoreboard.models import affinity, archetypes, forecasts, regimes, succession
+from scoreboard.errors import NotConverged
+from scoreboard.models import affinity, archetypes, forecasts, regimes, succession, titles
 from scoreboard.sources.warehouse import Warehouse
 from tests.compare import from_layers
 from tests.helpers import edit_distance, frame, side_by_side, tuples
@@ -161,6 +163,44 @@ def test_held_out_shares_do_not_reach_the_affinity_model(spark):
     assert outcomes[rewritten].result() == pytest.approx(outcomes[entries].result(), abs=1e-5)
 
 
+def test_one_training_season_is_enough_for_a_circuit_effect(spark, warehouse):
+    # Circuit 0 hosts most races. Even teams win there and odd ones elsewhere; team 8 joins late.
+    circuits = {10 * season + n: int(n > 6) for season in range(2010, 2016) for n in range(10)}
+    rows = [
+        (race, team, date(race // 10, 5, 1), 9.0 if team % 2 == circuit else 1.0)
+        for race, circuit in circuits.items()
+        for team in range(8 + (race // 10 >= 2014))
+    ]
+    races = frame(spark, "race_id long, circuit_id long", list(circuits.items()))
+    predicted = affinity.run_affinity(frame(spark, ENTRIES, rows), races, warehouse).rows
+    shares = dict(tuples(predicted.where("constructor_id = 8"), "circuit_id", "predicted_share"))
+    assert shares[0] > shares[1] + 0.05
+
+
+def test_title_odds_equal_those_of_listing_every_future(spark):
+    rng, n_past, n_remaining = random.Random(3), 3, 2
+    scores = {team: rng.choices([None, 0.0, 0.1, 0.2, 0.3], k=n_past) for team in range(4)}
+    rows = [(race, t, date(2000, 5, 1), p) for t in scores for race, p in enumerate(scores[t])]
+    rows = [row for row in rows if row[3] != 0 or row[0] == 0] + [(3, 9, date(2000, 8, 1), 99.0)]
+    rows += [(5, team, date(2000, 7, 1), 0.0) for team in range(500)]
+    months = [(race, date(2000, month, 1)) for race, month in enumerate([5, 5, 5, 8, 12, 7])]
+    claims = [*((race, 1) for race in range(5)), (5, 2), (5, 3), (4, None), (404, 1)]
+    races = titles.registered_races(
+        frame(spark, "race_id long, m date", months),
+        frame(spark, "race_id long, championship_id long", claims),
+    )
+    odds = titles.title_chances(frame(spark, ENTRIES, rows), races)
+
+    pasts = [[points or 0 for points in past] for past in scores.values()]
+    futures = [[round(sum(p) + sum(d), 6) for d in product(p, repeat=n_remaining)] for p in pasts]
+    endings = np.array(list(product(*futures)))
+    leads = endings == endings.max(axis=1, keepdims=True)
+    chances = (leads / leads.sum(axis=1, keepdims=True)).mean(axis=0)
+    expected = [(1, 2000, t, sum(pasts[t]), n_remaining, chances[t]) for t in scores]
+    expected += [(2, 2000, team, 0, 0, 1 / 500) for team in range(500)]
+    assert np.array(tuples(odds)) == pytest.approx(np.array(expected), abs=1e-9)
+
+
 def test_archetypes_are_tight_clusters(result_of, medium_dir):
     rows = result_of("constructor_archetypes")
     expected = """
@@ -233,7 +273,13 @@ def test_eras_are_found_despite_slipped_digits_and_thin_seasons(spark):
     assert tuples(first_table, "place", "typical_points") == [(1, 9), (2, 6), (3, 4), (4, 1)]
 
 
-def test_successors_are_found_by_name_vacancy_and_form(spark):
+def test_a_scale_that_pays_fifteen_places_is_recovered_whole(spark):
+    rows = [(race, t, date(2000, 5, 1), max(15.0 - t, 0)) for race in range(5) for t in range(17)]
+    table = regimes.points_tables(frame(spark, ENTRIES, rows))
+    assert tuples(table, "place", "typical_points") == [(n, max(16 - n, 0)) for n in range(1, 18)]
+
+
+def test_successors_are_named_by_name_or_vacancy_but_only_suggested_by_form(spark):
     everywhere, rows = 99, []
     line_ups = {
         2000: [[1, 2, 3, 4, 5], [11, 12, 13, 14, 15, 16]],
@@ -244,14 +290,14 @@ def test_successors_are_found_by_name_vacancy_and_form(spark):
             for race in range(3):
                 race_id, field = season * 100 + number * 10 + race, [everywhere, *teams]
                 rows += [(race_id, t, date(season, 3 + race, 1), float(t)) for t in field]
-    names = frame(spark, "constructor_id long, constructor_name string", [(4, "Elm"), (7, " ELM")])
+    listed = [(4, "Elm Racing"), (7, " ELM RACNG")]
+    names = frame(spark, "constructor_id long, constructor_name string", listed)
     found = succession.successors(frame(spark, ENTRIES, rows), names)
-    assert tuples(found, "predecessor_id", "successor_id", "evidence", "bridged_growth") == [
-        (4, 7, "name", 3 / 4),
-        (5, 6, "vacancy", 1 / 5),
-        (14, 17, "form", 3 / 14),
-        (15, 18, "form", 3 / 15),
-        (16, 19, "form", 3 / 16),
+    columns = ["predecessor_id", "successor_id", "candidate_id", "evidence", "bridged_growth"]
+    assert tuples(found, *columns) == [
+        (4, 7, 7, "name", 3 / 4),
+        (5, 6, 6, "vacancy", 1 / 5),
+        *((team, None, team + 3, "unresolved", None) for team in (14, 15, 16)),
     ]
 
 
@@ -260,24 +306,45 @@ def test_a_team_that_races_everywhere_does_not_merge_championships(spark):
     fields = [[everywhere, *range(first, first + 5)] for first in (1, 11, 21)] * 4
     fields[1] = [*fields[1], guest]
     rows = [(race, t, date(2000, 5, 1), 1.0) for race, field in enumerate(fields) for t in field]
-    found = succession.championships(frame(spark, ENTRIES, rows))
-    members = found.where(f"constructor_id <> {everywhere}").groupBy("championship")
+    entries = frame(spark, ENTRIES, rows)
+    found = succession.championships(entries)
+    members = found.teams.where(f"constructor_id <> {everywhere}").groupBy("championship")
     line_ups = members.agg(F.sort_array(F.collect_list("constructor_id")).alias("teams"))
     assert tuples(line_ups, "teams") == [([*range(first, first + 5)],) for first in (1, 11, 21)]
 
+    standings = succession.standings_within(entries, found.races)
+    travellers = standings.where(f"constructor_id IN ({guest}, {everywhere})")
+    assert tuples(travellers, "constructor_id", "season_points", "pos") == [
+        (guest, 1, 7),
+        (guest, 4, 1),
+        *[(everywhere, 4, 6)] * 3,
+    ]
+    assert tuples(standings, "sum(season_points)") == [(len(rows),)]
+
+
+def test_labels_travel_as_far_as_they_need_to(spark):
+    rows = [(race, team, date(2000, 5, 1), 1.0) for race in range(6) for team in (race, race + 1)]
+    chain = frame(spark, ENTRIES, rows)
+    assert tuples(succession.championships(chain).races, "championship") == [(0,)] * 6
+    with pytest.raises(NotConverged):
+        succession.championships(chain, max_sweeps=2)
+
 
 def test_successors_agree_with_the_team_pages_they_never_saw(result_of, medium_dir):
     found = result_of("successor_detection")
-    assert found.predecessor_id.is_unique and found.successor_id.is_unique
+    assert found.predecessor_id.is_unique and found.candidate_id.is_unique
     handovers = """
         WITH spans AS (
           SELECT constructor_id, url, year(min(m)) AS first_year, year(max(m)) AS last_year
           FROM entries JOIN constructors USING (constructor_id) WHERE url LIKE 'http%' GROUP BY ALL
         )
-        SELECT a.constructor_id AS predecessor_id, b.constructor_id AS successor_id
+        SELECT a.constructor_id AS predecessor_id, b.constructor_id AS heir
         FROM spans a JOIN spans b ON a.url = b.url AND b.first_year = a.last_year + 1"""
     known = exact(medium_dir, handovers)
-    assert len(found.merge(known)) >= 0.5 * len(known) > 50
+    both = found.merge(known)
+    assert (both.candidate_id == both.heir).sum() >= 0.5 * len(known) > 50
+    named = both.dropna(subset="successor_id")
+    assert len(named) >= 0.3 * len(known) and (named.successor_id == named.heir).mean() >= 0.95
 
 
 def test_archive_names_match_as_a_full_comparison_would(result_of, odd_dir):

@@ -134,7 +134,7 @@ def test_blocks_bring_every_two_entrants_together_once(spark):
     rows = [(race, team, 1.0) for race, size in [(1, 23), (2, 3), (3, 1)] for team in range(size)]
     entries = frame(spark, "race_id long, constructor_id long, points double", rows)
     entries = with_field_size(entries)
-    expected = [(r, a, b) for r, a, _ in rows for s, b, _ in rows if r == s and a != b]
+    expected = [(r, a, b) for r, a, _ in rows for s, b, _ in rows if r == s and a < b]
     assert tuples(meetings(entries, 4), "race_id", "constructor_id", "opponent_id") == expected
 
 

@@ -1,4 +1,4 @@
-"""The ratings against brute force over all meetings, with and without crowded races."""
+"""The ratings against brute force over all meetings, in fields of 1 to 300."""
 
 import random
 from collections import defaultdict
@@ -9,12 +9,10 @@ import numpy as np
 import pytest
 
 from scoreboard.errors import NotConverged
-from scoreboard.models import ratings
-from tests.helpers import frame, side_by_side
+from scoreboard.models import encounters, ratings
+from tests.helpers import frame, side_by_side, tuples
 
 N_TEAMS = 30
-# With a full field of 6, the larger races are crowded and take the way without meetings.
-FULL_FIELDS = [64, 6]
 
 
 def made_up_entries() -> list[tuple]:
@@ -47,19 +45,18 @@ def entries(spark):
 
 @pytest.fixture(scope="module")
 def fitted(spark, entries):
-    def fit(method, full_field, rows=entries):
-        return method(rows, full_field=full_field).collect()
+    def fit(method, rows=entries):
+        return method(rows).collect()
 
     methods = [ratings.fit_dominance, ratings.fit_strengths, ratings.rate_seasons]
-    jobs = {(m, n): partial(fit, m, n) for m in methods for n in FULL_FIELDS}
+    jobs = {method: partial(fit, method) for method in methods}
     places = [(1, team, team) for team in range(300)]
     order = frame(spark, "race_id long, constructor_id long, points double", places)
-    return side_by_side({"pecking order": partial(fit, ratings.fit_strengths, 64, order), **jobs})
+    return side_by_side({"pecking order": partial(fit, ratings.fit_strengths, order), **jobs})
 
 
-@pytest.mark.parametrize("full_field", FULL_FIELDS)
-def test_strengths_explain_everyones_wins(fitted, full_field):
-    rows = fitted[ratings.fit_strengths, full_field].result()
+def test_strengths_explain_everyones_wins(fitted):
+    rows = fitted[ratings.fit_strengths].result()
     strength = {row.constructor_id: row.strength for row in rows}
     assert sorted(strength) == list(range(N_TEAMS - 1))
     for team, n_meetings, wins, own in rows:
@@ -69,8 +66,7 @@ def test_strengths_explain_everyones_wins(fitted, full_field):
         assert expected == pytest.approx(wins + 1, rel=0.01)
 
 
-@pytest.mark.parametrize("full_field", FULL_FIELDS)
-def test_dominance_solves_its_equations(fitted, full_field):
+def test_dominance_solves_its_equations(fitted):
     defeats = np.zeros((N_TEAMS, N_TEAMS))
     for _, team, other, outcome in MEETINGS:
         defeats[team, other] += outcome == 0
@@ -78,13 +74,12 @@ def test_dominance_solves_its_equations(fitted, full_field):
     passes_to /= passes_to.sum(axis=1, keepdims=True)
     exact = np.linalg.solve(np.eye(N_TEAMS) - 0.85 * passes_to.T, np.full(N_TEAMS, 0.15 / N_TEAMS))
 
-    rows = sorted(fitted[ratings.fit_dominance, full_field].result())
+    rows = sorted(fitted[ratings.fit_dominance].result())
     assert [row.n_defeats for row in rows] == defeats.sum(axis=1).tolist()
     assert [row.dominance for row in rows] == pytest.approx(exact, rel=0.001)
 
 
-@pytest.mark.parametrize("full_field", FULL_FIELDS)
-def test_season_ratings_follow_the_elo_rule(fitted, full_field):
+def test_season_ratings_follow_the_elo_rule(fitted):
     rating, expected = defaultdict(lambda: 1500.0), []
     for season in sorted({meeting[0] for meeting in MEETINGS}):
         surprises = defaultdict(list)
@@ -95,7 +90,7 @@ def test_season_ratings_follow_the_elo_rule(fitted, full_field):
             rating[team] += 200 * np.mean(values)
             expected.append((team, season, len(values), before, rating[team]))
 
-    rows = fitted[ratings.rate_seasons, full_field].result()
+    rows = fitted[ratings.rate_seasons].result()
     assert np.array(sorted(rows)) == pytest.approx(np.array(sorted(expected)), rel=1e-12)
 
 
@@ -106,6 +101,20 @@ def test_strengths_settle_even_for_one_strict_pecking_order(fitted):
     assert expected == pytest.approx(np.arange(300) + 1, rel=0.01)
 
 
+def test_a_huge_race_is_summed_without_listing_its_meetings(spark):
+    size = 10_000
+    field = spark.range(size).selectExpr("1L race_id", "id constructor_id", "double(id) points")
+    placed = encounters.placings(field)
+    paid = encounters.credit_received(placed, field.selectExpr("constructor_id", "1D AS credit"))
+    assert tuples(paid) == [(team, team) for team in range(size)]
+
+    rated = field.selectExpr("constructor_id", "points / 1000 AS rating")
+    expected = dict(tuples(encounters.expected_wins(placed, rated)))
+    for team in (0, 4321, size - 1):
+        chances = 1 / (1 + np.exp((np.arange(size) - team) / 1000))
+        assert expected[team] == pytest.approx(chances.sum() - 0.5, rel=1e-10)
+
+
 def test_running_out_of_passes_is_an_error(entries):
     with pytest.raises(NotConverged):
         ratings.fit_strengths(entries, max_passes=1)

@@ -5,14 +5,29 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreboard.catalog import all_queries
 from scoreboard.errors import InvalidArgument, ScoreboardError
-from scoreboard.jobs import exports, ingest, layers, refresh, reports, updates
+from scoreboard.functions.dates import require_zone
+from scoreboard.functions.text import as_id
+from scoreboard.jobs import (
+    change_feed,
+    compaction,
+    exports,
+    imports,
+    ingest,
+    layers,
+    refresh,
+    replay,
+    reports,
+    updates,
+)
 from scoreboard.plans.history import Dimensions, History
 from scoreboard.plans.leaderboards import PLACES
+from scoreboard.quality import records
 from scoreboard.quality.profiles import Report
 from scoreboard.session import build_session
 from scoreboard.sources import files
@@ -24,6 +39,7 @@ from scoreboard.sources.inputs import (
     typed_archive,
     typed_messages,
 )
+from scoreboard.sources.keyed_log import BUCKETS
 from scoreboard.sources.table import PERIODS
 from scoreboard.sources.warehouse import Warehouse
 from scoreboard.streaming import arrivals, monitors
@@ -67,11 +83,14 @@ def input_options(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", help="folder of Parquet inputs, each as <dataset>.parquet")
     source.add_argument("--csv", help="folder of CSV inputs, each as <dataset>/ or <dataset>.csv")
+    parser.add_argument("--date-format", help="how non-ISO dates are written, such as DD/MM/YYYY")
+    ZONE(parser)
 
 
 def warehouse_options(parser: ArgumentParser) -> None:
     parser.add_argument("--root", required=True, help="folder that holds the stored tables")
     parser.add_argument("--split-by", choices=PERIODS, help="folders for the updatable tables")
+    parser.add_argument("--log-buckets", type=int, default=BUCKETS, help="folders for a new log")
 
 
 def stream_options(parser: ArgumentParser) -> None:
@@ -80,10 +99,13 @@ def stream_options(parser: ArgumentParser) -> None:
 
 
 STRICT = option("--strict", action="store_true", help="fail on bad rows instead of quarantining")
+STRICT_FILES = option("--strict-files", action="store_true", help="fail if a file lacks columns")
+ZONE = option("--zone", type=require_zone, help="whose clocks zoned timestamps are read on")
 TOP = option("--top", type=int, default=PLACES, help="places on a leaderboard")
 CSV = option("--csv", required=True, help="folder with a sub-folder of CSV files per dataset")
 ARCHIVE = option("--archive", required=True, help="Parquet file or folder of joined results")
 FEED = option("--feed", required=True, help="Parquet file or folder of result messages")
+LOG = option("--log", required=True, help="folder of the feed's log")
 DELIVERY = option("--delivery", required=True, help="a name for this set of messages")
 
 
@@ -94,22 +116,31 @@ def intake(spark: SparkSession, args: Namespace) -> Report:
     return ingest.run_intake(delivery, _warehouse(spark, args))
 
 
+@command(CSV, warehouse_options)
+def audit_records(spark: SparkSession, args: Namespace) -> Report:
+    """Quarantine every faulty line of delivered CSV files, with its position and reason."""
+    lines = records.lines_of_files(spark, _csv_paths(spark, args))
+    return records.run_record_audit(lines, _warehouse(spark, args))
+
+
 @command(input_options, warehouse_options, STRICT)
 def bronze(spark: SparkSession, args: Namespace) -> Report:
     """Join results, calendar and constructors into bronze."""
-    return layers.run_bronze(_inputs(spark, args), _warehouse(spark, args), strict=args.strict)
+    inputs, warehouse = _inputs(spark, args), _warehouse(spark, args)
+    taken_in = refresh.take_in(inputs, warehouse, args.strict)
+    return taken_in | layers.run_bronze(inputs, warehouse, strict=args.strict)
 
 
-@command(warehouse_options, STRICT)
+@command(warehouse_options, STRICT, ZONE)
 def month_layer(spark: SparkSession, args: Namespace) -> Report:
     """Label stored bronze with months."""
-    return layers.run_month_layer(_warehouse(spark, args), strict=args.strict)
+    return layers.run_month_layer(_warehouse(spark, args), strict=args.strict, zone=args.zone)
 
 
-@command(warehouse_options, STRICT)
+@command(warehouse_options, STRICT, ZONE)
 def silver(spark: SparkSession, args: Namespace) -> Report:
     """Clean the month layer, or bronze, down to one result per race and constructor."""
-    return layers.run_silver(_warehouse(spark, args), strict=args.strict)
+    return layers.run_silver(_warehouse(spark, args), strict=args.strict, zone=args.zone)
 
 
 @command(warehouse_options)
@@ -130,10 +161,13 @@ def all_reports(spark: SparkSession, args: Namespace) -> Report:
     return reports.run_all_reports(_warehouse(spark, args), args.top)
 
 
-@command(input_options, warehouse_options, STRICT)
+@command(input_options, warehouse_options, STRICT, STRICT_FILES)
 def full_refresh(spark: SparkSession, args: Namespace) -> Report:
-    """Rebuild every layer and report from the inputs."""
-    return refresh.run_refresh(_inputs(spark, args), _warehouse(spark, args), strict=args.strict)
+    """Rebuild every layer and report from the inputs, and publish all of them or none."""
+    inputs, warehouse = _inputs(spark, args), _warehouse(spark, args)
+    return refresh.run_refresh(
+        inputs, warehouse, strict=args.strict, strict_files=args.strict_files
+    )
 
 
 @command(input_options, warehouse_options, STRICT)
@@ -157,6 +191,35 @@ def archive_gold(spark: SparkSession, args: Namespace) -> Report:
     return layers.run_archive_gold(_warehouse(spark, args))
 
 
+@command(
+    option("--bronze", required=True, help="Parquet file or folder of joined results"),
+    option("--zone", required=True, help="whose clocks its timestamps are read on"),
+    warehouse_options,
+)
+def import_bronze(spark: SparkSession, args: Namespace) -> Report:
+    """Carry bronze that another tool wrote through to gold; text ids stay text."""
+    return imports.run_import(args.bronze, args.zone, _warehouse(spark, args))
+
+
+@command(ARCHIVE, input_options, warehouse_options)
+def consolidate(spark: SparkSession, args: Namespace) -> Report:
+    """Merge stored silver with an outside archive into one monthly history."""
+    joined, warehouse = files.read_parquet(spark, args.archive), _warehouse(spark, args)
+    official, constructors = warehouse.silver.read(), _inputs(spark, args).constructors
+    return imports.run_consolidation(official, typed_archive(joined), constructors, warehouse)
+
+
+@command(input_options, warehouse_options)
+def replay_quarantine(spark: SparkSession, args: Namespace) -> Report:
+    """Release the quarantined results of races whose date is written in --date-format."""
+    if not args.date_format:
+        raise InvalidArgument("say with --date-format how the unread dates are written")
+    inputs = _inputs(spark, args)
+    races = inputs.fields("races") if args.csv else inputs.raw("races", "race_id", "race_date")
+    races = races.withColumn("race_id", as_id(races, "race_id"))
+    return replay.run_replay(races, _warehouse(spark, args), args.date_format)
+
+
 @command(warehouse_options)
 def month_store(spark: SparkSession, args: Namespace) -> Report:
     """Copy the month layer into one folder per month, with a manifest."""
@@ -216,6 +279,27 @@ def score_history(spark: SparkSession, args: Namespace) -> Report:
     return {"n_versions": history.count()}
 
 
+@command(FEED, input_options, warehouse_options)
+def gold_changes(spark: SparkSession, args: Namespace) -> Report:
+    """Store, day by day, which totals and growth figures the corrections changed."""
+    history = History(_inputs(spark, args))
+    changes = change_feed.gold_changes(history.scores, _messages(spark, args), history.dates)
+    return {"n_rows": change_feed.change_table(_warehouse(spark, args)).replace(changes).count()}
+
+
+@command(FEED, LOG)
+def log_feed(spark: SparkSession, args: Namespace) -> Report:
+    """Append result messages to a log with a folder per month and a file per day."""
+    compaction.append_daily_files(files.read_parquet(spark, args.feed), args.log)
+    return {"path": args.log}
+
+
+@command(LOG, option("--target-bytes", type=int, default=compaction.TARGET_BYTES, help="per file"))
+def compact_log(spark: SparkSession, args: Namespace) -> Report:
+    """Merge the small files of a feed log and drop redelivered messages."""
+    return compaction.run_compaction(spark, args.log, args.target_bytes)
+
+
 @command(
     option("layer", choices=_LAYER_STREAMS), FEED, input_options, warehouse_options, stream_options
 )
@@ -291,7 +375,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse(spark, args.root, args.split_by)
+    return Warehouse(spark, args.root, args.split_by, log_buckets=args.log_buckets)
 
 
 def _csv_paths(spark: SparkSession, args: Namespace) -> dict[str, str]:
@@ -304,8 +388,9 @@ def _csv_paths(spark: SparkSession, args: Namespace) -> dict[str, str]:
 
 def _inputs(spark: SparkSession, args: Namespace) -> Inputs:
     if args.csv:
-        return Delivery.from_paths(spark, _csv_paths(spark, args))
-    return InputTables(spark, args.tables)
+        delivery = Delivery.from_paths(spark, _csv_paths(spark, args))
+        return replace(delivery, date_format=args.date_format)
+    return InputTables(spark, args.tables, args.zone, args.date_format)
 
 
 def _dimensions(spark: SparkSession, args: Namespace) -> Dimensions:

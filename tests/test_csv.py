@@ -5,8 +5,11 @@ import io
 import random
 
 import pyarrow.parquet as pq
+import pytest
 
+from scoreboard.errors import ChecksFailed
 from scoreboard.jobs.ingest import REJECTED_FILES, delivered_files, run_intake
+from scoreboard.quality import records
 from scoreboard.session import session_settings
 from scoreboard.sources.csv import HEADERS, Delivery
 from tests.helpers import frame, tuples
@@ -71,3 +74,29 @@ def test_intake_records_rejected_files_and_counts_records_without_an_id(spark, w
     assert counters["records_without_id"] == {"races": 2, "constructors": 0}
     recorded = spark.read.parquet(warehouse.path("quarantine", REJECTED_FILES))
     assert tuples(recorded, "file_id", "missing_columns") == [(2, "date,raceId"), (3, "name")]
+
+
+def test_a_record_torn_inside_quotes_is_recorded_and_can_fail_the_run(spark, warehouse):
+    body = 'constructorId,name\n1,"Alder\nRacing"\n2,"Birch ""B"""'
+    delivery = Delivery.from_bodies(frame(spark, BODIES, [(1, "constructors", body)]))
+    assert tuples(delivery.torn_lines(), "line") == [('1,"Alder',), ('Racing"',)]
+    with pytest.raises(ChecksFailed, match=r"closed_quotes \(2\)"):
+        run_intake(delivery, warehouse, need_whole_lines=True)
+
+
+def test_faulty_lines_keep_their_numbers_in_a_file_that_tasks_share(spark, warehouse, tmp_path):
+    faults = {
+        '1,2,"3': "broken_quoting",
+        "1,2": "too_few_fields",
+        "1,2,3,": "too_many_fields",
+        "NA,2,oops": "bad_id",
+        '1,2,"4,5"': "bad_value",
+    }
+    lines = ["raceId,constructorId,points", *["1,2,NA", "", '"1", 2 ,-3'] * 40, *faults, "1,2"]
+    (tmp_path / "results.csv").write_bytes("\r\n".join(lines).encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 200}):
+        on_disk = records.lines_of_files(spark, {"constructor_results": f"{tmp_path}/results.csv"})
+    expected = [(n, faults[line], line) for n, line in enumerate(lines, 1) if line in faults]
+    assert tuples(records.faulty_lines(on_disk), "line_no", "reason", "line_text") == expected
+    counters = records.run_record_audit(on_disk, warehouse)
+    assert counters == dict.fromkeys(faults.values(), 1) | {"too_few_fields": 2}

@@ -71,7 +71,7 @@ def run(warehouse, capsys):
 
 def test_csv_files_become_leaderboards(spark, raw, warehouse, run, capsys):
     spark.range(1).write.parquet(warehouse.month_layer.path)
-    counters = run("full-refresh", "--csv", raw, "--strict")
+    counters = run("full-refresh", "--csv", raw)
 
     assert tuples(warehouse.leaderboards.read()) == LEADERBOARDS
     assert counters["intake"]["rejected_files"] == 1
@@ -99,6 +99,30 @@ def test_csv_files_become_leaderboards(spark, raw, warehouse, run, capsys):
     assert "no rows for 2020-03" in capsys.readouterr().err
 
 
+def test_a_failed_refresh_replaces_nothing_and_the_next_sound_one_all(raw, warehouse, run, capsys):
+    def refused(folder: Path, *flags: str) -> str:
+        assert main(["full-refresh", "--csv", str(folder), "--root", warehouse.root, *flags]) == 1
+        assert [data_files(table.path) for table in tables] == stored
+        return capsys.readouterr().err
+
+    def copy_without(name: str, *patterns: str) -> Path:
+        return shutil.copytree(raw, raw.with_name(name), ignore=shutil.ignore_patterns(*patterns))
+
+    sound, tables = copy_without("sound", "pointless*"), [warehouse.bronze, warehouse.leaderboards]
+    run("full-refresh", "--csv", sound, "--strict")
+    stored = [data_files(table.path) for table in tables]
+    assert "1 files lack required columns" in refused(raw, "--strict")
+    assert "bronze has rows" in refused(copy_without("rejected only", "alder*", "others*"))
+
+    # Bronze is sound here; only the next layer finds that no date can be read.
+    (sound / "races.csv").write_text("raceId,date\n1,05.01.2020")
+    assert "month_layer has rows" in refused(sound, "--strict-files")
+    run("full-refresh", "--csv", sound, "--date-format", "DD.MM.YYYY")
+    assert tuples(warehouse.leaderboards.read(), "ym", "points_m") == [
+        ("2020-01", points) for points in (10, 15.5, None)
+    ]
+
+
 def test_a_resumed_refresh_redoes_only_what_is_unfinished_or_outdated(raw, warehouse, run):
     def resume() -> list[int]:
         receipts = run("resume-refresh", "--csv", raw, "--split-by", "season")
@@ -122,7 +146,7 @@ def test_a_resumed_refresh_redoes_only_what_is_unfinished_or_outdated(raw, wareh
 
 def test_each_stage_runs_as_its_own_command(raw, warehouse, run):
     assert run("intake", "--csv", raw)["rejected_files"] == 1
-    run("bronze", "--csv", raw)
+    assert run("bronze", "--csv", raw)["intake"]["rejected_files"] == 1
     for stage in ("month-layer", "silver", "gold", "all-reports"):
         run(stage)
     assert tuples(warehouse.leaderboards.read()) == LEADERBOARDS
@@ -151,6 +175,8 @@ def test_the_feed_and_archive_commands_run_on_parquet_inputs(spark, small_dir, t
         "stale_messages": [["monitor", "stale-messages", *feed]],
         "score_history": [["score-history", *feed]],
         "archive/gold": [archive, ["archive-gold"]],
+        "consolidated_gold": [["consolidate", *archive[1:], *tables]],
+        "gold_changes": [["gold-changes", *tables, *feed]],
     }
     built, history = Warehouse(spark, str(tmp_path / "built")), History.load(spark, small_dir)
     built.silver.replace(history.silver)

@@ -20,6 +20,9 @@ from scoreboard.llm.staging import store, workspace
 from scoreboard.llm.toxicity import drop_toxic
 from scoreboard.session import build_session
 
+# Fifty words of five bytes, so that a repeated passage of more words than that is cut.
+SHORTEST_REPEAT = 250
+
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the folder's labelled examples show to be toxic."""
@@ -36,7 +39,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents without a repeat, among them null and empty ones, pass unchanged.
     """
-    cut = remove_repeats(wrap_rows(docs, doc_id=F.col("doc_id"), text=F.col("text")))
+    rows = wrap_rows(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+    cut = remove_repeats(rows, SHORTEST_REPEAT)
     was_cut, row = F.size("removed_spans") > 0, F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))

@@ -34,6 +34,7 @@ PRIOR_WEIGHTS = {
     "is_paragraph": 0.7,
     "is_heading": 1.0,
     "sibling_share": 2.5,
+    "outside_story": -3.0,
     "sounds_like_notice": -4.0,
 }
 _PRIOR = np.array(list(PRIOR_WEIGHTS.values()))
@@ -50,7 +51,10 @@ _NOTICE = re.compile(
     "|subscribe|terms of (service|use)|uses? cookies"
 )
 _LONGEST_NOTICE = 300
-_TEXT_STRUCTURE = {*"blockquote dd dl dt figcaption figure li ol p pre table tbody thead tr ul".split()}
+# Elements that structure a text rather than hold a region of the page.
+_TEXT_STRUCTURE = {
+    *"blockquote dd dl dt figcaption figure li ol p pre table tbody thead tr ul".split()
+}
 
 
 def fit_block_weights(pages: DataFrame, sample_pages: int = 1_000) -> np.ndarray:
@@ -68,7 +72,8 @@ def fit_block_weights(pages: DataFrame, sample_pages: int = 1_000) -> np.ndarray
     distinct = pages.select(html, F.xxhash64("page_id", "url").alias("draw"))
     drawn = F.pmod("draw", F.lit(max(pages.count(), 1))) < sample_pages
     sample = distinct.where(drawn).groupBy("draw").agg(F.min("html").alias("html"))
-    blocks = map_slices(sample, examples, "features array<double>, is_content boolean", sized_by="html")
+    schema = "features array<double>, is_content boolean"
+    blocks = map_slices(sample, examples, schema, sized_by="html")
     rows = sorted(zip(*blocks.toArrow().to_pydict().values()))
     features = np.array([row[0] for row in rows]).reshape(-1, len(_PRIOR))
     # Marked pages differ from unmarked ones, so the prior keeps its say however many there are.
@@ -86,7 +91,8 @@ def extract_main_text(pages: DataFrame, weights: np.ndarray | None = None) -> Da
     weights = fit_block_weights(pages) if weights is None else weights
 
     def extract(rows: pa.RecordBatch) -> Iterator[Columns]:
-        texts = [main_text((html or b"").decode(errors="replace"), weights) for html in rows["html"].to_pylist()]
+        sources = ((html or b"").decode(errors="replace") for html in rows["html"].to_pylist())
+        texts = [main_text(html, weights) for html in sources]
         yield {"page_id": rows["page_id"], "url": rows["url"], "text": texts}
 
     rows = pages.selectExpr("bigint(page_id) page_id", "string(url) url", "binary(html) html")
@@ -127,6 +133,7 @@ def _features(page: Page) -> np.ndarray:
     for family, block in zip(families, page.blocks):
         prose[family] += len(block.text) * (1 - block.link_share)
     most_prose = max(prose.values(), default=0) or 1
+    in_story = _story(page, families, max(prose, key=prose.get, default=0))
     rows = [
         (
             1.0,
@@ -136,6 +143,7 @@ def _features(page: Page) -> np.ndarray:
             page.elements[block.box].tag in ("p", "pre", "blockquote"),
             page.elements[block.box].tag in HEADINGS,
             prose[family] / most_prose,
+            not in_story[block.box],
             len(block.text) <= _LONGEST_NOTICE and bool(_NOTICE.search(block.text.lower())),
         )
         for family, block in zip(families, page.blocks)
@@ -143,6 +151,20 @@ def _features(page: Page) -> np.ndarray:
     return np.array(rows, float).reshape(-1, len(PRIOR_WEIGHTS))
 
 
+def _story(page: Page, families: list[int], wordiest: int) -> list[bool]:
+    """Per element, whether it lies in the least one around the `wordiest` and its headline."""
+    opening = families.index(wordiest) if families else 0
+    boxes = [block.box for block in page.blocks[: opening + 1]]
+    root = wordiest
+    other = next((box for box in reversed(boxes) if page.elements[box].tag == "h1"), root)
+    while root != other:
+        root, other = min(root, other), page.elements[max(root, other)].parent
+    inside = [root == 0]
+    for number, element in enumerate(page.elements[1:], 1):
+        inside.append(number == root or inside[element.parent])
+    return inside
+
+
 def _families(page: Page) -> list[int]:
     """The container of each block: the nearest element above paragraphs, lists and tables."""
     containers = [0]

@@ -40,6 +40,13 @@ _BOILERPLATE_NAMES = {
 }
 _MAIN_NAMES = {"article", "articlebody", "content", "entry", "main", "post", "story"}
 _NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A name such as "has-sidebar" describes the surroundings, not the element.
+_STATE_NAME = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
+# Stock headings of the sections that follow an article.
+_AFTERWORD = re.compile(
+    r"\W*\d* ?(?:(?:reader )?comments?|replies|responses|leave a \w+|related(?: \w+)?)[\W\d]*",
+    re.IGNORECASE,
+)
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -52,6 +59,7 @@ class Element:
     box: int
     claim: int = UNMARKED
     unseen: bool = False
+    blocks_before: int = 0
     chars: int = 0
     holds_headline: bool = False
 
@@ -75,7 +83,7 @@ class Page(HTMLParser):
         self._open, self._open_tags = [0], Counter()
         self._pieces, self._linked = [], 0
         # The standard library's parser raises on marked sections, which browsers skip as comments.
-        self.feed(html.removeprefix("﻿").replace("<![", "<!-["))
+        self.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-["))
         if not re.match("<[A-Za-z/!]", self.rawdata):
             self.close()
         self._end_block()
@@ -88,14 +96,17 @@ class Page(HTMLParser):
         is_block = tag not in _INLINE and tag not in _UNSEEN
         if is_block and not any(map(self._open_tags.get, _UNSEEN)):
             self._end_block()
-            while (box := self.elements[self._innermost.box].tag) in {"p", *_IMPLIED_ENDS.get(tag, ())}:
+            ended = {"p", *_IMPLIED_ENDS.get(tag, ())}
+            while (box := self.elements[self._innermost.box].tag) in ended:
                 self.handle_endtag(box)
         if tag not in _VOID:
             outer, number, attributes = self._innermost, len(self.elements), dict(attrs)
-            hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style") or "")
+            style = attributes.get("style") or ""
+            hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(style)
             unseen = outer.unseen or tag in _UNSEEN or bool(hidden)
             box = number if is_block else outer.box
-            self.elements.append(Element(tag, self._open[-1], box, _claim(tag, attributes), unseen))
+            claim = _claim(tag, attributes)
+            self.elements.append(Element(tag, self._open[-1], box, claim, unseen, len(self.blocks)))
             self._open.append(number)
             self._open_tags[tag] += 1
 
@@ -125,6 +136,10 @@ class Page(HTMLParser):
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             box = self._innermost.box
+            section = self.elements[self.elements[box].parent]
+            is_title = self.elements[box].tag in HEADINGS and _AFTERWORD.fullmatch(text[:60])
+            if is_title and 0 < section.blocks_before == len(self.blocks):
+                section.claim = BOILERPLATE
             self.blocks.append(Block(text, min(self._linked / len(text), 1.0), box))
             self.elements[box].chars += max(len(text) - self._linked, 0)
         self._pieces, self._linked = [], 0
@@ -138,9 +153,11 @@ class Page(HTMLParser):
         for element in self.elements[1:]:
             outer = self.elements[element.parent].claim
             if element.claim == BOILERPLATE and element.holds_headline:
-                # A wrapper such as "with-sidebar" or a page-wide form, or an article's own header.
+                # A wrapper such as "sidebar-left" or a page-wide form, or an article's own header.
                 is_wrapper = 2 * element.chars > self.elements[0].chars
-                if outer == ARTICLE or (is_wrapper and element.tag not in _BOILERPLATE_TAGS):
+                if element.tag == "article":
+                    element.claim = ARTICLE
+                elif outer == ARTICLE or (is_wrapper and element.tag not in _BOILERPLATE_TAGS):
                     element.claim = UNMARKED
             claims = (outer, element.claim)
             element.claim = BOILERPLATE if BOILERPLATE in claims else max(claims)
@@ -153,7 +170,8 @@ def _claim(tag: str, attributes: dict[str, str | None]) -> int:
     if attributes and tag not in ("html", "body", "main"):
         # A heading's id repeats its words and says nothing of its role.
         keys = ("class",) if tag in HEADINGS else ("class", "id", "role", "itemprop")
-        names = {name.lower() for key in keys for name in _NAME.findall(attributes.get(key) or "")}
+        given = _STATE_NAME.sub("", " ".join(attributes.get(key) or "" for key in keys))
+        names = {name.lower() for name in _NAME.findall(given)}
     if names & _MAIN_NAMES:
         names -= {"header"}
     if names & _BOILERPLATE_NAMES:

@@ -1,6 +1,7 @@
 """Preparing text for language-model training: extraction, filters, deduplication and packing.
 
-Nothing else in the library depends on this package.
+Every operator reads its texts whole, however long they are. Nothing else in the library depends on
+this package.
 """
 
 import sys

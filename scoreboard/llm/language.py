@@ -58,7 +58,8 @@ class Encoder:
                 bits = self.bind(grams[first : first + _STEP_GRAMS])
                 here = slice(*np.searchsorted(gram, [first, first + _STEP_GRAMS]))
                 cells = owner[here] * len(bits) + gram[here] - first
-                usage = np.bincount(cells, weights[here], n_owners * len(bits)).reshape(n_owners, -1)
+                usage = np.bincount(cells, weights[here], n_owners * len(bits))
+                usage = usage.reshape(n_owners, len(bits))
                 minus = usage.astype(np.float32) @ bits.astype(np.float32)
                 profiles += usage.sum(axis=1, keepdims=True) - 2 * minus
         return profiles
@@ -97,7 +98,8 @@ def fit_languages(examples: DataFrame, encoder: Encoder = Encoder()) -> Language
     numbers = {name: number for number, name in enumerate(names)}
 
     def bundle(rows: pa.RecordBatch) -> Iterator[Columns]:
-        present, owners = np.unique([*map(numbers.get, rows["lang"].to_pylist())], return_inverse=True)
+        languages = [numbers[name] for name in rows["lang"].to_pylist()]
+        present, owners = np.unique(languages, return_inverse=True)
         profiles = encoder.bundle(rows["text"].to_pylist(), owners, len(present))
         yield {"language": present, "profile": list(profiles.astype(np.int64))}
 
@@ -112,7 +114,8 @@ def fit_languages(examples: DataFrame, encoder: Encoder = Encoder()) -> Language
     prototypes[sums[0].to_numpy(), sums[1].to_numpy()] = sums[2].to_numpy()
     lengths = np.linalg.norm(prototypes, axis=1)
     learned = np.flatnonzero(lengths)
-    return LanguageModel(encoder, [names[n] for n in learned], prototypes[learned] / lengths[learned, None])
+    units = prototypes[learned] / lengths[learned, None]
+    return LanguageModel(encoder, [names[number] for number in learned], units)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -120,7 +123,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only `text` is looked at, all of it. A text that is null or has no letter is `und` with score
     0, as is every text if the model knows no language. A negative cosine scores 0, and a tie goes
-    to the first language by name. Repeated rows are each answered; no rows give no rows.
+    to the first language by name. Repeated rows are each answered, other columns are ignored, and
+    an empty table gives an empty table.
     """
     names = np.array([*model.languages, UNDETERMINED], object)
 
@@ -130,11 +134,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         cosines = (profiles @ model.prototypes.T / np.maximum(lengths, 1)).round(12)
         # The last column, for "undetermined", wins only where there is nothing to compare.
         best = np.hstack([cosines, np.where(lengths > 0, -2, 2)]).argmax(axis=1)
-        yield {"doc_id": rows["doc_id"], "lang_pred": names[best], "score": cosines.max(axis=1, initial=0)}
+        scores = cosines.max(axis=1, initial=0)
+        yield {"doc_id": rows["doc_id"], "lang_pred": names[best], "score": scores}
 
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     schema = "doc_id long, lang_pred string, score double"
-    return map_slices(texts, predict, schema, max_bytes=_STEP_LETTERS - 2 * _STEP_TEXTS, max_rows=_STEP_TEXTS)
+    one_step = {"max_bytes": _STEP_LETTERS - 2 * _STEP_TEXTS, "max_rows": _STEP_TEXTS}
+    return map_slices(texts, predict, schema, **one_step)
 
 
 def _count_grams(parts: Sequence[str]) -> tuple[np.ndarray, ...]:

@@ -74,13 +74,14 @@ _MATCH = "struct<label: string, phrase: string, edits: int, word: long, start: l
 
 
 def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFrame:
-    """Per row of `docs`: `doc_id`, `n_words`, and all `matches` in its `text`, in text order.
+    """Per row of `docs`: `doc_id`, `n_words`, and all `matches` in its whole `text`, in order.
 
     Every exact occurrence is a match. Of inexact ones at the same place, only the one with the
     fewest edits is, the first on a tie. A null text counts as empty. Repeated rows are each
     answered, other columns are ignored, and an empty table gives an empty table.
     """
-    if not notices or any(not 0 <= n.max_edits < len(_fold(n.phrase.encode()).strip()) / 2 for n in notices):
+    sound = (0 <= 2 * n.max_edits < len(_fold(n.phrase.encode()).strip()) for n in notices)
+    if not (notices and all(sound)):
         raise InvalidArgument("notices are needed, each over twice as long as its edits")
     scanner = NoticeScanner(notices)
 
@@ -131,7 +132,8 @@ class NoticeScanner:
         spans = []
         for start in starts:
             for edits, matcher in enumerate(self.matchers[number]):
-                if match := matcher.search(line, max(start - edits, 0), max(start + length + edits, 0)):
+                window = max(start - edits, 0), max(start + length + edits, 0)
+                if match := matcher.search(line, *window):
                     span = (*match.span(), edits)
                     apart = not spans or span[0] >= spans[-1][1] - 1 - slack
                     if apart or edits == spans[-1][2] == 0:

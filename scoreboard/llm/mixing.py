@@ -40,14 +40,15 @@ def plan_mix(
 
     A null source is a source of its own. A null or wordless text has size 0 and gets only the
     certain copies. Draws depend on `seed`, `doc_id` and `text` alone, so reruns agree and repeated
-    rows get equally many copies. An empty table gives an empty table.
+    rows get equally many copies. A text is taken whole or not at all, however long. Other columns
+    pass through, and an empty table gives an empty table.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(*values, volume, max_repeats) < 0:
         raise InvalidArgument("a mix needs weights, and no weight, volume or limit may be negative")
     rows = wrap_rows(
         docs,
-        source=F.col("source"),
+        source=F.col("source").cast("string"),
         size=F.regexp_count(whole_text(), F.lit(WORD)).cast("long"),
         draw=F.xxhash64(F.lit(seed), "doc_id", whole_text()),
     )
@@ -127,7 +128,8 @@ def _cutoffs(sizes: DataFrame, sources: DataFrame, stage: Stage) -> DataFrame:
     ranks = stage(
         _with_source(sizes.where("size > 0"), sources)
         .where("rest > 0")
-        .groupBy("source", _rank().alias("rank"), F.expr("target - certain * source_size AS wanted"))
+        .withColumns({"rank": _rank(), "wanted": F.expr("target - certain * source_size")})
+        .groupBy("source", "rank", "wanted")
         .agg(F.sum("size").alias("words"))
     )
     return (

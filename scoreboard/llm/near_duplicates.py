@@ -41,8 +41,9 @@ def near_duplicate_classes(
     """Per row of `docs`: `doc_id`, `n_shingles`, and `component_id`, the lowest id in its class.
 
     Two documents are linked if the Jaccard similarity of their sets of `width`-word shingles is at
-    least `similarity`, and a class is all that links connect. Shingles are compared by 64-bit
-    fingerprints. `block_shingles` sizes the tiles and has no effect on the result.
+    least `similarity`, and a class is all that links connect. All shingles of a text count, however
+    long it is, and are compared by 64-bit fingerprints. `block_shingles` sizes the tiles and has no
+    effect on the result.
 
     A null or wordless text has no shingles and is alone in its class. A row without `doc_id` is
     linked to nothing and has a null class. Rows that share an id are one document, linked through
@@ -56,7 +57,7 @@ def near_duplicate_classes(
         sets = rows.where("digest IS NOT NULL AND doc_id IS NOT NULL")
         members = stage(_distinct_sets(sets))
         originals = members.selectExpr("digest", "doc_id AS neighbour")
-        copies = lookup(sets.selectExpr("digest", "doc_id AS node"), originals, "digest").drop("digest")
+        copies = lookup(sets, originals, "digest").selectExpr("doc_id AS node", "neighbour")
 
         postings = stage(_postings(members, threshold))
         homes = stage(_homes(members, postings, block_shingles, stage))
@@ -111,7 +112,7 @@ def _postings(members: DataFrame, threshold: Threshold) -> DataFrame:
     groups = members.groupBy("group", "size", "prefix").agg(F.min("doc_id").alias("doc_id"))
     needed = F.expr(f"(size * {threshold.numerator} - 1) DIV {threshold.denominator} + 1")
     entries = groups.select(
-        "group", "size", "doc_id", (needed - 1 + F.size("prefix")).alias("most"), F.posexplode("prefix")
+        "*", (needed - 1 + F.size("prefix")).alias("most"), F.posexplode("prefix")
     ).selectExpr(
         "group",
         "size",
@@ -120,7 +121,9 @@ def _postings(members: DataFrame, threshold: Threshold) -> DataFrame:
         "struct(1 - most / size AS oddness, doc_id) AS claim",
     )
     lists = entries.groupBy("shingle").agg(
-        F.count("*").alias("holders"), F.min("size").alias("smallest"), F.min("claim").alias("leader")
+        F.count("*").alias("holders"),
+        F.min("size").alias("smallest"),
+        F.min("claim").alias("leader"),
     )
     return (
         lookup(entries.drop("claim"), lists.where("holders > 1"), "shingle", "inner")
@@ -136,7 +139,7 @@ def _homes(members: DataFrame, postings: DataFrame, block_shingles: int, stage:
         F.min("doc_id").alias("first"), F.sum(F.col("size") + _MEMBER_WEIGHT).alias("weight")
     )
     hubs = stage(
-        groups.join(followed, "group", "left").selectExpr("group", "weight", "nvl(leader, first) hub")
+        groups.join(followed, "group", "left").withColumn("hub", F.coalesce("leader", "first"))
     )
     blocks = max(1, math.ceil((hubs.agg(F.sum("weight")).first()[0] or 0) / block_shingles))
     spreads = hubs.groupBy("hub").agg(F.ceil(F.sum("weight") / block_shingles).alias("spread"))
@@ -165,8 +168,9 @@ def _crossing_tiles(
         )
     )
     part = ["group", "block", "component"]
-    entries = stage(lookup(placed.select(*part).distinct(), postings.drop("leader"), "group", "inner"))
-    disputed = entries.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("open"))
+    parts = placed.select(*part).distinct()
+    entries = stage(lookup(parts, postings.drop("leader"), "group", "inner"))
+    disputed = entries.groupBy("shingle").agg(F.expr("min(component) < max(component) AS open"))
     entries = stage(lookup(entries, disputed.where("open"), "shingle", "left_semi"))
     offers = entries.groupBy("shingle", F.col("block").alias("other")).agg(
         F.min("component").alias("lowest"),
@@ -182,7 +186,11 @@ def _crossing_tiles(
         .distinct()
     )
     return lookup(placed, visits, part, "inner").selectExpr(
-        "least(block, other) low", "greatest(block, other) high", "doc_id", "block side", "component"
+        "least(block, other) AS low",
+        "greatest(block, other) AS high",
+        "doc_id",
+        "block AS side",
+        "component",
     )
 
 

@@ -3,7 +3,7 @@
 The open sequences are counted by the gap that each has left. A piece goes where the sum of the
 squared counts becomes smallest, which keeps a stock of all gaps and so makes exact fits likely.
 The rule was made for endless streams. Here all pieces are known, so the longest go first and a
-sequence is opened only for a piece that fits nowhere; that leaves hardly any half-filled at the end.
+sequence is opened only for a piece that fits nowhere, which leaves hardly any half-filled.
 
 Pieces are dealt at random into shards, which are packed independently, one task each.
 """
@@ -52,7 +52,7 @@ class Packer:
 
 
 def pack(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = SHARD_PIECES) -> DataFrame:
-    """Add or replace `sequence_id` and `offset`, so that sequences are gapless and within `capacity`.
+    """Add or replace `sequence_id` and `offset`; sequences are gapless and within `capacity`.
 
     Only `length` is read; a length that is null or not from 1 to `capacity` is refused. Repeated
     rows are separate pieces, and an empty table gives an empty table. A shard of `shard_pieces`
@@ -60,8 +60,10 @@ def pack(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = SHARD_PIEC
     """
     with workspace(pieces.sparkSession) as stage:
         # Numbered once and stored, so that a repeated task deals the same pieces to each shard.
-        rows = stage(wrap_rows(pieces, length=F.col("length"), number=F.monotonically_increasing_id()))
-        count, fitting = rows.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
+        number = F.monotonically_increasing_id()
+        rows = stage(wrap_rows(pieces, length=F.col("length"), number=number))
+        fits = F.col("length").between(1, capacity)
+        count, fitting = rows.agg(F.count("*"), F.count_if(fits)).first()
         if fitting < count:
             raise InvalidArgument(f"{count - fitting} pieces have no length from 1 to {capacity}")
         shards = max(1, math.ceil(count / shard_pieces))
@@ -76,7 +78,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = SHARD_PIEC
                     sequence, offset = packer.place(length)
                     sequences.append(sequence * shards + shard)
                     offsets.append(offset)
-                yield pa.record_batch({"row": batch["row"], "sequence_id": sequences, "offset": offsets})
+                places = {"sequence_id": sequences, "offset": offsets}
+                yield pa.record_batch({"row": batch["row"], **places})
 
         dealt = rows.withColumn("shard", F.pmod(F.hash("number"), F.lit(shards)))
         schema = StructType([rows.schema["row"]]).add("sequence_id", "long").add("offset", "long")
@@ -89,7 +92,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = SHARD_PIEC
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Per `sequence_id` of packed token pieces: its `ids`, and its pieces' `doc_ids` and `offsets`."""
+    """Per `sequence_id`: all its `ids`, and the `doc_ids` and `offsets` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return placed.groupBy("sequence_id").agg(
         F.aggregate(pieces["ids"], F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"),

@@ -108,8 +108,8 @@ def _choose(
     prefixes = []
     for shingles, frequency in zip(sets, np.split(known[counter], np.cumsum(sizes)[:-1])):
         unique, length = np.count_nonzero(frequency == 1), threshold.prefix_length(len(shingles))
-        shared = unique < length
-        prefixes.append(shingles[frequency.argsort(kind="stable")[unique:length]] if shared else None)
+        rarest = frequency.argsort(kind="stable")[unique:length] if unique < length else None
+        prefixes.append(None if rarest is None else shingles[rarest])
     packed = [None if prefix is None else s.tobytes() for prefix, s in zip(prefixes, sets)]
     return {
         "doc_id": shard["doc_id"],

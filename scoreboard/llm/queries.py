@@ -101,7 +101,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words taken from each document for a mix of one and a half times the corpus."""
     mix = plan_mix(read_table(spark, folder, "documents"), **SOURCE_MIX)
-    return mix.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return mix.select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

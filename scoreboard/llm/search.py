@@ -65,7 +65,8 @@ def top_k_inner_products(
         queries = stage(_usable(queries).withColumnRenamed("vec_id", "query_id"))
         # Equal vectors tie for every query, so only the first k, and a stand-in, can be results.
         candidates = stage(top_k(_usable(candidates), ["vector"], ["vec_id"], k + 1).drop("pos"))
-        blocks = [max(1, math.ceil(rows.count() / n)) for rows, n in zip((queries, candidates), tile)]
+        counts = queries.count(), candidates.count()
+        blocks = [max(1, math.ceil(count / side)) for count, side in zip(counts, tile)]
         lists = _Lists(queries, candidates, parts, *blocks)
 
         depth = _NOMINEES_PER_RESULT * k
@@ -83,7 +84,8 @@ def top_k_inner_products(
             entries.groupBy("query_id", "vec_id")
             .agg(F.sum("score").alias("known"), (parts - F.count("*")).alias("unknown"))
             .join(bars, "query_id", "left")
-            .where(f"bar IS NULL OR known + unknown * ((bar - pmod(bar, {parts})) DIV {parts}) >= bar")
+            .withColumn("cutoff", F.expr(f"(bar - pmod(bar, {parts})) DIV {parts}"))
+            .where("bar IS NULL OR known + unknown * cutoff >= bar")
         )
 
         results = top_k(lists.exact_scores(contenders), ["query_id"], best_first, k)

@@ -82,7 +82,8 @@ class _WordIds(dict):
         self.symbols = str.maketrans({letter: self._prepared(letter) for letter in letters})
 
     def ask(self, text: bytes) -> bytes:
-        batch = self.tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        texts = [text.decode(errors="replace")]
+        batch = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return array("I", batch[0].ids).tobytes()
 
     def of_text(self, text: bytes) -> bytes:

@@ -61,7 +61,8 @@ def select_terms(examples: DataFrame, max_terms: int, stage: Stage) -> list[str]
         for term, count in found
         for length in range(len(term.rstrip("*")))
     }
-    return [OTHER_WORDS, *[term for term, count in found if (term, count) not in needless][:max_terms]]
+    terms = [term for term, count in found if (term, count) not in needless]
+    return [OTHER_WORDS, *terms[:max_terms]]
 
 
 def count_terms(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
@@ -93,7 +94,8 @@ def count_terms(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
             "counts": [[count for _, count in pairs] for pairs in found],
         }
 
-    return map_slices(texts, run, f"{others.toNullable().toDDL()}, terms array<int>, counts array<int>")
+    schema = f"{others.toNullable().toDDL()}, terms array<int>, counts array<int>"
+    return map_slices(texts, run, schema)
 
 
 def _words(text: bytes) -> Iterator[list[str]]:
@@ -133,4 +135,4 @@ def _tally(rows: pa.RecordBatch) -> Iterator[Columns]:
             terms = [term for term in terms if found[term] > times]
     terms = list(by_label[0].keys() | by_label[1].keys())
     columns = {"examples": examples, "toxic": by_label[1], "clean": by_label[0]}
-    yield {"term": terms} | {name: [c.get(term, 0) for term in terms] for name, c in columns.items()}
+    yield {"term": terms} | {name: [c.get(t, 0) for t in terms] for name, c in columns.items()}

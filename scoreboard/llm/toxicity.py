@@ -6,8 +6,9 @@ by a logistic curve fitted to the votes that each example gets from the others.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,13 @@ _PRIOR_CURVE = np.array([-3.0, 6.0])
 _EVIDENCE = "array<struct<doc_id: long, toxic: int, cosine: double>>"
 
 
+class Vote(NamedTuple):
+    """The weighted share of toxic neighbours (0 if none), and their ids, labels and cosines."""
+
+    share: float
+    evidence: list[tuple[int, int, float]]
+
+
 @dataclass(frozen=True)
 class Jury:
     """The labelled examples, of which the `k` nearest to a text vote on it."""
@@ -44,12 +52,13 @@ class Jury:
     labels: np.ndarray
     k: int
 
-    def vote(self, terms: Sequence[int], counts: Sequence[int], skip: int = -1) -> tuple[float, list]:
-        """The weighted share of toxic neighbours (0 without any), and the neighbours."""
+    def vote(self, terms: Sequence[int], counts: Sequence[int], skip: int = -1) -> Vote:
+        """The vote on a text with these term counts, without the example seated at `skip`."""
         rows, cosines = self.index.nearest(tf_idf(terms, counts, self.idf), self.k, skip)
         weights = (1 - cosines + _LEAST_DISTANCE) ** -2
         share = weights @ self.labels[rows] / weights.sum() if len(rows) else 0.0
-        return share, [*zip(self.doc_ids[rows].tolist(), self.labels[rows].tolist(), cosines.tolist())]
+        neighbours = self.doc_ids[rows].tolist(), self.labels[rows].tolist(), cosines.tolist()
+        return Vote(share, list(zip(*neighbours)))
 
 
 def tf_idf(terms: Sequence[int], counts: Sequence[int], idf: np.ndarray) -> Sparse:
@@ -72,6 +81,7 @@ def score_toxicity(
     with the lowest hash are the examples; with `max_terms` this bounds the index. Document
     frequencies come from all of `docs`. `evidence` lists the `k` nearest examples, nearest first.
 
+    A text of any length is scored whole, and a tie between examples goes to the one met first.
     Equal texts get equal scores, and a null or wordless text gets the lowest. Null labels and ids
     teach nothing, and an id labelled both ways is toxic. Without both kinds of example there is no
     vocabulary, and all texts with words score alike. Repeated rows are each scored, other columns
@@ -81,7 +91,8 @@ def score_toxicity(
         raise InvalidArgument("k, max_examples and max_terms must be at least 1")
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    texts = docs.select("doc_id", document_key()["text_hash"].alias("text_hash"), text_bytes().alias("text"))
+    texts = docs.select(document_key().alias("doc"), text_bytes().alias("text"))
+    texts = texts.select("doc.*", "text")
     with workspace(spark) as stage:
         sample = F.broadcast(stage(_sample(labels, docs, max_examples)))
         vocabulary = select_terms(texts.join(sample, "doc_id"), max_terms, stage)
@@ -96,7 +107,7 @@ def score_toxicity(
         intercept, slope = _calibrate(examples, jury)
 
         def score(rows: pa.RecordBatch) -> Iterator[Columns]:
-            shares, evidence = zip(*_votes(rows, jury.value))
+            shares, evidence = zip(*_votes(rows, jury.value, own_seats={}))
             scores = sigmoid(intercept + slope * np.array(shares))
             keys = {name: rows[name] for name in ("doc_id", "text_hash")}
             yield keys | {"score": scores, "evidence": evidence}
@@ -128,24 +139,27 @@ def _idf(counted: DataFrame, n_terms: int) -> np.ndarray:
     holders = np.zeros(n_terms)
     for term, count in counted.select(F.explode("terms")).groupBy("col").count().collect():
         holders[term] = count
-    return np.maximum(np.log((1 + counted.where("size(terms) > 0").count()) / (1 + holders)), _LEAST_IDF)
+    n_texts = counted.where("size(terms) > 0").count()
+    return np.maximum(np.log((1 + n_texts) / (1 + holders)), _LEAST_IDF)
 
 
 def _convene(examples: DataFrame, idf: np.ndarray, k: int) -> Jury:
     rows = examples.toArrow().sort_by("doc_id")
-    vectors = [tf_idf(*pair, idf) for pair in zip(rows["terms"].to_pylist(), rows["counts"].to_pylist())]
+    pairs = zip(rows["terms"].to_pylist(), rows["counts"].to_pylist())
+    vectors = [tf_idf(terms, counts, idf) for terms, counts in pairs]
     # Examples with the same heaviest term share blocks, which keeps the blocks' bounds tight.
-    heaviest = [max(zip(v.weights.tolist(), v.terms.tolist()), default=(0, 0))[::-1] for v in vectors]
+    heaviest = [max(zip(v.weights, v.terms), default=(0, 0))[::-1] for v in vectors]
     order = sorted(range(len(vectors)), key=heaviest.__getitem__)
     index = BlockMaxIndex([vectors[row] for row in order], len(idf))
     return Jury(idf, index, rows["doc_id"].to_numpy()[order], rows["toxic"].to_numpy()[order], k)
 
 
-def _votes(rows: pa.RecordBatch, jury: Jury, own_seats: dict[int, int] | None = None) -> Iterator[tuple]:
+def _votes(rows: pa.RecordBatch, jury: Jury, own_seats: Mapping[int, int]) -> Iterator[Vote]:
     """The vote on each row. Texts of ordinary words alone are all one vector, searched once."""
     ordinary = jury.vote([0], [1])
-    for doc_id, terms, counts in zip(*(rows[name].to_pylist() for name in ("doc_id", "terms", "counts"))):
-        yield ordinary if terms == [0] else jury.vote(terms, counts, own_seats[doc_id] if own_seats else -1)
+    columns = (rows[name].to_pylist() for name in ("doc_id", "terms", "counts"))
+    for doc_id, terms, counts in zip(*columns):
+        yield ordinary if terms == [0] else jury.vote(terms, counts, own_seats.get(doc_id, -1))
 
 
 def _calibrate(examples: DataFrame, jury: Broadcast) -> tuple[float, float]:
@@ -153,7 +167,8 @@ def _calibrate(examples: DataFrame, jury: Broadcast) -> tuple[float, float]:
 
     def vote(rows: pa.RecordBatch) -> Iterator[Columns]:
         seats = {doc_id: seat for seat, doc_id in enumerate(jury.value.doc_ids.tolist())}
-        yield {"share": [share for share, _ in _votes(rows, jury.value, seats)], "toxic": rows["toxic"]}
+        shares = [vote.share for vote in _votes(rows, jury.value, seats)]
+        yield {"share": shares, "toxic": rows["toxic"]}
 
     votes = map_slices(examples, vote, "share double, toxic int", sized_by=None).toArrow()
     votes = votes.sort_by([("share", "ascending"), ("toxic", "ascending")])

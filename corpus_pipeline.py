@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return documents with the columns that they were given.
+tables. All but the last return documents with the columns that they were given, whatever their
+names. Every stage reads texts whole, however long, and turns an empty table into an empty table.
+Columns that a stage does not name may be null.
 
     python corpus_pipeline.py TABLES OUTPUT
 """
@@ -25,19 +27,28 @@ SHORTEST_REPEAT = 250
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the folder's labelled examples show to be toxic."""
+    """Drop the documents that the folder's labelled examples show to be toxic.
+
+    Null and empty texts get the lowest score, a score of exactly one half counts as toxic, and
+    repeated rows stay or go together. A row without an id is judged like any other.
+    """
     return drop_toxic(docs, training_labels(spark, sf_dir))
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of all documents that share 80% of their five-word shingles."""
+    """Keep the first of all documents that share 80% of their five-word shingles.
+
+    The lowest id is the first, and of repeated rows one stays. Null and wordless texts, and rows
+    without an id, resemble nothing and stay.
+    """
     return drop_near_duplicates(docs, width=5, similarity=0.8)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out long repeats and correct `n_chars`; drop documents that the cuts leave blank.
 
-    Documents without a repeat, among them null and empty ones, pass unchanged.
+    Documents without a repeat, among them null and empty ones, pass unchanged. No occurrence of
+    a repeat is preferred, so repeated rows remove each other. Ids may be null.
     """
     rows = wrap_rows(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     cut = remove_repeats(rows, SHORTEST_REPEAT)
@@ -49,12 +60,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share; copies keep their id."""
+    """Repeat or leave out documents until each source has its share; copies keep their id.
+
+    A null source is a source. Null and wordless texts get only their source's certain copies, and
+    repeated rows tie in the draw and get equally many. Ids may be null.
+    """
     return mix_sources(docs, **SOURCE_MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences; one row per piece."""
+    """Place every row's tokens in sequences; one row per piece.
+
+    Each of repeated rows is packed, a null or empty text as its end token alone, and a long text in
+    several pieces. A tie between sequences goes to the tightest fit. Other columns are dropped.
+    """
     return place_documents(docs)
 
 

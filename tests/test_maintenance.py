@@ -36,13 +36,13 @@ def test_day_first_dates_are_recovered_once(spark, warehouse, tmp_path, capsys):
     assert main(["full-refresh", *options]) == 0
     capsys.readouterr()
     assert main(replay) == 0
-    # Quarantine held each of race 2's two results once per listing of the race.
-    counters = {"races_repaired": 1, "rows_released": 4, "rows_left": 1}
+    # Quarantine holds a result once per undated listing of its race. Race 1 must not move.
+    counters = {"races_repaired": 1, "rows_released": 4, "rows_left": 2}
     assert json.loads(capsys.readouterr().out) == counters
     gold = tuples(warehouse.gold.read(), "month(m)", "points_m", "mom_growth")
     assert gold == [(2, 2, None), (4, 4, 1), (6, 8, 1)]
     left = spark.read.parquet(warehouse.path("quarantine", "month_layer"))
-    assert tuples(left, "race_id") == [(4,)]
+    assert tuples(left, "race_id") == [(1,), (4,)]
 
     stored = data_files(warehouse.root)
     assert main(replay) == 0 and data_files(warehouse.root) == stored

@@ -94,7 +94,7 @@ def score_toxicity(
     texts = docs.select(document_key().alias("doc"), text_bytes().alias("text"))
     texts = texts.select("doc.*", "text")
     with workspace(spark) as stage:
-        sample = F.broadcast(stage(_sample(labels, docs, max_examples)))
+        sample = F.broadcast(stage(_sample(stage(_labelled(labels, docs)), max_examples)))
         vocabulary = select_terms(texts.join(sample, "doc_id"), max_terms, stage)
         counted = stage(count_terms(texts, vocabulary))
         examples = stage(
@@ -123,18 +123,23 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, toxic_from: float = TOXIC_FRO
     return unwrap_rows(wrap_rows(docs, doc=document_key()).join(keys, "doc", "left_anti"))
 
 
-def _sample(labels: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+def _labelled(labels: DataFrame, docs: DataFrame) -> DataFrame:
     return (
         labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
         .where("toxic IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(size)
     )
 
 
+def _sample(labelled: DataFrame, size: int) -> DataFrame:
+    """The `size` rows with the lowest hash. Only about twice as many reach the final sort."""
+    draw = F.xxhash64("doc_id")
+    likely = draw / 2.0**64 + 0.5 <= (2 * size + 100) / max(labelled.count(), 1)
+    return labelled.where(likely).orderBy(draw, "doc_id").limit(size)
+
+
 def _idf(counted: DataFrame, n_terms: int) -> np.ndarray:
     holders = np.zeros(n_terms)
     for term, count in counted.select(F.explode("terms")).groupBy("col").count().collect():

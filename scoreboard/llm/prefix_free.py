@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -40,7 +41,7 @@ class Parsing:
 
     @property
     def rows_per_sort(self) -> int:
-        """How many parse suffixes `find_repeats` can take within its memory."""
+        """How many parse entries a comparison can take within its memory."""
         return max(16, _SORT_BYTES // (self.gap * (self.gap + self.window)))
 
     def triggers(self, data: bytes, start: int, stop: int) -> np.ndarray:
@@ -87,64 +88,100 @@ class Parsing:
                 "context": fingerprints(left, right[keep]),
             }
 
-    def find_repeats(self, rows: pa.RecordBatch) -> Iterator[Columns]:
-        """Put the suffixes before a sorted slice of the parse in corpus order, and compare them.
+    def compare_by_tail(self, rows: pa.RecordBatch) -> Iterator[Columns]:
+        """Compare the suffixes before a slice of parse entries that are sorted by `tail`.
 
-        A row has the `head` bytes before its trigger and the `tail` bytes from it. Suffixes that
+        An entry has the `head` bytes before its trigger and the `tail` bytes from it. Suffixes that
         share `depth` bytes with a neighbour come back as the range `first` to `last` of their
-        starts. One that may have its neighbour in another slice comes back with a digest, `edge`.
+        starts. An entry with a suffix whose neighbour may lie in another slice comes back whole,
+        with the `mirror` image of the phrase that ends in its trigger.
         """
-        heads, tails = rows["head"].to_pylist(), rows["tail"].to_pylist()
-        leads, starts = np.array([*map(len, heads)]), rows["start"].to_numpy()
-        common = self._common_prefixes(tails)
-
-        # A suffix `back` bytes before its trigger needs a tail that matches `depth - back` bytes.
-        row, back = expand_ranges(self.depth - np.maximum(common[:-1], common[1:]), leads + 1)
-        if not len(row):
-            return
-        phrases = [head + tail[: self.window] for head, tail in zip(heads, tails)]
-        rank = _dictionary_ranks(phrases, row, leads[row] - back)
-        corpus_order = np.argsort(rank * len(tails) + row)
-        row, back, rank = row[corpus_order], back[corpus_order], rank[corpus_order]
+        common = _common_prefixes(rows["tail"].to_pylist())
+        row, back, follows = self._corpus_order(rows, common, np.maximum(common[:-1], common[1:]))
+        yield self._repeats(rows, row, back, follows)
 
-        breaks = np.cumsum(common[:-1] < self.depth - np.arange(self.gap)[:, None], axis=1)
-        same = (np.diff(rank) == 0) & (np.diff(breaks[back, row]) == 0)
-        follows = np.r_[False, same]
-        repeated = follows | np.r_[same, False]
+        at_edge = ~follows & (_shared_with_an_end(common)[row] + back >= self.depth)
+        edges = rows.take(np.unique(row[at_edge]))
+        mirrors = [phrase[::-1] for phrase in self._phrases(edges)]
+        yield dict(zip(edges.column_names, edges.columns), mirror=mirrors)
 
-        marks = np.zeros((len(tails), self.gap), bool)
-        marks[row[repeated], back[repeated]] = True
-        marked = np.flatnonzero(marks.any(axis=1))
-        yield {
-            "doc": rows["doc"].take(marked),
-            "start": starts[marked],
-            "first": starts[marked] - (self.gap - 1 - marks[marked, ::-1].argmax(axis=1)),
-            "last": starts[marked] - marks[marked].argmax(axis=1),
-            "edge": pa.nulls(len(marked), pa.binary()),
-        }
+    def compare_by_head(self, rows: pa.RecordBatch) -> Iterator[Columns]:
+        """The same for entries sorted by `mirror`, which keeps equal phrase suffixes together.
 
-        with_first = np.minimum.accumulate(common[:-1])
-        with_last = np.minimum.accumulate(common[:0:-1])[::-1]
-        at_edge = ~follows & (np.maximum(with_first, with_last)[row] + back >= self.depth)
+        A suffix whose neighbour may still lie in another slice comes back with a digest, `edge`.
+        """
+        by_tail = pc.sort_indices(rows["tail"]).to_numpy()
+        ending_shared = _shared_with_an_end(_common_prefixes(rows["mirror"].to_pylist()))[by_tail]
+        rows = rows.take(by_tail)
+        heads, tails = rows["head"].to_pylist(), rows["tail"].to_pylist()
+        lengths = np.array([*map(len, tails)])
+        row, back, follows = self._corpus_order(rows, _common_prefixes(tails), lengths)
+        yield self._repeats(rows, row, back, follows)
+
+        at_edge = ~follows & (ending_shared[row] >= self.window + back)
         row, back = row[at_edge], back[at_edge]
+        starts = rows["start"].to_numpy()[row]
         yield {
             "doc": rows["doc"].take(row),
-            "start": starts[row],
-            "first": starts[row] - back,
-            "last": starts[row] - back,
+            "start": starts,
+            "first": starts - back,
+            "last": starts - back,
             "edge": [
                 xxh3_128_digest(heads[r][len(heads[r]) - b :] + tails[r][: self.depth - b])
                 for r, b in zip(row.tolist(), back.tolist())
             ],
         }
 
-    def _common_prefixes(self, tails: list[bytes]) -> np.ndarray:
-        """Bytes shared across each gap between tails; beyond the ends, all of them may be."""
-        lengths = np.array([*map(len, tails)])
-        grid = np.array(tails, f"S{self.depth}").view(np.uint8).reshape(len(tails), self.depth)
-        differs = grid[1:] != grid[:-1]
-        common = np.where(differs.any(axis=1), differs.argmax(axis=1), self.depth)
-        return np.r_[lengths[0], np.minimum.reduce([common, lengths[1:], lengths[:-1]]), lengths[-1]]
+    def _phrases(self, rows: pa.RecordBatch) -> list[bytes]:
+        heads, tails = rows["head"].to_pylist(), rows["tail"].to_pylist()
+        return [head + tail[: self.window] for head, tail in zip(heads, tails)]
+
+    def _corpus_order(
+        self, rows: pa.RecordBatch, common: np.ndarray, matchable: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sort suffixes by their rank in the dictionary, then by their row's rank in the parse.
+
+        Returns each one's row, how far `back` from the trigger it starts, and whether it repeats
+        the one before. Suffixes that need more than a tail's `matchable` bytes are left out.
+        """
+        leads = pc.binary_length(rows["head"]).to_numpy()
+        row, back = expand_ranges(self.depth - matchable, leads + 1)
+        rank = _dictionary_ranks(self._phrases(rows), row, leads[row] - back)
+        order = np.argsort(rank * len(rows) + row)
+        row, back, rank = row[order], back[order], rank[order]
+        breaks = np.cumsum(common[:-1] < self.depth - np.arange(self.gap)[:, None], axis=1)
+        return row, back, ~np.diff([rank, breaks[back, row]], prepend=-1).any(axis=0)
+
+    def _repeats(
+        self, rows: pa.RecordBatch, row: np.ndarray, back: np.ndarray, follows: np.ndarray
+    ) -> Columns:
+        repeated = follows | np.roll(follows, -1)
+        marks = np.zeros((len(rows), self.gap), bool)
+        marks[row[repeated], back[repeated]] = True
+        marked = np.flatnonzero(marks.any(axis=1))
+        starts = rows["start"].to_numpy()[marked]
+        return {
+            "doc": rows["doc"].take(marked),
+            "start": starts,
+            "first": starts - (self.gap - 1 - marks[marked, ::-1].argmax(axis=1)),
+            "last": starts - marks[marked].argmax(axis=1),
+        }
+
+
+def _common_prefixes(strings: list[bytes]) -> np.ndarray:
+    """Bytes shared across each gap between sorted strings; beyond the ends, all of them may be."""
+    lengths = np.array([*map(len, strings)])
+    width = lengths.max()
+    grid = np.array(strings, f"S{width}").view(np.uint8).reshape(len(strings), width)
+    differs = grid[1:] != grid[:-1]
+    common = np.where(differs.any(axis=1), differs.argmax(axis=1), width)
+    return np.r_[lengths[0], np.minimum.reduce([common, lengths[1:], lengths[:-1]]), lengths[-1]]
+
+
+def _shared_with_an_end(common: np.ndarray) -> np.ndarray:
+    """The most bytes that each string shares with the first or the last."""
+    with_last = np.minimum.accumulate(common[:0:-1])[::-1]
+    return np.maximum(np.minimum.accumulate(common[:-1]), with_last)
 
 
 def _dictionary_ranks(phrases: list[bytes], which: np.ndarray, skip: np.ndarray) -> np.ndarray:
@@ -159,5 +196,5 @@ def _dictionary_ranks(phrases: list[bytes], which: np.ndarray, skip: np.ndarray)
     suffix_array = np.argsort(suffixes, kind="stable")
     ordered = suffixes[suffix_array]
     ranks = np.empty(len(places), np.int64)
-    ranks[suffix_array] = np.cumsum(np.r_[False, ordered[1:] != ordered[:-1]])
+    ranks[suffix_array] = np.cumsum(np.r_[False, ordered[1:] != ordered[:-1]])[: len(places)]
     return ranks[place]

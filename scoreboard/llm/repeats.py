@@ -6,11 +6,14 @@
    settles the bulk of repetitive text at the cost of one row per phrase instead of one per byte.
 3. The others lie near the ends of repeats. A range sort makes their part of the parse's suffix
    array, and each slice of it is combined with the suffix array of its phrases into corpus order.
-4. Suffixes whose neighbour may lie in another slice are compared in one more small shuffle.
+4. Entries whose neighbours may lie in another slice are sliced again, this time in the order of
+   the dictionary. The few suffixes that straddle both slicings are compared by digest.
 
 No step gathers the occurrences of a phrase in one task, however many there are.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,6 +26,7 @@ from scoreboard.llm.staging import Stage, store, workspace
 from scoreboard.operators.joins import lookup, matching
 
 MIN_LENGTH = 400
+_COMPARED = "start int, first int, last int, head binary, tail binary, mirror binary, edge binary"
 
 
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
@@ -64,6 +68,11 @@ def _repeated_starts(texts: DataFrame, parsing: Parsing, stage: Stage) -> DataFr
     def with_doc(columns: str) -> StructType:
         return StructType.fromDDL(f"doc {texts.schema['doc'].dataType.simpleString()}, {columns}")
 
+    def compared(rows: DataFrame, compare: Callable, *order: str) -> DataFrame:
+        ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        limits = {"sized_by": None, "max_rows": parsing.rows_per_sort}
+        return stage(map_slices(ordered, compare, with_doc(_COMPARED), **limits))
+
     entries = with_doc("start int, lead int, reach int, phrase long, context long")
     parse = stage(map_slices(texts, parsing.parse, entries))
     shared = stage(lookup(parse, _recurring(parse, "phrase"), "phrase", "left_semi"))
@@ -72,24 +81,21 @@ def _repeated_starts(texts: DataFrame, parsing: Parsing, stage: Stage) -> DataFr
 
     # A unique context may overlap a repeated one, so one entry of each takes part in the sort.
     doubtful = matching(contexts, contexts.where("count = 1"), "phrase").select("entry.*")
-    unsettled = stage(_with_bytes(doubtful, texts))
-    order = ["tail", "head"]
-    compared = stage(
-        map_slices(
-            unsettled.repartitionByRange(*order).sortWithinPartitions(*order),
-            parsing.find_repeats,
-            with_doc("start int, first int, last int, edge binary"),
-            sized_by="tail",
-            max_rows=parsing.rows_per_sort,
-        )
+    by_tail = compared(stage(_with_bytes(doubtful, texts)), parsing.compare_by_tail, "tail", "head")
+    straddling = by_tail.where("mirror IS NOT NULL")
+    by_head = compared(straddling, parsing.compare_by_head, "mirror", "tail")
+    edges = by_head.where("edge IS NOT NULL")
+    found = (
+        by_tail.where("mirror IS NULL")
+        .union(by_head.where("edge IS NULL"))
+        .union(lookup(edges, _recurring(edges, "edge"), "edge", "left_semi"))
     )
-    edges = compared.where("edge IS NOT NULL")
-    across_slices = lookup(edges, _recurring(edges, "edge"), "edge", "left_semi")
+
     settled = lookup(shared, contexts.where("count > 1"), ["phrase", "context"], "left_semi")
     settled = settled.selectExpr(
         "doc", "start", "start - lead AS first", f"start + reach - {parsing.depth} AS last"
     )
-    return compared.where("edge IS NULL").unionByName(across_slices).drop("edge").unionByName(settled)
+    return settled.union(found.select(*settled.columns))
 
 
 def _recurring(rows: DataFrame, *key: str) -> DataFrame:

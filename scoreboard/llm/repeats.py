@@ -23,7 +23,7 @@ from scoreboard.llm.batches import map_slices
 from scoreboard.llm.columns import document_key, let, text_bytes, unwrap_rows, wrap_rows
 from scoreboard.llm.prefix_free import HASHED_BYTES, Parsing
 from scoreboard.llm.staging import Stage, store, workspace
-from scoreboard.operators.joins import lookup, matching
+from scoreboard.operators.joins import broadcast_if_small, lookup, matching
 
 MIN_LENGTH = 400
 _COMPARED = "start int, first int, last int, head binary, tail binary, mirror binary, edge binary"
@@ -50,6 +50,8 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
         starts = _repeated_starts(texts, Parsing(min_length), stage)
         spans = store(_merge_spans(starts, min_length))
 
+    n_docs, mean_spans = spans.agg(F.count("*"), F.zeroifnull(F.avg(F.size("spans")))).first()
+    spans = broadcast_if_small(spans, n_docs, 128 + 32 * mean_spans)
     rows = wrap_rows(docs, doc=document_key()).join(spans, "doc", "left")
     text, removed = F.col("row.text").cast("string"), F.col("spans")
     data = F.coalesce(text, F.lit("")).cast("binary")

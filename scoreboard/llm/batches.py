@@ -114,5 +114,5 @@ def _arrow_schema(schema: str | StructType) -> pa.Schema:
 def _table(columns: Columns, layout: pa.Schema) -> pa.Table:
     """The columns that are not given are null."""
     n_rows = len(next(iter(columns.values())))
-    nulls = {field.name: pa.nulls(n_rows, field.type) for field in layout if field.name not in columns}
+    nulls = {f.name: pa.nulls(n_rows, f.type) for f in layout if f.name not in columns}
     return pa.Table.from_pydict(nulls | dict(columns), layout)

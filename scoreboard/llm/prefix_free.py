@@ -77,7 +77,8 @@ class Parsing:
             left = np.maximum(np.r_[-1, at][:-1] + 1, bounds[doc])
             right = np.minimum(at + self.depth, bounds[doc + 1])
             phrase_end = np.r_[at, len(data)][1:] + self.window
-            keep = (first <= at) & (at < last) & (phrase_end <= right) & (right - left >= self.depth)
+            long_enough = (phrase_end <= right) & (right - left >= self.depth)
+            keep = (first <= at) & (at < last) & long_enough
             at, doc, left = at[keep], doc[keep], left[keep]
             yield {
                 "doc": docs["doc"].take(doc),

@@ -106,7 +106,8 @@ def _recurring(rows: DataFrame, *key: str) -> DataFrame:
 
 def _with_bytes(entries: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the bytes before and from the trigger of each parse entry."""
-    wanted = entries.groupBy("doc").agg(F.collect_list(F.struct("start", "lead", "reach")).alias("at"))
+    places = F.collect_list(F.struct("start", "lead", "reach"))
+    wanted = entries.groupBy("doc").agg(places.alias("at"))
 
     def cut(at: Column) -> Column:
         return F.struct(
@@ -120,21 +121,24 @@ def _with_bytes(entries: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _merge_spans(starts: DataFrame, min_length: int) -> DataFrame:
     """Each document's maximal runs. All strings that begin before one trigger cover it."""
-    covered = starts.groupBy("doc", "start").agg(
-        F.struct(F.min("first").alias("start"), (F.max("last") + min_length).alias("end")).alias("span")
-    )
 
-    def merged(spans: Column) -> Column:
-        opening = F.filter(spans, lambda span, i: (i == 0) | (F.get(spans, i - 1)["end"] < span["start"]))
-        closing = F.filter(
-            spans,
-            lambda span, i: (i == F.size(spans) - 1) | (span["end"] < F.get(spans, i + 1)["start"]),
-        )
-        return F.zip_with(
-            opening, closing, lambda a, b: F.struct(a["start"].alias("start"), b["end"].alias("end"))
-        )
+    def span(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"))
 
-    return covered.groupBy("doc").agg(let(F.sort_array(F.collect_list("span")), merged).alias("spans"))
+    def merged(spans: Column) -> Column:
+        def gap_before(n: Column) -> Column:
+            return F.coalesce(F.get(spans, n - 1)["end"] < F.get(spans, n)["start"], F.lit(True))
+
+        opening = F.filter(spans, lambda _, n: gap_before(n))
+        closing = F.filter(spans, lambda _, n: gap_before(n + 1))
+        return F.zip_with(opening["start"], closing["end"], span)
+
+    return (
+        starts.groupBy("doc", "start")
+        .agg(span(F.min("first"), F.max("last") + min_length).alias("span"))
+        .groupBy("doc")
+        .agg(let(F.sort_array(F.collect_list("span")), merged).alias("spans"))
+    )
 
 
 def _between(data: Column, spans: Column) -> Column:

@@ -5,126 +5,88 @@ the rule that rejects most of what is left per unit of cost, and stops at a text
 The order decides how much work a text takes and which rule is blamed, never whether it is kept.
 """
 
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreboard.llm.columns import WORD, let, unwrap_rows, whole_text, wrap_rows
+from scoreboard.llm.columns import let, unwrap_rows, whole_text, wrap_rows
+from scoreboard.llm.text_counts import COUNTS, Text, lines_with_words, with_counts
 from scoreboard.session import session_settings
 
-# From a text that is not null to whether it fails.
-Rule = Callable[[Column], Column]
+# Whether a text fails.
+Rule = Callable[[Text], Column]
 
 SAMPLE_ROWS = 1_000
-WINDOW = 5
-_SPACES = " \t\n\x0b\x0c\r"
-_SYMBOLS = "#*$%&|<>"
 
 
-def n_words(text: Column) -> Column:
-    """The number of runs of characters other than ASCII white space."""
-    return _matches(text, WORD)
+def _is_mostly(text: Text, characters: str) -> Column:
+    return 2 * F.length(F.regexp_replace(text.whole, f"[{characters}]+", "")) < F.length(text.whole)
 
 
-def word_chars(text: Column) -> Column:
-    """The code points in words."""
-    return F.length(_without(text, _SPACES)).cast("long")
+def _has_odd_word_length(text: Text) -> Column:
+    return let(F.try_divide(text.word_chars, text.n_words), lambda mean: ~mean.between(2, 15))
 
 
-def n_symbols(text: Column) -> Column:
-    """The characters that are typical of markup and spam."""
-    return (F.octet_length(text) - F.octet_length(_without(text, _SYMBOLS))).cast("long")
-
-
-def n_dup_lines(text: Column) -> Column:
-    """The lines with a word that equal an earlier line."""
-    return let(_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long")
-
-
-def n_repeat_words(text: Column) -> Column:
-    """The words inside a window of five words that occurs twice or more, first one included."""
-
-    def windows(words: Column) -> Column:
-        starts = F.slice(words, 1, F.greatest(F.size(words) - (WINDOW - 1), F.lit(0)))
-        return F.transform(starts, lambda _, i: F.concat_ws(" ", *(words[i + j] for j in range(WINDOW))))
-
-    def recurring_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, i: Column) -> Column:
-            before, after = (F.get(ordered, i + step)["words"] for step in (-1, 1))
-            return window["words"].eqNullSafe(before) | window["words"].eqNullSafe(after)
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
-
-    def covered(starts: Column) -> Column:
-        added = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(WINDOW)))
-        return F.aggregate(added, F.lit(0), lambda total, words: total + words)
-
-    def count(texts: Column) -> Column:
-        placed = F.transform(texts, lambda words, i: F.struct(words.alias("words"), i.alias("start")))
-        repeats = let(let(F.sort_array(placed), recurring_starts), covered)
-        return F.when(F.size(F.array_distinct(texts)) < F.size(texts), repeats).otherwise(0)
-
-    return let(let(F.regexp_extract_all(text, F.lit(WORD), 0), windows), count).cast("long")
-
-
-def fails_base(words: Column, repeat_words: Column) -> Column:
-    """Whether a text has under ten words, or repeats more than a fifth of them."""
-    return (words < 10) | (100 * repeat_words > 20 * words)
-
-
-def _matches(text: Column, pattern: str) -> Column:
-    return F.regexp_count(text, F.lit(pattern)).cast("long")
+BASE_RULES: dict[str, Rule] = {
+    "too_short": lambda text: text.n_words < 10,
+    "repeated_words": lambda text: 100 * text.n_repeat_words > 20 * text.n_words,
+}
+CONTENT_RULES: dict[str, Rule] = {
+    "symbols": lambda text: 100 * text.n_symbols > 4 * F.length(text.whole),
+    "shouting": lambda text: _is_mostly(text, r"\p{Lu}"),
+    "few_letters": lambda text: ~_is_mostly(text, r"\p{L}\p{M}"),
+    "odd_word_length": _has_odd_word_length,
+    "repeated_lines": lambda text: 2 * text.n_dup_lines > F.size(lines_with_words(text.whole)),
+}
 
 
-def _without(text: Column, characters: str) -> Column:
-    return F.regexp_replace(text, f"[{characters}]+", "")
+def apply_cascade(docs: DataFrame, rules: Mapping[str, Rule] | None = None) -> DataFrame:
+    """Add or replace `rejected_by`: a rule that the whole `text` fails, or null if it is kept.
 
+    By default all rules apply. A count is taken only if the cascade reaches a rule that needs it.
+    A null text counts as empty. Rows are judged one by one, so repeated rows agree.
+    """
+    text = Text.of(whole_text())
+    ordered = order_rules(_sample(docs), text, rules or BASE_RULES | CONTENT_RULES)
+    return docs.withColumn("rejected_by", first_failure(text, ordered))
 
-def _lines(text: Column) -> Column:
-    return F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_SPACES)) != "")
 
+def quality_report(docs: DataFrame, rules: Mapping[str, Rule] = CONTENT_RULES) -> DataFrame:
+    """Add or replace all the counts of a `Text`, `base_failed` and `kept`.
 
-def _odd_word_length(text: Column) -> Column:
-    return let(F.try_divide(word_chars(text), n_words(text)), lambda mean: ~mean.between(2, 15))
+    With the counts at hand the base rules cost nothing, so they come first; the cascade of `rules`
+    sees what passes them. A null text counts as empty and fails. Rows are judged one by one, so
+    repeated rows agree, and an empty table gives an empty table.
+    """
+    text = Text(F.col("text"), *map(F.col, COUNTS))
+    ordered = order_rules(with_counts(_sample(docs)), text, rules)
+    return unwrap_rows(
+        with_counts(wrap_rows(docs, text=whole_text())),
+        **{name: F.col(name) for name in COUNTS},
+        base_failed=first_failure(text, BASE_RULES).isNotNull(),
+        kept=first_failure(text, BASE_RULES | ordered).isNull(),
+    )
 
 
-CONTENT_RULES: dict[str, Rule] = {
-    "symbols": lambda text: 100 * n_symbols(text) > 4 * F.length(text),
-    "shouting": lambda text: 2 * F.length(_without(text, r"\p{Lu}")) < F.length(text),
-    "few_letters": lambda text: 2 * F.length(_without(text, r"\p{L}\p{M}")) > F.length(text),
-    "odd_word_length": _odd_word_length,
-    "repeated_lines": lambda text: 2 * n_dup_lines(text) > F.size(_lines(text)),
-}
-ALL_RULES: dict[str, Rule] = {
-    "too_short": lambda text: fails_base(n_words(text), F.lit(0)),
-    "repeated_words": lambda text: 100 * n_repeat_words(text) > 20 * n_words(text),
-    **CONTENT_RULES,
-}
+def first_failure(text: Text, rules: Mapping[str, Rule]) -> Column:
+    """The name of the first rule that `text` fails, or null; later rules are not evaluated."""
+    verdicts = [F.when(rule(text), name) for name, rule in rules.items()]
+    return F.coalesce(*verdicts, F.lit(None).cast("string"))
 
 
-def order_rules(
-    docs: DataFrame, rules: Mapping[str, Rule], sample_rows: int = SAMPLE_ROWS
-) -> dict[str, Rule]:
-    """The `rules` in the order that a random sample of about `sample_rows` finds cheapest."""
-    fraction = min(1.0, sample_rows / max(docs.count(), 1))
-    sample = docs.select(whole_text().alias("text")).sample(fraction=fraction, seed=0)
+def order_rules(sample: DataFrame, text: Text, rules: Mapping[str, Rule]) -> dict[str, Rule]:
+    """The `rules` in the order that is cheapest for the `text` of the sampled rows."""
+    trials = sample.select(F.array(*(_timed(rule(text)) for rule in rules.values())).alias("trial"))
+    times = [F.expr(f"sum(trial[{n}].end - trial[{n}].start)") for n in range(len(rules))]
+    summary = trials.groupBy("trial.fails").agg(F.count("*"), F.array(*times))
     # Each rule must be timed alone, without help from what another has computed.
-    with session_settings(docs.sparkSession, {"spark.sql.subexpressionElimination.enabled": False}):
-        trials = sample.select(*(_timed(rule).alias(f"rule{n}") for n, rule in enumerate(rules.values())))
-        outcomes = (
-            trials.groupBy(F.array(*(trials[c]["fails"] for c in trials.columns)).alias("fails"))
-            .agg(
-                F.count("*").alias("rows"),
-                F.array(*(F.sum(trials[c]["end"] - trials[c]["start"]) for c in trials.columns)).alias("nanos"),
-            )
-            .collect()
-        )
-    costs = [sum(outcome.nanos[rule] for outcome in outcomes) for rule in range(len(rules))]
-    names = list(rules)
-    order = cheapest_order(Counter({tuple(o.fails): o.rows for o in outcomes}), costs)
-    return {names[rule]: rules[names[rule]] for rule in order}
+    unshared = {"spark.sql.subexpressionElimination.enabled": False}
+    with session_settings(sample.sparkSession, unshared):
+        outcomes = summary.collect()
+    costs = [sum(nanos[rule] for _, _, nanos in outcomes) for rule in range(len(rules))]
+    order = cheapest_order({tuple(fails): rows for fails, rows, _ in outcomes}, costs)
+    return dict(list(rules.items())[rule] for rule in order)
 
 
 def cheapest_order(outcomes: Mapping[tuple[bool, ...], int], costs: Sequence[float]) -> list[int]:
@@ -135,51 +97,21 @@ def cheapest_order(outcomes: Mapping[tuple[bool, ...], int], costs: Sequence[flo
     order, left = [], set(range(len(costs)))
     while left:
         rejected = {rule: sum(n for fails, n in outcomes.items() if fails[rule]) for rule in left}
-        _, _, best = min((-rejected[rule] / max(costs[rule], 1), costs[rule], rule) for rule in left)
+        *_, best = min((-rejected[rule] / max(costs[rule], 1), costs[rule], rule) for rule in left)
         order.append(best)
         left.remove(best)
         outcomes = {fails: n for fails, n in outcomes.items() if not fails[best]}
     return order
 
 
-def first_failure(text: Column, rules: Mapping[str, Rule]) -> Column:
-    """The name of the first rule that `text` fails, or null; later rules are not evaluated."""
-    verdicts = [F.when(rule(text), name) for name, rule in rules.items()]
-    return F.coalesce(*verdicts, F.lit(None).cast("string"))
-
-
-def apply_cascade(docs: DataFrame, rules: Mapping[str, Rule] = ALL_RULES) -> DataFrame:
-    """Add or replace `rejected_by`: a rule that the whole `text` fails, or null if it is kept.
-
-    A null text counts as empty. Rows are judged one by one, so repeated rows agree.
-    """
-    return docs.withColumn("rejected_by", first_failure(whole_text(), order_rules(docs, rules)))
-
-
-def quality_report(docs: DataFrame, rules: Mapping[str, Rule] = CONTENT_RULES) -> DataFrame:
-    """Add or replace the five counts of this module, `base_failed` and `kept`.
-
-    The counts are taken for every row, so the base rules cost nothing more and come first; the
-    cascade of `rules` sees what passes them. A null text counts as empty and fails. Rows are judged
-    one by one, so repeated rows agree, and an empty table gives an empty table.
-    """
-    counts = {
-        count.__name__: count(whole_text())
-        for count in (n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words)
-    }
-    base_failed = fails_base(F.col("n_words"), F.col("n_repeat_words"))
-    passes = first_failure(F.col("text"), order_rules(docs, rules)).isNull()
-    return unwrap_rows(
-        wrap_rows(docs, text=whole_text(), **counts),
-        **{name: F.col(name) for name in counts},
-        base_failed=base_failed,
-        kept=F.when(base_failed, False).otherwise(passes),
-    )
+def _sample(docs: DataFrame) -> DataFrame:
+    fraction = min(1.0, SAMPLE_ROWS / max(docs.count(), 1))
+    return docs.select(whole_text().alias("text")).sample(fraction=fraction, seed=0)
 
 
-def _timed(rule: Rule) -> Column:
+def _timed(fails: Column) -> Column:
     def clock() -> Column:
         return F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
 
-    fails = F.coalesce(rule(F.col("text")), F.lit(False))
-    return F.struct(clock().alias("start"), fails.alias("fails"), clock().alias("end"))
+    verdict = F.coalesce(fails, F.lit(False))
+    return F.struct(clock().alias("start"), verdict.alias("fails"), clock().alias("end"))

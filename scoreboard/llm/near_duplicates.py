@@ -17,7 +17,7 @@ import math
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreboard.errors import InvalidArgument
@@ -33,6 +33,7 @@ from scoreboard.operators.ranking import keep_best
 BLOCK_SHINGLES = 2**18
 # What a member costs a tile besides its shingles; this bounds the members of a block.
 _MEMBER_WEIGHT = 256
+_SALTS = 128
 
 
 def near_duplicate_classes(
@@ -56,13 +57,10 @@ def near_duplicate_classes(
         rows = shared_prefixes(docs, width, threshold, stage)
         sets = rows.where("digest IS NOT NULL AND doc_id IS NOT NULL")
         members = stage(_distinct_sets(sets))
-        originals = members.selectExpr("digest", "doc_id AS neighbour")
-        copies = lookup(sets, originals, "digest").selectExpr("doc_id AS node", "neighbour")
-
         postings = stage(_postings(members, threshold))
         homes = stage(_homes(members, postings, block_shingles, stage))
         links = _join_tiles(_home_tiles(homes), sets, threshold)
-        classes = connected_components(stage(links.unionByName(copies)))
+        classes = connected_components(stage(links.unionByName(_copy_links(sets))))
 
         tiles = _crossing_tiles(homes, postings, classes, threshold, stage)
         links = stage(_join_tiles(tiles, sets, threshold))
@@ -93,6 +91,15 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.
     return unwrap_rows(kept)
 
 
+def _copy_links(sets: DataFrame) -> DataFrame:
+    """A link from each document to the first with its set. A salt spreads a much-copied set."""
+    key = ["digest", "salt"]
+    salted = sets.select("doc_id", "digest", F.pmod(F.hash("doc_id"), F.lit(_SALTS)).alias("salt"))
+    first = F.min(F.min("doc_id")).over(Window.partitionBy("digest"))
+    firsts = salted.groupBy(*key).agg(first.alias("neighbour"))
+    return lookup(salted, firsts, key).selectExpr("doc_id AS node", "neighbour")
+
+
 def _distinct_sets(sets: DataFrame) -> DataFrame:
     """The first document with each set, and its `group`: a digest of its size and prefix."""
     group = F.unhex(F.md5(F.to_json(F.struct("size", "prefix"))))

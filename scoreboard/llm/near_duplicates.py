@@ -111,24 +111,28 @@ def _distinct_sets(sets: DataFrame) -> DataFrame:
 
 
 def _postings(members: DataFrame, threshold: Threshold) -> DataFrame:
-    """The inverted index of the groups, cut to entries through which two groups could link.
+    """The inverted index of the groups, cut to entries through which two sets could link.
 
     `remaining` counts a set's shingles from this one on. `leader` is the holder with the smallest
-    share of rarer shingles, which among near copies is the one closest to their source.
+    share of rarer shingles, which among near copies is the one closest to their source. A group
+    may lie in several blocks, so a shingle that only its own members share is kept too.
     """
-    groups = members.groupBy("group", "size", "prefix").agg(F.min("doc_id").alias("doc_id"))
+    groups = members.groupBy("group", "size", "prefix").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("members")
+    )
     needed = F.expr(f"(size * {threshold.numerator} - 1) DIV {threshold.denominator} + 1")
     entries = groups.select(
         "*", (needed - 1 + F.size("prefix")).alias("most"), F.posexplode("prefix")
     ).selectExpr(
         "group",
         "size",
+        "members",
         "col AS shingle",
         "most - pos AS remaining",
         "struct(1 - most / size AS oddness, doc_id) AS claim",
     )
     lists = entries.groupBy("shingle").agg(
-        F.count("*").alias("holders"),
+        F.sum("members").alias("holders"),
         F.min("size").alias("smallest"),
         F.min("claim").alias("leader"),
     )

@@ -70,6 +70,17 @@ def test_classes_are_exactly_what_links_connect(spark, width, similarity, block_
     assert Counter(map(tuple, found)) == brute_force_classes(corpus, width, Fraction(similarity))
 
 
+def test_members_of_one_group_meet_across_blocks(spark):
+    # All of one size and with the same rarest words, but in two classes by their common words.
+    sections = {"rare": 15, "left": 35, "right": 35}
+    rare, *bodies = (" ".join(f"{name}{n}" for n in range(size)) for name, size in sections.items())
+    rows = [(n, f"own{n} {rare} {bodies[n % 2]}") for n in range(40)]
+    padding = [" ".join(f"pad{n}x{at}" for at in range(60)) for n in range(30)]
+    rows += [(100 + n, f"{pad} {' '.join(bodies)}") for n, pad in enumerate(padding)]
+    found = near_duplicate_classes(documents(spark, rows), 1, 0.8, block_shingles=1_000).collect()
+    assert Counter(map(tuple, found)) == brute_force_classes(rows, 1, Fraction(4, 5))
+
+
 def test_a_tile_of_near_copies_returns_a_tree_and_not_their_pairs():
     rng, threshold = random.Random(2), Threshold(4, 5)
     source = words(rng, 300)

@@ -24,7 +24,7 @@ from scoreboard.errors import InvalidArgument
 from scoreboard.llm.batches import map_groups
 from scoreboard.llm.columns import unwrap_rows, wrap_rows
 from scoreboard.llm.prefix_join import Threshold, link_tile
-from scoreboard.llm.prefixes import shared_prefixes
+from scoreboard.llm.prefixes import keyed_texts, shared_prefixes
 from scoreboard.llm.staging import Stage, store, workspace
 from scoreboard.operators.components import connected_components
 from scoreboard.operators.joins import lookup
@@ -54,7 +54,9 @@ def near_duplicate_classes(
         raise InvalidArgument("shingles need a word, and the similarity must be in (0, 1]")
     threshold = Threshold(*Fraction(similarity).limit_denominator(10**6).as_integer_ratio())
     with workspace(docs.sparkSession) as stage:
-        rows = shared_prefixes(docs, width, threshold, stage)
+        texts = keyed_texts(docs)
+        keys = stage(texts.drop("text"))
+        rows = shared_prefixes(texts, keys, width, threshold, stage).select("*", "doc.doc_id")
         sets = rows.where("digest IS NOT NULL AND doc_id IS NOT NULL")
         members = stage(_distinct_sets(sets))
         postings = stage(_postings(members, threshold))
@@ -62,14 +64,15 @@ def near_duplicate_classes(
         links = _join_tiles(_home_tiles(homes), sets, threshold)
         classes = connected_components(stage(links.unionByName(_copy_links(sets))))
 
-        tiles = _crossing_tiles(homes, postings, classes, threshold, stage)
+        placed = stage(_with_component(homes.drop("hub"), classes))
+        tiles = _crossing_tiles(placed, postings, threshold, stage)
         links = stage(_join_tiles(tiles, sets, threshold))
         if not links.isEmpty():
             classes = connected_components(links.union(classes.select("node", "root")))
-        labelled = rows.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        return store(
-            labelled.selectExpr("doc_id", "size AS n_shingles", "nvl(root, doc_id) AS component_id")
+        labelled = _with_component(rows, classes).selectExpr(
+            "doc", "doc_id", "size AS n_shingles", "component AS component_id"
         )
+        return store(lookup(keys.select("doc"), labelled, "doc").drop("doc"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -91,6 +94,12 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.
     return unwrap_rows(kept)
 
 
+def _with_component(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    own = F.col("doc.doc_id")
+    labelled = rows.join(classes, own == F.col("node"), "left")
+    return labelled.withColumn("component", F.coalesce("root", own)).drop("node", "root")
+
+
 def _copy_links(sets: DataFrame) -> DataFrame:
     """A link from each document to the first with its set. A salt spreads a much-copied set."""
     key = ["digest", "salt"]
@@ -101,11 +110,11 @@ def _copy_links(sets: DataFrame) -> DataFrame:
 
 
 def _distinct_sets(sets: DataFrame) -> DataFrame:
-    """The first document with each set, and its `group`: a digest of its size and prefix."""
+    """The first `doc` with each set, and its `group`: a digest of its size and prefix."""
     group = F.unhex(F.md5(F.to_json(F.struct("size", "prefix"))))
     return (
         sets.groupBy("digest", "size", "prefix")
-        .agg(F.min("doc_id").alias("doc_id"))
+        .agg(F.min("doc").alias("doc"))
         .withColumn("group", group)
     )
 
@@ -118,7 +127,7 @@ def _postings(members: DataFrame, threshold: Threshold) -> DataFrame:
     may lie in several blocks, so a shingle that only its own members share is kept too.
     """
     groups = members.groupBy("group", "size", "prefix").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("members")
+        F.min("doc").alias("doc"), F.count("*").alias("members")
     )
     needed = F.expr(f"(size * {threshold.numerator} - 1) DIV {threshold.denominator} + 1")
     entries = groups.select(
@@ -129,7 +138,7 @@ def _postings(members: DataFrame, threshold: Threshold) -> DataFrame:
         "members",
         "col AS shingle",
         "most - pos AS remaining",
-        "struct(1 - most / size AS oddness, doc_id) AS claim",
+        "struct(1 - most / size AS oddness, doc) AS claim",
     )
     lists = entries.groupBy("shingle").agg(
         F.sum("members").alias("holders"),
@@ -145,39 +154,34 @@ def _postings(members: DataFrame, threshold: Threshold) -> DataFrame:
 
 def _homes(members: DataFrame, postings: DataFrame, block_shingles: int, stage: Stage) -> DataFrame:
     """The `group`, `hub` and `block` of each member. Small hubs share a block."""
-    followed = postings.groupBy("group").agg(F.min("leader")["doc_id"].alias("leader"))
+    followed = postings.groupBy("group").agg(F.min("leader")["doc"].alias("leader"))
     groups = members.groupBy("group").agg(
-        F.min("doc_id").alias("first"), F.sum(F.col("size") + _MEMBER_WEIGHT).alias("weight")
+        F.min("doc").alias("first"), F.sum(F.col("size") + _MEMBER_WEIGHT).alias("weight")
     )
     hubs = stage(
         groups.join(followed, "group", "left").withColumn("hub", F.coalesce("leader", "first"))
     )
     blocks = max(1, math.ceil((hubs.agg(F.sum("weight")).first()[0] or 0) / block_shingles))
     spreads = hubs.groupBy("hub").agg(F.ceil(F.sum("weight") / block_shingles).alias("spread"))
-    salt = F.pmod(F.xxhash64("doc_id"), "spread")
-    return lookup(members.select("doc_id", "group"), lookup(hubs, spreads, "hub"), "group").select(
-        "doc_id", "group", "hub", F.pmod(F.hash("hub") + salt, F.lit(blocks)).alias("block")
+    salt = F.pmod(F.xxhash64("doc"), "spread")
+    return lookup(members.select("doc", "group"), lookup(hubs, spreads, "hub"), "group").select(
+        "doc", "group", "hub", F.pmod(F.hash("hub") + salt, F.lit(blocks)).alias("block")
     )
 
 
 def _home_tiles(homes: DataFrame) -> DataFrame:
     """Each block meets itself, together with the hubs of its members."""
     return (
-        homes.select("block", F.explode(F.array("doc_id", "hub")).alias("doc_id"))
+        homes.select("block", F.explode(F.array("doc", "hub")).alias("doc"))
         .distinct()
-        .selectExpr("block low", "block high", "doc_id", "doc_id side", "doc_id component")
+        .selectExpr("block low", "block high", "doc", "doc.doc_id side", "doc.doc_id component")
     )
 
 
 def _crossing_tiles(
-    homes: DataFrame, postings: DataFrame, classes: DataFrame, threshold: Threshold, stage: Stage
+    placed: DataFrame, postings: DataFrame, threshold: Threshold, stage: Stage
 ) -> DataFrame:
-    """Send a member to meet each block that may hold a similar member of another class."""
-    placed = stage(
-        homes.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
-            "doc_id", "group", "block", "nvl(root, doc_id) AS component"
-        )
-    )
+    """Send a member to meet each block that may hold a similar member of another `component`."""
     part = ["group", "block", "component"]
     parts = placed.select(*part).distinct()
     entries = stage(lookup(parts, postings.drop("leader"), "group", "inner"))
@@ -199,13 +203,13 @@ def _crossing_tiles(
     return lookup(placed, visits, part, "inner").selectExpr(
         "least(block, other) AS low",
         "greatest(block, other) AS high",
-        "doc_id",
+        "doc",
         "block AS side",
         "component",
     )
 
 
 def _join_tiles(tiles: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
-    members = tiles.join(sets.drop("digest"), "doc_id")
+    members = tiles.join(sets.drop("digest"), "doc").drop("doc")
     join = partial(link_tile, threshold=threshold)
     return map_groups(members, ["low", "high"], join, "node long, neighbour long")

@@ -15,30 +15,48 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from scoreboard.llm.batches import Columns, map_cogroups, map_groups
-from scoreboard.llm.columns import text_bytes
+from scoreboard.llm.columns import document_key, text_bytes
 from scoreboard.llm.prefix_join import Threshold
 from scoreboard.llm.shingles import shingle_set
 from scoreboard.llm.staging import Stage
+from scoreboard.operators.joins import matching, without
 
 SHARD_BYTES = 4 * 2**20
 _ROW_BYTES = 64
 _COUNTS = "shard long, bucket long, keys binary, counts binary"
-_PREFIXES = "doc_id long, size long, digest binary, prefix array<long>, shingles binary"
+_PREFIXES = (
+    "doc struct<doc_id: long, text_hash: long>, "
+    "size long, digest binary, prefix array<long>, shingles binary"
+)
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Per row: its key `doc`, its `text` as bytes, and the `bytes` that it adds to a shard."""
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(document_key().alias("doc"), text_bytes().alias("text"))
+    return texts.withColumn("bytes", F.length("text") + _ROW_BYTES)
 
 
 def shared_prefixes(
-    docs: DataFrame, width: int, threshold: Threshold, stage: Stage, shard_bytes: int = SHARD_BYTES
+    texts: DataFrame, keys: DataFrame, width: int, threshold: Threshold, stage: Stage
 ) -> DataFrame:
-    """Per row: `doc_id`, its set's `size` and `digest`, its `prefix`, and the packed `shingles`.
+    """Per distinct `doc`: its set's `size` and `digest`, its `prefix`, and the packed `shingles`.
+
+    `texts` comes from `keyed_texts`, and `keys` is a stored copy of it without the texts.
 
     Shingles are ordered by the number of rows that have them, then by fingerprint. Those of a
     single row come first and match nothing, so `prefix` leaves them out. Where that empties it, the
     row resembles no other, and its `digest`, `prefix` and `shingles` are null.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    volume = texts.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0] or 0
-    shards = max(math.ceil(volume / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    texts = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
+    tally = keys.groupBy("doc", "bytes").count()
+    volume, n_repeated = tally.selectExpr("nvl(sum(bytes), 0)", "count_if(count > 1)").first()
+    if n_repeated:
+        # No hash can part repeated rows, so they are merged before they could swell one shard.
+        repeated = stage(tally.where("count > 1"))
+        merged = stage(matching(texts, repeated, "doc").distinct())
+        texts = without(texts, repeated, "doc").union(merged)
+    shards = max(math.ceil(volume / SHARD_BYTES), keys.sparkSession.sparkContext.defaultParallelism)
+    texts = texts.select("doc", "text", F.pmod(F.xxhash64("doc"), F.lit(shards)).alias("shard"))
     local = map_groups(texts, ["shard"], partial(_count, width=width, buckets=shards), _COUNTS)
     totals = stage(map_groups(local, ["bucket"], _add_up, _COUNTS))
     choose = partial(_choose, width=width, buckets=shards, threshold=threshold)
@@ -112,7 +130,7 @@ def _choose(
         prefixes.append(None if rarest is None else shingles[rarest])
     packed = [None if prefix is None else s.tobytes() for prefix, s in zip(prefixes, sets)]
     return {
-        "doc_id": shard["doc_id"],
+        "doc": shard["doc"],
         "size": sizes,
         "digest": [shingles and xxh3_128_digest(shingles) for shingles in packed],
         "prefix": prefixes,

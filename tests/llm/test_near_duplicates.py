@@ -9,7 +9,8 @@ import duckdb
 import pyarrow as pa
 import pytest
 
-from scoreboard.llm import queries
+from scoreboard.llm import near_duplicates, prefixes, queries
+from scoreboard.llm.batches import map_groups
 from scoreboard.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from scoreboard.llm.prefix_join import Threshold, link_tile
 from scoreboard.llm.shingles import shingle_set
@@ -81,6 +82,25 @@ def test_members_of_one_group_meet_across_blocks(spark):
     assert Counter(map(tuple, found)) == brute_force_classes(rows, 1, Fraction(4, 5))
 
 
+def test_neither_a_repeated_row_nor_a_shared_id_gathers_in_one_task(spark, monkeypatch):
+    largest = []
+
+    def measured(rows, by, *rest):
+        largest.append(rows.groupBy(*by).count().selectExpr("nvl(max(count), 0)").first()[0])
+        return map_groups(rows, by, *rest)
+
+    for module in (near_duplicates, prefixes):
+        monkeypatch.setattr(module, "map_groups", measured)
+    monkeypatch.setattr(prefixes, "SHARD_BYTES", 5_000)
+    rng = random.Random(4)
+    texts = [prose(rng, 30) for _ in range(200)]
+    rows = [(1, texts[0])] * 200 + [(None, texts[0])] * 200 + [(2, text) for text in texts]
+    rows += [(10 + n, f"{text} x") for n, text in enumerate(texts)]
+    found = near_duplicate_classes(documents(spark, rows), block_shingles=5_000).collect()
+    assert Counter(map(tuple, found)) == brute_force_classes(rows, 5, Fraction(4, 5))
+    assert max(largest) < 100
+
+
 def test_a_tile_of_near_copies_returns_a_tree_and_not_their_pairs():
     rng, threshold = random.Random(2), Threshold(4, 5)
     source = words(rng, 300)

@@ -21,7 +21,7 @@ from scoreboard.llm.batches import Columns, broadcast_model, map_slices
 from scoreboard.llm.block_max import BlockMaxIndex, Sparse
 from scoreboard.llm.columns import document_key, text_bytes, unwrap_rows, wrap_rows
 from scoreboard.llm.logistic import fit_logistic, sigmoid
-from scoreboard.llm.staging import store, workspace
+from scoreboard.llm.staging import Stage, store, workspace
 from scoreboard.llm.toxic_terms import count_terms, select_terms
 
 TOXIC_FROM = 0.5
@@ -84,8 +84,8 @@ def score_toxicity(
     A text of any length is scored whole, and a tie between examples goes to the one met first.
     Equal texts get equal scores, and a null or wordless text gets the lowest. Null labels and ids
     teach nothing, and an id labelled both ways is toxic. Without both kinds of example there is no
-    vocabulary, and all texts with words score alike. Repeated rows are each scored, other columns
-    are ignored, and an empty table gives an empty table.
+    vocabulary, and all texts with words score alike. Rows that share an id are each scored but are
+    one example. Other columns are ignored, and an empty table gives an empty table.
     """
     if min(k, max_examples, max_terms) < 1:
         raise InvalidArgument("k, max_examples and max_terms must be at least 1")
@@ -94,13 +94,13 @@ def score_toxicity(
     texts = docs.select(document_key().alias("doc"), text_bytes().alias("text"))
     texts = texts.select("doc.*", "text")
     with workspace(spark) as stage:
-        sample = F.broadcast(stage(_sample(stage(_labelled(labels, docs)), max_examples)))
-        vocabulary = select_terms(texts.join(sample, "doc_id"), max_terms, stage)
+        sample = stage(_sample(stage(_labelled(labels, docs)), max_examples))
+        vocabulary = select_terms(_one_text_each(texts, sample, stage), max_terms, stage)
         counted = stage(count_terms(texts, vocabulary))
         examples = stage(
-            counted.join(sample, "doc_id")
+            counted.join(F.broadcast(sample), "doc_id")
             .groupBy("doc_id", "toxic")
-            .agg(F.max(F.struct("terms", "counts")).alias("vector"))
+            .agg(F.min_by(F.struct("terms", "counts"), "text_hash").alias("vector"))
             .select("doc_id", "toxic", "vector.*")
         )
         jury = broadcast_model(spark, _convene(examples, _idf(counted, len(vocabulary)), k))
@@ -129,7 +129,7 @@ def _labelled(labels: DataFrame, docs: DataFrame) -> DataFrame:
         .where("toxic IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
-        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+        .join(docs.groupBy("doc_id").agg(F.count("*").alias("n_rows")), "doc_id")
     )
 
 
@@ -140,6 +140,14 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
     return labelled.where(likely).orderBy(draw, "doc_id").limit(size)
 
 
+def _one_text_each(texts: DataFrame, sample: DataFrame, stage: Stage) -> DataFrame:
+    """A row per sampled id, however many share it. Only the texts of shared ids are shuffled."""
+    sole = texts.join(F.broadcast(sample.where("n_rows = 1")), "doc_id")
+    shared = texts.join(F.broadcast(sample.where("n_rows > 1")), "doc_id")
+    chosen = shared.groupBy("doc_id", "toxic").agg(F.min_by("text", "text_hash").alias("text"))
+    return sole.select(*chosen.columns).union(stage(chosen))
+
+
 def _idf(counted: DataFrame, n_terms: int) -> np.ndarray:
     holders = np.zeros(n_terms)
     for term, count in counted.select(F.explode("terms")).groupBy("col").count().collect():

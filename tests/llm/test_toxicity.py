@@ -10,7 +10,7 @@ from scoreboard.llm.block_max import BlockMaxIndex, Sparse
 from scoreboard.llm.logistic import fit_logistic, sigmoid
 from scoreboard.llm.toxicity import score_toxicity
 from tests.helpers import frame
-from tests.llm.made_up import documents, words
+from tests.llm.made_up import documents, prose, words
 
 # Made up for the test: nonsense that stands in for abuse, as whole words and as one stem.
 INSULTS = ["zorp", "wuzzy", *(f"xrrq{ending}" for ending in "stuvwxyz")]
@@ -102,3 +102,15 @@ def test_held_out_labels_are_predicted(spark, medium_dir):
         "avg(pow(score - toxic, 2))",
     ).first()
     assert recall >= 0.8 and false_alarms <= 0.02 and brier <= 0.03
+
+
+def test_a_much_repeated_example_does_not_make_its_ordinary_words_toxic(spark):
+    # The insult and all other words are made up for the test.
+    rng = random.Random(7)
+    topic = prose(rng, 20)
+    rows = [(n, prose(rng, 40) + " grumbleguts" * 3 * (n < 20)) for n in range(100)]
+    rows += [(100, f"{topic} grumbleguts")] * 300 + [(101, topic), (102, "you grumbleguts")]
+    marks = [(n, int(n < 20 or n == 100)) for n in range(101)]
+    scores = score_toxicity(documents(spark, rows), frame(spark, "doc_id long, toxic int", marks))
+    found = {row.doc_id: row.score for row in scores.collect()}
+    assert found[101] < 0.5 <= found[102]

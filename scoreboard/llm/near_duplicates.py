@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from scoreboard.errors import InvalidArgument
 from scoreboard.llm.batches import map_groups
 from scoreboard.llm.columns import unwrap_rows, wrap_rows
-from scoreboard.llm.prefix_join import Threshold, link_tile
+from scoreboard.llm.prefix_join import Threshold, count_tile, link_tile
 from scoreboard.llm.prefixes import keyed_texts, shared_prefixes
 from scoreboard.llm.staging import Stage, store, workspace
 from scoreboard.operators.components import connected_components
@@ -37,7 +37,12 @@ _SALTS = 128
 
 
 def near_duplicate_classes(
-    docs: DataFrame, width: int = 5, similarity: float = 0.8, block_shingles: int = BLOCK_SHINGLES
+    docs: DataFrame,
+    width: int = 5,
+    similarity: float = 0.8,
+    block_shingles: int = BLOCK_SHINGLES,
+    *,
+    count_links: bool = False,
 ) -> DataFrame:
     """Per row of `docs`: `doc_id`, `n_shingles`, and `component_id`, the lowest id in its class.
 
@@ -46,6 +51,10 @@ def near_duplicate_classes(
     long it is, and are compared by 64-bit fingerprints. `block_shingles` sizes the tiles and has no
     effect on the result.
 
+    `count_links` adds `n_links`: to how many other rows this one is similar, repeated rows counting
+    once. Memory stays bounded and no pair is listed, but every pair of different similar texts is
+    verified, so the time grows with the square of the largest class of near copies.
+
     A null or wordless text has no shingles and is alone in its class. A row without `doc_id` is
     linked to nothing and has a null class. Rows that share an id are one document, linked through
     any of their texts. Other columns are ignored, and an empty table gives an empty table.
@@ -72,6 +81,9 @@ def near_duplicate_classes(
         labelled = _with_component(rows, classes).selectExpr(
             "doc", "doc_id", "size AS n_shingles", "component AS component_id"
         )
+        if count_links:
+            counts = stage(_link_counts(sets, members, homes, postings, threshold, stage))
+            labelled = labelled.join(counts, "doc", "left").fillna({"n_links": 0})
         return store(lookup(keys.select("doc"), labelled, "doc").drop("doc"))
 
 
@@ -110,11 +122,11 @@ def _copy_links(sets: DataFrame) -> DataFrame:
 
 
 def _distinct_sets(sets: DataFrame) -> DataFrame:
-    """The first `doc` with each set, and its `group`: a digest of its size and prefix."""
+    """Each set's first `doc`, its `copies`, and its `group`: a digest of its size and prefix."""
     group = F.unhex(F.md5(F.to_json(F.struct("size", "prefix"))))
     return (
         sets.groupBy("digest", "size", "prefix")
-        .agg(F.min("doc").alias("doc"))
+        .agg(F.min("doc").alias("doc"), F.count("*").alias("copies"))
         .withColumn("group", group)
     )
 
@@ -213,3 +225,31 @@ def _join_tiles(tiles: DataFrame, sets: DataFrame, threshold: Threshold) -> Data
     members = tiles.join(sets.drop("digest"), "doc").drop("doc")
     join = partial(link_tile, threshold=threshold)
     return map_groups(members, ["low", "high"], join, "node long, neighbour long")
+
+
+def _link_counts(
+    sets: DataFrame,
+    members: DataFrame,
+    homes: DataFrame,
+    postings: DataFrame,
+    threshold: Threshold,
+    stage: Stage,
+) -> DataFrame:
+    """The `n_links` of each `doc`. Two sets meet only in the tile of their two blocks."""
+    placed = homes.selectExpr("doc", "group", "block", "block AS component")
+    within = homes.selectExpr("block AS low", "block AS high", "doc", "block AS side")
+    across = _crossing_tiles(placed, postings, threshold, stage).drop("component")
+    tiles = (
+        within.unionByName(across)
+        .join(members.select("doc", "copies"), "doc")
+        .join(sets, "doc")
+        .withColumn("side", F.expr("IF(low = high, digest, binary(string(side)))"))
+    )
+    count = partial(count_tile, threshold=threshold)
+    totals = (
+        map_groups(tiles.drop("doc"), ["low", "high"], count, "digest binary, n_links long")
+        .union(members.selectExpr("digest", "copies - 1"))
+        .groupBy("digest")
+        .agg(F.sum("n_links").alias("n_links"))
+    )
+    return lookup(sets.select("doc", "digest"), totals, "digest").drop("digest")

@@ -1,6 +1,7 @@
 """The grouped prefix join of one bounded tile of documents (Bouros, Ge and Mamoulis, 2012)."""
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -32,9 +33,32 @@ class Threshold:
 def link_tile(members: pa.Table, threshold: Threshold) -> Columns:
     """Links enough to connect all similar `members` that lie on different `side`s.
 
-    `prefix` lists the end of a member's prefix, without the shingles that no other document has.
     Members of one `component` are known to be connected, so their pairs are not verified.
     """
+    linker = _Linker(_Sets(members, threshold), members["component"].to_numpy())
+    for member, candidates in _candidates(members, threshold):
+        linker.connect(member, candidates)
+    ids = members["doc_id"].to_numpy()[np.array(linker.links, np.int64).reshape(-1, 2)]
+    return {"node": ids[:, 0], "neighbour": ids[:, 1]}
+
+
+def count_tile(members: pa.Table, threshold: Threshold) -> Columns:
+    """For each member's `digest`, the summed `copies` of the similar members on other `side`s."""
+    sets, copies = _Sets(members, threshold), members["copies"].to_numpy()
+    n_links = np.zeros(len(copies), np.int64)
+    for member, candidates in _candidates(members, threshold):
+        similar = sets.similar(member, candidates)
+        n_links[member] += copies[similar].sum()
+        n_links[similar] += copies[member]
+    return {"digest": members["digest"], "n_links": n_links}
+
+
+def _candidates(members: pa.Table, threshold: Threshold) -> Iterator[tuple[int, np.ndarray]]:
+    """Filter the pairs of groups and expand them: members with their partners, each pair once.
+
+    `prefix` lists the end of a member's prefix, without the shingles that no other document has.
+    """
+    sides = members["side"].combine_chunks().dictionary_encode().indices.to_numpy()
     sizes = members["size"].to_numpy()
     grouped = defaultdict(list)
     for member, prefix in enumerate(members["prefix"].to_pylist()):
@@ -45,14 +69,12 @@ def link_tile(members: pa.Table, threshold: Threshold) -> Columns:
         group_of[its_members] = group
 
     index = _PrefixIndex([key for key, _ in groups], threshold)
-    linker = _Linker(members, threshold)
     for group, (_, its_members) in enumerate(groups):
-        candidates = np.flatnonzero(index.partners(group)[group_of])
+        others = np.flatnonzero(index.partners(group)[group_of])
         for member in its_members:
-            is_new_pair = (group_of[candidates] != group) | (candidates < member)
-            linker.connect(member, candidates[is_new_pair])
-    ids = members["doc_id"].to_numpy()[np.array(linker.links, np.int64).reshape(-1, 2)]
-    return {"node": ids[:, 0], "neighbour": ids[:, 1]}
+            is_new_pair = (group_of[others] != group) | (others < member)
+            if len(partners := others[is_new_pair & (sides[others] != sides[member])]):
+                yield member, partners
 
 
 class _PrefixIndex:
@@ -84,32 +106,42 @@ class _PrefixIndex:
         return mask
 
 
-class _Linker:
-    """Verifies candidates exactly, and skips those that earlier links have connected."""
+class _Sets:
+    """The members' whole sets, for exact verification."""
 
     def __init__(self, members: pa.Table, threshold: Threshold):
         self.threshold = threshold
         self.sizes = members["size"].to_numpy()
-        self.sides = members["side"].to_numpy()
-        self.components = members["component"].to_numpy().copy()
         shingles = np.frombuffer(b"".join(members["shingles"].to_pylist()), np.int64)
         distinct, codes = np.unique(shingles, return_inverse=True)
         self.sets = np.split(codes, np.cumsum(self.sizes)[:-1])
         self.marks = np.zeros(len(distinct), np.int32)
+
+    def similar(self, member: int, candidates: np.ndarray) -> np.ndarray:
+        """Those of one or more `candidates` that are similar to `member`."""
+        self.marks[self.sets[member]] = 1
+        found = self.marks[np.concatenate([self.sets[other] for other in candidates])]
+        self.marks[self.sets[member]] = 0
+        sizes = self.sizes[candidates]
+        overlaps = np.add.reduceat(found, np.cumsum(sizes) - sizes)
+        return candidates[self.threshold.reached(overlaps, self.sizes[member], sizes)]
+
+
+class _Linker:
+    """Verifies candidates, and skips those that earlier links have connected."""
+
+    def __init__(self, sets: _Sets, components: np.ndarray):
+        self.sets = sets
+        self.components = components.copy()
         self.links: list[tuple[int, int]] = []
 
     def connect(self, member: int, candidates: np.ndarray) -> None:
         """Link `member` to every component in which one of the `candidates` is similar to it."""
-        waiting, batch = candidates[self.sides[candidates] != self.sides[member]], 1
-        self.marks[self.sets[member]] = 1
+        waiting, batch = candidates, 1
         while len(waiting := waiting[self.components[waiting] != self.components[member]]):
             tried, waiting, batch = waiting[:batch], waiting[batch:], 4 * batch
-            sizes = self.sizes[tried]
-            found = self.marks[np.concatenate([self.sets[other] for other in tried])]
-            overlaps = np.add.reduceat(found, np.cumsum(sizes) - sizes)
-            for other in tried[self.threshold.reached(overlaps, self.sizes[member], sizes)]:
+            for other in self.sets.similar(member, tried):
                 self._merge(member, other)
-        self.marks[self.sets[member]] = 0
 
     def _merge(self, member: int, other: int) -> None:
         if self.components[member] != self.components[other]:

@@ -71,6 +71,20 @@ def test_classes_are_exactly_what_links_connect(spark, width, similarity, block_
     assert Counter(map(tuple, found)) == brute_force_classes(corpus, width, Fraction(similarity))
 
 
+def test_link_counts_are_those_of_comparing_every_two_rows(spark):
+    corpus = tangled_corpus()
+    sets = {row: shingles_of(row[1], 5) for row in corpus if row[0] is not None}
+    links = Counter()
+    for (a, left), (b, right) in combinations(sets.items(), 2):
+        shared = len(left & right)
+        if shared and 5 * shared >= 4 * (len(left) + len(right) - shared):
+            links.update([a, b])
+    docs = documents(spark, corpus)
+    found = near_duplicate_classes(docs, block_shingles=10_000, count_links=True).collect()
+    expected = Counter((row[0], links[row]) for row in corpus)
+    assert Counter((row.doc_id, row.n_links) for row in found) == expected
+
+
 def test_members_of_one_group_meet_across_blocks(spark):
     # All of one size and with the same rarest words, but in two classes by their common words.
     sections = {"rare": 15, "left": 35, "right": 35}

@@ -4,8 +4,13 @@ In every remaining race a team is taken to repeat one of its past races at rando
 simulated: the distribution of a team's final total is a convolution, and its chance of leading with
 a given total follows from running sums over the championship's totals. The work is linear in the
 number of teams.
+
+A team has hundreds of possible totals, so they are summed in the task that makes them. Only a
+championship with too many teams for that has its totals written out as rows and spread over tasks.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +20,7 @@ from scoreboard.catalog import query
 from scoreboard.operators.joins import lookup
 from scoreboard.operators.ordered import scan, sum_before
 from scoreboard.plans.history import History
-from scoreboard.session import materialize
+from scoreboard.session import store
 from scoreboard.sources.inputs import InputTables
 
 _CONTEST = ["championship_id", "season"]
@@ -23,6 +28,8 @@ _TEAM = [*_CONTEST, "constructor_id"]
 # A team with more possible totals than this has neighbouring ones pooled, each pool by its mean.
 _RESOLUTION = 4096
 _QUADRATURE_NODES = 8
+# The most teams whose totals one task holds at a time.
+_TEAMS_AT_ONCE = 128
 
 
 def registered_races(dates: DataFrame, register: DataFrame) -> DataFrame:
@@ -39,7 +46,8 @@ def title_chances(entries: DataFrame, races: DataFrame, cutoff_month: int = 8) -
     share the title equally.
     """
     races = races.select("race_id", *_CONTEST, (F.month("m") < cutoff_month).alias("is_past"))
-    past = materialize(lookup(entries, races.where("is_past"), "race_id", "inner"))
+    past = lookup(entries, races.where("is_past"), "race_id", "inner")
+    past = store(past.select(*races.columns, "constructor_id", "points"))
     schedule = (
         past.select(*races.columns)
         .distinct()
@@ -47,35 +55,104 @@ def title_chances(entries: DataFrame, races: DataFrame, cutoff_month: int = 8) -
         .groupBy(*_CONTEST)
         .agg(F.expr("count_if(is_past) AS n_past"), F.expr("count_if(NOT is_past) AS n_remaining"))
     )
-    records = (
+    records = store(
         past.groupBy(*_TEAM, F.zeroifnull("points").alias("points"))
         .count()
+        .repartition(*_TEAM)
         .groupBy(*_TEAM)
         .agg(
             F.expr("sum(points * count) AS points_so_far"),
             F.expr("sort_array(collect_list(struct(points, count))) AS scores"),
         )
     )
-    teams = materialize(lookup(records, schedule, _CONTEST))
+    sizes = records.groupBy(*_CONTEST).agg(F.count("*").alias("n_teams"))
+    contests = store(schedule.join(sizes.hint("merge"), _CONTEST))
+    teams = lookup(records, contests.hint("shuffle_hash"), _CONTEST, "inner")
+    crowded = F.col("n_teams") > _TEAMS_AT_ONCE
+    chances = _chances_within_tasks(teams.where(~crowded))
+    if not contests.where(crowded).isEmpty():
+        chances = chances.union(_chances_across_tasks(teams.where(crowded)))
+    return chances
+
+
+def _chances_within_tasks(teams: DataFrame) -> DataFrame:
+    """The sums of `_leading_chances`, taken over one championship's season at a time."""
+    convolve = _convolution()
+    places, weights = np.polynomial.legendre.leggauss(_QUADRATURE_NODES)
+    places = (places[:, None] + 1) / 2
+
+    def lead(so_far: np.ndarray, points: np.ndarray, counts: np.ndarray, *races: int) -> np.ndarray:
+        futures = [convolve(*record, *races) for record in zip(points, counts)]
+        team = np.repeat(np.arange(len(futures)), [len(sums) for sums, _ in futures])
+        sums, hazard = map(np.concatenate, zip(*futures))
+        totals = np.rint((so_far[team] + sums) * 1e6)
+        # Nobody leads with less than some team is sure to have.
+        enough = totals >= totals[hazard == 1].max()
+        team, hazard = team[enough], hazard[enough]
+        _, level = np.unique(-totals[enough], return_inverse=True)
+        log_unreached = np.bincount(level, np.log(np.maximum(1 - hazard, 1e-300)))
+        log_unbeaten = np.append(0, log_unreached[:-1].cumsum())
+        spares = 1 - places * hazard
+        logs = np.array([np.bincount(level, row) for row in np.log(spares)])
+        own = hazard * ((weights[:, None] * np.exp(logs - logs[0]))[:, level] / spares).sum(0)
+        per_claim = np.exp(log_unbeaten) * -np.expm1(log_unreached) / np.bincount(level, own)
+        return np.bincount(team, own * per_claim[level], len(futures))
+
+    @F.pandas_udf("array<double>")
+    def chances(*columns: pd.Series) -> pd.Series:
+        return pd.Series(map(lead, *columns), dtype=object)
+
+    schedule = ["n_past", "n_remaining"]
+    record = F.expr(
+        "struct(constructor_id, points_so_far, scores.points AS points, scores.count AS count)"
+    )
+    chance = chances("teams.points_so_far", "teams.points", "teams.count", *schedule)
+    return (
+        teams.groupBy(*_CONTEST, *schedule)
+        .agg(F.sort_array(F.collect_list(record)).alias("teams"))
+        .withColumn("chance", chance)
+        .selectExpr(*_CONTEST, "n_remaining", "inline(arrays_zip(teams, chance))")
+        .selectExpr(
+            *_CONTEST,
+            "teams.constructor_id",
+            "teams.points_so_far",
+            "n_remaining",
+            "least(round(chance, 12), 1D) AS title_probability",
+        )
+    )
+
+
+def _chances_across_tasks(teams: DataFrame) -> DataFrame:
+    """The same chances from a row per team and total, for championships of any size."""
+    teams = store(teams)
     outcomes = teams.select(*_TEAM, "points_so_far", _future_points().alias("future")).selectExpr(
         *_TEAM, "points_so_far", "inline(arrays_zip(future.points, future.hazard))"
     )
     # Rounding lets totals that are equal on paper tie, whatever order they were added in.
     total = "rint((points_so_far + points) * 1e6) AS total"
-    totals = materialize(outcomes.selectExpr(*_TEAM, total, "hazard"))
+    totals = store(outcomes.selectExpr(*_TEAM, total, "hazard"))
     return teams.join(_leading_chances(totals), _TEAM).select(
         *_TEAM, "points_so_far", "n_remaining", "title_probability"
     )
 
 
-def _future_points() -> Column:
-    """The `points` that a team may yet score, each with its chance given that it scores no more."""
+def _convolution() -> Callable[[np.ndarray, np.ndarray, int, int], tuple]:
+    """A function from a team's record to what it may yet score, ascending, and the hazards."""
     resolution = _RESOLUTION
 
     def convolve(points: np.ndarray, counts: np.ndarray, n_past: int, n_remaining: int) -> tuple:
-        points, counts = np.append(points, 0.0), np.append(counts, n_past - counts.sum())
-        points, chances = points[counts > 0], counts[counts > 0] / n_past
+        if missed := n_past - counts.sum():
+            points, counts = np.append(points, 0.0), np.append(counts, missed)
+        chances, halves = counts / n_past, points * 2
         sums, masses = np.zeros(1), np.ones(1)
+        few = 0 <= halves.min() and halves.max() * max(n_remaining, 1) < resolution
+        if few and not (halves % 1).any():
+            # Sums of whole and half points lie on a grid, where they need no sorting.
+            one_race = np.bincount(halves.astype(int), chances)
+            for _ in range(n_remaining):
+                masses = np.convolve(masses, one_race)
+            (reached,) = masses.nonzero()
+            return reached / 2, masses[reached] / masses[reached].cumsum()
         for _ in range(n_remaining):
             sums, which = np.unique(np.add.outer(sums, points).ravel(), return_inverse=True)
             masses = np.bincount(which, np.outer(masses, chances).ravel())
@@ -87,6 +164,13 @@ def _future_points() -> Column:
             sums, masses = sums[masses > 0] / masses[masses > 0], masses[masses > 0]
         return sums, masses / masses.cumsum()
 
+    return convolve
+
+
+def _future_points() -> Column:
+    """The `points` that a team may yet score, each with its chance given that it scores no more."""
+    convolve = _convolution()
+
     @F.pandas_udf("points array<double>, hazard array<double>")
     def distributions(
         points: pd.Series, counts: pd.Series, n_past: pd.Series, n_remaining: pd.Series

@@ -37,6 +37,10 @@ SETTINGS = {
     # Recording the Python call site of every expression makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Nothing needs a step's shuffle files once its rows are stored.
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Narrow rows compress so well that only short files keep the tasks that read them small.
+SHORT_FILES = {"maxRecordsPerFile": 2**18}
 
 
 def build_session(
@@ -110,6 +114,19 @@ def materialize_pass(state: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataFrame(stored.javaRDD(), stored.schema()), spark)
 
 
+def store(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Like `materialize`, for large tables: as compressed Parquet, leaving no shuffle files.
+
+    Spark takes the compressed size for the table's size, so hint joins that must not broadcast it.
+    A `path` must not exist yet.
+    """
+    spark = rows.sparkSession
+    path = path or scratch_folder(spark)
+    with session_settings(spark, _DROP_SHUFFLES):
+        rows.write.options(**SHORT_FILES).parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then restore the earlier values."""

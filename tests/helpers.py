@@ -1,5 +1,6 @@
 """Small tables, file listings and staged failures for the tests."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -8,10 +9,11 @@ from unittest import mock
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from scoreboard.session import shared_folder
 from scoreboard.sources import files
 from scoreboard.sources.inputs import (
     InputFrames,
@@ -52,6 +54,45 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_shuffled(rows: DataFrame) -> float:
+    """Compute `rows`, and add up the rows that pass through their plan's shuffles."""
+    again = rows.select("*")
+    again.toArrow()
+    text = rows.sparkSession._jvm.PythonSQLUtils.explainString(
+        again._jdf.queryExecution(), "formatted"
+    )
+    return sum(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", text)))
+
+
+@contextmanager
+def steps_taken(spark: SparkSession, measure: Callable[[DataFrame], object]) -> Iterator[list]:
+    """The `measure` of every table that is written or checkpointed during the block."""
+    kind, figures = type(spark.range(0)), []
+    parquet, checkpoint = DataFrameWriter.parquet, kind.checkpoint
+
+    def writing(writer, *args, **options):
+        figures.append(measure(writer._df))
+        return parquet(writer, *args, **options)
+
+    def checkpointing(rows, *args, **options):
+        figures.append(measure(rows))
+        return checkpoint(rows, *args, **options)
+
+    with (
+        mock.patch.object(DataFrameWriter, "parquet", writing),
+        mock.patch.object(kind, "checkpoint", checkpointing),
+    ):
+        yield figures
+
+
+def bytes_left_by(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The size of the files that a job adds to the shared folder."""
+    folder = Path(shared_folder(spark))
+    earlier = set(folder.rglob("*"))
+    job()
+    return sum(path.stat().st_size for path in set(folder.rglob("*")) - earlier if path.is_file())
+
+
 def data_files(folder: str) -> dict[str, int]:
     """The Parquet files under a folder, with the times at which they were written."""
     found = Path(folder).rglob("*.parquet")

@@ -10,21 +10,36 @@ from functools import cache
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreboard.operators.joins import lookup
+from scoreboard.operators.joins import lookup, matching, without
 from scoreboard.operators.quantiles import histogram
-from scoreboard.session import materialize
+from scoreboard.session import store
 
 # Over ratings that lie within 1 of a centre, a polynomial through these 16 Chebyshev nodes matches
 # the logistic curve to about 1e-13.
 _NODES = [math.cos(math.pi * (index + 0.5) / 16) for index in range(16)]
 # Running totals over a race are taken in tiers of this many places.
 _TIER_PLACES = 4096
+# A race with more entries than this is never gathered in one task.
+CROWDED = 128
+
+
+def split_crowded(entries: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The stored entries of ordinary races, and those of any that are crowded or lack an id."""
+    unusual = f"count(*) > {CROWDED} OR count(race_id, constructor_id) < count(*) AS unusual"
+    crowded = store(entries.groupBy("race_id").agg(F.expr(unusual)).where("unusual"))
+    if crowded.isEmpty():
+        return entries, None
+    return without(entries, crowded, "race_id"), matching(entries, crowded, "race_id")
 
 
 def placings(scored_entries: DataFrame, *keep: str) -> DataFrame:
     """Each entry's `n_meetings`, `n_defeats`, `n_beaten` and `wins`, in which a draw is a half."""
-    entries = materialize(scored_entries.select("race_id", "constructor_id", "points", *keep))
-    placed = lookup(entries, histogram(entries, ["race_id"], "points"), ["race_id", "points"])
+    entries = store(scored_entries.select("race_id", "constructor_id", "points", *keep))
+    ordinary, crowded = split_crowded(entries)
+    placed = _counted_in_windows(ordinary)
+    if crowded is not None:
+        counts = histogram(crowded, ["race_id"], "points")
+        placed = placed.unionByName(lookup(crowded, counts, ["race_id", "points"]))
     return placed.selectExpr(
         *keep,
         "race_id",
@@ -96,6 +111,20 @@ def expected_wins(placed: DataFrame, ratings: DataFrame, *keep: str) -> DataFram
     )
 
 
+def _counted_in_windows(entries: DataFrame) -> DataFrame:
+    """Add the counts of `histogram` to the entries of races that are not crowded."""
+    race = Window.partitionBy("race_id").orderBy(F.asc_nulls_last("points"))
+    whole = race.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n_below = F.rank().over(race).cast("bigint") - 1
+    counts = {
+        "n_equal": F.count("points").over(race) - n_below,
+        "n_below": n_below,
+        "n_all": F.count("points").over(whole),
+    }
+    known = F.col("points").isNotNull()
+    return entries.withColumns({name: F.when(known, count) for name, count in counts.items()})
+
+
 @cache
 def _share_of(node: float) -> str:
     """SQL for the Lagrange polynomial of a node at `x`, given the `product` over all nodes."""

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from scoreboard.catalog import query
 from scoreboard.models.encounters import credit_received, expected_wins, placings
+from scoreboard.models.fields import Fields
 from scoreboard.operators.fixed_point import settle
 from scoreboard.operators.joins import broadcast_if_small, lookup
 from scoreboard.plans.history import History
-from scoreboard.session import materialize, scratch_folder
+from scoreboard.session import materialize, scratch_folder, store
 from scoreboard.sources import files
 
 ELO_START = 1500.0
@@ -35,32 +36,31 @@ def fit_strengths(
     scale and keeps the unbeaten finite. A pass moves each log-strength by the log-odds between the
     share of meetings that the constructor won and the share it was expected to.
     """
-    placed = materialize(placings(scored_entries).where("n_meetings > 0"))
-    teams = materialize(
+    placed = store(placings(scored_entries).where("n_meetings > 0").drop("n_defeats"))
+    teams = store(
         placed.groupBy("constructor_id")
         .agg(F.sum("n_meetings").alias("n_meetings"), F.sum("wins").alias("wins"))
         .selectExpr("*", "ln((wins + 1) / (n_meetings - wins + 1)) AS odds", "odds AS value")
     )
-    n_teams = teams.count()
 
     def expectations(current: DataFrame) -> DataFrame:
-        ratings = current.selectExpr("constructor_id", "value AS rating")
-        parts = expected_wins(placed, broadcast_if_small(ratings, n_teams))
+        parts = fields.expected_wins(current.selectExpr("constructor_id", "value AS rating"))
         return parts.selectExpr("constructor_id", "expected AS amount")
 
     expected = "(amount + 2 / (1 + exp(-value)))"
     # Rounding can leave an expectation a hair outside the possible range.
     expected_odds = f"ln(greatest({expected}, 1e-9) / greatest(n_meetings + 2 - {expected}, 1e-9))"
-    return settle(
-        teams,
-        "constructor_id",
-        expectations,
-        update=f"value + {_STRENGTH_STEP}D * (odds - {expected_odds})",
-        error=f"abs({expected} / (wins + 1) - 1)",
-        tolerance=tolerance,
-        max_passes=max_passes,
-        max_leap=_STRENGTH_LEAP,
-    ).selectExpr("constructor_id", "n_meetings", "wins", "exp(value) AS strength")
+    with Fields.of(placed).pinned() as fields:
+        return settle(
+            teams,
+            "constructor_id",
+            expectations,
+            update=f"value + {_STRENGTH_STEP}D * (odds - {expected_odds})",
+            error=f"abs({expected} / (wins + 1) - 1)",
+            tolerance=tolerance,
+            max_passes=max_passes,
+            max_leap=_STRENGTH_LEAP,
+        ).selectExpr("constructor_id", "n_meetings", "wins", "exp(value) AS strength")
 
 
 def fit_dominance(

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreboard.errors import NotConverged
-from scoreboard.session import materialize_pass
+from scoreboard.session import store
+from scoreboard.sources.files import rolling_store
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +40,7 @@ def settle(
     are SQL over a row's columns and the sum of its amounts, again called `amount`. For equations
     that are not linear, `max_leap` limits how far a blend may lie from the plain update.
 
-    Every pass is checkpointed, so a lost executor costs one pass at most.
+    Every pass is stored in place of the one before, so a lost executor costs one pass at most.
     """
     carried = [*(name for name in start.columns if name != key), *_IMAGES[1:], *_STEPS[1:]]
     sums = [F.expr(f"max({name}) AS {name}") for name in carried]
@@ -49,23 +50,22 @@ def settle(
 
     state = start.selectExpr("*", *(f"double(NULL) AS {name}" for name in _IMAGES[1:] + _STEPS[1:]))
     products = np.zeros((0, 0))
-    for done in range(1, max_passes + 1):
-        # Stacked rather than joined, so that one shuffle both adds the amounts and keeps the state.
-        stacked = state.unionByName(contributions(state), allowMissingColumns=True)
-        state = materialize_pass(
-            stacked.groupBy(key)
-            .agg(*sums)
-            .selectExpr("*", f"{update} AS image_0", "image_0 - value AS step_0")
-        )
-        ((worst, latest),) = state.selectExpr(
-            f"coalesce(max({error}), 0)",
-            f"array_compact(array({', '.join(f'sum(step_0 * {step})' for step in _STEPS)}))",
-        ).collect()
-        if worst <= tolerance:
-            log.info("settled after %d passes", done)
-            return state.select(*start.columns)
-        products = _extended(products, latest)
-        state = state.selectExpr(*constants, f"{_blend(products, max_leap)} AS value", *aged)
+    with rolling_store(start.sparkSession) as store_pass:
+        for done in range(1, max_passes + 1):
+            # Stacked rather than joined, so that one shuffle adds the amounts and keeps the state.
+            stacked = state.unionByName(contributions(state), allowMissingColumns=True)
+            state = store_pass(stacked.groupBy(key).agg(*sums)).selectExpr(
+                "*", f"{update} AS image_0", "image_0 - value AS step_0"
+            )
+            ((worst, latest),) = state.selectExpr(
+                f"coalesce(max({error}), 0)",
+                f"array_compact(array({', '.join(f'sum(step_0 * {step})' for step in _STEPS)}))",
+            ).collect()
+            if worst <= tolerance:
+                log.info("settled after %d passes", done)
+                return store(state.select(*start.columns))
+            products = _extended(products, latest)
+            state = state.selectExpr(*constants, f"{_blend(products, max_leap)} AS value", *aged)
     raise NotConverged(f"values were still moving after {max_passes} passes")
 
 

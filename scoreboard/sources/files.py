@@ -2,15 +2,15 @@
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scoreboard.session import scratch_folder, session_settings
+from scoreboard.session import scratch_folder, session_settings, store
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # Some clusters turn off the `_SUCCESS` file, which is what tells a finished folder from a torn one.
@@ -86,6 +86,22 @@ def temporary_folder(spark: SparkSession, inside: str | None = None) -> Iterator
         system.delete(location, True)
 
 
+@contextmanager
+def rolling_store(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `store` for a loop's state. Each table lasts until the next is written."""
+    with temporary_folder(spark) as parent, ExitStack() as earlier:
+
+        def store_pass(rows: DataFrame) -> DataFrame:
+            with ExitStack() as current:
+                folder = current.enter_context(temporary_folder(spark, parent))
+                stored = store(rows, f"{folder}/rows")
+                earlier.close()
+                earlier.push(current.pop_all())
+            return stored
+
+        yield store_pass
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     system, location = _locate(spark, path)

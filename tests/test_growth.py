@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scoreboard.models import titles
+from scoreboard.models import encounters, ratings, titles
 from scoreboard.session import session_settings
-from tests.helpers import frame, steps_taken, tuples
+from tests.helpers import frame, rows_shuffled, steps_taken, tuples
 
 ENTRIES = "race_id long, constructor_id long, m date, points double"
 
@@ -42,3 +42,17 @@ def test_title_odds_make_no_row_per_possible_total(spark, monkeypatch, scale):
     monkeypatch.setattr(titles, "_TEAMS_AT_ONCE", 2)
     spread = tuples(titles.title_chances(entries, calendar))
     assert np.array(odds) == pytest.approx(np.array(spread), abs=1e-11)
+
+
+def test_a_strength_pass_shuffles_teams_and_not_entries(spark):
+    entries = league(spark, 500)
+    with steps_taken(spark, lambda rows: "amount" in rows.columns and rows_shuffled(rows)) as moved:
+        assert ratings.fit_strengths(entries).count() == 8
+    assert 0 < max(moved) < 400
+
+
+def test_strengths_are_the_same_when_some_races_are_crowded(spark, monkeypatch):
+    entries = league(spark, 40).where("race_id % 3 = 0 OR constructor_id < 5")
+    packed = tuples(ratings.fit_strengths(entries))
+    monkeypatch.setattr(encounters, "CROWDED", 6)
+    assert np.array(tuples(ratings.fit_strengths(entries))) == pytest.approx(np.array(packed))

@@ -16,12 +16,12 @@ from scoreboard.catalog import query
 from scoreboard.errors import NotConverged
 from scoreboard.functions.scores import growth
 from scoreboard.functions.text import fold
-from scoreboard.operators.joins import lookup, matching, without
+from scoreboard.operators.joins import lookup, without
 from scoreboard.operators.ordered import position, scan, total
 from scoreboard.operators.ranking import most_common
 from scoreboard.operators.spelling import close_spellings
 from scoreboard.plans.history import History
-from scoreboard.session import materialize, materialize_pass
+from scoreboard.session import materialize, materialize_pass, store
 
 _TEAM_SEASON = ["constructor_id", "season"]
 # Two names are one if they differ by at most one edit in this many characters.
@@ -144,10 +144,9 @@ def _respelled(moves: DataFrame) -> DataFrame:
     """Give each newcomer the closest `spelling` among the teams that have just vanished."""
     spellings = moves.selectExpr("leaves", "season", "spelling AS text").distinct()
     new, old = (spellings.where(side).drop("leaves") for side in ("NOT leaves", "leaves"))
-    close = close_spellings(new, old).where(f"edit_distance * {_CHARACTERS_PER_EDIT} <= len(text)")
-    vanished = old.withColumnRenamed("text", "known_text")
     closest = (
-        matching(lookup(close, new, "text", "inner"), vanished, ["season", "known_text"])
+        close_spellings(new, old, within=["season"])
+        .where(f"edit_distance * {_CHARACTERS_PER_EDIT} <= len(text)")
         .groupBy("season", F.col("text").alias("spelling"))
         .agg(F.min(F.struct("edit_distance", "known_text"))["known_text"].alias("closest"))
     )
@@ -176,7 +175,7 @@ def _pair_off(moves: DataFrame, block: Sequence[str]) -> DataFrame:
 def successor_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vanished constructors with their likely successors, and the growth across the change."""
     history = History.load(spark, data_dir)
-    return successors(materialize(history.entries.drop("race_date")), history.names)
+    return successors(store(history.entries.drop("race_date")), history.names)
 
 
 @query

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from scoreboard.session import set_default
 
 BROADCAST_BYTES = 128 * 2**20
+# A sieve has a 64-bit word for every few keys, in which each key sets some bits.
+_KEYS_PER_WORD = 6
+_BITS_PER_KEY = 4
 
 
 def lookup(
@@ -49,7 +52,36 @@ def broadcast_if_small(
     are counted here, unless `n_rows` is known. The default width suits a few numbers.
     """
     n_rows = table.count() if n_rows is None else n_rows
-    return F.broadcast(table) if n_rows * row_bytes <= BROADCAST_BYTES else table
+    return F.broadcast(table) if is_small(n_rows, row_bytes) else table
+
+
+def is_small(n_rows: int, row_bytes: float = 64) -> bool:
+    """Whether so many rows can be gathered in one place."""
+    return n_rows * row_bytes <= BROADCAST_BYTES
+
+
+def sift(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], n_keys: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Split `rows`, unshuffled, into those whose key may be in `table` and those whose key is not.
+
+    Only the first part then needs a join. The sieve is a Bloom filter that always fits a broadcast;
+    with very many keys, or more than `n_keys`, it merely lets more rows into the first part.
+    """
+    if rows.select(*on).dtypes != table.select(*on).dtypes:
+        # Equal values of different types have different hashes.
+        return rows, rows.limit(0)
+    n_words = BROADCAST_BYTES // 64 + 1
+    if n_keys is not None:
+        n_words = min(n_words, n_keys // _KEYS_PER_WORD + 1)
+    digest = f"xxhash64({', '.join(f'`{key}`' for key in on)})"
+    places = (f"int(shiftright({digest}, {6 * n}) & 63)" for n in range(_BITS_PER_KEY))
+    bits = " | ".join(f"shiftleft(1L, {place})" for place in places)
+    word = F.expr(f"pmod(shiftright({digest}, {6 * _BITS_PER_KEY}), {n_words})")
+    sieve = table.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    tested = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    passes = F.expr(f"(~nvl(_bits, 0) & ({bits})) = 0")
+    return tested.where(passes).select(*rows.columns), tested.where(~passes).select(*rows.columns)
 
 
 def _distinct_keys(table: DataFrame, on: str | Sequence[str]) -> DataFrame:

@@ -7,10 +7,13 @@ itself up under every length and shift that its original could have had. Only te
 way, and so agree in about three quarters of their characters, are compared in full.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreboard.operators.joins import lookup, matching
+from scoreboard.operators.joins import lookup, matching, sift
+from scoreboard.session import store
 
 MAX_EDITS = 2
 
@@ -28,46 +31,57 @@ _SHIFTS = [
 ]
 
 
-def close_spellings(texts: DataFrame, known: DataFrame) -> DataFrame:
+def close_spellings(texts: DataFrame, known: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Every `text` and `known_text` within two edits of each other, with their `edit_distance`.
 
-    Both inputs have a column `text`. An edit inserts, deletes or replaces one code point.
+    Both inputs have a column `text`. An edit inserts, deletes or replaces one code point. Texts
+    meet only if they agree in the columns `within`, which the result then has too.
     """
+    texts, known = _numbered(texts, within), _numbered(known, within)
     sought = _variants(texts, _SHIFTS)
     filed = _variants(known, [(0, 0)])
     # Lengths that the other side cannot match are dropped before the keys multiply the rows.
-    sought_keys = _keys(matching(sought, filed, "size"))
-    filed_keys = _keys(matching(filed, sought, "size")).withColumnRenamed("text", "known_text")
+    lengths = [*within, "size"]
+    sought_keys = _keys(matching(sought, filed, lengths), within)
+    as_known = {"text": "known_text", "text_no": "known_no"}
+    filed_keys = _keys(matching(filed, sought, lengths), within).withColumnsRenamed(as_known)
+    sought_keys, _ = sift(sought_keys, filed_keys, ["key"])
     distance = F.levenshtein("text", "known_text", MAX_EDITS)
     return (
         # Spark's size estimates do not see the multiplied rows, so a broadcast is ruled out.
         lookup(sought_keys, filed_keys.hint("merge"), "key", "inner")
-        .select("text", "known_text")
+        .select("text_no", "known_no")
         .distinct()
-        .withColumn("edit_distance", distance)
+        .join(texts.hint("merge"), "text_no")
+        .join(known.drop(*within).withColumnsRenamed(as_known).hint("merge"), "known_no")
+        .select(*within, "text", "known_text", distance.alias("edit_distance"))
         .where("edit_distance >= 0")
     )
 
 
+def _numbered(texts: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Each distinct text with a `text_no`, which stands in for it beside its hundreds of keys."""
+    distinct = texts.select(*within, "text").where("text IS NOT NULL").distinct()
+    return store(distinct.withColumn("text_no", F.monotonically_increasing_id()))
+
+
 def _variants(texts: DataFrame, shifts: list[tuple[int, int]]) -> DataFrame:
-    """Each distinct text once per shift, with the `size` that its original would have had."""
+    """Each text once per shift, with the `size` that its original would have had."""
     choices = ", ".join(f"({first} AS grow_a, {second} AS grow_b)" for first, second in shifts)
-    return (
-        texts.select("text")
-        .where("text IS NOT NULL")
-        .distinct()
-        .selectExpr("text", f"inline(array({choices}))")
-        .withColumn("size", F.expr("length(text) - grow_a - grow_b"))
-    )
+    shifted = texts.selectExpr("*", f"inline(array({choices}))")
+    return shifted.withColumn("size", F.expr("length(text) - grow_a - grow_b"))
 
 
-def _keys(variants: DataFrame) -> DataFrame:
+def _keys(variants: DataFrame, within: Sequence[str]) -> DataFrame:
     """A hash of what lies before, between and after each two segments `a` and `b`."""
     n_segments = f"least(greatest(size DIV {_SEGMENT_WIDTH}, {_MIN_SEGMENTS}), {_MAX_SEGMENTS})"
     return (
         variants.withColumn("n", F.expr(n_segments))
         .withColumn("a", F.expr("explode(sequence(0, n - 2))"))
         .withColumn("b", F.expr("explode(sequence(a + 1, n - 1))"))
+        # A segment that took both edits is the only damaged one, so one partner is enough for it.
+        .where(f"abs(grow_a) < {MAX_EDITS} OR b = n - 1")
+        .where(f"abs(grow_b) < {MAX_EDITS} OR a = n - 2")
         .selectExpr(
             "*",
             "size * a DIV n AS a_start",
@@ -76,11 +90,17 @@ def _keys(variants: DataFrame) -> DataFrame:
             "size * (b + 1) DIV n + grow_a + grow_b AS b_end",
         )
         .where("a_start <= a_end AND b_start <= b_end")
-        .selectExpr(
-            "text",
-            """xxhash64(size, a, b,
-                        left(text, a_start),
-                        substr(text, a_end + 1, b_start - a_end),
-                        substr(text, b_end + 1)) AS key""",
+        .select(
+            "text_no",
+            F.xxhash64(
+                # A null leaves a hash as it is, so it has to be spelled out.
+                *(part for name in within for part in (name, F.isnull(name))),
+                "size",
+                "a",
+                "b",
+                F.expr("left(text, a_start)"),
+                F.expr("substr(text, a_end + 1, b_start - a_end)"),
+                F.expr("substr(text, b_end + 1)"),
+            ).alias("key"),
         )
     )

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoreboard.models import encounters, ratings, titles
+from scoreboard.operators.spelling import close_spellings
 from scoreboard.session import session_settings
 from tests.helpers import frame, rows_shuffled, steps_taken, tuples
 
@@ -56,3 +57,13 @@ def test_strengths_are_the_same_when_some_races_are_crowded(spark, monkeypatch):
     packed = tuples(ratings.fit_strengths(entries))
     monkeypatch.setattr(encounters, "CROWDED", 6)
     assert np.array(tuples(ratings.fit_strengths(entries))) == pytest.approx(np.array(packed))
+
+
+def test_spellings_meet_only_within_their_season(spark):
+    schema = "season int, text string"
+    new = frame(spark, schema, [(1, "red racing"), (2, "red racing"), (None, "rod racing")])
+    old = frame(spark, schema, [(1, "red rac1ng"), (3, "red racing"), (None, "red racing")])
+    assert tuples(close_spellings(new, old, within=["season"])) == [
+        (1, "red racing", "red rac1ng", 1),
+        (None, "rod racing", "red racing", 1),
+    ]

@@ -2,14 +2,14 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreboard.catalog import query
-from scoreboard.models.encounters import credit_received, expected_wins, placings
+from scoreboard.models.encounters import credit_received, placings
 from scoreboard.models.fields import Fields
 from scoreboard.operators.fixed_point import settle
-from scoreboard.operators.joins import broadcast_if_small, lookup
+from scoreboard.operators.joins import broadcast_if_small
 from scoreboard.plans.history import History
 from scoreboard.session import materialize, scratch_folder, store
 from scoreboard.sources import files
@@ -106,11 +106,15 @@ def rate_seasons(scored_entries: DataFrame, k_factor: float = 200.0) -> DataFram
     """
     spark, folder = scored_entries.sparkSession, scratch_folder(scored_entries.sparkSession)
     placed = placings(scored_entries.withColumn("season", F.year("m")), "season")
-    placed = materialize(placed.where("n_meetings > 0"))
-    careers = placed.groupBy("constructor_id").agg(F.max("season").alias("last_season"))
-    placed, n_teams = lookup(placed, careers, "constructor_id"), careers.count()
-    files.write_partitioned(placed, f"{folder}/entries", "season")
-    placed = files.read_parquet(spark, f"{folder}/entries", schema=placed.schema)
+    placed = store(placed.where("n_meetings > 0").drop("n_defeats"))
+    fields = Fields.of(placed)
+    records = (
+        placed.groupBy("constructor_id", "season")
+        .agg(F.sum("n_meetings").alias("n_meetings"), F.sum("wins").alias("wins"))
+        .withColumn("last_season", F.max("season").over(Window.partitionBy("constructor_id")))
+    )
+    files.write_partitioned(records, f"{folder}/records", "season")
+    records = files.read_parquet(spark, f"{folder}/records", schema=records.schema)
     log_odds = f"(rating_after - {ELO_START}D) / {_ELO_PER_LOG_ODDS!r}D AS rating"
     before = f"coalesce(max(rating_after), {ELO_START}D)"
     surprise = "coalesce((sum(wins) - sum(expected)) / sum(n_meetings), 0)"
@@ -122,13 +126,16 @@ def rate_seasons(scored_entries: DataFrame, k_factor: float = 200.0) -> DataFram
     ]
 
     teams = files.no_rows(spark, _SEASON_RATINGS)
-    seasons = sorted(season for (season,) in placed.select("season").distinct().collect())
+    seasons = sorted(season for (season,) in records.select("season").distinct().collect())
     for season in seasons:
-        entries = placed.where(f"season = {season}")
         carried = teams.where(f"last_season >= {season}")
-        ratings = broadcast_if_small(carried.selectExpr("constructor_id", log_odds), n_teams)
-        expected = expected_wins(entries, ratings, "n_meetings", "wins", "last_season")
-        stacked = expected.unionByName(carried.drop("n_meetings"), allowMissingColumns=True)
+        ratings = carried.selectExpr("constructor_id", log_odds)
+        stacked = (
+            fields.in_season(season)
+            .expected_wins(ratings)
+            .unionByName(records.where(f"season = {season}"), allowMissingColumns=True)
+            .unionByName(carried.drop("n_meetings"), allowMissingColumns=True)
+        )
         rated = stacked.groupBy("constructor_id").agg(*summed)
         teams = files.write_parquet(rated, f"{folder}/ratings/season={season}")
     if seasons:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from scoreboard.models import encounters, ratings, titles
 from scoreboard.operators.spelling import close_spellings
 from scoreboard.session import session_settings
-from tests.helpers import frame, rows_shuffled, steps_taken, tuples
+from tests.helpers import frame, plan_of, rows_shuffled, steps_taken, tuples
 
 ENTRIES = "race_id long, constructor_id long, m date, points double"
 
@@ -67,3 +67,9 @@ def test_spellings_meet_only_within_their_season(spark):
         (1, "red racing", "red rac1ng", 1),
         (None, "rod racing", "red racing", 1),
     ]
+
+
+def test_season_ratings_broadcast_nothing(spark):
+    with steps_taken(spark, plan_of) as plans:
+        assert ratings.rate_seasons(league(spark, 20)).count() == 16
+    assert not any("BroadcastExchange" in plan for plan in plans)

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreboard.catalog import query
-from scoreboard.models.encounters import credit_received, placings
+from scoreboard.models.encounters import placings
 from scoreboard.models.fields import Fields
 from scoreboard.operators.fixed_point import settle
-from scoreboard.operators.joins import broadcast_if_small
 from scoreboard.plans.history import History
-from scoreboard.session import materialize, scratch_folder, store
+from scoreboard.session import scratch_folder, store
 from scoreboard.sources import files
 
 ELO_START = 1500.0
@@ -75,25 +74,25 @@ def fit_dominance(
     of 1, that is the PageRank in which they pass to all alike. If no equation is off by more than
     some e, no value, nor their sum, is off by more than e times itself, which tells when to stop.
     """
-    placed = materialize(placings(scored_entries))
+    placed = store(placings(scored_entries).drop("wins"))
     defeats = placed.groupBy("constructor_id").agg(F.sum("n_defeats").alias("n_defeats"))
-    teams = materialize(defeats.withColumn("value", F.lit(1.0)))
-    n_teams = teams.count()
+    teams = store(defeats.withColumn("value", F.lit(1.0)))
 
     def received(current: DataFrame) -> DataFrame:
         credits = current.selectExpr("constructor_id", "try_divide(value, n_defeats) AS credit")
-        return credit_received(placed, broadcast_if_small(credits, n_teams))
+        return fields.credit_received(credits)
 
     update = f"1 + {damping}D * amount"
-    solved = settle(
-        teams,
-        "constructor_id",
-        received,
-        update=update,
-        error=f"abs({update} - value)",
-        tolerance=tolerance / 2,
-        max_passes=max_passes,
-    )
+    with Fields.of(placed).pinned() as fields:
+        solved = settle(
+            teams,
+            "constructor_id",
+            received,
+            update=update,
+            error=f"abs({update} - value)",
+            tolerance=tolerance / 2,
+            max_passes=max_passes,
+        )
     share = F.col("value") / solved.agg(F.sum("value")).scalar()
     return solved.select("constructor_id", "n_defeats", share.alias("dominance"))
 

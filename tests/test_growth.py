@@ -73,3 +73,10 @@ def test_season_ratings_broadcast_nothing(spark):
     with steps_taken(spark, plan_of) as plans:
         assert ratings.rate_seasons(league(spark, 20)).count() == 16
     assert not any("BroadcastExchange" in plan for plan in plans)
+
+
+def test_a_dominance_pass_shuffles_teams_and_not_entries(spark):
+    entries = league(spark, 1000, n_teams=3)
+    with steps_taken(spark, lambda rows: "amount" in rows.columns and rows_shuffled(rows)) as moved:
+        assert ratings.fit_dominance(entries).count() == 3
+    assert 0 < max(moved) < 300

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from scoreboard.errors import TableNotReady
 from scoreboard.operators.checks import require_columns
-from scoreboard.operators.joins import broadcast_if_small, matching, without
-from scoreboard.session import materialize
+from scoreboard.operators.joins import broadcast_if_small, is_small, matching, sift, without
+from scoreboard.session import SHORT_FILES, materialize
 from scoreboard.sources import files
 from scoreboard.sources.publishing import Publication
 
@@ -154,8 +154,9 @@ class Table:
         if not self.exists():
             return self.read_or_empty()
         touched = self._rows_per_folder(wanted, period)
-        sought = broadcast_if_small(wanted, sum(touched.values()))
-        return matching(self._read_folders(touched), sought, on or self.spec.key)
+        key, n_wanted = on or self.spec.key, sum(touched.values())
+        near, _ = _near(self._read_folders(touched), wanted, key, n_wanted)
+        return matching(near, broadcast_if_small(wanted, n_wanted), key)
 
     def upsert(self, changes: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """Replace the stored rows that share a key with `changes`, and add the others.
@@ -275,6 +276,13 @@ def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _near(
+    stored: DataFrame, sought: DataFrame, key: Sequence[str], n_sought: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The stored rows to join with `sought`, and, if that join is a shuffle, those left out."""
+    return (stored, None) if is_small(n_sought) else sift(stored, sought, key, n_sought)
+
+
 def _period_of_folder(name: str) -> str | None:
     period, is_partition, _ = name.partition("=")
     return period if is_partition and period in PERIODS else None

@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoreboard.models import encounters, ratings, titles
+from scoreboard.operators import joins
 from scoreboard.operators.spelling import close_spellings
 from scoreboard.session import session_settings
+from scoreboard.sources.table import TableSpec
+from scoreboard.sources.warehouse import Warehouse
 from tests.helpers import frame, plan_of, rows_shuffled, steps_taken, tuples
 
 ENTRIES = "race_id long, constructor_id long, m date, points double"
@@ -80,3 +83,29 @@ def test_a_dominance_pass_shuffles_teams_and_not_entries(spark):
     with steps_taken(spark, lambda rows: "amount" in rows.columns and rows_shuffled(rows)) as moved:
         assert ratings.fit_dominance(entries).count() == 3
     assert 0 < max(moved) < 300
+
+
+def test_a_sieve_loses_no_match_and_holds_back_most_others(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id, 0) AS a", "string(id % 7) AS b")
+    table = rows.where("a IS NULL OR a % 20 = 0")
+    for n_keys, most in [(None, 1100), (1000, 2000), (1, 20_000)]:
+        near, far = joins.sift(rows, table, ["a", "b"], n_keys)
+        assert table.exceptAll(near).count() == 0
+        assert 20_000 - far.count() == near.count() <= most
+
+
+@pytest.fixture
+def table_and_many_changes(spark, tmp_path, monkeypatch):
+    """20,000 stored rows, and 1,000 changes, which count as too many for a broadcast."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 500 * 64)
+    spec = TableSpec("scores", {"id": "bigint", "m": "date", "x": "bigint"}, key=("id",))
+    table = Warehouse(spark, str(tmp_path), "season").table(spec)
+    rows = spark.range(20_000).selectExpr("id", "make_date(2000 + id % 3, 1, 1) AS m", "0L AS x")
+    table.replace(rows)
+    return table, rows.where("id % 20 = 0").withColumn("x", F.expr("1L"))
+
+
+def test_finding_many_keys_does_not_shuffle_the_table(table_and_many_changes):
+    table, changes = table_and_many_changes
+    assert tuples(table.find(changes), "id") == tuples(changes, "id")
+    assert 0 < rows_shuffled(table.find(changes)) < 5000

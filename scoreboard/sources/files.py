@@ -26,9 +26,9 @@ def read_parquet(
         return reader.parquet(*paths)
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, **options: object) -> DataFrame:
     """Replace a Parquet folder, creating its parents, and return the stored rows."""
-    rows.write.mode("overwrite").options(**_MARK_SUCCESS).parquet(path)
+    rows.write.mode("overwrite").options(**_MARK_SUCCESS, **options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -39,13 +39,15 @@ def write_partitioned(
     order: Sequence[Column | str] = (),
     *,
     keep_others: bool = False,
+    rebalance: bool = True,
 ) -> None:
     """Write a sub-folder per value of `by`, dropping or keeping those of absent values.
 
-    Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    Rebalancing gives a small partition one file and spreads a large one over many tasks. Rows
+    that already lie together by `by` can do without it.
     """
     (
-        rows.hint("rebalance", by)
+        (rows.hint("rebalance", by) if rebalance else rows)
         .sortWithinPartitions(by, *order)
         .write.mode("overwrite")
         .options(**_MARK_SUCCESS)

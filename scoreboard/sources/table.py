@@ -226,9 +226,9 @@ class Table:
             rows = files.read_parquet(self.spark, *paths, schema=types.schema)
         return rows.select(*self.spec.columns)
 
-    def _write_folders(self, rows: DataFrame, period: str, keep_others: bool = False) -> None:
+    def _write_folders(self, rows: DataFrame, period: str, **how: bool) -> None:
         rows = rows.withColumn(period, self._folder_no(period))
-        files.write_partitioned(rows, self.path, period, self._order(), keep_others=keep_others)
+        files.write_partitioned(rows, self.path, period, self._order(), **how)
 
     def _prepare_update(self) -> str:
         """Finish an interrupted update and split a flat table. Returns the folders' period."""
@@ -243,7 +243,7 @@ class Table:
 
     def _rewrite(self, rows: DataFrame, period: str, only: list[int] | None = None) -> None:
         """Make `rows` the content of all folders, or `only` some, in a way that survives a stop."""
-        files.write_parquet(rows, self._staged_rows)
+        files.write_parquet(rows, self._staged_rows, **SHORT_FILES)
         pending = {"schema": rows.schema.toNullable().toDDL(), "period": period, "only": only}
         files.write_note(self.spark, self._pending_note, pending | {"receipt": self.receipt()})
         self._publish_staged()
@@ -254,13 +254,18 @@ class Table:
             return
         period, only = pending["period"], pending["only"]
         staged = files.read_parquet(self.spark, self._staged_rows, schema=pending["schema"])
-        self._write_folders(staged, period, keep_others=only is not None)
-        if only is not None:
+        if only is None:
+            self._write_folders(staged, period)
+            if pending["receipt"]:
+                self.leave_receipt(pending["receipt"])
+        else:
+            sizes = self._rows_per_folder(staged, period)
+            # The staged rows already lie by period. Shuffling them only pays where files are tiny.
+            tiny = is_small(sum(sizes.values()))
+            self._write_folders(staged, period, keep_others=True, rebalance=tiny)
             # Dynamic overwrite passes over a folder that has lost its last row.
-            for number in set(map(int, only)).difference(self._rows_per_folder(staged, period)):
+            for number in set(map(int, only)).difference(sizes):
                 files.write_parquet(staged.limit(0), f"{self.path}/{period}={number}")
-        elif pending["receipt"]:
-            self.leave_receipt(pending["receipt"])
         files.write_note(self.spark, self._pending_note, None)
 
 

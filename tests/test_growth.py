@@ -109,3 +109,11 @@ def test_finding_many_keys_does_not_shuffle_the_table(table_and_many_changes):
     table, changes = table_and_many_changes
     assert tuples(table.find(changes), "id") == tuples(changes, "id")
     assert 0 < rows_shuffled(table.find(changes)) < 5000
+
+
+def test_a_large_update_is_published_without_a_shuffle(spark, table_and_many_changes):
+    table, changes = table_and_many_changes
+    with steps_taken(spark, rows_shuffled) as moved:
+        table.upsert(changes.where("id < 100"))
+    assert tuples(table.read(), "count(*)", "sum(x)") == [(20_000, 5)]
+    assert sum(moved) < 100

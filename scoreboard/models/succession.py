@@ -16,14 +16,16 @@ from scoreboard.catalog import query
 from scoreboard.errors import NotConverged
 from scoreboard.functions.scores import growth
 from scoreboard.functions.text import fold
+from scoreboard.models.elections import TEAM_SEASON, race_labels, team_labels
+from scoreboard.models.fields import Fields
 from scoreboard.operators.joins import lookup, without
 from scoreboard.operators.ordered import position, scan, total
 from scoreboard.operators.ranking import most_common
 from scoreboard.operators.spelling import close_spellings
 from scoreboard.plans.history import History
-from scoreboard.session import materialize, materialize_pass, store
+from scoreboard.session import materialize, store
+from scoreboard.sources.files import rolling_store
 
-_TEAM_SEASON = ["constructor_id", "season"]
 # Two names are one if they differ by at most one edit in this many characters.
 _CHARACTERS_PER_EDIT = 6
 
@@ -42,22 +44,23 @@ def championships(entries: DataFrame, max_sweeps: int = 100) -> Championships:
     their lowest race id, then races take their entrants' commonest label and teams their races'.
     A team that races everywhere has one vote in each race, and so does not merge them all.
     """
-    starts = entries.select("race_id", "constructor_id", F.year("m").alias("season"))
-    teams = materialize(starts.groupBy(*_TEAM_SEASON).agg(F.min("race_id").alias("championship")))
-    for _ in range(max_sweeps):
-        votes = lookup(starts, teams, _TEAM_SEASON)
-        races = materialize_pass(most_common(votes, ["race_id"], "championship"))
-        votes = lookup(starts, races, "race_id")
-        earlier, teams = teams, materialize_pass(most_common(votes, _TEAM_SEASON, "championship"))
-        if teams.exceptAll(earlier).isEmpty():
-            return Championships(races, teams)
+    starts = entries.selectExpr("race_id", "constructor_id", "year(m) AS season", "0 AS n_beaten")
+    packed = Fields.of(starts).pinned(TEAM_SEASON)
+    with packed as fields, rolling_store(entries.sparkSession) as store_sweep:
+        lowest = F.min("race_id").alias("championship")
+        teams = store_sweep(starts.groupBy(*TEAM_SEASON).agg(lowest))
+        for _ in range(max_sweeps):
+            teams = store_sweep(team_labels(fields, teams))
+            if not teams.where("changed").count():
+                races = store(race_labels(fields, teams))
+                return Championships(races, store(teams.drop("changed")))
     raise NotConverged(f"championships were still changing after {max_sweeps} sweeps")
 
 
 def standings_within(entries: DataFrame, races: DataFrame) -> DataFrame:
     """Each team's place in every `championship` it raced in, by the points that it earned there."""
     members = (
-        lookup(entries, races, "race_id")
+        lookup(entries, races.hint("shuffle_hash"), "race_id")
         .groupBy("constructor_id", F.year("m").alias("season"), "championship")
         .agg(F.sum("points").alias("season_points"))
     )
@@ -82,8 +85,8 @@ def comings_and_goings(entries: DataFrame, names: DataFrame) -> DataFrame:
             F.try_divide(F.sum("points_m"), F.sum("n_races")).alias("form"),
         )
     )
-    seasons = materialize(
-        seasons.join(championships(entries).teams, _TEAM_SEASON).withColumns(
+    seasons = store(
+        seasons.join(championships(entries).teams.hint("merge"), TEAM_SEASON).withColumns(
             {
                 "is_first": F.lag("season").over(career).isNull(),
                 "next": F.lead(F.struct("season", "championship")).over(career),
@@ -99,7 +102,7 @@ def comings_and_goings(entries: DataFrame, names: DataFrame) -> DataFrame:
         "constructor_id", "false AS leaves", "season", "championship", "form", "opening.*"
     )
     leavers = seasons.where("next IS NULL")
-    vacancies = lookup(leavers, onward, ["season", "championship"]).selectExpr(
+    vacancies = lookup(leavers, onward.hint("merge"), ["season", "championship"]).selectExpr(
         "constructor_id", "true", "season + 1", "onward", "form", "closing.*"
     )
     return lookup(arrivals.union(vacancies), names, "constructor_id")
@@ -181,5 +184,5 @@ def successor_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def championship_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season's standings within the championships that the line-ups reveal."""
-    entries = materialize(History.load(spark, data_dir).entries.drop("race_date"))
+    entries = store(History.load(spark, data_dir).entries.drop("race_date"))
     return standings_within(entries, championships(entries).races)

@@ -1,12 +1,13 @@
 """What the jobs shuffle, broadcast and store must stay in proportion to their work."""
 
+import random
 from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scoreboard.models import encounters, ratings, titles
+from scoreboard.models import encounters, ratings, succession, titles
 from scoreboard.operators import joins
 from scoreboard.operators.spelling import close_spellings
 from scoreboard.session import session_settings
@@ -117,3 +118,23 @@ def test_a_large_update_is_published_without_a_shuffle(spark, table_and_many_cha
         table.upsert(changes.where("id < 100"))
     assert tuples(table.read(), "count(*)", "sum(x)") == [(20_000, 5)]
     assert sum(moved) < 100
+
+
+def test_a_sweep_shuffles_teams_and_not_entries(spark):
+    def for_labels(rows):
+        return "championship" in rows.columns and rows_shuffled(rows)
+
+    with steps_taken(spark, for_labels) as moved:
+        found = succession.championships(league(spark, 500))
+    assert tuples(found.races.select("championship").distinct()) == [(0,), (1,)]
+    assert 0 < max(moved) < 400
+
+
+def test_championships_are_the_same_when_races_are_crowded(spark, monkeypatch):
+    rng, found = random.Random(2), []
+    fields = [rng.sample(range(race // 2, race // 2 + 7), rng.randint(1, 6)) for race in range(12)]
+    rows = [(r, t, date(2000 + r % 2, 5, 1), 1.0) for r, field in enumerate(fields) for t in field]
+    for limit in (100, 3):
+        monkeypatch.setattr(encounters, "CROWDED", limit)
+        found.append([*map(tuples, succession.championships(frame(spark, ENTRIES, rows)))])
+    assert found[0] == found[1]

@@ -2,7 +2,8 @@
 
 Nothing is replayed day after day. A result, and then a constructor's month, is described by its
 versions, each valid from one day until the next version. These are read off on just the days on
-which the month, or the constructor, changed. The calendar bounds every list and window here.
+which the month, or one that its growth may refer to, changed. The calendar bounds every list and
+window here.
 """
 
 from collections.abc import Sequence
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 
 from scoreboard.catalog import query
 from scoreboard.functions.scores import growth
-from scoreboard.operators.joins import lookup, matching, without
+from scoreboard.operators.joins import lookup, matching, sift, without
 from scoreboard.plans import corrections
 from scoreboard.plans.history import History
-from scoreboard.session import materialize
+from scoreboard.plans.layers import own_months
+from scoreboard.session import materialize, store
 from scoreboard.sources.inputs import InputTables
 from scoreboard.sources.table import Table, TableSpec
 from scoreboard.sources.warehouse import MONTH_KEY, PAIR, Warehouse
@@ -37,6 +39,7 @@ GOLD_CHANGES = TableSpec(
     day="received_day",
 )
 
+_STRETCH = ["constructor_id", "stretch"]
 _TOLERANCE = 1e-9
 # Days are counted from 1970. This one lies before any message.
 _BEFORE_ALL = -(10**8)
@@ -45,7 +48,7 @@ _BEFORE_ALL = -(10**8)
 def gold_changes(scores: DataFrame, messages: DataFrame, dates: DataFrame) -> DataFrame:
     """The gold rows that differ from the day before, as `messages` correct the clean `scores`."""
     months = _month_versions(scores, _decided_by_day(messages, dates))
-    own_history = Window.partitionBy("constructor_id", "day").orderBy("m")
+    own_history = Window.partitionBy(*_STRETCH, "day").orderBy("m")
     preceding = F.last(F.when(F.col("present"), F.struct("points")), ignorenulls=True).over(
         own_history.rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -56,8 +59,9 @@ def gold_changes(scores: DataFrame, messages: DataFrame, dates: DataFrame) -> Da
         .when(_differs("points") | _differs("growth"), "update")
     )
     return (
-        _on_days_of_change(months, MONTH_KEY, ["constructor_id"])
+        _on_days_of_change(_changing_stretches(months), [*_STRETCH, "m"], _STRETCH)
         .withColumn("new", F.when(F.col("present"), row))
+        .where("NOT leads_in")
         .withColumn("old", F.lag("new").over(Window.partitionBy(*MONTH_KEY).orderBy("day")))
         .withColumn("change_kind", kind)
         .where(f"change_kind IS NOT NULL AND day > {_BEFORE_ALL}")
@@ -100,11 +104,13 @@ def _decided_by_day(messages: DataFrame, dates: DataFrame) -> DataFrame:
 
 def _month_versions(scores: DataFrame, decided: DataFrame) -> DataFrame:
     """Each month of the corrected constructors: as it began, and after each day that touched it."""
-    own = materialize(matching(scores, decided, "constructor_id").select(*PAIR, "m", "points"))
+    own = store(sift(scores, decided, ["constructor_id"])[0].select(*PAIR, "m", "points"))
+    near, far = sift(own, decided, PAIR)
     # Results that no decision touches are summed first, and then act as one result without a race.
-    steady = without(own, decided, PAIR).groupBy(*MONTH_KEY).agg(F.sum("points").alias("points"))
+    untouched = far.union(without(near, decided, PAIR))
+    steady = untouched.groupBy(*MONTH_KEY).agg(F.sum("points").alias("points"))
     results = (
-        matching(own, decided, PAIR)
+        matching(near, decided, PAIR)
         .unionByName(steady, allowMissingColumns=True)
         .withColumns({"day": F.lit(_BEFORE_ALL), "present": F.lit(True)})
         .unionByName(decided)
@@ -116,6 +122,27 @@ def _month_versions(scores: DataFrame, decided: DataFrame) -> DataFrame:
     )
 
 
+def _changing_stretches(months: DataFrame) -> DataFrame:
+    """The versions of months by `stretch`, leaving out the stretches in which nothing changes.
+
+    No growth looks back past a month that is present on every day. Such a month therefore ends a
+    stretch, and is repeated as the one that `leads_in` to the next.
+    """
+    so_far = own_months()
+    month = so_far.rangeBetween(Window.currentRow, Window.currentRow)
+    original = F.col("day") == _BEFORE_ALL
+    lasting = F.bool_and("present").over(month) & F.bool_or(original).over(month)
+    return (
+        months.withColumn("lasting", lasting)
+        .withColumn("n_lasting", F.count_if(F.col("lasting") & original).over(so_far))
+        .withColumn("leads_in", F.expr("explode(IF(lasting, array(false, true), array(false)))"))
+        .withColumn("stretch", F.expr("n_lasting - int(lasting AND NOT leads_in)"))
+        .withColumn("changes", F.bool_or(~original).over(Window.partitionBy(*_STRETCH)))
+        .where("changes")
+        .select(*months.columns, "stretch", "leads_in")
+    )
+
+
 def _on_days_of_change(versions: DataFrame, item: Sequence[str], group: Sequence[str]) -> DataFrame:
     """Each `item`'s version on every `day` on which some item of its `group` got a new one."""
     versions = materialize(versions)

@@ -1,12 +1,13 @@
 """What the jobs shuffle, broadcast and store must stay in proportion to their work."""
 
 import random
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from scoreboard.jobs import change_feed
 from scoreboard.models import encounters, ratings, succession, titles
 from scoreboard.operators import joins
 from scoreboard.operators.spelling import close_spellings
@@ -138,3 +139,17 @@ def test_championships_are_the_same_when_races_are_crowded(spark, monkeypatch):
         monkeypatch.setattr(encounters, "CROWDED", limit)
         found.append([*map(tuples, succession.championships(frame(spark, ENTRIES, rows)))])
     assert found[0] == found[1]
+
+
+def test_a_correction_revisits_only_the_months_next_to_it(spark):
+    months = [(race, 1, date(1990 + race // 12, 1 + race % 12, 1), 1.0) for race in range(360)]
+    scores, days = frame(spark, ENTRIES, months), [datetime(2025, 1, d) for d in range(1, 31)]
+    messages = frame(
+        spark,
+        "update_id long, race_id long, constructor_id long, kind string, points double, "
+        "issued_at timestamp_ntz, received_at timestamp_ntz",
+        [(day.day, 10 * day.day, 1, "score", 2.0, day, day) for day in days],
+    )
+    changes = change_feed.gold_changes(scores, messages, scores)
+    assert tuples(changes, "new_points_m", "new_growth") == [(1, -0.5)] * 30 + [(2, 1)] * 30
+    assert rows_shuffled(changes) < 1000

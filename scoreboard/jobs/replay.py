@@ -10,7 +10,7 @@ from scoreboard.catalog import query
 from scoreboard.functions.dates import parse_day, parse_timestamp
 from scoreboard.jobs.layers import run_bronze, run_gold, run_silver
 from scoreboard.jobs.updates import retotal_gold
-from scoreboard.operators.joins import lookup, without
+from scoreboard.operators.joins import broadcast_if_small, lookup, without
 from scoreboard.plans.layers import to_silver
 from scoreboard.quality.profiles import Report
 from scoreboard.session import materialize
@@ -91,4 +91,5 @@ def replay_quarantine(
     run_replay(tables.raw("races", "race_id", "race_date"), warehouse, date_format)
     recovered = warehouse.revised_silver.read().where(F.col("outcome") == RECOVERED)
     counts = recovered.groupBy(*MONTH_KEY).agg(F.count("*").alias("n_recovered"))
+    counts = broadcast_if_small(materialize(counts))
     return lookup(warehouse.gold.read(), counts, MONTH_KEY).fillna({"n_recovered": 0})

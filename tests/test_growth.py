@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scoreboard.jobs import change_feed
+from scoreboard.jobs import change_feed, replay
 from scoreboard.models import encounters, ratings, succession, titles
 from scoreboard.operators import joins
 from scoreboard.operators.spelling import close_spellings
@@ -153,3 +153,7 @@ def test_a_correction_revisits_only_the_months_next_to_it(spark):
     changes = change_feed.gold_changes(scores, messages, scores)
     assert tuples(changes, "new_points_m", "new_growth") == [(1, -0.5)] * 30 + [(2, 1)] * 30
     assert rows_shuffled(changes) < 1000
+
+
+def test_counting_recovered_results_does_not_shuffle_gold(spark, small_dir):
+    assert rows_shuffled(replay.replay_quarantine(spark, small_dir)) == 0

@@ -18,6 +18,9 @@ from scoreboard.session import materialize
 _SLICE = "_slice"
 _PIECE = "_piece"
 _ROW = "_row"
+# The most rows in a slice, and about how many a task scans.
+_SLICE_ROWS = 2**14
+_TASK_ROWS = 2**18
 _BEFORE = (Window.unboundedPreceding, -1)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -43,10 +46,14 @@ def scan(
     sliced = materialize(
         rows.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
-        .withColumns({_SLICE: F.spark_partition_id(), _ROW: F.monotonically_increasing_id()})
+        .withColumn(_ROW, F.monotonically_increasing_id())
+        .withColumn(_SLICE, F.expr(f"{_ROW} DIV {_SLICE_ROWS}"))
     )
     # A piece, a group's rows in one slice, is never large. The join and windows share its shuffle.
     pieces = sliced.withColumn(_PIECE, F.struct(_SLICE, *by))
+    if (n_tasks := sliced.count() // _TASK_ROWS) > 1:
+        # Sorted rows compress so well that Spark, going by bytes, would give a task millions.
+        pieces = pieces.repartition(n_tasks, _PIECE)
     across = Window.partitionBy(*by).orderBy(_SLICE)
     within = Window.partitionBy(_PIECE).orderBy(_ROW)
     inherited = (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scoreboard.jobs import change_feed, replay
 from scoreboard.models import encounters, ratings, succession, titles
-from scoreboard.operators import joins
+from scoreboard.operators import joins, ordered
 from scoreboard.operators.spelling import close_spellings
 from scoreboard.session import session_settings
 from scoreboard.sources.table import TableSpec
@@ -157,3 +157,13 @@ def test_a_correction_revisits_only_the_months_next_to_it(spark):
 
 def test_counting_recovered_results_does_not_shuffle_gold(spark, small_dir):
     assert rows_shuffled(replay.replay_quarantine(spark, small_dir)) == 0
+
+
+def test_a_scan_sizes_its_tasks_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "_SLICE_ROWS", 50)
+    monkeypatch.setattr(ordered, "_TASK_ROWS", 500)
+    rows = spark.range(10_000).withColumn("team", F.lit(1))
+    numbered = ordered.scan(rows, ["team"], ["id"], n=ordered.position())
+    scanned = tuples(numbered, "id", "n", "spark_partition_id()")
+    assert [row[:2] for row in scanned] == [(n, n + 1) for n in range(10_000)]
+    assert np.bincount([task for *_, task in scanned]).max() <= 1200

@@ -175,9 +175,13 @@ class Table:
 
         self.require()
         if touched := self._rows_per_folder(changes, period):
-            replaced = broadcast_if_small(changes, sum(touched.values()))
-            kept = without(self._read_folders(touched), replaced, on or self.spec.key)
-            self._rewrite(kept.unionByName(added), period, only=list(touched))
+            key, n_changes = on or self.spec.key, sum(touched.values())
+            near, kept = _near(self._read_folders(touched), changes, key, n_changes)
+            spared = without(near, broadcast_if_small(changes, n_changes), key)
+            # A shuffle mixes the periods, so its rows are sorted out again along with the new ones.
+            kept, mixed = (spared, added) if kept is None else (kept, spared.unionByName(added))
+            regrouped = mixed.withColumn(period, self._folder_no(period)).hint("rebalance", period)
+            self._rewrite(kept.unionByName(regrouped.drop(period)), period, only=list(touched))
         return changes
 
     @property

@@ -167,3 +167,11 @@ def test_a_scan_sizes_its_tasks_by_rows(spark, monkeypatch):
     scanned = tuples(numbered, "id", "n", "spark_partition_id()")
     assert [row[:2] for row in scanned] == [(n, n + 1) for n in range(10_000)]
     assert np.bincount([task for *_, task in scanned]).max() <= 1200
+
+
+def test_many_changes_are_applied_without_shuffling_the_table(spark, table_and_many_changes):
+    table, changes = table_and_many_changes
+    with steps_taken(spark, rows_shuffled) as moved:
+        table.upsert(changes.withColumn("deleted", F.expr("id % 100 = 0")))
+    assert tuples(table.read(), "count(*)", "count(DISTINCT id)", "sum(x)") == [(19800, 19800, 800)]
+    assert sum(moved) < 10_000

@@ -15,7 +15,7 @@ from scoreboard.operators.ordered import position, scan, sum_before
 from scoreboard.operators.quantiles import quantiles
 from scoreboard.operators.ranking import top_k
 from scoreboard.plans.history import History
-from scoreboard.session import materialize
+from scoreboard.session import materialize, store
 from scoreboard.sources.inputs import InputTables
 from scoreboard.sources.warehouse import MONTH_KEY, PAIR
 
@@ -100,7 +100,7 @@ def longest_streaks(entries: DataFrame) -> DataFrame:
 
 def duels(scored_entries: DataFrame) -> DataFrame:
     """The record of every two constructors that have met."""
-    return _records(meetings(with_field_size(scored_entries)))
+    return _records(meetings(store(with_field_size(scored_entries))))
 
 
 def duels_of(scored_entries: DataFrame, constructor_id: int | None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scoreboard.operators.joins import lookup
 
 BLOCK_SIZE = 64
+_TASK_MEETINGS = 10**6
 
 
 def with_field_size(entries: DataFrame) -> DataFrame:
@@ -19,13 +20,17 @@ def meetings(entries: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
 
     The result grows with the square of a race's `field_size`, so this is only for results that
     list the meetings themselves. A field is dealt into blocks, and every two blocks meet once under
-    a key of their own, which spreads a large race over tasks.
+    a key of their own, which spreads a large race over tasks. `entries` are read three times.
     """
+    n_meetings = entries.agg(F.zeroifnull(F.sum(F.col("field_size") - 1))).first()[0] // 2
+    usual = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(usual, n_meetings // _TASK_MEETINGS)
     n_blocks = F.ceil(F.col("field_size") / block_size)
     own_block = F.pmod(F.xxhash64("constructor_id"), n_blocks)
     entry = F.struct("constructor_id", "points")
+    of_race = [name for name in entries.columns if name not in ("constructor_id", "points")]
     ones = entries.select(
-        *(name for name in entries.columns if name not in ("constructor_id", "points")),
+        *of_race,
         entry.alias("one"),
         own_block.alias("low"),
         F.explode(F.sequence(own_block, n_blocks - 1)).alias("high"),
@@ -36,8 +41,12 @@ def meetings(entries: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
         F.explode(F.sequence(F.lit(0), own_block)).alias("low"),
         own_block.alias("high"),
     )
+    # Spark would size the tasks by the entries that go in, not by the meetings that come out.
+    key = F.concat_ws(" ", "low", "high", "race_id").alias("blocks")
+    ones = ones.select("*", key).repartition(n_tasks, "blocks")
+    others = others.select(key, "other").repartition(n_tasks, "blocks")
     # A broadcast would leave all the meetings of a large field to the few tasks that hold it.
-    met = lookup(ones, others.hint("merge"), ["race_id", "low", "high"], "inner")
+    met = ones.join(others.hint("merge"), "blocks")
     first, second = F.least("one", "other"), F.greatest("one", "other")
     sides = {
         "constructor_id": first["constructor_id"],
@@ -46,4 +55,4 @@ def meetings(entries: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
         "opponent_points": second["points"],
     }
     once = met.where("low < high OR one.constructor_id < other.constructor_id")
-    return once.withColumns(sides).drop("one", "other", "low", "high")
+    return once.withColumns(sides).select(*of_race, *sides)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scoreboard.jobs import change_feed, replay
 from scoreboard.models import encounters, ratings, succession, titles
-from scoreboard.operators import joins, ordered
+from scoreboard.operators import joins, meetings, ordered
 from scoreboard.operators.spelling import close_spellings
 from scoreboard.session import session_settings
 from scoreboard.sources.table import TableSpec
@@ -175,3 +175,10 @@ def test_many_changes_are_applied_without_shuffling_the_table(spark, table_and_m
         table.upsert(changes.withColumn("deleted", F.expr("id % 100 = 0")))
     assert tuples(table.read(), "count(*)", "count(DISTINCT id)", "sum(x)") == [(19800, 19800, 800)]
     assert sum(moved) < 10_000
+
+
+def test_meetings_are_formed_in_tasks_sized_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(meetings, "_TASK_MEETINGS", 500)
+    met = meetings.meetings(meetings.with_field_size(league(spark, 500)))
+    per_task = np.bincount([task for (task,) in tuples(met, "spark_partition_id()")])
+    assert per_task.sum() == 500 * 28 and per_task.max() <= 1200

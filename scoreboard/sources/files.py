@@ -28,7 +28,7 @@ def read_parquet(
 
 def write_parquet(rows: DataFrame, path: str, **options: object) -> DataFrame:
     """Replace a Parquet folder, creating its parents, and return the stored rows."""
-    rows.write.mode("overwrite").options(**_MARK_SUCCESS, **options).parquet(path)
+    rows.write.mode("overwrite").options(**_write_options(rows), **options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -50,7 +50,7 @@ def write_partitioned(
         (rows.hint("rebalance", by) if rebalance else rows)
         .sortWithinPartitions(by, *order)
         .write.mode("overwrite")
-        .options(**_MARK_SUCCESS)
+        .options(**_write_options(rows))
         .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
         .partitionBy(by)
         .parquet(path)
@@ -59,7 +59,7 @@ def write_partitioned(
 
 def append_partitioned(rows: DataFrame, path: str, by: str) -> None:
     """Add files to the sub-folders for the values of `by`."""
-    writer = rows.hint("rebalance", by).write.mode("append").options(**_MARK_SUCCESS)
+    writer = rows.hint("rebalance", by).write.mode("append").options(**_write_options(rows))
     writer.partitionBy(by).parquet(path)
 
 
@@ -173,6 +173,12 @@ def read_note(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def _write_options(rows: DataFrame) -> dict[str, str]:
+    """Files are compressed with Zstandard, unless the session's owner has chosen a codec."""
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None)
+    return _MARK_SUCCESS | {"compression": codec or "zstd"}
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds `path`, and the path as that system names it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

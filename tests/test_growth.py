@@ -12,6 +12,7 @@ from scoreboard.models import encounters, ratings, succession, titles
 from scoreboard.operators import joins, meetings, ordered
 from scoreboard.operators.spelling import close_spellings
 from scoreboard.session import session_settings
+from scoreboard.sources import files
 from scoreboard.sources.table import TableSpec
 from scoreboard.sources.warehouse import Warehouse
 from tests.helpers import frame, plan_of, rows_shuffled, steps_taken, tuples
@@ -182,3 +183,11 @@ def test_meetings_are_formed_in_tasks_sized_by_their_number(spark, monkeypatch):
     met = meetings.meetings(meetings.with_field_size(league(spark, 500)))
     per_task = np.bincount([task for (task,) in tuples(met, "spark_partition_id()")])
     assert per_task.sum() == 500 * 28 and per_task.max() <= 1200
+
+
+@pytest.mark.parametrize("chosen", [None, "gzip"])
+def test_files_are_compressed_well_unless_a_codec_is_chosen(spark, tmp_path, chosen):
+    settings = {"spark.sql.parquet.compression.codec": chosen} if chosen else {}
+    with session_settings(spark, settings):
+        written = files.write_parquet(spark.range(9), str(tmp_path / "rows"))
+    assert {name.split(".")[-2] for name in written.inputFiles()} == {chosen or "zstd"}

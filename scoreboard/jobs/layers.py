@@ -105,7 +105,8 @@ def _clean(screened: DataFrame, warehouse: Warehouse, strict: bool) -> Report:
     if strict:
         checks.require("silver", screened, [checks.no_rows_where("usable_row", unusable)])
     n_read, n_unusable = screened.agg(F.count("*"), F.count_if(unusable)).collect()[0]
-    best, issues = counted(layers.best_per_pair(layers.usable(screened)), **kinds_of_issue())
+    best = layers.best_per_pair(layers.usable(screened), stored=True)
+    best, issues = counted(best, **kinds_of_issue())
     with warehouse.silver.replacing(layers.clean_points(best)) as written:
         checks.require("silver", written, [layers.unique_pair()])
         counters = _inspect(warehouse.silver, written, [checks.month_starts()], month_range())

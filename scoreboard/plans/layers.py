@@ -1,4 +1,4 @@
-"""The steps from one layer to the next, as lazy transformations.
+"""The steps from one layer to the next.
 
     bronze       every result joined to every listing of its race and constructor
     month layer  bronze with the month of each race
@@ -19,7 +19,7 @@ from scoreboard.functions.dates import (
 from scoreboard.functions.scores import growth, non_negative
 from scoreboard.functions.text import as_id, as_number, is_text
 from scoreboard.operators import checks
-from scoreboard.operators.joins import lookup
+from scoreboard.operators.joins import lookup, sift
 from scoreboard.operators.ordered import previous, scan
 from scoreboard.operators.ranking import keep_best
 from scoreboard.sources.inputs import Inputs
@@ -94,14 +94,20 @@ def usable(screened: DataFrame) -> DataFrame:
     return screened.where("reason IS NULL").drop("reason")
 
 
-def best_per_pair(rows: DataFrame) -> DataFrame:
+def best_per_pair(rows: DataFrame, *, stored: bool = False) -> DataFrame:
     """The row with the highest points for each race and constructor.
 
     An amended result replaces the earlier one and is never added to it. Ties are broken by the
     remaining columns, so that the choice does not depend on the order of the input.
+
+    Few pairs repeat, so only their rows are sorted and shuffled. Finding them takes further reads
+    of `rows`, so it is done only if they come from a `stored` table.
     """
+    repeated, single = sift(rows, rows.groupBy(*PAIR).count().where("count > 1"), PAIR)
     ties = [F.asc_nulls_last(name) for name in ("race_date", "constructor_name", "m")]
-    return keep_best(rows, PAIR, [F.desc_nulls_last("points"), *ties])
+    if not stored:
+        return keep_best(rows, PAIR, [F.desc_nulls_last("points"), *ties])
+    return single.union(keep_best(repeated, PAIR, [F.desc_nulls_last("points"), *ties]))
 
 
 def clean_points(rows: DataFrame) -> DataFrame:

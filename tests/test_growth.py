@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoreboard.jobs import change_feed, replay
+from scoreboard.jobs.layers import run_silver
 from scoreboard.models import encounters, ratings, succession, titles
 from scoreboard.operators import joins, meetings, ordered
 from scoreboard.operators.spelling import close_spellings
@@ -191,3 +192,19 @@ def test_files_are_compressed_well_unless_a_codec_is_chosen(spark, tmp_path, cho
     with session_settings(spark, settings):
         written = files.write_parquet(spark.range(9), str(tmp_path / "rows"))
     assert {name.split(".")[-2] for name in written.inputFiles()} == {chosen or "zstd"}
+
+
+def bronze_with_one_amendment(spark):
+    """4,000 results, and a higher score for one of them."""
+    rows = league(spark, 500).withColumn("constructor_name", F.lit("team"))
+    amended = rows.where("race_id = 7 AND constructor_id = 3").withColumn("points", F.lit(99.0))
+    return rows.union(amended)
+
+
+def test_silver_finds_the_repeated_pairs_before_it_ranks_any_rows(spark, warehouse):
+    warehouse.bronze.replace(bronze_with_one_amendment(spark))
+    with steps_taken(spark, plan_of) as plans:
+        assert run_silver(warehouse)["dropped"] == 1
+    assert tuples(warehouse.silver.read(), "count(*)", "max(points)") == [(4000, 99)]
+    (ranking,) = (plan for plan in plans if "row_number" in plan)
+    assert "bit_or" in ranking.partition("row_number")[2]

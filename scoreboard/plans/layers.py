@@ -22,6 +22,7 @@ from scoreboard.operators import checks
 from scoreboard.operators.joins import lookup, sift
 from scoreboard.operators.ordered import previous, scan
 from scoreboard.operators.ranking import keep_best
+from scoreboard.session import store
 from scoreboard.sources.inputs import Inputs
 from scoreboard.sources.warehouse import BRONZE, PAIR, SILVER
 
@@ -101,12 +102,11 @@ def best_per_pair(rows: DataFrame, *, stored: bool = False) -> DataFrame:
     remaining columns, so that the choice does not depend on the order of the input.
 
     Few pairs repeat, so only their rows are sorted and shuffled. Finding them takes further reads
-    of `rows`, so it is done only if they come from a `stored` table.
+    of `rows`, which are therefore stored first, unless they already come from a `stored` table.
     """
+    rows = rows if stored else store(rows)
     repeated, single = sift(rows, rows.groupBy(*PAIR).count().where("count > 1"), PAIR)
     ties = [F.asc_nulls_last(name) for name in ("race_date", "constructor_name", "m")]
-    if not stored:
-        return keep_best(rows, PAIR, [F.desc_nulls_last("points"), *ties])
     return single.union(keep_best(repeated, PAIR, [F.desc_nulls_last("points"), *ties]))
 
 

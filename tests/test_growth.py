@@ -12,6 +12,7 @@ from scoreboard.jobs.layers import run_silver
 from scoreboard.models import encounters, ratings, succession, titles
 from scoreboard.operators import joins, meetings, ordered
 from scoreboard.operators.spelling import close_spellings
+from scoreboard.plans import layers
 from scoreboard.session import session_settings
 from scoreboard.sources import files
 from scoreboard.sources.table import TableSpec
@@ -208,3 +209,11 @@ def test_silver_finds_the_repeated_pairs_before_it_ranks_any_rows(spark, warehou
     assert tuples(warehouse.silver.read(), "count(*)", "max(points)") == [(4000, 99)]
     (ranking,) = (plan for plan in plans if "row_number" in plan)
     assert "bit_or" in ranking.partition("row_number")[2]
+
+
+def test_the_best_rows_are_not_sorted_in_the_tasks_that_join_them(spark):
+    names = spark.range(8).selectExpr("id AS constructor_id", "string(id) AS constructor_name")
+    joined = layers.attach_names(bronze_with_one_amendment(spark).drop("constructor_name"), names)
+    best = layers.best_per_pair(joined)
+    assert tuples(best, "count(*)", "max(points)") == [(4000, 99)]
+    assert "SortMergeJoin" not in plan_of(best)

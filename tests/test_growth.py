@@ -13,6 +13,7 @@ from scoreboard.models import encounters, ratings, succession, titles
 from scoreboard.operators import joins, meetings, ordered
 from scoreboard.operators.spelling import close_spellings
 from scoreboard.plans import layers
+from scoreboard.quality.steps import quality_issues
 from scoreboard.session import session_settings
 from scoreboard.sources import files
 from scoreboard.sources.table import TableSpec
@@ -217,3 +218,7 @@ def test_the_best_rows_are_not_sorted_in_the_tasks_that_join_them(spark):
     best = layers.best_per_pair(joined)
     assert tuples(best, "count(*)", "max(points)") == [(4000, 99)]
     assert "SortMergeJoin" not in plan_of(best)
+
+
+def test_issues_are_counted_apart_from_the_joins(spark, small_dir):
+    assert "SortMergeJoin" not in plan_of(quality_issues(spark, small_dir))

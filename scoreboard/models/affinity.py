@@ -23,7 +23,7 @@ from scoreboard.models.forecasts import Prediction, reported
 from scoreboard.operators.factorization import factorize
 from scoreboard.operators.joins import lookup
 from scoreboard.plans.history import History
-from scoreboard.session import materialize
+from scoreboard.session import materialize, store
 from scoreboard.sources import files
 from scoreboard.sources.inputs import InputTables
 from scoreboard.sources.warehouse import Warehouse
@@ -42,20 +42,18 @@ def run_affinity(
 ) -> Prediction:
     """Predict each constructor's shares in its last season from all the seasons before it."""
     at_circuits = lookup(with_shares(scored_entries), race_circuits(races), "race_id", "inner")
-    shares = materialize(at_circuits.select(*_VISIT, F.year("m").alias("season"), "share"))
+    shares = store(at_circuits.select(*_VISIT, F.year("m").alias("season"), "share"))
     last_seasons = shares.groupBy("constructor_id").agg(F.max("season").alias("last_season"))
-    shares = lookup(shares, last_seasons, "constructor_id").selectExpr(
-        *_VISIT, "share", "last_season - season AS age"
+    # The join leaves a busy constructor's rows together. Stored, they are spread evenly again.
+    shares = store(
+        lookup(shares, last_seasons, "constructor_id").selectExpr(
+            *_VISIT, "share", "last_season - season AS age"
+        )
     )
 
     recent = shares.where("age <= 1")
     visits = recent.groupBy(*_VISIT, "age").agg(F.avg("share").alias("actual_share"))
-    # What was known before each constructor's last season (`age` 0), and before the one before.
-    known = (
-        shares.withColumnRenamed("age", "race_age")
-        .selectExpr("*", "explode(array(0, 1)) AS age")
-        .where("race_age > age")
-    )
+    known = _as_known(shares.withColumnRenamed("age", "race_age"))
     visits = lookup(visits, _records(known), ["constructor_id", "age"], "inner")
     visits = materialize(_with_lift(visits, known, sweeps))
 
@@ -73,6 +71,11 @@ def run_affinity(
     return reported("circuit affinity", rows, errors)
 
 
+def _as_known(rows: DataFrame) -> DataFrame:
+    """What was known before each constructor's last season (`age` 0), and before the one before."""
+    return rows.selectExpr("*", "explode(array(0, 1)) AS age").where("race_age > age")
+
+
 def _records(known: DataFrame) -> DataFrame:
     """Each constructor's mean share, and the two adjustments that follow from its own record."""
     records = (
@@ -99,7 +102,9 @@ def _with_lift(visits: DataFrame, known: DataFrame, sweeps: int) -> DataFrame:
     """Add how far above its usual share a team should finish; 0 if the circuit is unknown."""
     team, circuit = ([key, "age"] for key in _VISIT)
     usual = known.groupBy(*team).agg(F.avg("share").alias("usual"))
-    seasons = known.groupBy(*_VISIT, "age", "race_age").agg(F.avg("share").alias("share"))
+    # A season's mean is the same whenever it is known, so it is taken once.
+    once = known.where("age = 0").groupBy(*_VISIT, "race_age")
+    seasons = _as_known(once.agg(F.avg("share").alias("share")))
     surprises = lookup(seasons, usual, team).selectExpr(*_VISIT, "age", "share - usual AS value")
     sides = factorize(surprises, team, circuit, _VECTOR_PENALTY, sweeps)
 

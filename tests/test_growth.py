@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scoreboard.jobs import change_feed, replay
 from scoreboard.jobs.layers import run_silver
-from scoreboard.models import encounters, ratings, succession, titles
+from scoreboard.models import affinity, encounters, ratings, succession, titles
 from scoreboard.operators import joins, meetings, ordered
 from scoreboard.operators.spelling import close_spellings
 from scoreboard.plans import layers
@@ -222,3 +222,11 @@ def test_the_best_rows_are_not_sorted_in_the_tasks_that_join_them(spark):
 
 def test_issues_are_counted_apart_from_the_joins(spark, small_dir):
     assert "SortMergeJoin" not in plan_of(quality_issues(spark, small_dir))
+
+
+def test_affinity_finds_each_constructors_last_season_once(spark, warehouse):
+    circuits = spark.range(40).selectExpr("id AS race_id", "id % 5 AS circuit_id")
+    with steps_taken(spark, plan_of) as plans:
+        predicted = affinity.run_affinity(league(spark, 40), circuits, warehouse, sweeps=1)
+    assert predicted.rows.count() == 40
+    assert sum("last_season" in plan for plan in plans) == 1

@@ -23,7 +23,7 @@ from scoreboard.plans.layers import (
     unique_pair,
 )
 from scoreboard.quality.profiles import gold_profile, month_range, total_of, value_issues
-from scoreboard.session import materialize
+from scoreboard.session import materialize, store
 from scoreboard.sources.inputs import Inputs, InputTables
 from scoreboard.sources.warehouse import PAIR
 
@@ -206,5 +206,5 @@ def gold_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point between bronze and gold, month by month: dropped, negative or counted."""
     tables = InputTables(spark, data_dir)
-    silver = materialize(to_silver(to_bronze(tables)))
+    silver = store(to_silver(to_bronze(tables)))
     return reconcile(tables, silver, to_gold(silver))

@@ -13,12 +13,13 @@ from scoreboard.models import affinity, encounters, ratings, succession, titles
 from scoreboard.operators import joins, meetings, ordered
 from scoreboard.operators.spelling import close_spellings
 from scoreboard.plans import layers
+from scoreboard.quality.layers import layer_reconciliation
 from scoreboard.quality.steps import quality_issues
 from scoreboard.session import session_settings
 from scoreboard.sources import files
 from scoreboard.sources.table import TableSpec
 from scoreboard.sources.warehouse import Warehouse
-from tests.helpers import frame, plan_of, rows_shuffled, steps_taken, tuples
+from tests.helpers import bytes_left_by, frame, plan_of, rows_shuffled, steps_taken, tuples
 
 ENTRIES = "race_id long, constructor_id long, m date, points double"
 
@@ -230,3 +231,8 @@ def test_affinity_finds_each_constructors_last_season_once(spark, warehouse):
         predicted = affinity.run_affinity(league(spark, 40), circuits, warehouse, sweeps=1)
     assert predicted.rows.count() == 40
     assert sum("last_season" in plan for plan in plans) == 1
+
+
+def test_reconciliation_keeps_its_copy_of_silver_compressed(spark, medium_dir):
+    n_results = spark.read.parquet(f"{medium_dir}/constructor_results.parquet").count()
+    assert bytes_left_by(spark, lambda: layer_reconciliation(spark, medium_dir)) < 40 * n_results

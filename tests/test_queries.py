@@ -21,7 +21,8 @@ def run_selected(request, spark, data_dir: str) -> dict:
         rows, sql = QUERIES[name](spark, data_dir), expected_sql(QUERIES[name])
         return rows.toArrow(), plan_of(rows), run_sql(data_dir, sql) if sql else None
 
-    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    own = (test for test in request.session.items if test.module is request.module)
+    tests = [test for test in own if request.fixturename in test.fixturenames]
     selected = {test.callspec.params["name"] for test in tests}
     return side_by_side({name: partial(outcome, name) for name in QUERIES if name in selected})
 

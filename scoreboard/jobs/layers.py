@@ -112,7 +112,9 @@ def _clean(screened: DataFrame, warehouse: Warehouse, strict: bool) -> Report:
         counters = _inspect(warehouse.silver, written, [checks.month_starts()], month_range())
         warehouse.quarantine("silver", screened.where(unusable & (n_unusable > 0)))
     dropped = n_read - n_unusable - counters["n_rows"]
-    return {**issues(), **counters, "quarantined": n_unusable, "dropped": dropped}
+    # Spark drops a stage that turns out empty, and the counts taken in it.
+    found = issues() if counters["n_rows"] else dict.fromkeys(kinds_of_issue(), 0)
+    return {**found, **counters, "quarantined": n_unusable, "dropped": dropped}
 
 
 def _store_gold(gold: DataFrame, warehouse: Warehouse) -> Report:

@@ -189,12 +189,12 @@ def test_meetings_are_formed_in_tasks_sized_by_their_number(spark, monkeypatch):
     assert per_task.sum() == 500 * 28 and per_task.max() <= 1200
 
 
-@pytest.mark.parametrize("chosen", [None, "gzip"])
-def test_files_are_compressed_well_unless_a_codec_is_chosen(spark, tmp_path, chosen):
+@pytest.mark.parametrize("chosen, suffix", [(None, "zstd"), ("gzip", "gz")])
+def test_files_are_compressed_well_unless_a_codec_is_chosen(spark, tmp_path, chosen, suffix):
     settings = {"spark.sql.parquet.compression.codec": chosen} if chosen else {}
     with session_settings(spark, settings):
         written = files.write_parquet(spark.range(9), str(tmp_path / "rows"))
-    assert {name.split(".")[-2] for name in written.inputFiles()} == {chosen or "zstd"}
+    assert {name.split(".")[-2] for name in written.inputFiles()} == {suffix}
 
 
 def bronze_with_one_amendment(spark):

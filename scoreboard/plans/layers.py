@@ -19,7 +19,8 @@ from scoreboard.functions.dates import (
 from scoreboard.functions.scores import growth, non_negative
 from scoreboard.functions.text import as_id, as_number, is_text
 from scoreboard.operators import checks
-from scoreboard.operators.joins import lookup, sift
+from scoreboard.operators.balanced import balanced_lookup, repeated_keys
+from scoreboard.operators.joins import sift
 from scoreboard.operators.ordered import previous, scan
 from scoreboard.operators.ranking import keep_best
 from scoreboard.session import store
@@ -39,19 +40,24 @@ def readable_dates() -> checks.Check:
 
 def attach_dates(results: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each result once per listing of its race; an unknown race gives a null date."""
-    return lookup(results, calendar.select("race_id", "race_date"), "race_id")
+    return balanced_lookup(results, calendar.select("race_id", "race_date"), "race_id")
 
 
-def attach_names(results: DataFrame, constructors: DataFrame) -> DataFrame:
-    """Each result once per listing of its constructor; an unknown one gives a null name."""
+def attach_names(
+    results: DataFrame, constructors: DataFrame, sized_by: DataFrame | None = None
+) -> DataFrame:
+    """Each result once per listing of its constructor; an unknown one gives a null name.
+
+    If `results` come from a join, pass its input as `sized_by`, so that it is computed only once.
+    """
     names = constructors.select("constructor_id", "constructor_name")
-    return lookup(results, names, "constructor_id")
+    return balanced_lookup(results, names, "constructor_id", sized_by)
 
 
 def to_bronze(inputs: Inputs) -> DataFrame:
     """The joined results. Nothing is dropped, and repeats in any of the inputs multiply."""
     dated = attach_dates(inputs.results, inputs.calendar)
-    return attach_names(dated, inputs.constructors).select(*BRONZE.columns)
+    return attach_names(dated, inputs.constructors, inputs.results).select(*BRONZE.columns)
 
 
 def label_months(rows: DataFrame, zone: str | None = None) -> DataFrame:
@@ -105,7 +111,7 @@ def best_per_pair(rows: DataFrame, *, stored: bool = False) -> DataFrame:
     of `rows`, which are therefore stored first, unless they already come from a `stored` table.
     """
     rows = rows if stored else store(rows)
-    repeated, single = sift(rows, rows.groupBy(*PAIR).count().where("count > 1"), PAIR)
+    repeated, single = sift(rows, repeated_keys(rows, PAIR), PAIR)
     ties = [F.asc_nulls_last(name) for name in ("race_date", "constructor_name", "m")]
     return single.union(keep_best(repeated, PAIR, [F.desc_nulls_last("points"), *ties]))
 

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from scoreboard.jobs import change_feed, replay
 from scoreboard.jobs.layers import run_silver
 from scoreboard.models import affinity, encounters, ratings, succession, titles
-from scoreboard.operators import joins, meetings, ordered
+from scoreboard.operators import balanced, joins, meetings, ordered
 from scoreboard.operators.spelling import close_spellings
 from scoreboard.plans import layers
 from scoreboard.quality.layers import layer_reconciliation
 from scoreboard.quality.steps import quality_issues
 from scoreboard.session import session_settings
 from scoreboard.sources import files
+from scoreboard.sources.inputs import InputFrames
 from scoreboard.sources.table import TableSpec
 from scoreboard.sources.warehouse import Warehouse
 from tests.helpers import bytes_left_by, frame, plan_of, rows_shuffled, steps_taken, tuples
@@ -225,6 +226,52 @@ def test_issues_are_counted_apart_from_the_joins(spark, small_dir):
     assert "SortMergeJoin" not in plan_of(quality_issues(spark, small_dir))
 
 
+def rows_per_task(rows) -> list[int]:
+    return [n for _, n in tuples(rows.groupBy(F.spark_partition_id()).count())]
+
+
+def test_bronze_is_joined_in_small_tasks_despite_a_busy_constructor(spark, monkeypatch):
+    monkeypatch.setattr(balanced, "_TASK_ROWS", 500)
+    results = spark.range(20_000).selectExpr(
+        "id DIV 10 AS race_id", "if(id % 10 = 0, 0, id % 2000) AS constructor_id", "1D AS points"
+    )
+    races = spark.range(2000).selectExpr("id AS race_id", "timestamp_ntz'2000-05-01' AS race_date")
+    teams = spark.range(2000).selectExpr("id AS constructor_id", "string(id) AS constructor_name")
+    bronze = layers.to_bronze(InputFrames(results, races, teams))
+    per_task = rows_per_task(bronze)
+    assert sum(per_task) == 20_000 and max(per_task) <= 1000
+    assert rows_shuffled(bronze) < 45_000
+
+
+@pytest.mark.parametrize("own, other", [("long", "long"), ("string", "string"), ("long", "int")])
+def test_a_balanced_lookup_keeps_null_unknown_and_repeated_ids(spark, monkeypatch, own, other):
+    monkeypatch.setattr(balanced, "_TASK_ROWS", 200)
+    key = "CASE id % 5 WHEN 0 THEN NULL WHEN 1 THEN 0 WHEN 2 THEN -1 ELSE id % 300 END"
+    rows = spark.range(0, 2000, 1, 6).selectExpr(f"CAST({key} AS {own}) AS k", "id % 7 AS x")
+    table = spark.range(400).selectExpr(f"CAST(nullif(id % 250, 3) AS {other}) AS k", "id AS y")
+    expected = tuples(joins.lookup(rows, table, "k"))
+    assert tuples(balanced.balanced_lookup(rows, table, "k")) == expected
+
+
+@pytest.mark.parametrize("limit, shuffles", [("1MB", False), ("4k", True)])
+def test_a_balanced_lookup_broadcasts_within_the_limit(spark, monkeypatch, limit, shuffles):
+    monkeypatch.setattr(balanced, "_TASK_ROWS", 200)
+    table = spark.range(10).selectExpr("id", "repeat('x', 1000) AS name")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        joined = balanced.balanced_lookup(spark.range(1000), table, "id")
+        assert (rows_shuffled(joined) > 0) == shuffles
+
+
+def test_repeated_keys_are_found_in_small_tasks_and_beside_a_hot_key(spark, monkeypatch):
+    monkeypatch.setattr(balanced, "_TASK_ROWS", 500)
+    monkeypatch.setattr(balanced, "_BUCKETS", 64)
+    rows = spark.range(30_000).selectExpr("if(id < 10000, id % 6000, NULL) AS a", "a % 7 AS b")
+    repeated = balanced.repeated_keys(rows, ["a", "b"])
+    assert tuples(repeated) == [*((a, a % 7) for a in range(4000)), (None, None)]
+    assert max(rows_per_task(repeated)) <= 250
+    assert rows_shuffled(repeated) < 11_000
+
+
 def test_affinity_finds_each_constructors_last_season_once(spark, warehouse):
     circuits = spark.range(40).selectExpr("id AS race_id", "id % 5 AS circuit_id")
     with steps_taken(spark, plan_of) as plans:

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from scoreboard.errors import InvalidArgument
 from scoreboard.llm import prefix_free
 from scoreboard.llm.prefix_free import Parsing
+from scoreboard.llm.queries import repeated_passages
 from scoreboard.llm.repeats import remove_repeats
 from tests.llm.made_up import documents, prose
 
@@ -66,6 +68,32 @@ def test_exactly_the_repeated_bytes_go(spark, many_partitions, monkeypatch, leng
         assert row.spans == row.doc == "extra"
 
 
+def test_the_report_cuts_from_400_bytes_however_many_words_they_hold(spark, tmp_path):
+    # Made up for the test: passages of random words, each shared by two documents.
+    rng = random.Random(1)
+    one_short, just_enough = prose(rng, 200)[:399], prose(rng, 200)[:400]
+    one_word = "".join(rng.choices("äöü", k=200))
+    assert len(one_short.split()) > 50
+    texts = [f"1{one_short}1", f"2{one_short}2", f"3{just_enough}3", f"4{one_word}4"]
+    texts += [f"5{just_enough}5{one_word}5", prose(rng, 400)[:803], None]
+    documents(spark, [*enumerate(texts)]).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def digest(kept: str) -> str:
+        return sha256(kept.encode()).hexdigest()
+
+    report = repeated_passages(spark, str(tmp_path))
+    rows = report.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256").collect()
+    assert sorted(map(tuple, rows)) == [
+        (0, 401, 0, 0, digest(texts[0])),
+        (1, 401, 0, 0, digest(texts[1])),
+        (2, 402, 400, 1, digest("33")),
+        (3, 402, 400, 1, digest("44")),
+        (4, 803, 800, 2, digest("555")),
+        (5, 803, 0, 0, digest(texts[5])),
+        (6, 0, 0, 0, digest("")),
+    ]
+
+
 @given(st.lists(st.sampled_from([b"a", b"ab", b"\0" * 20, b"random words"]), min_size=40))
 @settings(deadline=None)
 def test_triggers_are_never_far_apart_and_depend_on_their_window_alone(pieces):

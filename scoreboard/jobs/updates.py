refresh_gold_incremental: sort fewer rows in each task

Symptom: Tasks held more rows as tables and splits grew, so large refreshes could spill to disk.
Evidence: On 5.4 million results a task held 134 MB publishing silver, 118 MB searching the month index and 101 MB joining the busiest constructor's name.
Fix: Publish about one short file per task, spread a busy constructor by its row count, and find neighbouring months in one sort of short partitions instead of a distinct and an anti join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2767 -> 2512 s, shuffle 11.04 -> 9.92 GB, spill 0.96 -> 0.00 GB, read 6.35 -> 6.53 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 839 -> 537 MB; at 6 GB of input CPU 14064 -> 12255 s, shuffle 72.26 -> 65.37 GB, spill 13.31 -> 3.21 GB, read 41.66 -> 43.28 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 1145 -> 1007 MB; with hot keys, at 1 GB of input CPU 2840 -> 2654 s, shuffle 8.59 -> 7.76 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 5.39 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 570 -> 403 MB.

@@ -25,7 +25,7 @@ from scoreboard.plans import corrections
 from scoreboard.plans.history import Dimensions, History, highest_points
 from scoreboard.plans.layers import own_months, sum_by_month, to_gold
 from scoreboard.quality.profiles import Report, report
-from scoreboard.session import materialize
+from scoreboard.session import materialize, session_settings, short_key_sorts
 from scoreboard.sources import files
 from scoreboard.sources.inputs import InputTables, late_results
 from scoreboard.sources.keyed_log import KeyedLog
@@ -142,7 +142,9 @@ def gold_months(warehouse: Warehouse) -> KeyedLog:
     index = warehouse.log(_GOLD_MONTHS, "constructor_id bigint, m date", "constructor_id")
     warehouse.gold.recover()
     if warehouse.gold.exists() and not index.exists():
-        index.append(warehouse.gold.read_for_update().select(*MONTH_KEY))
+        months = warehouse.gold.read_for_update().select(*MONTH_KEY)
+        with session_settings(warehouse.spark, short_key_sorts(warehouse.spark)):
+            index.append(months)
     return index
 
 
@@ -151,18 +153,30 @@ def _gold_neighbours(warehouse: Warehouse, keys: DataFrame) -> DataFrame:
     index = gold_months(warehouse)
     if not index.exists():
         return files.no_rows(warehouse.spark, GOLD.schema).drop("mom_growth")
-    others = without(index.find(keys), keys, MONTH_KEY).withColumn("given", F.lit(False))
-    months = materialize(others.unionByName(keys.withColumn("given", F.lit(True))))
-    index.append(keys)
+    listed = index.find(keys, repeats=True).withColumn("given", F.lit(False))
+    # Each month keeps its last row, the given one if any. The same sort then finds the neighbours.
+    months = (
+        listed.unionByName(keys.withColumn("given", F.lit(True)))
+        .withColumn("next_m", F.lead("m").over(own_months().orderBy("m", "given")))
+        .where("next_m IS DISTINCT FROM m")
+        .drop("next_m")
+    )
     adjacent = F.lag("given").over(own_months()) | F.lead("given").over(own_months())
     while True:
         wanted = months.withColumn("adjacent", adjacent).where("adjacent AND NOT given")
-        wanted = materialize(wanted.select(*MONTH_KEY))
+        wanted = _materialize_keys(wanted.select(*MONTH_KEY))
         found = materialize(warehouse.gold.find(wanted).drop("mom_growth"))
         gone = without(wanted, found, MONTH_KEY)
         if gone.isEmpty():
+            # Only now, as an append may compact the files that `months` reads.
+            index.append(keys)
             return found
-        months = materialize(without(months, gone, MONTH_KEY))
+        months = _materialize_keys(without(months, gone, MONTH_KEY))
+
+
+def _materialize_keys(keys: DataFrame) -> DataFrame:
+    with session_settings(keys.sparkSession, short_key_sorts(keys.sparkSession)):
+        return materialize(keys)
 
 
 def retotal_gold(warehouse: Warehouse, touched: DataFrame) -> DataFrame:
@@ -276,7 +290,7 @@ def merge_late_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored gold after the late results have been applied in two successive deliveries."""
     tables, history, warehouse = open_for_updates(spark, data_dir)
-    warehouse.gold.replace(to_gold(warehouse.silver.replace(history.silver)))
+    warehouse.gold.replace(to_gold(warehouse.silver.replace(history.balanced().silver)))
     for delivery, messages in _halves(tables.messages).items():
         run_delivery(late_results(messages), history.dimensions, warehouse, delivery)
     return warehouse.gold.read()

@@ -6,6 +6,7 @@ and the smallest name, each taken on its own. Reducing every input first gives t
 without multiplying repeats, and lets names join last, after the large shuffles.
 """
 
+from copy import copy
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from scoreboard.functions.dates import month_literal, month_start
 from scoreboard.functions.scores import growth
+from scoreboard.operators.balanced import balanced_lookup
 from scoreboard.operators.joins import broadcast_if_small, lookup, matching
 from scoreboard.plans.layers import clean_points, sum_by_month, with_growth
 from scoreboard.session import materialize
@@ -62,6 +64,8 @@ class Dimensions:
 class History:
     """Lazy views of all results, cleaned."""
 
+    _balanced = False
+
     def __init__(self, inputs: Inputs):
         self.inputs = inputs
 
@@ -69,6 +73,15 @@ class History:
     def load(cls, spark: SparkSession, data_dir: str) -> "History":
         return cls(InputTables(spark, data_dir))
 
+    def balanced(self) -> "History":
+        """The same, for jobs that name every result: no task sorts all of a busy constructor's.
+
+        Unless the names can be broadcast, this takes a pass over the results' ids.
+        """
+        history = copy(self)
+        history._balanced = True
+        return history
+
     @cached_property
     def dates(self) -> DataFrame:
         return race_dates(self.inputs.calendar)
@@ -83,6 +96,8 @@ class History:
 
     def named(self, rows: DataFrame) -> DataFrame:
         """Add `constructor_name` to rows that have a `constructor_id`."""
+        if self._balanced:
+            return balanced_lookup(rows, self.names, "constructor_id", self._raced)
         return lookup(rows, self.names, "constructor_id")
 
     @cached_property

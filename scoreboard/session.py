@@ -1,5 +1,6 @@
 """Session set-up, and the shared folder that holds checkpoints and scratch tables."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -41,6 +42,8 @@ SETTINGS = {
 _DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Narrow rows compress so well that only short files keep the tasks that read them small.
 SHORT_FILES = {"maxRecordsPerFile": 2**18}
+# Spark merges shuffle partitions by compressed size, and bare keys take ten times that to sort.
+_KEY_PARTITION_BYTES = 4 * 2**20
 
 
 def build_session(
@@ -127,6 +130,19 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def short_key_sorts(spark: SparkSession) -> dict[str, int]:
+    """Settings that keep the shuffle partitions of bare keys from being merged into large tasks."""
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    sizes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    return {name: min(sizes.byteStringAsBytes(spark.conf.get(name)), _KEY_PARTITION_BYTES)}
+
+
+def short_scans(n_rows: int) -> dict[str, int]:
+    """Settings that read `n_rows` from short files in tasks of about one full file each."""
+    n_tasks = math.ceil(n_rows / SHORT_FILES["maxRecordsPerFile"])
+    return {"spark.sql.files.minPartitionNum": n_tasks, "spark.sql.files.openCostInBytes": 0}
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then restore the earlier values."""

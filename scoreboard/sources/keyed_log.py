@@ -44,11 +44,15 @@ class KeyedLog:
         if appends % COMPACT_EVERY == 0:
             self._compact()
 
-    def find(self, wanted: DataFrame) -> DataFrame:
-        """The distinct rows whose key occurs in `wanted`, which is read twice."""
+    def find(self, wanted: DataFrame, *, repeats: bool = False) -> DataFrame:
+        """The distinct rows whose key occurs in `wanted`, which is read twice.
+
+        A caller that can cope with `repeats` spares the memory and the shuffle that remove them.
+        """
         self._finish_compaction()
         touched = [bucket for (bucket,) in wanted.select(self._bucket()).distinct().collect()]
-        return matching(self._read(touched), wanted, self.key).distinct()
+        found = matching(self._read(touched), wanted, self.key)
+        return found if repeats else found.distinct()
 
     @property
     def _rows(self) -> str:

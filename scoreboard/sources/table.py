@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from scoreboard.errors import TableNotReady
 from scoreboard.operators.checks import require_columns
 from scoreboard.operators.joins import broadcast_if_small, is_small, matching, sift, without
-from scoreboard.session import SHORT_FILES, materialize
+from scoreboard.session import SHORT_FILES, materialize, session_settings, short_scans
 from scoreboard.sources import files
 from scoreboard.sources.publishing import Publication
 
@@ -264,9 +264,12 @@ class Table:
                 self.leave_receipt(pending["receipt"])
         else:
             sizes = self._rows_per_folder(staged, period)
+            n_rows = sum(sizes.values())
             # The staged rows already lie by period. Shuffling them only pays where files are tiny.
-            tiny = is_small(sum(sizes.values()))
-            self._write_folders(staged, period, keep_others=True, rebalance=tiny)
+            tiny = is_small(n_rows)
+            # Without a shuffle, each task sorts all the files that it reads.
+            with session_settings(self.spark, {} if tiny else short_scans(n_rows)):
+                self._write_folders(staged, period, keep_others=True, rebalance=tiny)
             # Dynamic overwrite passes over a folder that has lost its last row.
             for number in set(map(int, only)).difference(sizes):
                 files.write_parquet(staged.limit(0), f"{self.path}/{period}={number}")

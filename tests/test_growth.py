@@ -7,15 +7,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scoreboard.jobs import change_feed, replay
+from scoreboard.jobs import change_feed, replay, updates
 from scoreboard.jobs.layers import run_silver
 from scoreboard.models import affinity, encounters, ratings, succession, titles
 from scoreboard.operators import balanced, joins, meetings, ordered
 from scoreboard.operators.spelling import close_spellings
 from scoreboard.plans import layers
+from scoreboard.plans.history import History
 from scoreboard.quality.layers import layer_reconciliation
 from scoreboard.quality.steps import quality_issues
-from scoreboard.session import session_settings
+from scoreboard.session import SHORT_FILES, session_settings
 from scoreboard.sources import files
 from scoreboard.sources.inputs import InputFrames
 from scoreboard.sources.table import TableSpec
@@ -127,6 +128,27 @@ def test_a_large_update_is_published_without_a_shuffle(spark, table_and_many_cha
     assert sum(moved) < 100
 
 
+def test_a_large_update_is_sorted_in_tasks_of_a_short_file(
+    spark, table_and_many_changes, monkeypatch
+):
+    monkeypatch.setitem(SHORT_FILES, "maxRecordsPerFile", 250)
+    table, changes = table_and_many_changes
+    with steps_taken(spark, lambda rows: "season" in rows.columns and rows_per_task(rows)) as sizes:
+        table.upsert(changes)
+    assert tuples(table.read(), "count(*)", "sum(x)") == [(20_000, 1000)]
+    assert sum(sizes[-1]) == 20_000 and max(sizes[-1]) <= 500
+
+
+def test_neighbouring_months_are_found_in_one_sort_of_the_index(spark, warehouse):
+    gold = layers.to_gold(league(spark, 4).withColumn("constructor_name", F.lit("team")))
+    warehouse.gold.replace(gold)
+    totals = gold.where("year(m) = 2000").drop("mom_growth")
+    with steps_taken(spark, plan_of) as plans:
+        assert updates.revise_gold(warehouse, totals, totals).count() == 16
+    (search,) = (plan for plan in plans if "given" in plan)
+    assert "LeftAnti" not in search and search.count("Sort [constructor_id") == 1
+
+
 def test_a_sweep_shuffles_teams_and_not_entries(spark):
     def for_labels(rows):
         return "championship" in rows.columns and rows_shuffled(rows)
@@ -243,6 +265,21 @@ def test_bronze_is_joined_in_small_tasks_despite_a_busy_constructor(spark, monke
     assert rows_shuffled(bronze) < 45_000
 
 
+def test_silver_is_named_in_small_tasks_despite_busy_and_null_constructors(spark, monkeypatch):
+    monkeypatch.setattr(balanced, "_TASK_ROWS", 500)
+    team = "CASE id % 5 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id % 2100 END AS constructor_id"
+    results = spark.range(20_000).selectExpr("id DIV 5 AS race_id", team, "1D AS points")
+    races = spark.range(4000).selectExpr("id AS race_id", "timestamp_ntz'2000-05-01' AS race_date")
+    teams = spark.range(2500).selectExpr(
+        "id % 2000 AS constructor_id", "string(nullif(id, 702)) AS constructor_name"
+    )
+    history = History(InputFrames(results.union(results), races, teams))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        silver = history.balanced().silver
+        assert tuples(silver) == tuples(history.silver)
+        assert max(rows_per_task(silver)) <= 2000
+
+
 @pytest.mark.parametrize("own, other", [("long", "long"), ("string", "string"), ("long", "int")])
 def test_a_balanced_lookup_keeps_null_unknown_and_repeated_ids(spark, monkeypatch, own, other):
     monkeypatch.setattr(balanced, "_TASK_ROWS", 200)

@@ -8,6 +8,7 @@ import pytest
 from scoreboard.errors import InvalidArgument, TableNotReady
 from scoreboard.jobs import updates
 from scoreboard.plans.history import History
+from scoreboard.sources import keyed_log
 from scoreboard.sources.inputs import typed_messages
 from scoreboard.sources.table import PERIODS
 from scoreboard.streaming.runner import FEED_SCHEMA
@@ -146,6 +147,15 @@ def test_growth_is_repaired_across_twenty_years_and_removed_months(spark, histor
     assert tuples(alder, "year(m)", "points_m", "mom_growth") == [(2001, 6, None), (2024, 3, -0.5)]
 
 
+def test_growth_is_repaired_from_an_index_that_repeats_months(spark, history, built, monkeypatch):
+    monkeypatch.setattr(keyed_log, "COMPACT_EVERY", 3)
+    updates.gold_months(built).append(built.gold.read().select("constructor_id", "m"))
+    late = [(1, None, "4"), (1, None, "4"), (2, 1, "9"), (3, 1, None), (None, 2, "1")]
+    for name, rows in [("odd", late), ("empty", [])]:
+        updates.run_delivery(results_of(spark, rows), history.dimensions, built, name)
+        assert tuples(built.gold.read()) == rebuilt_gold(spark, RESULTS + late)
+
+
 @pytest.mark.parametrize("direction", [1, -1])
 def test_decisions_stand_whenever_late_results_come(spark, history, built, direction):
     decisions = messages_of(spark, (1, 1, 1, "void", None, 1), (2, 2, 1, "score", "2", 1))

@@ -93,11 +93,14 @@ def correct_results(messages: DataFrame, dimensions: Dimensions, warehouse: Ware
     arrived = materialize(dimensions.describe(arrived).where("m IS NOT NULL"))
     ledger, silver = warehouse.table(DECISIONS), warehouse.revised_silver
 
-    in_force = ledger.upsert(corrections.latest(ledger.find(arrived).unionByName(arrived)))
-
-    stored = silver.find(in_force).select(*PAIR, F.struct("update_id").alias("was"))
-    outstanding = lookup(in_force, stored, PAIR).where(
-        "IF(withdrawn, was IS NOT NULL, update_id IS DISTINCT FROM was.update_id)"
+    earlier = materialize(ledger.find(arrived))
+    in_force = ledger.upsert(corrections.latest(earlier.unionByName(arrived)))
+
+    # The ledger is written first, so silver cannot yet follow a decision on a result new to it.
+    stored = silver.find(earlier).select(*PAIR, F.struct("update_id").alias("was"))
+    decided = lookup(earlier.select(*PAIR, F.lit(True).alias("known")), stored, PAIR)
+    outstanding = lookup(in_force, decided, PAIR).where(
+        "IF(withdrawn, known IS NULL OR was IS NOT NULL, update_id IS DISTINCT FROM was.update_id)"
     )
     trail = {DELETED: F.col("withdrawn"), "outcome": F.lit(None).cast("string")}
     silver.upsert(outstanding.withColumns(trail))

@@ -82,6 +82,12 @@ class History:
         history._balanced = True
         return history
 
+    def with_stored_dimensions(self) -> "History":
+        """The same, with dates and names computed once, for jobs that go on consulting them."""
+        history, dimensions = copy(self), self.dimensions.materialized()
+        history.dates, history.names = dimensions.dates, dimensions.names
+        return history
+
     @cached_property
     def dates(self) -> DataFrame:
         return race_dates(self.inputs.calendar)

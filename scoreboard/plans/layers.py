@@ -142,21 +142,24 @@ def with_growth(totals: DataFrame) -> DataFrame:
     return totals.withColumn("mom_growth", growth(F.col("points_m"), earlier))
 
 
-def to_gold(silver: DataFrame, *, many_names: bool = False) -> DataFrame:
+def to_gold(silver: DataFrame, *, many_names: bool = False, ranges: bool = True) -> DataFrame:
     """Monthly totals and growth, with a row for each name under which an id appears in a month.
 
     Set `many_names` where names are free text. One id, above all the null id, may then have any
     number of rows, so its history is scanned in slices. The result is the same.
+
+    Sorting into `ranges` of constructors computes the totals twice, first to find the bounds. Turn
+    it off for a gold that is stored by period, where that order is of no use.
     """
     totals = sum_by_month(silver, "constructor_id", "constructor_name")
     order = ["m", F.asc_nulls_last("constructor_name")]
     if many_names:
         totals = scan(totals, ["constructor_id"], order, earlier=previous("points_m"))
     else:
-        # One shuffle into ranges of constructors serves both the window and gold's stored order.
-        totals = totals.repartitionByRange(F.asc_nulls_last("constructor_id")).withColumn(
-            "earlier", F.lag("points_m").over(own_months().orderBy(*order))
-        )
+        if ranges:
+            # One shuffle then serves both the window and gold's stored order.
+            totals = totals.repartitionByRange(F.asc_nulls_last("constructor_id"))
+        totals = totals.withColumn("earlier", F.lag("points_m").over(own_months().orderBy(*order)))
     return totals.withColumn("mom_growth", growth(F.col("points_m"), F.col("earlier"))).drop(
         "earlier"
     )

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scoreboard.errors import TableNotReady
@@ -210,6 +210,11 @@ class Table:
         """The calendar bounds the number of folders."""
         return dict(rows.groupBy(self._folder_no(period)).count().collect())
 
+    def _extent(self, period: str) -> list[Column]:
+        """Aggregates for the number of rows and the folders that they fill."""
+        folders = F.collect_set(self._folder_no(period))
+        return [F.count("*").alias("n_rows"), folders.alias("folders")]
+
     def _read_like(self, rows: DataFrame) -> DataFrame:
         """The table, just after `rows` were written to it."""
         return files.read_parquet(self.spark, self.path, schema=rows.schema).select(*rows.columns)
@@ -247,12 +252,15 @@ class Table:
 
     def _rewrite(self, rows: DataFrame, period: str, only: list[int] | None = None) -> None:
         """Make `rows` the content of all folders, or `only` some, in a way that survives a stop."""
-        files.write_parquet(rows, self._staged_rows, **SHORT_FILES)
+        written = Observation()
+        observed = rows.observe(written, *self._extent(period))
+        files.write_parquet(observed, self._staged_rows, **SHORT_FILES)
         pending = {"schema": rows.schema.toNullable().toDDL(), "period": period, "only": only}
         files.write_note(self.spark, self._pending_note, pending | {"receipt": self.receipt()})
-        self._publish_staged()
+        self._publish_staged(written.get)
 
-    def _publish_staged(self) -> None:
+    def _publish_staged(self, extent: dict | None = None) -> None:
+        """Finish the pending update, if any. After a stop, its `extent` has to be read again."""
         pending = files.read_note(self.spark, self._pending_note)
         if not pending:
             return
@@ -263,15 +271,15 @@ class Table:
             if pending["receipt"]:
                 self.leave_receipt(pending["receipt"])
         else:
-            sizes = self._rows_per_folder(staged, period)
-            n_rows = sum(sizes.values())
+            extent = extent or staged.agg(*self._extent(period)).first().asDict()
+            n_rows = extent["n_rows"]
             # The staged rows already lie by period. Shuffling them only pays where files are tiny.
             tiny = is_small(n_rows)
             # Without a shuffle, each task sorts all the files that it reads.
             with session_settings(self.spark, {} if tiny else short_scans(n_rows)):
                 self._write_folders(staged, period, keep_others=True, rebalance=tiny)
             # Dynamic overwrite passes over a folder that has lost its last row.
-            for number in set(map(int, only)).difference(sizes):
+            for number in set(map(int, only)).difference(extent["folders"]):
                 files.write_parquet(staged.limit(0), f"{self.path}/{period}={number}")
         files.write_note(self.spark, self._pending_note, None)
 

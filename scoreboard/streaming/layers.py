@@ -128,7 +128,8 @@ def stream_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month's top ten, kept live on the stored history while corrections stream in."""
     tables, history, warehouse = open_for_updates(spark, data_dir)
-    gold = warehouse.gold.replace(to_gold(warehouse.silver.replace(history.silver)))
+    history = history.with_stored_dimensions()
+    gold = warehouse.gold.replace(to_gold(warehouse.silver.replace(history.silver), ranges=False))
     warehouse.leaderboards.replace(leaderboards(gold))
     feed = read_feed(spark, tables.path(FEED_TABLE))
     start_leaderboards(feed, history.dimensions, warehouse).awaitTermination()

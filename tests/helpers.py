@@ -85,6 +85,20 @@ def steps_taken(spark: SparkSession, measure: Callable[[DataFrame], object]) ->
         yield figures
 
 
+@contextmanager
+def folders_summarized(spark: SparkSession) -> Iterator[list[str]]:
+    """The names of the folders behind each table that is collected during the block."""
+    kind, folders = type(spark.range(0)), []
+    collect = kind.collect
+
+    def collecting(rows):
+        folders.extend({Path(name).parent.name for name in rows.inputFiles()})
+        return collect(rows)
+
+    with mock.patch.object(kind, "collect", collecting):
+        yield folders
+
+
 def bytes_left_by(spark: SparkSession, job: Callable[[], object]) -> int:
     """The size of the files that a job adds to the shared folder."""
     folder = Path(shared_folder(spark))

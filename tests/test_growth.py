@@ -21,6 +21,7 @@ from scoreboard.sources import files
 from scoreboard.sources.inputs import InputFrames
 from scoreboard.sources.table import TableSpec
 from scoreboard.sources.warehouse import Warehouse
+from scoreboard.streaming.layers import stream_leaderboard
 from tests.helpers import bytes_left_by, frame, plan_of, rows_shuffled, steps_taken, tuples
 
 ENTRIES = "race_id long, constructor_id long, m date, points double"
@@ -149,6 +150,14 @@ def test_neighbouring_months_are_found_in_one_sort_of_the_index(spark, warehouse
     assert "LeftAnti" not in search and search.count("Sort [constructor_id") == 1
 
 
+def test_live_leaderboards_read_each_input_once_and_sample_no_totals(spark, small_dir):
+    with steps_taken(spark, lambda rows: f"{rows.inputFiles()} {plan_of(rows)}") as steps:
+        stream_leaderboard(spark, small_dir)
+    for name in ("races", "constructors", "constructor_results"):
+        assert sum(f"/{name}.parquet" in step for step in steps) == 1
+    assert not any("rangepartitioning" in step for step in steps)
+
+
 def test_a_sweep_shuffles_teams_and_not_entries(spark):
     def for_labels(rows):
         return "championship" in rows.columns and rows_shuffled(rows)

@@ -14,6 +14,7 @@ from scoreboard.sources.table import PERIODS
 from scoreboard.streaming.runner import FEED_SCHEMA
 from tests.helpers import (
     data_files,
+    folders_summarized,
     frame,
     inputs_of,
     paths_read,
@@ -124,6 +125,38 @@ def test_an_older_decision_neither_overwrites_nor_revives(spark, history, built)
     assert data_files(built.silver.path) == stored
 
 
+def test_first_decisions_read_silver_and_its_staged_rows_once(spark, history, built):
+    messages = messages_of(spark, (1, 2, 1, "score", "2", 1), (2, 2, 2, "void", None, 1))
+    with paths_read() as paths, folders_summarized(spark) as summarized:
+        updates.run_corrections(messages, history.dimensions, built)
+    # Files without the trail of updates are opened a second time, to give them its columns.
+    assert paths.count(f"{built.silver.path}/season=2010") == 2
+    assert summarized == []
+
+
+def test_odd_corrections_survive_a_stop(spark, history, built):
+    messages = messages_of(
+        spark,
+        *[(1, 1, 1, "void", None, 1)] * 2,
+        (2, 3, 2, "void", None, 1),
+        (3, 2, None, "void", None, 1),
+        (4, None, 1, "score", "7", 1),
+        (None, 4, 1, "score", "7", 1),
+        (5, 5, 1, "score", None, 1),
+    )
+    with power_cut_while_publishing(built.silver.path):
+        updates.run_corrections(messages, history.dimensions, built)
+    for batch in (messages, messages.limit(0)):
+        updates.run_corrections(batch, history.dimensions, built)
+        assert tuples(built.silver.read(), "race_id", "constructor_id", "points") == [
+            (2, 1, 8),
+            (2, 2, None),
+            (2, None, 1),
+            (4, 1, 6),
+            (5, 1, None),
+        ]
+
+
 def test_a_one_row_delivery_reads_only_its_own_and_its_neighbours_periods(spark, history, built):
     updates.gold_months(built)
     late = [(4, 1, "7")]

@@ -6,7 +6,7 @@ unusable rows aside in quarantine; a strict run fails on them before it writes a
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from scoreboard.catalog import query
 from scoreboard.errors import LayerEmptied
 from scoreboard.operators import checks
+from scoreboard.operators.balanced import key_bucket
 from scoreboard.plans import layers
 from scoreboard.plans.history import History
 from scoreboard.quality.profiles import (
@@ -28,7 +29,7 @@ from scoreboard.quality.profiles import (
 )
 from scoreboard.sources.inputs import Inputs, InputTables
 from scoreboard.sources.table import Table
-from scoreboard.sources.warehouse import BRONZE, Warehouse
+from scoreboard.sources.warehouse import BRONZE, PAIR, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -104,31 +105,43 @@ def _clean(screened: DataFrame, warehouse: Warehouse, strict: bool) -> Report:
     unusable = F.col("reason").isNotNull()
     if strict:
         checks.require("silver", screened, [checks.no_rows_where("usable_row", unusable)])
-    n_read, n_unusable = screened.agg(F.count("*"), F.count_if(unusable)).collect()[0]
-    best = layers.best_per_pair(layers.usable(screened), stored=True)
+    # One pass counts the unusable rows, which get no bucket, and sizes the tasks for the others.
+    counts = dict(screened.groupBy(F.when(~unusable, key_bucket(PAIR))).count().collect())
+    n_unusable = counts.pop(None, 0)
+    n_usable = sum(counts.values())
+    best = layers.best_per_pair(layers.usable(screened), stored=True, counts=counts)
     best, issues = counted(best, **kinds_of_issue())
+
+    def check_pairs(rows: DataFrame) -> Report:
+        checks.require("silver", rows, [layers.unique_pair()])
+        # Spark drops a stage that turns out empty, and the counts taken in it.
+        return issues() if n_usable else dict.fromkeys(["n_rows", *kinds_of_issue()], 0)
+
     with warehouse.silver.replacing(layers.clean_points(best)) as written:
-        checks.require("silver", written, [layers.unique_pair()])
-        counters = _inspect(warehouse.silver, written, [checks.month_starts()], month_range())
+        gate = [checks.month_starts()]
+        counters = _inspect(warehouse.silver, written, gate, month_range(), during=check_pairs)
         warehouse.quarantine("silver", screened.where(unusable & (n_unusable > 0)))
-    dropped = n_read - n_unusable - counters["n_rows"]
-    # Spark drops a stage that turns out empty, and the counts taken in it.
-    found = issues() if counters["n_rows"] else dict.fromkeys(kinds_of_issue(), 0)
-    return {**found, **counters, "quarantined": n_unusable, "dropped": dropped}
+    return {**counters, "quarantined": n_unusable, "dropped": n_usable - counters["n_rows"]}
 
 
 def _store_gold(gold: DataFrame, warehouse: Warehouse) -> Report:
+    def profile(rows: DataFrame) -> Report:
+        return report(gold_profile(rows))
+
     with warehouse.gold.replacing(gold) as written:
-        _inspect(warehouse.gold, written, [checks.month_starts()], [])
-        return report(gold_profile(written))
+        return _inspect(warehouse.gold, written, [checks.month_starts()], [], during=profile)
 
 
 def _inspect(
-    table: Table, written: DataFrame, gate: Sequence[checks.Check], figures: Sequence[Column]
+    table: Table,
+    written: DataFrame,
+    gate: Sequence[checks.Check],
+    figures: Sequence[Column],
+    during: Callable[[DataFrame], Report] | None = None,
 ) -> Report:
     """Check and count, in one pass, the rows that were written to replace `table`."""
-    gate = [checks.temporal_types(written), *gate]
-    counters = checks.require_and_measure(table.spec.name, written, gate, [row_total(), *figures])
+    gate, figures = [checks.temporal_types(written), *gate], [row_total(), *figures]
+    counters = checks.require_and_measure(table.spec.name, written, gate, figures, during)
     if not counters["n_rows"] and table.has_rows():
         raise LayerEmptied(table.spec.name)
     return counters

@@ -7,7 +7,7 @@ tenth of the rows escapes that. Here the rows are counted first, and the tasks f
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,14 +53,19 @@ def balanced_lookup(
     return joined.drop("_part", "_key", "_copy")
 
 
-def repeated_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Each key that more than one of the `rows` has. The keys are read once to size the tasks."""
+def repeated_keys(
+    rows: DataFrame, on: Sequence[str], counts: Mapping[int, int] | None = None
+) -> DataFrame:
+    """Each key that more than one of the `rows` has.
+
+    The keys are read once to size the tasks, unless `counts` of rows per `key_bucket` are given.
+    """
 
     def repeated(keys: DataFrame) -> DataFrame:
         return keys.groupBy(*on).count().where("count > 1").drop("count")
 
     keys = rows.select(*on)
-    n_tasks, n_parts = _layout(keys, on)
+    n_tasks, n_parts = _layout(keys, on, counts)
     if n_tasks == 1:
         return repeated(keys)
     # Counting before the shuffle shrinks hot keys, but would hold all others of a scan in memory.
@@ -68,10 +73,18 @@ def repeated_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return repeated(ordinary).union(repeated(keys.where(n_parts > 1)))
 
 
-def _layout(rows: DataFrame, on: Sequence[str]) -> tuple[int, Column]:
+def key_bucket(on: Sequence[str]) -> Column:
+    """The bucket in which a row's key is counted; never null."""
+    return F.pmod(F.xxhash64(*on), F.lit(_BUCKETS))
+
+
+def _layout(
+    rows: DataFrame, on: Sequence[str], counts: Mapping[int, int] | None = None
+) -> tuple[int, Column]:
     """The number of tasks that `rows` need, and the number of parts to cut each row's key into."""
-    bucket = F.pmod(F.xxhash64(*on), F.lit(_BUCKETS))
-    counts = dict(rows.groupBy(bucket).count().collect())
+    bucket = key_bucket(on)
+    if counts is None:
+        counts = dict(rows.groupBy(bucket).count().collect())
     n_rows = sum(counts.values())
     if n_rows <= _TASK_ROWS:
         return 1, F.lit(1)

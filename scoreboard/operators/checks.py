@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
@@ -94,16 +94,30 @@ def require(table: str, rows: DataFrame, checks: Sequence[Check]) -> None:
 
 
 def require_and_measure(
-    table: str, rows: DataFrame, checks: Sequence[Check], figures: Sequence[Column]
+    table: str,
+    rows: DataFrame,
+    checks: Sequence[Check],
+    figures: Sequence[Column],
+    during: Callable[[DataFrame], dict[str, object]] | None = None,
 ) -> dict[str, object]:
-    """Like `require` for checks without a key; the same pass returns the aggregates `figures`."""
+    """Like `require` for checks without a key; the same pass returns the aggregates `figures`.
+
+    They need no pass of their own `during` a step that reads all the rows anyway. That step returns
+    its own counters, `n_rows` among them, which take precedence over `figures` of the same name.
+    """
     if any(check.key for check in checks):
         raise InvalidArgument("a check on a key needs a pass of its own")
     violations = F.array(*(check.violations(check.tally) for check in checks))
-    found = rows.agg(violations.alias("violations"), *figures).collect()[0].asDict()
+    aggregates, observation = [violations.alias("violations"), *figures], Observation()
+    counters = during(rows.observe(observation, *aggregates)) if during else {}
+    # Spark drops a stage that turns out empty, and what was observed in it.
+    if counters.get("n_rows"):
+        found = observation.get
+    else:
+        found = rows.agg(*aggregates).collect()[0].asDict()
     if failed := {check.name: n for check, n in zip(checks, found.pop("violations")) if n}:
         raise ChecksFailed(table, failed)
-    return found
+    return found | counters
 
 
 def require_columns(table: str, rows: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -6,6 +6,8 @@
     gold         one total per constructor and month, with its growth
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -101,7 +103,9 @@ def usable(screened: DataFrame) -> DataFrame:
     return screened.where("reason IS NULL").drop("reason")
 
 
-def best_per_pair(rows: DataFrame, *, stored: bool = False) -> DataFrame:
+def best_per_pair(
+    rows: DataFrame, *, stored: bool = False, counts: Mapping[int, int] | None = None
+) -> DataFrame:
     """The row with the highest points for each race and constructor.
 
     An amended result replaces the earlier one and is never added to it. Ties are broken by the
@@ -109,9 +113,10 @@ def best_per_pair(rows: DataFrame, *, stored: bool = False) -> DataFrame:
 
     Few pairs repeat, so only their rows are sorted and shuffled. Finding them takes further reads
     of `rows`, which are therefore stored first, unless they already come from a `stored` table.
+    Known `counts` of the rows per `key_bucket` of their pair spare one of those reads.
     """
     rows = rows if stored else store(rows)
-    repeated, single = sift(rows, repeated_keys(rows, PAIR), PAIR)
+    repeated, single = sift(rows, repeated_keys(rows, PAIR, counts), PAIR)
     ties = [F.asc_nulls_last(name) for name in ("race_date", "constructor_name", "m")]
     return single.union(keep_best(repeated, PAIR, [F.desc_nulls_last("points"), *ties]))
 

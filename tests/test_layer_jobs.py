@@ -22,8 +22,16 @@ from scoreboard.plans.history import History, StoredHistory
 from scoreboard.plans.layers import label_months, to_bronze, to_gold, to_silver
 from scoreboard.plans.leaderboards import leaderboard, leaderboards_of
 from scoreboard.sources.inputs import InputTables, typed_results
-from scoreboard.sources.warehouse import BRONZE, MONTH_LAYER
-from tests.helpers import data_files, frame, inputs_of, plan_of, power_cut_while_publishing, tuples
+from scoreboard.sources.warehouse import BRONZE, MONTH_LAYER, SILVER
+from tests.helpers import (
+    data_files,
+    folders_summarized,
+    frame,
+    inputs_of,
+    plan_of,
+    power_cut_while_publishing,
+    tuples,
+)
 
 RACES = [(1, "2020-01-05"), (2, "2021-03-31T23:30:00-05:00")]
 TEAMS = [(1, "Alder"), (2, "NA")]
@@ -69,6 +77,32 @@ def test_a_lenient_run_repairs_what_it_can_and_accounts_for_every_row(spark, war
     assert tuples(in_view) == [(1, 1, 10.0), (1, 2, None), (2, 1, 3.0)]
 
 
+def test_each_layer_is_checked_and_counted_in_one_pass(spark, warehouse):
+    results = [*SOUND, *SOUND, (1, None, "1"), (1, None, None), (None, None, "2")]
+    layers.run_bronze(inputs_of(spark, results, RACES, TEAMS), warehouse)
+    with folders_summarized(spark) as summarized:
+        silver, gold = layers.run_silver(warehouse), layers.run_gold(warehouse)
+    assert summarized == ["bronze", "silver", "gold"]
+    assert [silver[name] for name in ("n_rows", "dropped", "quarantined")] == [4, 4, 1]
+    assert (gold["n_rows"], gold["n_months"]) == (4, 2)
+
+
+@pytest.mark.parametrize("results", [[], [(404, 1, "7")]])
+def test_layers_without_usable_rows_are_counted_as_empty(spark, warehouse, results):
+    layers.run_bronze(inputs_of(spark, results, RACES, TEAMS), warehouse)
+    silver, gold = layers.run_silver(warehouse), layers.run_gold(warehouse)
+    assert (silver.pop("source"), silver.pop("quarantined")) == ("bronze", len(results))
+    assert len(silver) == 8 and not any([*silver.values(), *gold.values()])
+
+
+def test_gold_with_a_bad_month_is_refused(spark, warehouse):
+    rows = [(1, None, m, 1, "Alder", 1.0) for m in (date(2020, 1, 1), date(2020, 1, 2), None)]
+    warehouse.silver.replace(frame(spark, SILVER.schema, rows))
+    with pytest.raises(ChecksFailed, match=r"month_start \(2\)"):
+        layers.run_gold(warehouse)
+    assert not warehouse.gold.exists()
+
+
 @pytest.mark.parametrize(
     ("results", "races", "teams", "check"),
     [
